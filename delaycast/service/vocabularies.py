@@ -1,0 +1,73 @@
+"""Category vocabularies as a table, for export and for columns with any number of labels."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from delaycast.operators.joins import Lookup
+from delaycast.operators.ordering import rows_before, scan_in_order
+from delaycast.plans.lineage import save_table
+
+SCHEMA = "field string, label string, label_index int, flights bigint"
+UNSEEN_POLICIES = ("error", "skip", "keep")
+
+
+@dataclass(frozen=True)
+class Vocabularies:
+    """For each field, its labels numbered from 0: commonest first, ties in code point order."""
+
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame, fields: Sequence[str]) -> "Vocabularies":
+        """Count the non-null labels of all fields in one pass."""
+        labels = rows.unpivot([], list(fields), "field", "label").where("label IS NOT NULL")
+        counts = labels.groupBy("field", "label").agg(F.count("*").alias("flights"))
+        ranked = scan_in_order(
+            counts.withColumn("rarity", -F.col("flights")),
+            ["field"],
+            ["rarity", "label"],
+            position=rows_before(),
+        )
+        index = F.col("position").cast("int").alias("label_index")
+        return cls(ranked.select("field", "label", index, "flights"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vocabularies":
+        """Saved vocabularies."""
+        return cls(spark.read.schema(SCHEMA).parquet(path))
+
+    def save(self, path: str) -> "Vocabularies":
+        """Write the table and continue from the written copy."""
+        return Vocabularies(save_table(self.table, path))
+
+    def encode(self, rows: DataFrame, fields: Sequence[str], unseen: str = "error") -> DataFrame:
+        """Add ``<field>_index`` for each field.
+
+        An unknown or null label fails the job (``error``), loses its row (``skip``) or gets the
+        index after the field's last (``keep``).
+        """
+        if unseen not in UNSEEN_POLICIES:
+            raise ValueError(f"unseen must be one of {UNSEEN_POLICIES}, not {unseen!r}")
+        indexes = Lookup(self.table.drop("flights"), "field", "label")
+        sizes = dict(self.table.groupBy("field").count().collect()) if unseen == "keep" else {}
+        for field in fields:
+            index = f"{field}_index"
+            rows = indexes.attach(
+                rows.withColumn("_field", F.lit(field)),
+                "inner" if unseen == "skip" else "left",
+                field="_field",
+                label=field,
+                label_index=index,
+            )
+            refusal = F.raise_error(F.format_string(f"unseen {field}: %s", field))
+            fallback = F.lit(sizes.get(field, 0)) if unseen == "keep" else refusal
+            rows = rows.withColumn(index, F.coalesce(index, fallback))
+        return rows.drop("_field")
+
+    def decode(self, rows: DataFrame, field: str, index: str, label: str) -> DataFrame:
+        """Add the column ``label`` with the field's label for each ``index``, null if unknown."""
+        labels = self.table.where(F.col("field") == field).select("label_index", "label")
+        return Lookup(labels, "label_index").attach(rows, label_index=index, label=label)

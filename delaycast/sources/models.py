@@ -1,0 +1,36 @@
+"""Model folders: every save adds a version, and loading gives the latest complete one."""
+
+from typing import Any, TypeVar
+
+from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.sql import SparkSession
+
+from delaycast.plans.storage import Journal, unique_name
+
+Model = TypeVar("Model", bound=MLReadable)
+
+
+def save_model(spark: SparkSession, model: MLWritable, folder: str, **description: Any) -> None:
+    """Make this the folder's current model. Readers never meet a half-written one."""
+    version = unique_name("version")
+    model.write().session(spark).save(f"{folder}/{version}")
+    save_parameters(spark, folder, {"version": version, **description})
+
+
+def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:
+    """The folder's current model."""
+    version = load_parameters(spark, folder)["version"]
+    return kind.read().session(spark).load(f"{folder}/{version}")
+
+
+def save_parameters(spark: SparkSession, folder: str, parameters: dict[str, Any]) -> None:
+    """Save a model that is no more than a handful of numbers."""
+    Journal(spark, f"{folder}/current").append(parameters)
+
+
+def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The numbers saved last, or the description of the model saved last."""
+    parameters = Journal(spark, f"{folder}/current").latest()
+    if parameters is None:
+        raise FileNotFoundError(f"no saved model in {folder}; train one first")
+    return parameters
