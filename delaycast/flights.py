@@ -57,3 +57,9 @@ def usable_flights(flights: DataFrame, *columns: str) -> DataFrame:
     """Each usable flight once, with its measures, calendar fields, class and further columns."""
     rows = each_flight(flights.where(is_usable()), "flight_date", *MEASURES, *columns)
     return rows.withColumns({**calendar_fields(), "bucket": delay_class()})
+
+
+def with_both_delays(flights: DataFrame, *columns: str) -> DataFrame:
+    """Each flight with a finite departure and arrival delay once, with further columns."""
+    delays = ("dep_delay", "arr_delay")
+    return each_flight(flights.where(is_finite(*delays)), *delays, *columns)

@@ -49,6 +49,11 @@ def steady_mean(value: ColumnOrName) -> Column:
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
+def steady_variance(value: ColumnOrName) -> Column:
+    """Aggregate population variance that is exactly 0 for equal values."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
 def unit_hash(seed: int, *keys: ColumnOrName) -> Column:
     """A uniform draw from [0, 1) fixed by the seed and the keys.
 

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import named
 from delaycast.functions.numbers import ceil_share
 from delaycast.operators.ordering import rows_before, scan_in_order, sum_after, sum_before
 
 
-def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def distribution(rows: DataFrame, by: Sequence[str], value: str, **tallies: Column) -> DataFrame:
     """One row per group and distinct value, with the value's place in the group.
 
     ``equal`` counts the group's rows with that value, ``smaller`` those below it and ``total``
-    all of them. ``smaller_values`` counts the distinct values below it.
+    all of them. ``smaller_values`` counts the distinct values below it, and ``mean`` is the
+    group's. ``tallies`` are further aggregates over the rows with that value.
     """
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("equal"))
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("equal"), *named(tallies))
+    mass = F.col("equal") * F.col(value)
     placed = scan_in_order(
         counts,
         by,
@@ -23,8 +26,25 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         smaller=sum_before("equal"),
         smaller_values=rows_before(),
         larger=sum_after("equal"),
+        mass_below=sum_before(mass),
+        mass_above=sum_after(mass),
     )
-    return placed.withColumn("total", F.expr("smaller + equal + larger")).drop("larger")
+    return (
+        placed.withColumn("total", F.expr("smaller + equal + larger"))
+        .withColumn("mean", (F.col("mass_below") + mass + F.col("mass_above")) / F.col("total"))
+        .drop("larger", "mass_below", "mass_above")
+    )
+
+
+def central_moment(value: str, power: int) -> Column:
+    """Aggregate over a distribution: the mean power of the deviations, exactly 0 if constant."""
+    moment = F.sum(F.col("equal") * (F.col(value) - F.col("mean")) ** power) / F.sum("equal")
+    return F.when(F.count("*") > 1, moment).otherwise(0.0)
+
+
+def sample_variance(value: str) -> Column:
+    """Aggregate over a distribution: the sample variance, null for a single row."""
+    return F.try_divide(central_moment(value, 2) * F.sum("equal"), F.sum("equal") - 1)
 
 
 def quantile(value: str, share: float) -> Column:
@@ -33,9 +53,9 @@ def quantile(value: str, share: float) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def quartiles(value: str) -> list[Column]:
+def quartiles(value: str) -> dict[str, Column]:
     """Aggregates over a distribution: ``q1``, ``q2`` and ``q3``."""
-    return [quantile(value, number / 4).alias(f"q{number}") for number in (1, 2, 3)]
+    return {f"q{number}": quantile(value, number / 4) for number in (1, 2, 3)}
 
 
 def mean_rank() -> Column:

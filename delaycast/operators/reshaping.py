@@ -3,24 +3,35 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import named
+from delaycast.functions.numbers import snap_to_zero
+from delaycast.operators.joins import lookup
 from delaycast.plans.lineage import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matching columns by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more frames, matching columns by name and filling gaps with null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def listed(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
-    """A one-column frame of parameter values, such as the fields that a report must cover."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
+def covering(rows: DataFrame, name: str, values: Sequence[object]) -> DataFrame:
+    """A report's rows for the listed values of a column, with a row of nulls where one has none."""
+    one_row = rows.sparkSession.range(0, 1, 1, 1)
+    return one_row.select(F.explode(F.lit(list(values))).alias(name)).join(rows, name, "left")
 
 
-def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over all rows to every row, without gathering the rows in one task."""
+def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """Add aggregates over its group, or over all rows, to every row, without gathering groups."""
     rows = materialize(rows)
-    overall = rows.agg(F.struct(*(total.alias(name) for name, total in totals.items())))
-    return rows.withColumn("_totals", overall.scalar()).select(*rows.columns, "_totals.*")
+    if by:
+        return lookup(rows, rows.groupBy(*by).agg(*named(totals)), *by, null_safe=True)
+    overall = rows.agg(F.struct(*named(totals))).scalar()
+    return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")
+
+
+def without_noise(rows: DataFrame) -> DataFrame:
+    """The rows with every double that is zero but for rounding made exactly 0."""
+    return rows.withColumns({name: snap_to_zero(name) for name, t in rows.dtypes if t == "double"})

@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import named
 from delaycast.plans.storage import new_folder, shared_root
 
 _SMALLEST_PARTITION_ROWS = 4_000
@@ -21,9 +22,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows and compute aggregates over them in the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return materialize(observed), observation.get
+    """Checkpoint the rows and compute numeric aggregates over them in the same pass."""
+    # The metrics are read by name because, in Spark 4.1, a session that has used an
+    # ``Observation`` can no longer send freshly fitted binary classifiers to its executors.
+    observed = rows.observe("figures", *named(metrics))
+    stored = materialize(observed)
+    figures = observed._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, {name: figures.get(index) for index, name in enumerate(metrics)}
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -46,9 +51,9 @@ def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
 def save_table_with(
     rows: DataFrame, path: str | None = None, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`save_table`, computing aggregates over the rows in the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return save_table(observed, path), observation.get
+    """Like :func:`save_table`, with aggregates over what was written."""
+    table = save_table(rows, path)
+    return table, table.agg(*named(metrics)).first().asDict()
 
 
 def stable_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
@@ -69,9 +74,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, *named), observation

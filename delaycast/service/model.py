@@ -19,13 +19,13 @@ from delaycast.flights import (
     is_usable,
 )
 from delaycast.functions.columns import any_of
+from delaycast.models.examples import DEFAULT_SEED, class_label
 from delaycast.plans.lineage import cached, materialize_with, stable_layout
 from delaycast.service.features import CATEGORIES, FEATURES, RouteAndCalendar
 from delaycast.sources.models import load_model, save_model
 
 PROBABILITIES = tuple(f"p{bucket}" for bucket in range(DELAY_CLASSES))
 ANSWER = ("prediction", *PROBABILITIES)
-DEFAULT_SEED = 2024
 
 # The forest's settings, and the number of values per feature that it allows at the least.
 FOREST_SETTINGS = {
@@ -44,7 +44,6 @@ MAX_LABELS = 1_000_000
 # ``pair`` is no feature. It tells unseen airport pairs apart even where hyphens in the codes
 # make two routes read alike.
 _INDEXED = (*CATEGORIES, "pair")
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": DELAY_CLASSES}}
 
 
 class DelayModel:
@@ -78,7 +77,7 @@ class DelayModel:
         examples = (
             PipelineModel([derive, indexer, assembler])
             .transform(ordered)
-            .select("features", delay_class().alias("label", metadata=_LABEL_METADATA))
+            .select("features", class_label(delay_class(), DELAY_CLASSES))
         )
         bins = max(MIN_BINS, *map(len, indexer.labelsArray))
         with cached(examples):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.distributions import student_p_value
-from delaycast.functions.numbers import is_finite, snap_to_zero, steady_mean
+from delaycast.functions.numbers import is_finite, snap_to_zero, steady_mean, steady_variance
 from delaycast.operators.ordering import scan_in_order, sum_before
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import AppendTable, keep_current
@@ -36,7 +36,7 @@ def layout_test(
         .agg(
             F.count("*").alias("n"),
             steady_mean("load_ms").alias("mean"),
-            F.var_pop("load_ms").alias("variance"),
+            steady_variance("load_ms").alias("variance"),
         )
         .select(window_start().alias("minute_start"), "new_layout", "n", "mean", "variance")
     )
