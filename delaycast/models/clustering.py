@@ -22,7 +22,9 @@ def cluster_flights(flights: DataFrame, k: int = 4, starts: int = 3, seed: int =
     the tightest of several. Centres, sizes and silhouette of both are reported.
     """
     examples = Examples.of(each_flight(flights.where(is_finite(*MEASURES)), *MEASURES), MEASURES)
-    features = feature_vector([examples.standardized(name) for name in MEASURES])
+    # Bisecting nudges a centre in proportion to its length and so cannot split one at the origin.
+    # Moving all points alike changes no distance.
+    features = feature_vector([examples.standardized(name) + 1 for name in MEASURES])
     points = materialize(examples.rows.select("*", features))
     methods = [
         KMeans(k=k, predictionCol="flat_cluster", maxIter=60, tol=0.005),

@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +17,7 @@ from delaycast.models.examples import DEFAULT_SEED, class_label
 from delaycast.operators.matrices import summarize_tall
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
-from delaycast.plans.lineage import materialize_counted
+from delaycast.plans.lineage import materialize_with
 from delaycast.reporting import report
 from delaycast.sources.models import save_model
 from delaycast.sources.tables import small_table
@@ -31,12 +31,14 @@ def late_probabilities(
     """Each usable flight's ``probability`` of not arriving early, by penalized logistic regression.
 
     The penalty applies to the weights of the standardized features. The model is saved and its
-    coefficients are reported.
+    coefficients are reported. If all flights have one label there is no model, only certainty.
     """
-    rows, _ = _assembled(flights)
-    labelled = rows.select("*", class_label("late", 2))
+    rows, figures = _assembled(flights)
+    if figures["late"] in (0, figures["flights"]):
+        report("late_probabilities", only_label=figures["late"] > 0)
+        return rows.selectExpr("flight_id", "late", "double(late) AS probability")
     learner = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, tol=1e-10, maxIter=200)
-    model = learner.fit(labelled)
+    model = learner.fit(rows.select("features", class_label("late", 2)))
     save_model(flights.sparkSession, PipelineModel([_assembler(), model]), model_folder)
     weights = dict(zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist()))
     report("late_probabilities", intercept=model.intercept, coefficients=weights)
@@ -51,24 +53,30 @@ def coefficient_table(flights: DataFrame) -> DataFrame:
     arriving early. A family has nulls if the features are collinear, or if they separate the
     classes so that the estimates grow without end.
     """
-    rows, count = _assembled(flights)
+    rows, figures = _assembled(flights)
     terms = [*NUMERIC_FEATURES, "intercept"]
     summary = summarize_tall(rows, F.array(*NUMERIC_FEATURES), len(NUMERIC_FEATURES))
     targets = {"gaussian": "arr_delay", "binomial": "late"}
 
-    def fit(family: str) -> list[tuple]:
-        unsolved = [(family, term, None, None) for term in terms]
+    def solve(family: str) -> Iterable[tuple[float, float | None]] | None:
         if not summary.has_full_rank(with_intercept=True):
-            return unsolved
+            return None
+        if family == "binomial" and figures["late"] in (0, figures["flights"]):
+            return None
+        if figures["earliest"] == figures["latest"]:
+            return [*[(0.0, 0.0)] * len(NUMERIC_FEATURES), (figures["latest"], 0.0)]
         learner = GeneralizedLinearRegression(family=family, maxIter=_NEWTON_STEPS, tol=1e-8)
         model = learner.fit(rows.select("features", F.col(targets[family]).cast("double").alias("label")))
         outcome = model.summary
         if outcome.numIterations == _NEWTON_STEPS:
-            return unsolved
+            return None
         report("coefficient_table", family=family, deviance=outcome.deviance, null_deviance=outcome.nullDeviance)
-        estimates = [*model.coefficients.toArray().tolist(), model.intercept]
-        errors = [e if math.isfinite(e) and count > len(terms) else None for e in outcome.coefficientStandardErrors]
-        return [(family, *row) for row in zip(terms, estimates, errors)]
+        errors = (e if math.isfinite(e) else None for e in outcome.coefficientStandardErrors)
+        return zip([*model.coefficients.toArray().tolist(), model.intercept], errors)
+
+    def fit(family: str) -> list[tuple]:
+        solution = solve(family) or itertools.repeat((None, None))
+        return [(family, term, *values) for term, values in zip(terms, solution)]
 
     table = itertools.chain(*map_concurrently(flights.sparkSession, fit, targets))
     schema = "family string, term string, estimate double, std_error double"
@@ -88,7 +96,7 @@ def tune_regression(
     All candidates are scored in one pass. The best is refitted on all usable flights and saved.
     """
     spark = flights.sparkSession
-    rows, count = _assembled(flights)
+    rows, figures = _assembled(flights)
     validates = is_drawn(validation_share, seed, "flight_id")
 
     def learner(penalty: float, with_intercept: bool, lasso_share: float) -> LinearRegression:
@@ -111,7 +119,7 @@ def tune_regression(
     save_model(spark, PipelineModel([_assembler(), learner(*best).fit(rows)]), model_folder)
     return small_table(
         spark,
-        [(*candidate, count, rmse, candidate == best) for candidate, rmse in errors.items()],
+        [(*candidate, figures["flights"], rmse, candidate == best) for candidate, rmse in errors.items()],
         """penalty double, with_intercept boolean, lasso_share double, flights bigint,
         rmse double, chosen boolean""",
     )
@@ -121,7 +129,13 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features")
 
 
-def _assembled(flights: DataFrame) -> tuple[DataFrame, int]:
+def _assembled(flights: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     usable = usable_flights(flights).select("flight_id", "arr_delay", *NUMERIC_FEATURES)
-    rows, count = materialize_counted(usable)
-    return _assembler().transform(rows).withColumn("late", F.col("arr_delay") >= 0), count
+    rows, figures = materialize_with(
+        usable.withColumn("late", F.col("arr_delay") >= 0),
+        flights=F.count("*"),
+        late=F.count_if("late"),
+        earliest=F.min("arr_delay"),
+        latest=F.max("arr_delay"),
+    )
+    return _assembler().transform(rows), figures

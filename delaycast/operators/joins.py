@@ -57,17 +57,17 @@ def salted_join(
     key_hash = F.xxhash64(*key)
     counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    shards = F.ceil(F.col("count") / fair_share).alias("_shards")
-    hot = F.broadcast(materialize(counts.select("_key_hash", shards).where("_shards > 1")))
+    salts = F.ceil(F.col("count") / fair_share).alias("_salts")
+    hot = F.broadcast(materialize(counts.select("_key_hash", salts).where("_salts > 1")))
 
-    def with_shards(side: DataFrame) -> DataFrame:
+    def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-        return marked.fillna({"_shards": 1}).drop("_key_hash")
+        return marked.fillna({"_salts": 1}).drop("_key_hash")
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), "_shards")
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shards") - 1))
-    salted = with_shards(rows).withColumn("_salt", one_salt).drop("_shards")
-    replicated = with_shards(other).withColumn("_salt", every_salt).drop("_shards")
+    one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+    salted = with_salt_count(rows).withColumn("_salt", one_salt).drop("_salts")
+    replicated = with_salt_count(other).withColumn("_salt", every_salt).drop("_salts")
     return join_on(salted, replicated, [*key, "_salt"], how, null_safe).drop("_salt")
 
 

@@ -44,3 +44,13 @@ def connector_sink(source: str, options: Mapping[str, str]) -> Sink:
         batch.write.format(source).options(**options).mode("append").save()
 
     return send
+
+
+def topic_sink(servers: str, topic: str) -> Sink:
+    """Send rows of ``key`` and ``value`` to a Kafka topic."""
+    return connector_sink("kafka", {"kafka.bootstrap.servers": servers, "topic": topic})
+
+
+def document_sink(uri: str, key: str) -> Sink:
+    """Write rows to the MongoDB collection that the URI names. A replay replaces by ``key``."""
+    return connector_sink("mongodb", {"connection.uri": uri, "idFieldList": key})

@@ -29,7 +29,8 @@ def itemsets_and_rules(
     baskets = lookup(contents, common, item, how="left_semi").groupBy(basket)
     with cached(baskets.agg(F.collect_list(item).alias("items"))) as gathered:
         # Half a basket of slack keeps rounding from moving the threshold.
-        mined = FPGrowth(minSupport=(needed - 0.5) / total).fit(gathered).freqItemsets
+        share = (needed - 0.5) / max(gathered.count(), needed)
+        mined = FPGrowth(minSupport=share).fit(gathered).freqItemsets
         frequent = Lookup(mined.selectExpr("sort_array(items) AS items", "freq AS baskets"), "items")
 
     splits = frequent.table.withColumn("consequent", F.explode("items")).withColumns(

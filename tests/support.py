@@ -3,12 +3,17 @@
 import inspect
 import math
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from delaycast.sources.tables import SCHEMAS
@@ -32,8 +37,8 @@ def sample_dir(scale: str) -> str:
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows under the named table's schema; columns that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[name].split(","))
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    fields = (field.split() for field in SCHEMAS[name].split(","))
+    schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
     return pa.Table.from_pylist(list(rows), schema)
 
 
@@ -57,6 +62,69 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_of(result: DataFrame) -> list[dict]:
+    """All rows of a result."""
+    return result.toArrow().to_pylist()
+
+
+def distinct_rows(data_dir: str, name: str) -> list[dict]:
+    """One row for each value of a table's first column."""
+    return list({next(iter(row.values())): row for row in table_rows(data_dir, name)}.values())
+
+
+def is_finite(*values: float | None) -> bool:
+    """Whether all values are real numbers."""
+    return all(value is not None and math.isfinite(value) for value in values)
+
+
+def bucket_of(minutes: float) -> int:
+    """The delay class."""
+    return 0 if minutes < -15 else 1 if minutes < 0 else 2 if minutes < 30 else 3
+
+
+def usable_rows(data_dir: str) -> list[dict]:
+    """The flights that models learn from, by id, with ``bucket`` and the numeric ``features``."""
+    usable = []
+    for row in distinct_rows(data_dir, "flights"):
+        day = row["flight_date"]
+        if None in (day, row["carrier"], row["origin"], row["dest"]):
+            continue
+        if is_finite(row["dep_delay"], row["arr_delay"], row["distance"]):
+            calendar = [day.day, day.isoweekday() % 7 + 1, day.timetuple().tm_yday]
+            features = [row["dep_delay"], row["distance"], *calendar]
+            usable.append({**row, "bucket": bucket_of(row["arr_delay"]), "features": features})
+    return sorted(usable, key=lambda row: row["flight_id"])
+
+
+def latest_ratings(data_dir: str) -> dict[tuple[int, str], float]:
+    """Each user's latest finite rating of each airport."""
+    reviews = table_rows(data_dir, "reviews")
+    reviews.sort(key=lambda row: (row["rated_at"] or datetime.min, row["review_id"]))
+    return {
+        (row["user_id"], row["airport"]): row["rating"]
+        for row in reviews
+        if None not in (row["user_id"], row["airport"]) and is_finite(row["rating"])
+    }
+
+
+def grouped(rows: Iterable[Mapping], *key: str) -> dict:
+    """Lists of rows by the value of one column, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*key)(row)].append(row)
+    return dict(groups)
+
+
+def column(rows: Iterable[Mapping], name: str) -> np.ndarray:
+    """One column of rows as an array."""
+    return np.array([row[name] for row in rows])
+
+
+def about(values: Iterable, **tolerance: float) -> tuple:
+    """Expected values whose floats are compared within a tolerance and the rest exactly."""
+    return tuple(pytest.approx(v, **tolerance) if isinstance(v, float) else v for v in values)
+
+
 def sql_path(query: Callable) -> Path:
     """Where the SQL statement of a query lies, if it has one."""
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
