@@ -38,7 +38,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(command: Callable, output: str | None = None, every: str | None = None, **arguments: object) -> None:
+def _run(
+    command: Callable, output: str | None = None, every: str | None = None, **arguments: object
+) -> None:
     outcome = command(SparkSession.getActiveSession() or build_session(), **arguments)
     if isinstance(outcome, StreamJob):
         outcome.run(every)
@@ -71,7 +73,9 @@ def _declare(parser: argparse.ArgumentParser, command: Callable) -> None:
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write all rows to this new Parquet folder")
     if signature.return_annotation is StreamJob:
-        parser.add_argument("--every", help="keep running, with a batch at this interval: '5 seconds'")
+        parser.add_argument(
+            "--every", help="keep running, with a batch at this interval: '5 seconds'"
+        )
     parser.set_defaults(command=command)
 
 

@@ -57,7 +57,9 @@ def score(spark: SparkSession, flights: str, model: str, folder: str) -> None:
     training.score_pending(read_as(spark, flights, "flights"), model, folder)
 
 
-def intake(spark: SparkSession, source: str, distances: str, folder: str, *, kafka: str = "") -> StreamJob:
+def intake(
+    spark: SparkSession, source: str, distances: str, folder: str, *, kafka: str = ""
+) -> StreamJob:
     """Decode requests from a folder, or from the topic SOURCE on the --kafka servers."""
     listed = read_as(spark, distances, "route_distances")
     return intake_job(_requests(spark, source, kafka), listed, folder)
@@ -111,7 +113,9 @@ def merge_corrections(
     table.merge(read_as(spark, updates, "flight_updates"))
 
 
-def export_flights(spark: SparkSession, flights: str, folder: str, *, mode: str = "error") -> DataFrame:
+def export_flights(
+    spark: SparkSession, flights: str, folder: str, *, mode: str = "error"
+) -> DataFrame:
     """Export flights in four formats; --mode is error, overwrite or append."""
     return exchange.export_flights(read_as(spark, flights, "flights"), folder, mode=mode)
 
@@ -125,7 +129,11 @@ def daily_delays(
     spark: SparkSession, flights: str, destination: str, *, csv: bool = False, sql: str = ""
 ) -> DataFrame:
     """Report mean delays per day, or run --sql on the flights as the view loaded_flights."""
-    rows = read_headed_csv(spark, flights, SCHEMAS["flights"]) if csv else read_as(spark, flights, "flights")
+    rows = (
+        read_headed_csv(spark, flights, SCHEMAS["flights"])
+        if csv
+        else read_as(spark, flights, "flights")
+    )
     rows.createOrReplaceTempView(FLIGHTS_VIEW)
     return spark.sql(sql) if sql else daily_means(rows, destination)
 
@@ -140,10 +148,14 @@ def log_stats(spark: SparkSession, source: str, *, column: str = "") -> DataFram
     return request_totals(_texts(spark, source, column), "value")
 
 
-def pagerank(spark: SparkSession, edges: str, *, iterations: int = 10, text: bool = False) -> DataFrame:
+def pagerank(
+    spark: SparkSession, edges: str, *, iterations: int = 10, text: bool = False
+) -> DataFrame:
     """Rank the vertices of a Parquet edge table, or with --text of 'src dst' lines."""
     reader = spark.read.schema("src bigint, dst bigint")
-    links = reader.csv(edges, sep=" ", comment="#", mode="FAILFAST") if text else reader.parquet(edges)
+    links = (
+        reader.csv(edges, sep=" ", comment="#", mode="FAILFAST") if text else reader.parquet(edges)
+    )
     return ranking.pagerank(links, iterations)
 
 
@@ -152,7 +164,9 @@ def stream_word_counts(
 ) -> StreamJob:
     """Append the word counts of each batch of reviews to FOLDER, resuming from RECOVERY."""
     excluded = exclude.split(",") if exclude else []
-    return batch_word_counts(stream_as(spark, source, "reviews"), "body", excluded, recovery, folder)
+    return batch_word_counts(
+        stream_as(spark, source, "reviews"), "body", excluded, recovery, folder
+    )
 
 
 COMMANDS = (

@@ -44,7 +44,9 @@ def class_metrics(
     ).drop("hits", "size", "surprise")
 
 
-def score_curves(rows: DataFrame, score: str, is_positive: Column, by: Sequence[str] = ()) -> DataFrame:
+def score_curves(
+    rows: DataFrame, score: str, is_positive: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """ROC and precision-recall curves at every distinct score, their areas and the best F1.
 
     A row is predicted positive from its ``threshold`` upwards. Scores are not binned.
@@ -64,7 +66,9 @@ def score_curves(rows: DataFrame, score: str, is_positive: Column, by: Sequence[
     hits, alarms = F.expr("hits + hits_above"), F.expr("alarms + alarms_above")
     positives, negatives = hits + F.col("hits_below"), alarms + F.col("alarms_below")
     precision = hits / (hits + alarms)
-    precision_above = F.coalesce(F.expr("try_divide(hits_above, hits_above + alarms_above)"), precision)
+    precision_above = F.coalesce(
+        F.expr("try_divide(hits_above, hits_above + alarms_above)"), precision
+    )
     mean_recall = ratio_or_zero((hits + F.col("hits_above")) / 2, positives)
     points = counted.select(
         *by,

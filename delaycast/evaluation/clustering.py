@@ -20,7 +20,11 @@ def silhouettes(points: DataFrame) -> DataFrame:
     slots = (
         points.select("label", F.posexplode("vector").alias("slot", "x"))
         .groupBy("label", "slot")
-        .agg(F.count("*").alias("size"), steady_mean("x").alias("x"), steady_variance("x").alias("spread"))
+        .agg(
+            F.count("*").alias("size"),
+            steady_mean("x").alias("x"),
+            steady_variance("x").alias("spread"),
+        )
     )
     clusters = Lookup(
         slots.groupBy("label", "size").agg(
@@ -31,14 +35,22 @@ def silhouettes(points: DataFrame) -> DataFrame:
     )
     # With one more slot on each side, the closest cluster is the one with the largest product.
     closest = best_products(
-        points.select(F.struct("id", "label").alias("id"), F.array_append("vector", 1.0).alias("vector")),
+        points.select(
+            F.struct("id", "label").alias("id"), F.array_append("vector", 1.0).alias("vector")
+        ),
         clusters.table.select(
             F.col("label").alias("id"),
-            F.array_append("centre", -(dot("centre", "centre") + F.col("spread")) / 2).alias("vector"),
+            F.array_append("centre", -(dot("centre", "centre") + F.col("spread")) / 2).alias(
+                "vector"
+            ),
         ),
         k=2,
     )
-    rivals = closest.where("entry != id.label").groupBy("id").agg(F.min_by("entry", "place").alias("rival"))
+    rivals = (
+        closest.where("entry != id.label")
+        .groupBy("id")
+        .agg(F.min_by("entry", "place").alias("rival"))
+    )
     compared = clusters.attach(points.join(rivals.select("id.id", "rival"), "id", "left"))
     compared = clusters.attach(
         compared, label="rival", size="rival_size", centre="rival_centre", spread="rival_spread"
@@ -51,7 +63,9 @@ def silhouettes(points: DataFrame) -> DataFrame:
     distances = compared.select(
         "id",
         "label",
-        F.try_divide(mean_distance("centre", "spread") * F.col("size"), F.col("size") - 1).alias("a"),
+        F.try_divide(
+            mean_distance("centre", "spread") * F.col("size"), F.col("size") - 1
+        ).alias("a"),
         mean_distance("rival_centre", "rival_spread").alias("b"),
     )
     score = F.when(F.isnotnull("b"), ratio_or_zero(F.expr("b - a"), F.greatest("a", "b")))

@@ -9,7 +9,9 @@ from delaycast.functions.numbers import steady_variance
 from delaycast.operators.reshaping import without_noise
 
 
-def regression_metrics(rows: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def regression_metrics(
+    rows: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Squared and absolute error, R-squared and explained variance, in one aggregation."""
     error = F.col(prediction) - F.col(truth)
     mse = F.avg(error * error)

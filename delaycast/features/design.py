@@ -18,7 +18,9 @@ def with_indicators(rows: DataFrame, category: str, **terms: Column) -> DataFram
     index = f"{category}_index"
 
     def slots(value: Column) -> Column:
-        return F.transform(zeros, lambda zero, at: F.when(at == F.col(index), value).otherwise(zero))
+        return F.transform(
+            zeros, lambda zero, at: F.when(at == F.col(index), value).otherwise(zero)
+        )
 
     encoded = vocabulary.encode(rows, [category])
     return encoded.withColumns({name: slots(value) for name, value in terms.items()}).drop(index)

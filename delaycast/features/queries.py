@@ -67,7 +67,9 @@ def flight_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 202
     flights = materialize(each_flight(arrived, delay_class().alias("bucket")))
     methods = {"approximate": sample_strata, "exact": sample_strata_exactly}
     return union_all(
-        draw(flights, "bucket", "flight_id", SAMPLE_FRACTIONS, seed).select(F.lit(name).alias("method"), "*")
+        draw(flights, "bucket", "flight_id", SAMPLE_FRACTIONS, seed).select(
+            F.lit(name).alias("method"), "*"
+        )
         for name, draw in methods.items()
     )
 

@@ -45,10 +45,12 @@ class ColumnStatistics:
         return self._per_field(rows, key, filled)
 
     def scale(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row per key and finite field, scaled four ways. Only ``by_range`` shifts the value."""
+        """One row per key and finite field, scaled four ways. Only ``by_range`` also shifts."""
 
         def scaled(value: Column, figures: Figures) -> dict[str, Column]:
-            low, high, q1, q3 = (figures[name] or 0.0 for name in ("minimum", "maximum", "q1", "q3"))
+            low, high, q1, q3 = (
+                figures[name] or 0.0 for name in ("minimum", "maximum", "q1", "q3")
+            )
             return {
                 "by_std": _divided(value, figures["std_dev"]),
                 "by_range": _divided(value - low, high - low, otherwise=0.5),
@@ -72,14 +74,18 @@ class ColumnStatistics:
         return rows.select(key, F.inline(F.array(*records)))
 
 
-def quantile_bins(rows: DataFrame, field: str, bins: int, name: str, rank_error: float = 0.001) -> DataFrame:
+def quantile_bins(
+    rows: DataFrame, field: str, bins: int, name: str, rank_error: float = 0.001
+) -> DataFrame:
     """Add ``cut1`` onwards, which split a finite field about evenly, and each row's bin from 0.
 
     The bin counts the distinct cuts at or below the value, so equal values share a bin.
     """
     cuts = rows.approxQuantile(field, [number / bins for number in range(1, bins)], rank_error / 4)
     index = sum(((F.col(field) >= cut).cast("int") for cut in set(cuts)), F.lit(0))
-    edges = {f"cut{n}": F.lit(cut).cast("double") for n, cut in enumerate(cuts or [None] * (bins - 1), 1)}
+    edges = {
+        f"cut{n}": F.lit(cut).cast("double") for n, cut in enumerate(cuts or [None] * (bins - 1), 1)
+    }
     return rows.withColumns({**edges, name: index})
 
 

@@ -18,7 +18,7 @@ def screen_features(
     min_variance: float = 8.0,
     keep: int = 1,
 ) -> DataFrame:
-    """Per feature: whether it looks ``categorical``, whether it ``varies``, and if it is ``selected``.
+    """Per feature, whether it looks ``categorical``, ``varies`` and is ``selected``.
 
     The ``keep`` features with the largest F across the label's classes are selected, the earlier
     listed on ties.
@@ -26,7 +26,9 @@ def screen_features(
     rows = materialize(rows.select(label, *fields))
     values = rows.unpivot([], list(fields), "feature", "value").distinct()
     variety = values.groupBy("feature").agg(F.count("*").alias("distinct_values"))
-    figures = covering(variety.join(variance_analysis(rows, fields, label), "feature"), "feature", fields)
+    figures = covering(
+        variety.join(variance_analysis(rows, fields, label), "feature"), "feature", fields
+    )
     listed = F.array_position(F.lit(list(fields)), F.col("feature"))
     merit = F.when(F.isnotnull("f_statistic"), F.struct(-F.col("f_statistic"), listed, "feature"))
     best = F.slice(F.sort_array(F.collect_list(merit)), 1, keep).feature

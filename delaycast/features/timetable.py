@@ -19,7 +19,9 @@ def time_features(flights: DataFrame, zone: str) -> DataFrame:
     local = F.col("local_dep")
     angle = 2 * math.pi * (60 * F.hour(local) + F.minute(local)) / (24 * 60)
     delay = F.when(F.abs("dep_delay") <= _LARGEST_PLAUSIBLE_DELAY, F.round("dep_delay").cast("int"))
-    clocked = timetable.withColumn("local_dep", F.convert_timezone(F.lit("UTC"), F.lit(zone), "sched_dep"))
+    clocked = timetable.withColumn(
+        "local_dep", F.convert_timezone(F.lit("UTC"), F.lit(zone), "sched_dep")
+    )
     features = clocked.select(
         "flight_id",
         local,

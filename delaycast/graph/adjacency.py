@@ -41,7 +41,9 @@ class Adjacency:
     shards: DataFrame
     has_hubs: bool
 
-    def exchange(self, state: DataFrame, sending: Column | None = None, **incoming: Column) -> DataFrame:
+    def exchange(
+        self, state: DataFrame, sending: Column | None = None, **incoming: Column
+    ) -> DataFrame:
         """Add to each vertex aggregates over its incoming edges.
 
         An aggregate sees the state of the edge's source and the edge's ``weight``, and must
@@ -54,7 +56,9 @@ class Adjacency:
             linked = state.hint("shuffle_hash").join(self.shards, "id")
         # A weightless link to itself carries a vertex's own state through the aggregation, so
         # the state appears once in the plan and iterations can be chained.
-        own_link = F.array(F.struct(F.col("id").alias("dst"), F.lit(None).cast("double").alias("weight")))
+        own_link = F.array(
+            F.struct(F.col("id").alias("dst"), F.lit(None).cast("double").alias("weight"))
+        )
         links = F.concat(own_link, "_links")
         if sending is not None:
             links = F.when(sending, links).otherwise(own_link)

@@ -32,10 +32,16 @@ def power_iteration_communities(
     axes = [f"axis_{index}" for index in range(starts)]
     pulls = {f"pull_{axis}": F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in axes}
     # Keeping a quarter of the old value stops two-sided graphs, such as chains, from oscillating.
-    moves = {axis: F.expr(f"coalesce(0.25D * {axis} + 0.75D * pull_{axis}, {axis})") for axis in axes}
-    centres = {axis: F.expr(f"coalesce(sum(out_weight * {axis}) / sum(out_weight), 0)") for axis in axes}
+    moves = {
+        axis: F.expr(f"coalesce(0.25D * {axis} + 0.75D * pull_{axis}, {axis})") for axis in axes
+    }
+    centres = {
+        axis: F.expr(f"coalesce(sum(out_weight * {axis}) / sum(out_weight), 0)") for axis in axes
+    }
     with adjacency(ties, endpoints(edges)) as graph:
-        state = graph.vertices.withColumns({axis: unit_hash(seed, F.lit(axis), "id") for axis in axes})
+        state = graph.vertices.withColumns(
+            {axis: unit_hash(seed, F.lit(axis), "id") for axis in axes}
+        )
         for block in itertools.batched(range(iterations), _ITERATIONS_PER_CHECKPOINT):
             for _ in block:
                 state = graph.exchange(state, **pulls).withColumns(moves).drop(*pulls)
@@ -64,7 +70,8 @@ def modularity(ties: DataFrame, members: DataFrame) -> float | None:
     labels = Lookup(members, "id")
     labelled = labels.attach(labels.attach(ties, id="src"), id="dst", community="other")
     communities = labelled.groupBy("community").agg(
-        F.sum("weight").alias("total"), F.expr("sum(if(community = other, weight, 0))").alias("inside")
+        F.sum("weight").alias("total"),
+        F.expr("sum(if(community = other, weight, 0))").alias("inside"),
     )
     score = "sum(inside) / sum(total) - sum(total * total) / pow(sum(total), 2)"
     return communities.selectExpr(score).first()[0]

@@ -22,7 +22,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """
     links = materialize(undirected(edges))
     degrees = Lookup(endpoints(links).groupBy("id").count(), "id")
-    weighed = degrees.attach(degrees.attach(links, id="src", count="of_src"), id="dst", count="of_dst")
+    weighed = degrees.attach(
+        degrees.attach(links, id="src", count="of_src"), id="dst", count="of_dst"
+    )
     upward = weighed.selectExpr(
         "if(of_src <= of_dst, src, dst) AS id", "if(of_src <= of_dst, dst, src) AS successor"
     )
@@ -53,7 +55,9 @@ def aggregate_neighbours(
     The expressions see the attributes of an edge's ends as the structs ``source`` and ``target``.
     Repeated edges count once, and edges to or from unknown vertices not at all.
     """
-    details = Lookup(vertices.select("id", F.struct(*vertices.drop("id").columns).alias("end")), "id")
+    details = Lookup(
+        vertices.select("id", F.struct(*vertices.drop("id").columns).alias("end")), "id"
+    )
     links = details.attach(edges.select("src", "dst").distinct(), "inner", id="src", end="source")
     links = details.attach(links, "inner", id="dst", end="target")
     return links.where(condition).groupBy(F.col("dst").alias("id")).agg(*named(aggregates))

@@ -23,7 +23,9 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     passable = edges.where((F.col("weight") >= 0) & (F.col("weight") < math.inf))
     cheapest = passable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     offer = F.expr("min(distance + weight)")
-    relax = {"closer": F.expr("(offer < distance) IS TRUE"), "distance": F.least("distance", "offer")}
+    relax = {
+        "closer": F.expr("(offer < distance) IS TRUE"), "distance": F.least("distance", "offer")
+    }
     with adjacency(cheapest, endpoints(edges)) as graph:
         found = F.min(F.when(F.col("id") == source, F.col("id")))
         (start,) = graph.vertices.agg(F.coalesce(found, F.min("id"))).first()
@@ -50,7 +52,9 @@ def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     steps = Lookup(edges.select(*pair).dropna().distinct().toDF(*by, "dst", "onward"), *by, "dst")
     known, growing = steps.table.toDF(*pair).withColumn("is_new", F.lit(True)), True
     while growing:
-        longer = steps.attach(known.where("is_new"), "inner").selectExpr(*by, "src", "onward", "is_new")
+        longer = steps.attach(known.where("is_new"), "inner").selectExpr(
+            *by, "src", "onward", "is_new"
+        )
         candidates = known.withColumn("is_new", F.lit(False)).union(longer)
         known, figures = materialize_with(
             candidates.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new")),

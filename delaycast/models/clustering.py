@@ -15,7 +15,9 @@ from delaycast.plans.lineage import materialize
 from delaycast.reporting import report
 
 
-def cluster_flights(flights: DataFrame, k: int = 4, starts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_flights(
+    flights: DataFrame, k: int = 4, starts: int = 3, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each flight's ``flat_cluster`` and ``split_cluster`` by its standardized delays and distance.
 
     The long tail of delays leads an occasional start into a poor optimum, so each method keeps
@@ -31,9 +33,13 @@ def cluster_flights(flights: DataFrame, k: int = 4, starts: int = 3, seed: int =
         BisectingKMeans(k=k, predictionCol="split_cluster", maxIter=12),
     ]
     flat, split = map_concurrently(
-        flights.sparkSession, lambda method: _tightest(points, method, range(seed, seed + starts)), methods
+        flights.sparkSession,
+        lambda method: _tightest(points, method, range(seed, seed + starts)),
+        methods,
+    )
+    return split.transform(flat.transform(points)).select(
+        "flight_id", "flat_cluster", "split_cluster"
     )
-    return split.transform(flat.transform(points)).select("flight_id", "flat_cluster", "split_cluster")
 
 
 def _tightest(points: DataFrame, method: Estimator, seeds: range) -> Model:
@@ -45,7 +51,11 @@ def _tightest(points: DataFrame, method: Estimator, seeds: range) -> Model:
         clusters = (
             model.transform(points.withColumn("point", vector_to_array(F.col("features"))))
             .groupBy(label)
-            .agg(F.count("*").alias("size"), scatter.alias("scatter"), *(F.avg(m).alias(m) for m in MEASURES))
+            .agg(
+                F.count("*").alias("size"),
+                scatter.alias("scatter"),
+                *(F.avg(m).alias(m) for m in MEASURES),
+            )
         )
         return model, sorted(clusters.collect())
 
@@ -53,5 +63,9 @@ def _tightest(points: DataFrame, method: Estimator, seeds: range) -> Model:
     model, clusters = min(attempts, key=lambda found: sum(cluster.scatter for cluster in found[1]))
     evaluator = ClusteringEvaluator(predictionCol=label)
     silhouette = evaluator.evaluate(model.transform(points)) if len(clusters) > 1 else None
-    report("cluster_flights", silhouette=silhouette, clusters=[cluster.asDict() for cluster in clusters])
+    report(
+        "cluster_flights",
+        silhouette=silhouette,
+        clusters=[cluster.asDict() for cluster in clusters],
+    )
     return model

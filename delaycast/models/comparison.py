@@ -29,7 +29,9 @@ from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
 
 
-def compare_classifiers(flights: DataFrame, share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_classifiers(
+    flights: DataFrame, share: float = 0.3, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Four predictions of ``bucket`` and three of ``late`` for every usable flight.
 
     No model sees the ``held_out`` flights, on which each one's accuracy is reported.
@@ -57,28 +59,46 @@ def compare_classifiers(flights: DataFrame, share: float = 0.3, seed: int = DEFA
         ),
         "boosted_trees": GBTClassifier(labelCol="late", maxIter=10, maxDepth=4, seed=seed),
         "linear_svm": LinearSVC(labelCol="late", maxIter=20, tol=1e-4, regParam=0.01),
-        "factorization": FMClassifier(labelCol="late", factorSize=4, stepSize=0.1, maxIter=30, seed=seed),
+        "factorization": FMClassifier(
+            labelCol="late", factorSize=4, stepSize=0.1, maxIter=30, seed=seed
+        ),
+    }
+    rivals = {
+        f"odds_{n}": LogisticRegression(labelCol=f"is_{n}", **logistic)
+        for n in range(DELAY_CLASSES)
     }
-    rivals = {f"odds_{n}": LogisticRegression(labelCol=f"is_{n}", **logistic) for n in range(DELAY_CLASSES)}
     models = _fit_all(rows, learners | rivals)
 
     scored = _predict_all(rows, {name: models[name] for name in learners})
     for name in rivals:
-        scored = models[name].setRawPredictionCol(name).transform(scored).drop("probability", "prediction")
+        scored = (
+            models[name].setRawPredictionCol(name)
+            .transform(scored)
+            .drop("probability", "prediction")
+        )
     odds = F.array(*(vector_to_array(F.col(name))[1] for name in rivals))
     scored = scored.withColumn("one_vs_rest", F.array_position(odds, F.array_max(odds)) - 1)
 
-    targets = {name: "bucket" for name in ("decision_tree", "multinomial", "one_vs_rest", "perceptron")}
+    targets = {
+        name: "bucket" for name in ("decision_tree", "multinomial", "one_vs_rest", "perceptron")
+    }
     targets |= {name: "late" for name in ("boosted_trees", "linear_svm", "factorization")}
     predictions, accuracies = materialize_with(
-        scored.select("flight_id", "bucket", "late", "held_out", *(F.col(n).cast("int") for n in targets)),
-        **{n: F.expr(f"avg(if(held_out, int({n} = {target}), NULL))") for n, target in targets.items()},
+        scored.select(
+            "flight_id", "bucket", "late", "held_out", *(F.col(n).cast("int") for n in targets)
+        ),
+        **{
+            n: F.expr(f"avg(if(held_out, int({n} = {target}), NULL))")
+            for n, target in targets.items()
+        },
     )
     report("compare_classifiers", held_out_accuracy=accuracies)
     return predictions
 
 
-def compare_regressors(flights: DataFrame, share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_regressors(
+    flights: DataFrame, share: float = 0.3, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Four predictions of ``arr_delay`` for every usable flight.
 
     No model sees the ``held_out`` flights, on which each one's error is reported.
@@ -98,7 +118,9 @@ def compare_regressors(flights: DataFrame, share: float = 0.3, seed: int = DEFAU
     trees = {"maxBins": 128, "seed": seed}
     learners = {
         "decision_tree": DecisionTreeRegressor(maxDepth=5, **trees),
-        "random_forest": RandomForestRegressor(numTrees=20, maxDepth=5, featureSubsetStrategy="4", **trees),
+        "random_forest": RandomForestRegressor(
+            numTrees=20, maxDepth=5, featureSubsetStrategy="4", **trees
+        ),
         "boosted_trees": GBTRegressor(maxIter=10, maxDepth=4, **trees),
         "factorization": FMRegressor(factorSize=4, stepSize=0.1, maxIter=40, seed=seed),
     }
@@ -114,7 +136,9 @@ def compare_regressors(flights: DataFrame, share: float = 0.3, seed: int = DEFAU
 
 def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Model]:
     training = rows.where("NOT held_out")
-    models = map_concurrently(rows.sparkSession, lambda learner: learner.fit(training), learners.values())
+    models = map_concurrently(
+        rows.sparkSession, lambda learner: learner.fit(training), learners.values()
+    )
     return dict(zip(learners, models))
 
 

@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ def late_probabilities(
     if figures["late"] in (0, figures["flights"]):
         report("late_probabilities", only_label=figures["late"] > 0)
         return rows.selectExpr("flight_id", "late", "double(late) AS probability")
-    learner = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, tol=1e-10, maxIter=200)
+    learner = LogisticRegression(
+        regParam=penalty, elasticNetParam=lasso_share, tol=1e-10, maxIter=200
+    )
     model = learner.fit(rows.select("features", class_label("late", 2)))
     save_model(flights.sparkSession, PipelineModel([_assembler(), model]), model_folder)
     weights = dict(zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist()))
@@ -66,11 +70,18 @@ def coefficient_table(flights: DataFrame) -> DataFrame:
         if figures["earliest"] == figures["latest"]:
             return [*[(0.0, 0.0)] * len(NUMERIC_FEATURES), (figures["latest"], 0.0)]
         learner = GeneralizedLinearRegression(family=family, maxIter=_NEWTON_STEPS, tol=1e-8)
-        model = learner.fit(rows.select("features", F.col(targets[family]).cast("double").alias("label")))
+        model = learner.fit(
+            rows.select("features", F.col(targets[family]).cast("double").alias("label"))
+        )
         outcome = model.summary
         if outcome.numIterations == _NEWTON_STEPS:
             return None
-        report("coefficient_table", family=family, deviance=outcome.deviance, null_deviance=outcome.nullDeviance)
+        report(
+            "coefficient_table",
+            family=family,
+            deviance=outcome.deviance,
+            null_deviance=outcome.nullDeviance,
+        )
         errors = (e if math.isfinite(e) else None for e in outcome.coefficientStandardErrors)
         return zip([*model.coefficients.toArray().tolist(), model.intercept], errors)
 
@@ -101,7 +112,10 @@ def tune_regression(
 
     def learner(penalty: float, with_intercept: bool, lasso_share: float) -> LinearRegression:
         return LinearRegression(
-            labelCol="arr_delay", regParam=penalty, fitIntercept=with_intercept, elasticNetParam=lasso_share
+            labelCol="arr_delay",
+            regParam=penalty,
+            fitIntercept=with_intercept,
+            elasticNetParam=lasso_share,
         )
 
     def error(model: LinearRegressionModel) -> Column:
@@ -119,7 +133,10 @@ def tune_regression(
     save_model(spark, PipelineModel([_assembler(), learner(*best).fit(rows)]), model_folder)
     return small_table(
         spark,
-        [(*candidate, figures["flights"], rmse, candidate == best) for candidate, rmse in errors.items()],
+        [
+            (*candidate, figures["flights"], rmse, candidate == best)
+            for candidate, rmse in errors.items()
+        ],
         """penalty double, with_intercept boolean, lasso_share double, flights bigint,
         rmse double, chosen boolean""",
     )

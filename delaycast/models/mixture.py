@@ -42,7 +42,9 @@ def delay_mixture(flights: DataFrame, memberships_path: str) -> DataFrame:
     delays = with_both_delays(flights)
     total = F.col("dep_delay") + F.col("arr_delay")
     points, overall = materialize_with(
-        delays.groupBy("dep_delay", "arr_delay").count(), flights=F.sum("count"), minutes=F.sum(F.col("count") * total)
+        delays.groupBy("dep_delay", "arr_delay").count(),
+        flights=F.sum("count"),
+        minutes=F.sum(F.col("count") * total),
     )
     if not overall["flights"]:
         raise ValueError("there is no flight with both delays")
@@ -55,7 +57,9 @@ def delay_mixture(flights: DataFrame, memberships_path: str) -> DataFrame:
         likelihood, gain = reached, reached - likelihood
 
     components.sort(key=lambda component: component.mean[1])
-    save_table(_expect(delays, components).selectExpr("flight_id", "1 - p1 AS p0", "p1"), memberships_path)
+    save_table(
+        _expect(delays, components).selectExpr("flight_id", "1 - p1 AS p0", "p1"), memberships_path
+    )
     return small_table(
         flights.sparkSession,
         [
@@ -71,20 +75,29 @@ def _expect(points: DataFrame, components: list[Component]) -> DataFrame:
     """Add each row's membership ``p1`` in the second component and its log-likelihood ``fit``."""
     densities = points.withColumns({f"log{n}": c.log_density() for n, c in enumerate(components)})
     return densities.selectExpr(
-        "*", "1 / (1 + exp(log0 - log1)) AS p1", "greatest(log0, log1) + log1p(exp(-abs(log0 - log1))) AS fit"
+        "*",
+        "1 / (1 + exp(log0 - log1)) AS p1",
+        "greatest(log0, log1) + log1p(exp(-abs(log0 - log1))) AS fit",
     )
 
 
 def _maximize(points: DataFrame, flight_count: int) -> tuple[list[Component], float]:
     """The components that the memberships imply, and the mean log-likelihood."""
     terms = ("1", "dep_delay", "arr_delay")
-    sums = [f"sum(count * {share} * {a} * {b})" for share in ("(1 - p1)", "p1") for a in terms for b in terms]
+    sums = [
+        f"sum(count * {share} * {a} * {b})"
+        for share in ("(1 - p1)", "p1")
+        for a in terms
+        for b in terms
+    ]
     likelihood, *flat = points.selectExpr("sum(count * fit)", *sums).first()
     moments = np.reshape(flat, (2, 3, 3)) / flight_count
 
     def gaussian(moment: np.ndarray, floor: float = 0.0) -> Component:
         weight, mean = moment[0, 0], moment[0, 1:] / moment[0, 0]
-        return Component(weight, mean, moment[1:, 1:] / weight - np.outer(mean, mean) + floor * np.eye(2))
+        return Component(
+            weight, mean, moment[1:, 1:] / weight - np.outer(mean, mean) + floor * np.eye(2)
+        )
 
     floor = _VARIANCE_FLOOR * max(np.trace(gaussian(moments.sum(axis=0)).covariance), 1.0)
     return [gaussian(moment, floor) for moment in moments], likelihood / flight_count

@@ -4,7 +4,6 @@ import math
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from delaycast.models.examples import DEFAULT_SEED
 from delaycast.operators.joins import Lookup
@@ -80,7 +79,9 @@ def recommend_airports(
         of_airports = save_table(factors[1].table, f"{folder}/airport_factors")
         fans, picks = map_concurrently(
             spark,
-            lambda per: best_products(of_users, of_airports, top, per).toDF(*_SIDES, "score", "place"),
+            lambda per: best_products(of_users, of_airports, top, per).toDF(
+                *_SIDES, "score", "place"
+            ),
             ["entry", "id"],
         )
         save_table(fans, f"{folder}/best_users")

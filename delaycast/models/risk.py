@@ -27,7 +27,10 @@ def calibrate_risk(flights: DataFrame, late_minutes: float = 30) -> DataFrame:
     if not points:
         return rates.withColumn("fitted_rate", F.col("observed_rate"))
     learner = IsotonicRegression(
-        featuresCol="dep_delay", labelCol="observed_rate", weightCol="flights", predictionCol="fitted_rate"
+        featuresCol="dep_delay",
+        labelCol="observed_rate",
+        weightCol="flights",
+        predictionCol="fitted_rate",
     )
     return learner.fit(rates).transform(rates)
 
@@ -52,7 +55,11 @@ def legs_until_disruption(flights: DataFrame, minutes: float = 180) -> DataFrame
 
 
 def survival_quantiles(
-    subjects: DataFrame, time: str, observed: str, covariate: str, percents: tuple[int, ...] = (30, 60)
+    subjects: DataFrame,
+    time: str,
+    observed: str,
+    covariate: str,
+    percents: tuple[int, ...] = (30, 60),
 ) -> DataFrame:
     """Add each subject's quantiles ``q<percent>`` under a Weibull accelerated failure time model.
 
@@ -61,8 +68,12 @@ def survival_quantiles(
     subjects, figures = materialize_with(
         subjects, centre=F.avg(covariate), spread=F.stddev(covariate), unit=F.avg(time)
     )
-    if not _has_finite_fit(subjects.select(F.col(covariate).alias("x"), F.log(time).alias("y"), observed), observed):
-        return subjects.withColumns({f"q{percent}": F.lit(None).cast("double") for percent in percents})
+    if not _has_finite_fit(
+        subjects.select(F.col(covariate).alias("x"), F.log(time).alias("y"), observed), observed
+    ):
+        return subjects.withColumns(
+            {f"q{percent}": F.lit(None).cast("double") for percent in percents}
+        )
     examples = subjects.select(
         "*",
         feature_vector([(F.col(covariate) - figures["centre"]) / figures["spread"]]),
@@ -70,10 +81,14 @@ def survival_quantiles(
         F.col(observed).cast("double").alias("censor"),
     )
     learner = AFTSurvivalRegression(
-        quantileProbabilities=[percent / 100 for percent in percents], quantilesCol="quantiles", tol=1e-10
+        quantileProbabilities=[percent / 100 for percent in percents],
+        quantilesCol="quantiles",
+        tol=1e-10,
     )
     quantiles = vector_to_array(F.col("quantiles"))
-    fitted = [(quantiles[i] * figures["unit"]).alias(f"q{percent}") for i, percent in enumerate(percents)]
+    fitted = [
+        (quantiles[i] * figures["unit"]).alias(f"q{percent}") for i, percent in enumerate(percents)
+    ]
     return learner.fit(examples).transform(examples).select(*subjects.columns, *fitted)
 
 

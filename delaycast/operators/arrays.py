@@ -40,5 +40,9 @@ def sum_arrays(
             yield pd.DataFrame({"key": key, "slot": np.arange(len(values)), "value": values})
 
     partials = rows.mapInPandas(partial_sums, "key bigint, slot bigint, value double")
-    totals = partials.groupBy("key", "slot").agg(F.sum("value").alias("value")).toArrow().to_pandas()
-    return {key: part["value"].to_numpy() for key, part in totals.sort_values("slot").groupby("key")}
+    totals = (
+        partials.groupBy("key", "slot").agg(F.sum("value").alias("value")).toArrow().to_pandas()
+    )
+    return {
+        key: part["value"].to_numpy() for key, part in totals.sort_values("slot").groupby("key")
+    }

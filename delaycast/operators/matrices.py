@@ -64,7 +64,9 @@ class TallSummary:
         """The inverse of :meth:`pack`."""
         sizes = [1, (width + 1) ** 2, width**2, width]
         rows, triangle, gram, *extremes = np.split(flat, np.cumsum(sizes))
-        return cls(int(rows[0]), triangle.reshape(width + 1, -1), gram.reshape(width, -1), *extremes)
+        return cls(
+            int(rows[0]), triangle.reshape(width + 1, -1), gram.reshape(width, -1), *extremes
+        )
 
     def varies(self) -> np.ndarray:
         """Per column, whether it holds different values."""
@@ -88,13 +90,15 @@ class TallSummary:
 
 
 def summarize_tall(rows: DataFrame, vector: ColumnOrName, width: int) -> TallSummary:
-    """Summarize a column of ``width`` finite numbers per row, merging the tasks' parts in a tree."""
+    """Summarize ``width`` finite numbers per row, merging the tasks' parts in a tree."""
 
     def merged(parts: Iterable[TallSummary]) -> TallSummary:
         return reduce(TallSummary.merge, parts, TallSummary.of(np.empty((0, width))))
 
     def merged_table(table: pa.Table) -> TallSummary:
-        return merged(TallSummary.unpack(part.values.to_numpy(), width) for part in table["summary"])
+        return merged(
+            TallSummary.unpack(part.values.to_numpy(), width) for part in table["summary"]
+        )
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = merged(TallSummary.of(as_matrix(batch[0])) for batch in batches)

@@ -68,5 +68,7 @@ def tile(position: Column, total: Column, tiles: int) -> Column:
     small = F.floor(total / tiles)
     larger_runs = total - small * tiles
     in_larger_run = position < larger_runs * (small + 1)
-    index = F.when(in_larger_run, position / (small + 1)).otherwise((position - larger_runs) / small)
+    index = F.when(in_larger_run, position / (small + 1)).otherwise(
+        (position - larger_runs) / small
+    )
     return (F.floor(index) + 1).cast("int")

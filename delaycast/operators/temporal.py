@@ -81,7 +81,9 @@ def summarize_ranges(
     length = width + 1
     offset = F.pmod(at, F.lit(length))
     cell = F.col(at) - offset
-    instants = events.where(all_present(*by, at)).groupBy(*by, at).agg(F.count("*").alias("_events"))
+    instants = (
+        events.where(all_present(*by, at)).groupBy(*by, at).agg(F.count("*").alias("_events"))
+    )
     placed = instants.withColumn("_in_next", F.explode(F.lit([False, True]))).withColumn(
         "_cell", F.when(F.col("_in_next"), cell - length).otherwise(cell)
     )

@@ -45,7 +45,9 @@ def day_itineraries(flights: DataFrame) -> DataFrame:
     needed = ["tail_num", "flight_date", "sched_dep", *PAIR]
     operated = flights.where("cancelled IS NOT TRUE").where(all_present(*needed))
     lateness = F.when(is_finite("arr_delay"), F.struct(-F.col("arr_delay"), "flight_id"))
-    leg = F.struct("sched_dep", "flight_id", *PAIR, route().alias("route"), lateness.alias("lateness"))
+    leg = F.struct(
+        "sched_dep", "flight_id", *PAIR, route().alias("route"), lateness.alias("lateness")
+    )
     days = (
         each_flight(operated, *needed, "arr_delay")
         .groupBy("tail_num", "flight_date")

@@ -40,7 +40,10 @@ def route_coverage(flights: DataFrame, listed_distances: DataFrame) -> DataFrame
         *PAIR,
         coverage.alias("coverage"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("flights", "listed_rows")),
-        *(F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("carriers", "distances")),
+        *(
+            F.sort_array(F.coalesce(name, F.array())).alias(name)
+            for name in ("carriers", "distances")
+        ),
     )
 
 
@@ -106,7 +109,9 @@ def onward_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     def others(events: str) -> Column:
         return F.coalesce(F.col(events) - counts_itself.cast("int"), F.lit(0))
 
-    first = F.when(counts_itself & F.expr("first = leaves"), F.col("second")).otherwise(F.col("first"))
+    first = F.when(counts_itself & F.expr("first = leaves"), F.col("second")).otherwise(
+        F.col("first")
+    )
     return own_carrier.attach(any_carrier.attach(arrivals)).select(
         "flight_id",
         others("events").alias("connections"),

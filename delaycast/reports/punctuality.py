@@ -21,7 +21,9 @@ WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "s
 def delay_class_shares(flights: DataFrame, by: str = "carrier") -> DataFrame:
     """Each group's flights per delay class, and their share. A NaN delay is refused."""
     tallies, figures = materialize_with(
-        each_flight(flights, by, delay_class().alias("bucket"), F.isnan("arr_delay").alias("invalid"))
+        each_flight(
+            flights, by, delay_class().alias("bucket"), F.isnan("arr_delay").alias("invalid")
+        )
         .groupBy(by, "bucket", "invalid")
         .agg(F.count("*").alias("flights")),
         refused_for_nan=F.expr("coalesce(sum(if(invalid, flights, 0)), 0)"),
@@ -145,9 +147,13 @@ def delay_ranks(flights: DataFrame, by: str = "carrier") -> DataFrame:
     arrived = materialize(each_flight(arrived, by, "arr_delay"))
     smaller, equal, total = F.col("smaller"), F.col("equal"), F.col("total")
     places = distribution(arrived, [by], "arr_delay").drop("mean")
-    places = places.withColumn("straddles", tile(smaller, total, 10) < tile(smaller + equal - 1, total, 10))
+    places = places.withColumn(
+        "straddles", tile(smaller, total, 10) < tile(smaller + equal - 1, total, 10)
+    )
     placed = Lookup(places, by, "arr_delay").attach(arrived, "inner")
-    tied = scan_in_order(placed.where("straddles"), [by, "arr_delay"], ["flight_id"], tie=rows_before())
+    tied = scan_in_order(
+        placed.where("straddles"), [by, "arr_delay"], ["flight_id"], tie=rows_before()
+    )
     return tied.unionByName(placed.where("NOT straddles").withColumn("tie", F.lit(0))).select(
         "flight_id",
         by,

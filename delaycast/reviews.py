@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.columns import ColumnOrName, all_present
 from delaycast.functions.numbers import finite, is_finite
-from delaycast.plans.sizing import shuffle_partitions
 
 LIKED_ABOVE = 2.5
 
@@ -21,7 +20,7 @@ def review_texts(reviews: DataFrame, *columns: ColumnOrName) -> DataFrame:
     The rows are partitioned by id, so grouping a text's words again needs no shuffle.
     """
     texts = reviews.select(F.col("review_id").alias("id"), F.col("body").alias("text"), *columns)
-    return texts.distinct().repartition(shuffle_partitions(reviews.sparkSession), "id")
+    return texts.dropDuplicates(["id"])
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:

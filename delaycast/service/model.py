@@ -66,7 +66,9 @@ class DelayModel:
         if not sizes["flights"]:
             raise ValueError("there is no usable flight to train on")
         if max(sizes["carriers"], sizes["pairs"]) > MAX_LABELS:
-            raise ValueError(f"a forest cannot split on more than {MAX_LABELS:,} carriers or routes")
+            raise ValueError(
+                f"a forest cannot split on more than {MAX_LABELS:,} carriers or routes"
+            )
 
         derive = RouteAndCalendar()
         indexer = StringIndexer(
@@ -81,7 +83,9 @@ class DelayModel:
         )
         bins = max(MIN_BINS, *map(len, indexer.labelsArray))
         with cached(examples):
-            forest = RandomForestClassifier(maxBins=bins, seed=seed, **FOREST_SETTINGS).fit(examples)
+            forest = RandomForestClassifier(maxBins=bins, seed=seed, **FOREST_SETTINGS).fit(
+                examples
+            )
 
         # Serving must outlive bad input: it flows through, and ``score`` withholds its answer.
         lenient = [indexer.setHandleInvalid("keep"), assembler.setHandleInvalid("keep")]

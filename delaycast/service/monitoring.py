@@ -39,7 +39,9 @@ def prediction_outcomes(predictions: DataFrame, flights: DataFrame) -> DataFrame
     )
     matches = match_as_of(asked, arrived, key, "time", "request", "flight", ties_by_id=True)
     outcomes = materialize(
-        matches.select("request.*", "nearest.*").withColumn("correct", F.expr("prediction = bucket"))
+        matches.select("request.*", "nearest.*").withColumn(
+            "correct", F.expr("prediction = bucket")
+        )
     )
     monthly = outcomes.groupBy("month_start").agg(
         F.count("*").alias("requests"),
@@ -47,7 +49,9 @@ def prediction_outcomes(predictions: DataFrame, flights: DataFrame) -> DataFrame
         F.avg(F.col("correct").cast("int")).alias("accuracy"),
     )
     report("prediction_outcomes", months=[month.asDict() for month in sorted(monthly.collect())])
-    return outcomes.select("request_id", "message_id", "flight_id", "bucket", "prediction", "correct")
+    return outcomes.select(
+        "request_id", "message_id", "flight_id", "bucket", "prediction", "correct"
+    )
 
 
 def nearest_flights(

@@ -26,7 +26,9 @@ def build_session(
     name: str = "delaycast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. No job depends on the default settings for its result."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(
+        map={**DEFAULT_SETTINGS, **(settings or {})}
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -39,7 +39,9 @@ def inventory(
     )
 
 
-def read_lines(spark: SparkSession, root: str, patterns: Sequence[str] = FINISHED_FILES) -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, patterns: Sequence[str] = FINISHED_FILES
+) -> DataFrame:
     """The lines of the matching files, shaped like the ``flight_lines`` table."""
     escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return (

@@ -39,7 +39,9 @@ def write_files(rows: DataFrame, path: str, file_format: str, mode: str = "error
     writer.save(path)
 
 
-def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str
+) -> DataFrame:
     """Read what :func:`write_files` wrote, under a declared schema."""
     rows = spark.read.format(file_format).options(**_OPTIONS[file_format]).schema(schema).load(path)
     return _replace_in_texts(rows, r"\A\\(\\+N)\z", "$1") if file_format == "csv" else rows

@@ -26,7 +26,8 @@ SCHEMAS = {
         session_event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz,
         user_id bigint, event_type string""",
     "access_log": "log_id bigint, received_at timestamp_ntz, server_name string, line string",
-    "travelers": "user_id bigint, handle string, full_name string, birth_date date, watched boolean",
+    "travelers": """
+        user_id bigint, handle string, full_name string, birth_date date, watched boolean""",
     "followers": "src bigint, dst bigint, weight double",
     "reviews": """
         review_id bigint, received_at timestamp_ntz, rated_at timestamp_ntz, user_id bigint,
@@ -74,7 +75,9 @@ def stream_as(
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Model-sized results, such as coefficients, as a frame that needs no Python task to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]

@@ -11,21 +11,23 @@ from delaycast.operators.joins import Lookup
 from delaycast.operators.matrices import summarize_tall
 from delaycast.operators.quantiles import distribution, mean_rank
 from delaycast.operators.reshaping import without_noise
-from delaycast.plans.lineage import materialize
+from delaycast.plans.lineage import save_table
 from delaycast.sources.tables import small_table
 
 
-def correlation_matrices(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def correlation_matrices(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's coefficient for every ordered pair of finite fields.
 
     Both are null where a field is constant. Only the distinct values are ranked, and equal values
-    share their mean rank.
+    share their mean rank. ``key`` tells the rows apart.
     """
-    rows = materialize(rows.select(*(F.col(field).cast("double") for field in fields)))
+    rows = save_table(rows.select(key, *(F.col(field).cast("double") for field in fields)))
     places = distribution(rows.unpivot([], list(fields), "field", "value"), ["field"], "value")
     ranks = Lookup(places.select("field", "value", mean_rank().alias("rank")), "field", "value")
     for field in fields:
-        rows = ranks.attach(rows.withColumn("field", F.lit(field)), value=field, rank=f"{field}_rank")
+        rows = ranks.attach(
+            rows.withColumn("field", F.lit(field)), value=field, rank=f"{field}_rank"
+        )
 
     size = len(fields)
     summary = summarize_tall(rows, F.array(*fields, *(f"{f}_rank" for f in fields)), 2 * size)

@@ -69,7 +69,7 @@ def delay_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations among arrival delay and the numeric features."""
     flights = usable_flights(read_table(spark, data_dir, "flights"))
-    return correlation_matrices(flights, ["arr_delay", *NUMERIC_FEATURES])
+    return correlation_matrices(flights, "flight_id", ["arr_delay", *NUMERIC_FEATURES])
 
 
 def category_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

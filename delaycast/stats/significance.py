@@ -57,7 +57,7 @@ def goodness_of_fit(rows: DataFrame, value: Column, weights: Mapping[object, flo
 
 
 def variance_analysis(rows: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
-    """Per ``feature``, its ``sample_variance`` and the one-way ``f_statistic`` across the classes."""
+    """Per ``feature``, its ``sample_variance`` and one-way ``f_statistic`` across the classes."""
     classes = (
         rows.unpivot(label, list(fields), "feature", "value")
         .groupBy("feature", label)

@@ -24,7 +24,11 @@ def profile(rows: DataFrame, fields: Sequence[str], weight: str | None = None) -
     """
     weights = F.when(finite(weight) > 0, F.col(weight)) if weight else F.lit(1.0)
     values = rows.withColumn("weight", weights).unpivot("weight", list(fields), "field", "value")
-    kind = F.when(is_finite("value"), "n").when(F.isnull("value"), "null_count").otherwise("non_finite")
+    kind = (
+        F.when(is_finite("value"), "n")
+        .when(F.isnull("value"), "null_count")
+        .otherwise("non_finite")
+    )
     classified = values.withColumns({"kind": kind, "value": finite("value")})
     equal, value = F.col("equal"), F.col("value")
     per_kind = (
@@ -56,7 +60,11 @@ def profile(rows: DataFrame, fields: Sequence[str], weight: str | None = None) -
 
 
 def shape_by_group(
-    rows: DataFrame, by: Sequence[str], value: str, other: str, extra: CustomAggregates | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    other: str,
+    extra: CustomAggregates | None = None,
 ) -> DataFrame:
     """Spread, skew, tails and trimmed mean of a finite column, and its link to a second one.
 
@@ -91,7 +99,9 @@ def shape_by_group(
 
 def box_figures(rows: DataFrame, by: Sequence[str], value: str, reach: float = 1.5) -> DataFrame:
     """Exact quartiles, whiskers and outlier count, with fences ``reach`` box lengths out."""
-    boxes = with_totals(distribution(rows.where(is_finite(value)), by, value), by, **quartiles(value))
+    boxes = with_totals(
+        distribution(rows.where(is_finite(value)), by, value), by, **quartiles(value)
+    )
     margin = reach * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - margin, F.col("q3") + margin)
     return boxes.groupBy(*by, F.col("total").alias("n"), "q1", "q2", "q3").agg(
@@ -113,7 +123,9 @@ def histogram(rows: DataFrame, fields: Sequence[str], bins: int = 10) -> DataFra
     low, span, index = F.col("low"), F.col("span"), F.col("bin_index")
     last = F.when(span > 0, bins - 1).otherwise(0)
     position = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), span)), last)
-    counts = extents.attach(values).groupBy("field", position.cast("int").alias("bin_index")).count()
+    counts = (
+        extents.attach(values).groupBy("field", position.cast("int").alias("bin_index")).count()
+    )
     edges = extents.table.withColumn("bin_index", F.explode(F.sequence(F.lit(0), last))).select(
         "field",
         "bin_index",
@@ -124,14 +136,20 @@ def histogram(rows: DataFrame, fields: Sequence[str], bins: int = 10) -> DataFra
 
 
 def estimated_percentiles(
-    rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], rank_error: float = 1e-4
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    rank_error: float = 1e-4,
 ) -> DataFrame:
-    """Percentiles from mergeable sketches, each within ``rank_error * n`` places of the true one."""
+    """Percentiles from mergeable sketches, each off by at most ``rank_error * n`` places."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(value, shares, math.ceil(2 / rank_error)).alias("estimates")
     groups = rows.where(is_finite(value)).groupBy(*by).agg(F.count("*").alias("n"), estimates)
     return groups.select(
-        *by, "n", *(F.col("estimates")[i].alias(f"p{percent}") for i, percent in enumerate(percents))
+        *by,
+        "n",
+        *(F.col("estimates")[i].alias(f"p{percent}") for i, percent in enumerate(percents)),
     )
 
 
@@ -152,7 +170,8 @@ def kernel_density(
     counts = rows.where(is_finite(value)).groupBy(*by, value).count()
     reach, centre = _KERNEL_REACH * bandwidth, F.col(value)
     nearby = F.sequence(
-        F.greatest(F.floor(centre - reach), F.lit(first)), F.least(F.ceil(centre + reach), F.lit(last))
+        F.greatest(F.floor(centre - reach), F.lit(first)),
+        F.least(F.ceil(centre + reach), F.lit(last)),
     )
     masses = (
         counts.where(centre.between(first - reach, last + reach))

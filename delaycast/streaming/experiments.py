@@ -79,9 +79,13 @@ def _running_welch_test(moments: DataFrame, level: float) -> DataFrame:
     for arm, centre in centres.items():
         n, shift = F.col(f"n_{arm}"), F.col(f"shift_{arm}")
         means[arm] = centre + F.try_divide(shift, n)
-        errors[arm] = F.try_divide(F.col(f"square_{arm}") - F.try_divide(shift**2, n), n * (n - 1.0))
+        errors[arm] = F.try_divide(
+            F.col(f"square_{arm}") - F.try_divide(shift**2, n), n * (n - 1.0)
+        )
     error = F.when(errors["new"] + errors["old"] > 0, errors["new"] + errors["old"])
-    freedom = 1 / sum(F.try_divide((errors[arm] / error) ** 2, F.col(f"n_{arm}") - 1) for arm in _ARMS)
+    freedom = 1 / sum(
+        F.try_divide((errors[arm] / error) ** 2, F.col(f"n_{arm}") - 1) for arm in _ARMS
+    )
     return (
         running.select(
             "minute_start",

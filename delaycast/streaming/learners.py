@@ -32,7 +32,9 @@ class OnlineKMeans:
 
     def initial_state(self) -> State:
         """The given centres, each with weight 1."""
-        return {"centres": np.array(self.centres, float).tolist(), "weights": [1.0] * len(self.centres)}
+        return {
+            "centres": np.array(self.centres, float).tolist(), "weights": [1.0] * len(self.centres)
+        }
 
     def learn(self, state: State, points: DataFrame, months: Sequence[date]) -> Iterator[State]:
         """One aggregation per month. A point between two centres goes to the first."""
@@ -97,7 +99,9 @@ class OnlineRegression:
             for (flights, products), weights in zip(moments.values(), logistic):
                 for rate in self._rates():
                     linear = linear - rate * (products[:, :3] @ linear - products[:, 3])
-                state = {"flights": flights, "linear": linear.tolist(), "logistic": weights.tolist()}
+                state = {
+                    "flights": flights, "linear": linear.tolist(), "logistic": weights.tolist()
+                }
                 yield state
 
     def describe(self, state: State) -> list[tuple]:
@@ -107,13 +111,17 @@ class OnlineRegression:
     def _rates(self) -> np.ndarray:
         return self.step_size / np.sqrt(np.arange(1, self.steps + 1))
 
-    def _logistic_weights(self, examples: DataFrame, months: list[int], start: np.ndarray) -> np.ndarray:
+    def _logistic_weights(
+        self, examples: DataFrame, months: list[int], start: np.ndarray
+    ) -> np.ndarray:
         rates = np.tile(self._rates(), len(months))
         path = np.tile(start, (len(rates) + 1, 1))
         # Each scan makes at least one more step exact, so this many always suffice.
         for _ in rates:
             guess = path.copy()
-            slopes = _logistic_slopes(examples, dict(zip(months, np.split(guess[:-1], len(months)))))
+            slopes = _logistic_slopes(
+                examples, dict(zip(months, np.split(guess[:-1], len(months))))
+            )
             for step, (rate, slope) in enumerate(zip(rates, slopes)):
                 gradient = slope[0] + slope[1:] @ (path[step] - guess[step])
                 path[step + 1] = path[step] - rate * gradient

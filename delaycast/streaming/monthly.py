@@ -30,7 +30,7 @@ class Learner(Protocol):
         """The state before the first month."""
 
     def learn(self, state: State, points: DataFrame, months: Sequence[date]) -> Iterator[State]:
-        """The state after each month. ``points`` counts ``flights`` per month and distinct inputs."""
+        """The state after each month. ``points`` counts ``flights`` per month and input."""
 
     def describe(self, state: State) -> list[tuple]:
         """A state as rows with the learner's ``columns``."""
@@ -99,7 +99,9 @@ class MonthlyTraining:
         point = ["month_start", *self._learner.inputs]
         flights = each_flight(waiting.where(F.col("month_start") <= months[-1]), *point)
         with cached(flights.groupBy(*point).agg(F.count("*").alias("flights"))) as points:
-            for month, learnt in zip(months, self._learner.learn(state, points, months), strict=True):
+            for month, learnt in zip(
+                months, self._learner.learn(state, points, months), strict=True
+            ):
                 self._journal.append({"month": month.isoformat(), "state": learnt})
 
 

@@ -1,26 +1,39 @@
-"""Dropping retried messages from a stream."""
+"""Dropping repeats from a stream."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import append_to
 
-_LANES = 1024
+
+def thin_out(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the repeats of a key that lie close together in a partition.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` has no step before its shuffle, so every
+    copy of a hot key would travel to one task. This is that step.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(range(len(batch))))
+            yield batch.take(keys.group_by(key).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
 def first_sightings(messages: DataFrame, folder: str) -> StreamJob:
     """Append each distinct payload once, in the batch that first sees it.
 
     A retry may come at any later time, so nothing is forgotten; the state holds a SHA-256 digest
-    in place of each payload. Copies are first thinned out in separate lanes, so that a storm of
-    retries of one payload does not land on one task.
+    in place of each payload.
     """
     firsts = (
-        messages.where("payload IS NOT NULL")
+        thin_out(messages.where("payload IS NOT NULL"), ["payload"])
         .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("lane", F.pmod(F.xxhash64("message_id"), F.lit(_LANES)))
-        .dropDuplicates(["digest", "lane"])
         .dropDuplicates(["digest"])
     )
     return append_to(firsts.select("payload", "message_id", "received_at"), folder)

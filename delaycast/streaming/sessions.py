@@ -42,7 +42,9 @@ def gap_sessions(
     publishes all sessions anew. With a ``lateness`` such as ``"1 hour"``, each session is appended
     once it is that old and is then forgotten.
     """
-    timed = views.dropna(subset=["user_id", "viewed_at"]).withColumn("time", to_instant("viewed_at"))
+    timed = views.dropna(subset=["user_id", "viewed_at"]).withColumn(
+        "time", to_instant("viewed_at")
+    )
     if lateness:
         timed = timed.withWatermark("time", lateness)
     grouped = timed.groupBy("user_id", F.session_window("time", f"{gap_seconds} seconds")).count()
@@ -76,7 +78,9 @@ def close_or_gap_sessions(
     spark = events.sparkSession
     gap = gap_seconds * SECOND
     pending = AppendTable(spark, f"{folder}/pending", _FRAGMENT_SCHEMA)
-    output = AppendTable(spark, f"{folder}/output", _as_sessions(pending.read_batch(-1), gap).schema)
+    output = AppendTable(
+        spark, f"{folder}/output", _as_sessions(pending.read_batch(-1), gap).schema
+    )
     counts = (
         F.isnotnull("user_id")
         & F.col("event_type").isin(NEW_EVENT, CLOSE_SESSION)
@@ -180,7 +184,9 @@ def _merge_fragments(fragments: DataFrame, gap: int) -> DataFrame:
     instants = _combine(fragments.withColumn("run", F.col("last")), ["user_id", "run"])
     minutes = instants.withColumn("minute", F.floor(F.col("last") / MINUTE))
     in_minute = Window.partitionBy("user_id", "minute").orderBy("last")
-    is_inner = F.lag("last").over(in_minute).isNotNull() & F.lead("last").over(in_minute).isNotNull()
+    is_inner = (
+        F.lag("last").over(in_minute).isNotNull() & F.lead("last").over(in_minute).isNotNull()
+    )
     local = _merge_neighbours(minutes, ["user_id", "minute"], gap)
     lanes = local.withColumn("lane", F.when(is_inner, F.col("minute")))
     return _merge_neighbours(lanes, ["user_id", "lane"], gap).drop("lane")

@@ -1,15 +1,17 @@
 """Live figures about the web site's traffic."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import finite
-from delaycast.functions.times import MINUTE, floor_time, to_instant
+from delaycast.functions.times import MINUTE, SECOND, floor_time, to_instant
 from delaycast.operators.joins import lookup
 from delaycast.operators.reshaping import union_all
 from delaycast.streaming.job import StreamJob
+from delaycast.streaming.retries import thin_out
 from delaycast.streaming.sinks import AppendTable, append_to, keep_current
 from delaycast.streaming.windows import (
     DEFAULT_HORIZON,
@@ -71,8 +73,11 @@ def active_users(
     horizon: str | None = DEFAULT_HORIZON,
 ) -> StreamJob:
     """Count exactly the distinct signed-in users of each sliding window."""
+    # No window begins or ends within a pane, so one view per user and pane says it all.
+    pane = floor_time("received_at", math.gcd(seconds, slide_seconds) * SECOND)
+    seen = views.where("user_id IS NOT NULL").select("user_id", pane.alias("received_at"))
     counts = (
-        by_arrival(views.where("user_id IS NOT NULL"), horizon)
+        by_arrival(thin_out(seen, seen.columns), horizon)
         .select(time_window(seconds, slide_seconds), "user_id")
         .dropDuplicates()
         .groupBy("window")

@@ -38,8 +38,12 @@ def tune_classifier(
     if not count:
         raise ValueError("there is no labelled text to learn from")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="terms")
-    hashers = {n: HashingTF(inputCol="terms", outputCol=f"hashed_{n}", numFeatures=n) for n in slots}
-    hashed = PipelineModel([tokenizer, *hashers.values()]).transform(stable_layout(labelled, count, "id"))
+    hashers = {
+        n: HashingTF(inputCol="terms", outputCol=f"hashed_{n}", numFeatures=n) for n in slots
+    }
+    hashed = PipelineModel([tokenizer, *hashers.values()]).transform(
+        stable_layout(labelled, count, "id")
+    )
     examples = materialize(
         hashed.select(
             class_label(label, 2),
@@ -49,7 +53,9 @@ def tune_classifier(
     )
 
     def learner(size: int, penalty: float) -> LogisticRegression:
-        return LogisticRegression(featuresCol=hashers[size].getOutputCol(), regParam=penalty, tol=1e-4)
+        return LogisticRegression(
+            featuresCol=hashers[size].getOutputCol(), regParam=penalty, tol=1e-4
+        )
 
     def validate(trial: tuple[tuple[int, float], int]) -> float:
         candidate, fold = trial

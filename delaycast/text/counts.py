@@ -24,14 +24,20 @@ def content_words(texts: DataFrame, stop_words: Collection[str] = STOP_WORDS) ->
     return texts.select("id", evaluated_once(kept).alias("words"))
 
 
-def count_phrases(texts: DataFrame, length: int = 2, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+def count_phrases(
+    texts: DataFrame, length: int = 2, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """For each ``phrase`` of adjacent content words, its ``occurrences`` and its ``texts``.
 
     A text lists its distinct phrases ahead of all its phrases, so both counts are plain sums that
     are pre-aggregated before the only shuffle.
     """
-    phrases = content_words(texts, stop_words).select(evaluated_once(ngrams("words", length)).alias("every"))
-    listed = phrases.select("every", evaluated_once(F.array_distinct("every")).alias("once")).select(
+    phrases = content_words(texts, stop_words).select(
+        evaluated_once(ngrams("words", length)).alias("every")
+    )
+    listed = phrases.select(
+        "every", evaluated_once(F.array_distinct("every")).alias("once")
+    ).select(
         F.size("once").alias("distinct_phrases"),
         F.posexplode(F.concat("once", "every")).alias("position", "phrase"),
     )
@@ -48,14 +54,18 @@ def term_counts(texts: DataFrame) -> DataFrame:
     return occurrences.groupBy(*kept, "term").agg(F.count("*").alias("occurrences"))
 
 
-def hashed_features(texts: DataFrame, categories: Sequence[str] = (), slots: int = 2**18) -> DataFrame:
+def hashed_features(
+    texts: DataFrame, categories: Sequence[str] = (), slots: int = 2**18
+) -> DataFrame:
     """Each text's terms and category values with the ``slot`` that they hash to.
 
     No vocabulary is needed: a slot depends on kind and feature alone. ``slot_total`` adds up the
     features of one text that collide.
     """
     lists = {"term": terms("text"), **{name: F.array_compact(F.array(name)) for name in categories}}
-    by_kind = F.create_map(*(part for kind, values in lists.items() for part in (F.lit(kind), values)))
+    by_kind = F.create_map(
+        *(part for kind, values in lists.items() for part in (F.lit(kind), values))
+    )
     features = texts.select("id", F.explode(by_kind).alias("kind", "features")).select(
         "id", "kind", F.explode("features").alias("feature")
     )

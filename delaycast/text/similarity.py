@@ -27,7 +27,9 @@ def similar_texts(
     """
     shingled = materialize(_shingle(texts))
     wordings, count = materialize_counted(
-        shingled.groupBy("digest").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"))
+        shingled.groupBy("digest").agg(
+            F.min("id").alias("id"), F.first("shingles").alias("shingles")
+        )
     )
     low, high = tile_buckets(_band_buckets(wordings, count, 1 - max_distance, miss_rate, seed))
     candidates = (
@@ -68,7 +70,9 @@ def _band_buckets(
     # Longer bands for larger collections keep chance collisions in proportion to the texts.
     band_length = max(3, math.ceil(math.log(count + 1, 100)))
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_similarity**band_length)))
-    multipliers = np.random.default_rng(seed).integers(2**64, size=(bands, band_length), dtype=np.uint64) | 1
+    multipliers = (
+        np.random.default_rng(seed).integers(2**64, size=(bands, band_length), dtype=np.uint64) | 1
+    )
 
     def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,9 +83,13 @@ def _band_buckets(
                 key = np.zeros(len(batch), np.uint64)
                 for multiplier in band:
                     key = key * multiplier + np.minimum.reduceat(shingles * multiplier, starts)
-                yield pa.record_batch({"id": batch["id"], "size": sizes, "bucket": key.view(np.int64)})
+                yield pa.record_batch(
+                    {"id": batch["id"], "size": sizes, "bucket": key.view(np.int64)}
+                )
 
-    return wordings.select("id", "shingles").mapInArrow(hash_bands, "id bigint, size int, bucket bigint")
+    return wordings.select("id", "shingles").mapInArrow(
+        hash_bands, "id bigint, size int, bucket bigint"
+    )
 
 
 def _pairs_of_texts(alike: DataFrame, texts: DataFrame) -> DataFrame:

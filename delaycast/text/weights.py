@@ -47,7 +47,7 @@ class TfIdf:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Multinomial naive Bayes for two classes, as log odds: a prior and ``evidence`` per ``term``."""
+    """Two-class multinomial naive Bayes as log odds: a prior and ``evidence`` per ``term``."""
 
     prior: float
     evidence: DataFrame
@@ -58,7 +58,9 @@ class NaiveBayes:
         labelled = texts.where(F.isnotnull(label))
         tallies = [F.count_if(F.col(label)).alias("pro"), F.count_if(~F.col(label)).alias("con")]
         counts, totals = materialize_with(
-            labelled.select(label, F.explode(terms("text")).alias("term")).groupBy("term").agg(*tallies),
+            labelled.select(label, F.explode(terms("text")).alias("term"))
+            .groupBy("term")
+            .agg(*tallies),
             **{side: F.sum(F.col(side) + smoothing) for side in ("pro", "con")},
         )
         pro, con = (F.log((F.col(side) + smoothing) / totals[side]) for side in ("pro", "con"))
@@ -68,7 +70,9 @@ class NaiveBayes:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Each text's ``log_odds`` of being in the true class. Unknown terms say nothing."""
-        occurrences = texts.select("id", F.posexplode_outer(terms("text")).alias("position", "term"))
+        occurrences = texts.select(
+            "id", F.posexplode_outer(terms("text")).alias("position", "term")
+        )
         odds = self.prior + F.coalesce(F.sum("evidence"), F.lit(0.0))
         weighed = lookup(occurrences, self.evidence, "term")
         return weighed.groupBy("id").agg(snap_to_zero(odds).alias("log_odds"))

@@ -46,7 +46,9 @@ class ColumnCosines:
         budget = math.sqrt(oversampling) * (self._figures["largest"] or 0)
         chance = F.least(budget / F.col("length"), F.lit(1.0))
         drawn = self._lengths.attach(self._entries).where(is_drawn(chance, seed, "row", "column"))
-        return self._cosines(drawn.select("row", "column", (F.col("value") / chance).alias("value")))
+        return self._cosines(
+            drawn.select("row", "column", (F.col("value") / chance).alias("value"))
+        )
 
     def _cosines(self, entries: DataFrame) -> DataFrame:
         strips = max(math.ceil(self._columns / _COLUMNS_PER_STRIP), 1)

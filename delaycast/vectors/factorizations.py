@@ -29,13 +29,22 @@ def gram_factors(vectors: DataFrame, width: int, q_path: str) -> DataFrame:
     factor = missing
     if summary.has_full_rank():
         factor = summary.r_factor()
-        save_table(vectors.withColumn("vector", times_matrix("vector", np.linalg.inv(factor))), q_path)
-    entries = zip(*(m.ravel().tolist() for m in (*np.indices(missing.shape), summary.gram, covariance, factor)))
+        save_table(
+            vectors.withColumn("vector", times_matrix("vector", np.linalg.inv(factor))), q_path
+        )
+    entries = zip(
+        *(
+            m.ravel().tolist()
+            for m in (*np.indices(missing.shape), summary.gram, covariance, factor)
+        )
+    )
     schema = "i int, j int, gram double, covariance double, r_factor double"
     return without_noise(small_table(vectors.sparkSession, entries, schema))
 
 
-def leading_singular_vectors(vectors: DataFrame, width: int, k: int, model_folder: str) -> DataFrame:
+def leading_singular_vectors(
+    vectors: DataFrame, width: int, k: int, model_folder: str
+) -> DataFrame:
     """Per ``id`` and ``component`` from 1, the ``singular_value`` and the row's ``left_value``.
 
     Zero singular values are left out. The right singular vectors are saved.
@@ -56,7 +65,9 @@ def leading_singular_vectors(vectors: DataFrame, width: int, k: int, model_folde
     )
 
 
-def principal_components(rows: DataFrame, fields: list[str], k: int, model_folder: str) -> DataFrame:
+def principal_components(
+    rows: DataFrame, fields: list[str], k: int, model_folder: str
+) -> DataFrame:
     """Add ``pc1`` to ``pc<k>``: the uncentred fields projected on their leading components.
 
     The components are saved and their shares of the variance reported.

@@ -23,7 +23,12 @@ _SMALLEST_CATALOGUE_PART = 4096
 
 
 def nearest_neighbours(
-    vectors: DataFrame, width: int, k: int, orders: int = 8, run_length: int = 1024, seed: int = 2024
+    vectors: DataFrame,
+    width: int,
+    k: int,
+    orders: int = 8,
+    run_length: int = 1024,
+    seed: int = 2024,
 ) -> DataFrame:
     """For each ``id``, about its ``k`` nearest: ``place``, ``neighbour`` and exact ``distance``.
 
@@ -51,7 +56,9 @@ def nearest_neighbours(
         .groupBy("run")
         .applyInArrow(search, f"id {key}, neighbour {key}, distance double")
     )
-    nearest = top_per_group(found.repartition("id").distinct(), ["id"], ["distance", "neighbour"], k)
+    nearest = top_per_group(
+        found.repartition("id").distinct(), ["id"], ["distance", "neighbour"], k
+    )
     return nearest.select("id", "place", "neighbour", "distance")
 
 
@@ -78,12 +85,16 @@ def pairs_within(vectors: DataFrame, width: int, radius: float, seed: int = 2024
         for steps in itertools.product((0, 1), repeat=axes.shape[1])
     )
     placed = vectors.withColumn("position", times_matrix("vector", axes / (radius * (1 + 1e-9))))
-    low, high = tile_buckets(placed.select("id", "vector", F.explode(F.array(*cells)).alias("bucket")))
+    low, high = tile_buckets(
+        placed.select("id", "vector", F.explode(F.array(*cells)).alias("bucket"))
+    )
     tiles = low.groupBy(*TILE).cogroup(high.groupBy(*TILE))
     close = tiles.applyInArrow(compare, f"id {key}, neighbour {key}, distance double")
     return (
         close.where(F.expr("id != neighbour") & (F.col("distance") <= radius))
-        .selectExpr("least(id, neighbour) AS id", "greatest(id, neighbour) AS neighbour", "distance")
+        .selectExpr(
+            "least(id, neighbour) AS id", "greatest(id, neighbour) AS neighbour", "distance"
+        )
         .distinct()
     )
 
@@ -96,7 +107,9 @@ def best_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str = "
     """
     spark = vectors.sparkSession
     catalogue, figures = materialize_with(catalogue, size=F.sum(row_bytes(catalogue)))
-    parts = math.ceil((figures["size"] or 1) / max(broadcast_limit(spark), _SMALLEST_CATALOGUE_PART))
+    parts = math.ceil(
+        (figures["size"] or 1) / max(broadcast_limit(spark), _SMALLEST_CATALOGUE_PART)
+    )
     part = F.pmod(F.xxhash64("id"), F.lit(parts))
     passes = [_leading_products(vectors, catalogue.where(part == n), k, per) for n in range(parts)]
     return top_per_group(union_all(passes), [per], [F.desc("product"), "id", "entry"], k)
@@ -115,10 +128,14 @@ def _leading_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str
                 cells = list(np.indices(best.shape))
                 cells[axis] = best
                 rows, columns = (index.ravel() for index in cells)
-                found = (batch["id"].take(rows), entries["id"].take(columns), products[rows, columns])
+                found = (
+                    batch["id"].take(rows), entries["id"].take(columns), products[rows, columns]
+                )
                 yield pa.record_batch(list(found), names=["id", "entry", "product"])
 
-    id_type, entry_type = (side.schema["id"].dataType.simpleString() for side in (vectors, catalogue))
+    id_type, entry_type = (
+        side.schema["id"].dataType.simpleString() for side in (vectors, catalogue)
+    )
     schema = f"id {id_type}, entry {entry_type}, product double"
     leading = materialize(vectors.select("id", "vector").mapInArrow(multiply, schema))
     shared.unpersist()
@@ -156,7 +173,9 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
 
 
-def _measured_pairs(left: pa.Table, rows: np.ndarray, right: pa.Table, columns: np.ndarray) -> pa.Table:
+def _measured_pairs(
+    left: pa.Table, rows: np.ndarray, right: pa.Table, columns: np.ndarray
+) -> pa.Table:
     distances = np.empty(0)
     if len(rows):
         gaps = as_matrix(left["vector"])[rows] - as_matrix(right["vector"])[columns]

@@ -20,7 +20,9 @@ EMBEDDING_WIDTH = 64
 
 def embedding_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding slot normalized, weighted by its number and cosine-transformed."""
-    invalid = read_table(spark, data_dir, "embeddings").where(~is_valid("embedding", EMBEDDING_WIDTH))
+    invalid = read_table(spark, data_dir, "embeddings").where(
+        ~is_valid("embedding", EMBEDDING_WIDTH)
+    )
     report("embedding_transforms", invalid_vectors=invalid.count())
     return _by_vec_id(transform_slots(_embeddings(spark, data_dir), range(EMBEDDING_WIDTH)))
 

@@ -20,7 +20,9 @@ def is_valid(vector: str, width: int) -> Column:
 
 def norm(vector: str, power: float = 2) -> Column:
     """A vector's length: Euclidean for power 2, the sum of sizes for power 1."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.abs(x) ** power) ** (1 / power)
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.abs(x) ** power) ** (
+        1 / power
+    )
 
 
 def unit_length(vector: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.flights import each_flight
+from delaycast.operators.joins import Lookup
+from delaycast.plans.lineage import materialize
 from delaycast.plans.sizing import shuffle_partitions
 
 NUMBER_FIELDS = ("dep_delay", "arr_delay")
@@ -29,16 +31,24 @@ _CORRECTION_SPEED = """
 
 
 def latest_corrections(updates: DataFrame) -> DataFrame:
-    """Per flight a struct ``latest``: for each field the winning update and its ``value``, if any."""
+    """Per flight a struct ``latest``: each field's winning update and its ``value``, if any."""
     winners = (
         F.max(
-            F.when(F.isnotnull(name), F.struct("issued_at", "update_id", F.col(name).alias("value")))
+            F.when(
+                F.isnotnull(name), F.struct("issued_at", "update_id", F.col(name).alias("value"))
+            )
         ).alias(name)
         for name in CORRECTABLE
     )
     return updates.groupBy("flight_id").agg(F.struct(*winners).alias("latest"))
 
 
+def only_corrected(flights: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Narrow a scan to the corrected flights ahead of a join, where that needs no shuffle."""
+    ids = Lookup(corrections.select("flight_id"), "flight_id")
+    return ids.attach(flights, "left_semi") if ids.is_small else flights
+
+
 def pending_changes(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per known flight and field that the corrections would change, old beside new."""
     changes = []
@@ -52,7 +62,8 @@ def pending_changes(flights: DataFrame, updates: DataFrame) -> DataFrame:
             *(v.cast("double").alias(f"{side}_number") for side, v in zip(("old", "new"), numbers)),
         )
         changes.append(F.when(new.isNotNull() & ~new.eqNullSafe(old), change))
-    corrected = each_flight(flights, *CORRECTABLE).join(latest_corrections(updates), "flight_id")
+    latest = materialize(latest_corrections(updates))
+    corrected = each_flight(only_corrected(flights, latest), *CORRECTABLE).join(latest, "flight_id")
     return corrected.select("flight_id", F.inline(F.array_compact(F.array(*changes))))
 
 

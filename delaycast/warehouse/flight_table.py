@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delaycast.operators.joins import lookup
 from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import Journal, children, qualified, unique_name
 from delaycast.reporting import report
 from delaycast.sources.tables import SCHEMAS
-from delaycast.warehouse.corrections import CORRECTABLE, latest_corrections
+from delaycast.warehouse.corrections import CORRECTABLE, latest_corrections, only_corrected
 
 
 class FlightTable:
@@ -42,14 +43,15 @@ class FlightTable:
 
     def merge(self, updates: DataFrame) -> Collection[str]:
         """Patch known flights and insert unknown ones; return the months that were rewritten."""
-        current = self.read()
+        current, latest = self.read(), materialize(latest_corrections(updates))
         applied = F.struct(
             *(F.greatest(f"applied.{name}", f"latest.{name}").alias(name) for name in CORRECTABLE)
         )
         values = {name: F.coalesce(f"applied.{name}.value", name) for name in CORRECTABLE}
         kind = F.when(F.col("change_kind").isin("kept", "patched"), "patched").otherwise("inserted")
         changed = materialize(
-            current.join(latest_corrections(updates), "flight_id", "right")
+            only_corrected(current, latest)
+            .join(latest, "flight_id", "right")
             .where(~applied.eqNullSafe(F.col("applied")))
             .withColumn("applied", applied)
             .withColumns({**values, "change_kind": kind})
@@ -59,7 +61,9 @@ class FlightTable:
         affected = sorted({*left, *entered})
         if affected:
             in_affected = current.where(F.col("month").isin(affected))
-            untouched = in_affected.join(changed.select("flight_id"), "flight_id", "left_anti")
+            untouched = lookup(
+                in_affected, changed.select("flight_id"), "flight_id", how="left_anti"
+            )
             kept = {m: place for m, place in self._journal.latest().items() if m not in affected}
             self._commit(untouched.unionByName(changed), kept)
         report("merge_corrections", rewritten_months=affected)
@@ -91,16 +95,23 @@ class FlightTable:
             f" LOCATION {_literal(self._folder)}"
         )
         state = ",".join(sorted(set(months.values())))
-        if dict(run(f"SHOW TBLPROPERTIES {table}").collect()).get("generations") == state:
+        registered = dict(run(f"SHOW TBLPROPERTIES {table}").collect()).get("generations", "")
+        if registered == state:
             return
-        listed = {row[0].removeprefix("month=") for row in run(f"SHOW PARTITIONS {table}").collect()}
+        listed = {
+            row[0].removeprefix("month=") for row in run(f"SHOW PARTITIONS {table}").collect()
+        }
         for month in listed - months.keys():
             run(f"ALTER TABLE {table} DROP PARTITION (month = '{month}')")
+        additions = []
         for month, generation in months.items():
-            partition = f"PARTITION (month = '{month}')"
-            action = f"{partition} SET" if month in listed else f"ADD {partition}"
             location = _literal(f"{self._folder}/{generation}/month={month}")
-            run(f"ALTER TABLE {table} {action} LOCATION {location}")
+            if month not in listed:
+                additions.append(f"PARTITION (month = '{month}') LOCATION {location}")
+            elif generation not in registered:
+                run(f"ALTER TABLE {table} PARTITION (month = '{month}') SET LOCATION {location}")
+        if additions:
+            run(f"ALTER TABLE {table} ADD {' '.join(additions)}")
         run(f"ALTER TABLE {table} SET TBLPROPERTIES (generations = '{state}')")
         self._spark.catalog.refreshTable(table)
 
@@ -112,7 +123,9 @@ def _month() -> Column:
 def _applied_type() -> str:
     kinds = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["flights"])}
     stamp = "issued_at: timestamp_ntz, update_id: bigint"
-    fields = (f"{name}: struct<{stamp}, value: {kinds[name].simpleString()}>" for name in CORRECTABLE)
+    fields = (
+        f"{name}: struct<{stamp}, value: {kinds[name].simpleString()}>" for name in CORRECTABLE
+    )
     return f"struct<{', '.join(fields)}>"
 
 

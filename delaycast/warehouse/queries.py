@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from delaycast.flights import NUMERIC_FEATURES, each_flight, usable_flights
 from delaycast.operators.reshaping import union_all
-from delaycast.plans.execution import map_concurrently
-from delaycast.plans.lineage import save_table
+from delaycast.plans.execution import map_concurrently, run_concurrently
+from delaycast.plans.lineage import cached, save_table
 from delaycast.plans.storage import new_folder, unique_name
 from delaycast.sources import avro
 from delaycast.sources.database import Database
@@ -57,7 +57,9 @@ def flight_format_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_sparse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay class and numeric features of the usable flights, as read back from sparse text."""
-    flights, path = usable_flights(read_table(spark, data_dir, "flights")), new_folder(spark, "sparse")
+    flights, path = usable_flights(read_table(spark, data_dir, "flights")), new_folder(
+        spark, "sparse"
+    )
     write_sparse_text(flights, "bucket", NUMERIC_FEATURES, path)
     vectors = read_sparse_text(spark, path, len(NUMERIC_FEATURES))
     return vectors.withColumn("values", vector_to_array(F.col("features"))).select(
@@ -72,12 +74,17 @@ def flight_avro_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["flight_date", "carrier", "sched_dep", "arr_delay", "cancelled"]
     flights = each_flight(read_table(spark, data_dir, "flights"), *fields)
     record, folder = avro.record_type(flights.schema, ["flight_id"]), new_folder(spark, "avro")
-    avro.write_avro(flights, record, f"{folder}/files")
-    messages = flights.select(avro.encode_message(record).alias("message"))
+    with cached(flights):
+        encoded = flights.select(avro.encode_message(record).alias("message"))
+        messages, _ = run_concurrently(
+            spark,
+            lambda: save_table(encoded, f"{folder}/messages"),
+            lambda: avro.write_avro(flights, record, f"{folder}/files"),
+        )
     decoded = avro.decode_message("message", record).alias("flight")
     copies = {
         "file": avro.read_avro(spark, f"{folder}/files", record),
-        "message": save_table(messages, f"{folder}/messages").select(decoded).select("flight.*"),
+        "message": messages.select(decoded).select("flight.*"),
     }
     return union_all(copy.select(F.lit(name).alias("medium"), "*") for name, copy in copies.items())
 

@@ -31,7 +31,9 @@ def itemsets_and_rules(
         # Half a basket of slack keeps rounding from moving the threshold.
         share = (needed - 0.5) / max(gathered.count(), needed)
         mined = FPGrowth(minSupport=share).fit(gathered).freqItemsets
-        frequent = Lookup(mined.selectExpr("sort_array(items) AS items", "freq AS baskets"), "items")
+        frequent = Lookup(
+            mined.selectExpr("sort_array(items) AS items", "freq AS baskets"), "items"
+        )
 
     splits = frequent.table.withColumn("consequent", F.explode("items")).withColumns(
         {"items": F.array_remove("items", F.col("consequent")), "alone": F.array("consequent")}

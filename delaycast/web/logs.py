@@ -27,7 +27,9 @@ def request_totals(lines: DataFrame, column: str = "line") -> DataFrame:
     Anonymous lines and those that do not parse share one row with a null key.
     """
     # One match extracts all four fields. Only the request can hold spaces, so it goes last.
-    packed = F.regexp_replace(column, rf"(?s)\A(?:{_LOG_LINE})?.*", "${ip} ${user} ${bytes} ${request}")
+    packed = F.regexp_replace(
+        column, rf"(?s)\A(?:{_LOG_LINE})?.*", "${ip} ${user} ${bytes} ${request}"
+    )
     ip, user, size, request = (F.col("fields")[index] for index in range(4))
     identified = (ip != "") & (user != ANONYMOUS)
     key = {"ip": ip, "user_name": user, "request": request}
@@ -36,7 +38,9 @@ def request_totals(lines: DataFrame, column: str = "line") -> DataFrame:
         .groupBy(*(F.when(identified, value).alias(name) for name, value in key.items()))
         .agg(
             F.count("*").alias("hits"),
-            F.sum(F.when(size.isin("", "-"), 0).otherwise(size.cast("bigint"))).alias("total_bytes"),
+            F.sum(F.when(size.isin("", "-"), 0).otherwise(size.cast("bigint"))).alias(
+                "total_bytes"
+            ),
         )
     )
 
@@ -52,7 +56,9 @@ def subnet_traffic(lines: DataFrame, column: str = "line", prefix_bits: int = 20
         lines.select(column, evaluated_once(time).alias("time"))
         .select("time", evaluated_once(octets).alias("octets"))
         .where(F.array_max("octets") <= 255)
-        .groupBy(address.alias("address"), floor_time(from_instant("time"), HOUR).alias("hour_start"))
+        .groupBy(
+            address.alias("address"), floor_time(from_instant("time"), HOUR).alias("hour_start")
+        )
         .count()
     )
     block = F.col("address").bitwiseAND(-1 << (32 - prefix_bits)).alias("block")

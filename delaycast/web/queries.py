@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaycast.plans.sizing import spread
 from delaycast.sources.tables import read_table
 from delaycast.web import logs
 from delaycast.web.accounts import clean_names
@@ -11,17 +12,17 @@ from delaycast.web.sequences import frequent_sequences
 
 def access_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and bytes per address, user and request."""
-    return logs.request_totals(read_table(spark, data_dir, "access_log"))
+    return logs.request_totals(_log_lines(spark, data_dir))
 
 
 def subnet_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct addresses per /20 network block and UTC hour."""
-    return logs.subnet_traffic(read_table(spark, data_dir, "access_log"))
+    return logs.subnet_traffic(_log_lines(spark, data_dir))
 
 
 def traveler_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tidied name, with what is needed to match it."""
-    return clean_names(read_table(spark, data_dir, "travelers"))
+    return clean_names(spread(read_table(spark, data_dir, "travelers")))
 
 
 def page_itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,7 @@ def page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_table(spark, data_dir, "page_views")
     patterns = frequent_sequences(views, "user_id", "viewed_at", "url")
     return patterns.toDF("page_pattern", "user_count")
+
+
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "access_log").select("line"))

@@ -12,7 +12,12 @@ from delaycast.plans.lineage import materialize, materialize_counted
 
 
 def frequent_sequences(
-    events: DataFrame, owner: str, time: str, item: str, min_support: float = 0.5, max_items: int = 5
+    events: DataFrame,
+    owner: str,
+    time: str,
+    item: str,
+    min_support: float = 0.5,
+    max_items: int = 5,
 ) -> DataFrame:
     """Each ``pattern`` that enough histories contain, with the number of those ``histories``.
 
@@ -23,7 +28,9 @@ def frequent_sequences(
     history and pattern is the earliest time at which the pattern can end. These times are joined
     to the history's steps wherever those lie, so a huge history stays spread over many tasks.
     """
-    visits = materialize(events.select(owner, time, item).dropna().distinct().toDF("owner", "time", "item"))
+    visits = materialize(
+        events.select(owner, time, item).dropna().distinct().toDF("owner", "time", "item")
+    )
     histories = visits.select("owner").distinct().count()
     needed = max(math.ceil(Fraction(str(min_support)) * histories), 1)
     sets, steps = _frequent_sets(visits, needed, max_items)
@@ -34,7 +41,9 @@ def frequent_sequences(
     found = [patterns]
     for _ in range(1, max_items):
         # One list per history, no longer than the number of frequent patterns of this length.
-        reached = ends.groupBy("owner").agg(F.collect_list(F.struct("id", "items", "end")).alias("ends"))
+        reached = ends.groupBy("owner").agg(
+            F.collect_list(F.struct("id", "items", "end")).alias("ends")
+        )
         extended = materialize(
             lookup(steps, reached, "owner", how="inner")
             .select("owner", "time", "step", "size", F.inline("ends"))
@@ -58,7 +67,9 @@ def frequent_sequences(
         if not count:
             break
         found.append(patterns)
-        ends = lookup(extended, patterns.drop("pattern", "histories"), "prefix", "step", how="inner")
+        ends = lookup(
+            extended, patterns.drop("pattern", "histories"), "prefix", "step", how="inner"
+        )
     return union_all(level.select("pattern", "histories") for level in found)
 
 
@@ -88,7 +99,9 @@ def _frequent_sets(visits: DataFrame, needed: int, max_items: int) -> tuple[Data
             "array_join(members, ' ') AS text",
         )
     )
-    steps = lookup(union_all(occurrences), numbered, "members").select("owner", "time", "step", "size")
+    steps = lookup(union_all(occurrences), numbered, "members").select(
+        "owner", "time", "step", "size"
+    )
     return numbered.drop("members"), materialize(steps)
 
 

@@ -131,7 +131,9 @@ def flight_lines(_: Random) -> list[dict]:
     whole = json.dumps(good)
     jsonl = [json.dumps(good | change) for change in changes]
     jsonl += [whole[:-1], whole + "x", whole * 2, f"[{whole}]", whole.lower(), "null", csv[3]]
-    files = {"2025/a b+.csv": [*csv, whole], "2025/01/b.jsonl": jsonl, "c.csv.tmp": csv, "d.CSV": csv}
+    files = {
+        "2025/a b+.csv": [*csv, whole], "2025/01/b.jsonl": jsonl, "c.csv.tmp": csv, "d.CSV": csv
+    }
     numbers = itertools.count()
     return [
         {"line_id": next(numbers), "file_name": name, "line": line}
@@ -151,7 +153,9 @@ def route_distances(random: Random) -> list[dict]:
 def prediction_requests(random: Random) -> list[dict]:
     def request() -> dict:
         return {
-            "RequestId": random.choice(["hot", f"r{random.randrange(99)}", f"r{random.randrange(99)}"]),
+            "RequestId": random.choice(
+                ["hot", f"r{random.randrange(99)}", f"r{random.randrange(99)}"]
+            ),
             "FlightDate": random.choice(["2024-03-10", "2024-03-11", "2024-02-29"]),
             "Carrier": random.choice([*CARRIERS, "??"]),
             "Origin": random.choice([*AIRPORTS, "NEW"]),
@@ -172,7 +176,8 @@ def prediction_requests(random: Random) -> list[dict]:
     return [
         {
             "message_id": number,
-            "received_at": START + timedelta(days=random.choice([0, 0, -17]), minutes=7.5 * (number % 50)),
+            "received_at": START
+            + timedelta(days=random.choice([0, 0, -17]), minutes=7.5 * (number % 50)),
             "payload": payload,
         }
         for number, payload in enumerate(payloads)
@@ -180,7 +185,9 @@ def prediction_requests(random: Random) -> list[dict]:
 
 
 def _times(random: Random, own_time: str) -> dict:
-    moment = START + timedelta(seconds=random.randrange(240), microseconds=random.choice([0, 0, 1500]))
+    moment = (
+        START + timedelta(seconds=random.randrange(240), microseconds=random.choice([0, 0, 1500]))
+    )
     lag = random.choice([0, 0, 1, 1, 3, 9.999999, 10, 45, -5])
     return {own_time: moment, "received_at": moment + timedelta(seconds=lag)}
 
@@ -223,7 +230,15 @@ def session_events(random: Random) -> list[dict]:
 def access_log(random: Random) -> list[dict]:
     def line() -> str:
         parts = [
-            ["10.0.15.255", "10.0.15.255", "10.0.16.0", "010.0.016.00", "10.0.0.256", "1.2.3", "::1"],
+            [
+                "10.0.15.255",
+                "10.0.15.255",
+                "10.0.16.0",
+                "010.0.016.00",
+                "10.0.0.256",
+                "1.2.3",
+                "::1",
+            ],
             ["-"],
             ['"-"', '"ana"', '"ana"', "-"],
             ["[10/Mar/2024:02:30:00", "[29/Feb/2024:23:59:59", "[30/Feb/2024:10:00:00"],
@@ -258,7 +273,10 @@ def travelers(random: Random) -> list[dict]:
 
 
 def followers(random: Random) -> list[dict]:
-    pairs = [(random.randrange(50), random.choice([42, number % 50, number % 9])) for number in range(200)]
+    pairs = [
+        (random.randrange(50), random.choice([42, number % 50, number % 9]))
+        for number in range(200)
+    ]
     pairs += [(42, other) for other in range(0, 50, 2)]
     pairs += [*itertools.pairwise([65, *range(200, 230), -3]), (60, 61), (61, 60), (62, 62)]
     weights = [0.0, 0.25, 1.0, 1.0, 2.5, 20.0, -1.0]

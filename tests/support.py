@@ -144,7 +144,9 @@ def run_sql(statement: str, data_dir: str, **extra: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows in any order, doubles to about nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     order = sorted(actual.column_names, key=lambda name: "double" in str(actual[name].type))
 

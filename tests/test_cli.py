@@ -55,7 +55,9 @@ def test_history_loads_from_a_tree_of_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("2025-01-02,C0,1,QXH,AAA,5,3,250\nnot a flight\n")
     assert main(["load-history", f"{tmp_path}/in", f"{tmp_path}/history"]) == 0
-    assert json.loads(capsys.readouterr().out) == {"job": "load_history", "accepted": 1, "rejected": 1}
+    assert json.loads(capsys.readouterr().out) == {
+        "job": "load_history", "accepted": 1, "rejected": 1
+    }
 
 
 def test_daily_delays_from_csv(spark, tmp_path):
@@ -67,13 +69,19 @@ def test_daily_delays_from_csv(spark, tmp_path):
 
 def test_word_count_from_text_files(spark, tmp_path):
     (tmp_path / "text").write_text("a  b\na\n")
-    assert output_of(spark, tmp_path, "word-count", tmp_path / "text") == [("", 1), ("a", 2), ("b", 1)]
+    assert output_of(spark, tmp_path, "word-count", tmp_path / "text") == [
+        ("", 1), ("a", 2), ("b", 1)
+    ]
 
 
 def test_log_stats_from_log_files(spark, tmp_path):
     # A made-up log line.
-    (tmp_path / "log").write_text('10.0.0.1 - bo [01/Mar/2024:00:00:00 +0000] "GET /" 200 7 "-" "x"\n' * 2)
-    assert output_of(spark, tmp_path, "log-stats", tmp_path / "log") == [("10.0.0.1", "bo", "GET /", 2, 14)]
+    (tmp_path / "log").write_text(
+        '10.0.0.1 - bo [01/Mar/2024:00:00:00 +0000] "GET /" 200 7 "-" "x"\n' * 2
+    )
+    assert output_of(spark, tmp_path, "log-stats", tmp_path / "log") == [
+        ("10.0.0.1", "bo", "GET /", 2, 14)
+    ]
 
 
 def test_pagerank_from_an_edge_list(spark, tmp_path):

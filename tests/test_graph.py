@@ -17,7 +17,9 @@ from tests.support import column, grouped, rows_of, table_rows
 
 
 def edges_of(spark, pairs):
-    return small_table(spark, [(*pair, 1.0) for pair in pairs], "src bigint, dst bigint, weight double")
+    return small_table(
+        spark, [(*pair, 1.0) for pair in pairs], "src bigint, dst bigint, weight double"
+    )
 
 
 def linked_ids(data_dir):

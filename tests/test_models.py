@@ -90,12 +90,16 @@ def test_coefficients_and_standard_errors(spark, data_dir, reported):
         "gaussian": (estimates, np.linalg.inv(x.T @ x) * residual / (len(x) - 6)),
         "binomial": (weights, np.linalg.inv(information)),
     }
-    assert {row[:2]: row[2:] for row in queries.delay_linear_summary(spark, data_dir).collect()} == {
+    assert {
+        row[:2]: row[2:] for row in queries.delay_linear_summary(spark, data_dir).collect()
+    } == {
         (family, term): pytest.approx((estimate, math.sqrt(variance)), rel=1e-7)
         for family, (values, covariance) in solutions.items()
         for term, estimate, variance in zip(TERMS, values, np.diag(covariance))
     }
-    deviances = {figures["family"]: figures["deviance"] for figures in reported("coefficient_table")}
+    deviances = {
+        figures["family"]: figures["deviance"] for figures in reported("coefficient_table")
+    }
     assert deviances["gaussian"] == pytest.approx(residual)
 
 
@@ -168,7 +172,9 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir):
         for i in range(len(delays))
     ]
     curve = queries.late_risk_calibration(spark, data_dir).orderBy("dep_delay").collect()
-    assert np.allclose(curve, np.column_stack([delays, counts, np.diff(late) / counts, fitted]), 1e-10, 1e-12)
+    assert np.allclose(
+        curve, np.column_stack([delays, counts, np.diff(late) / counts, fitted]), 1e-10, 1e-12
+    )
 
 
 def weibull_quantiles(x, times, observed, shares):
@@ -178,7 +184,9 @@ def weibull_quantiles(x, times, observed, shares):
     for _ in range(200):
         hazard = np.exp(terms @ fit)
         slope = terms.T @ (observed - hazard) + [observed.sum() / fit[0], 0, 0]
-        fit += 0.5 * np.linalg.solve((terms.T * hazard) @ terms + np.diag([observed.sum() / fit[0] ** 2, 0, 0]), slope)
+        fit += 0.5 * np.linalg.solve(
+            (terms.T * hazard) @ terms + np.diag([observed.sum() / fit[0] ** 2, 0, 0]), slope
+        )
     return [np.exp((math.log(-math.log(1 - p)) - terms[:, 1:] @ fit[1:]) / fit[0]) for p in shares]
 
 
@@ -214,7 +222,9 @@ def test_survival_is_the_maximum_likelihood_fit(spark, data_dir):
 )
 def test_survival_without_a_finite_fit_is_null(spark, subjects, has_fit):
     rows = small_table(spark, subjects, "x double, time bigint, observed boolean")
-    assert (risk.survival_quantiles(rows, "time", "observed", "x").first().q30 is not None) == has_fit
+    assert (
+        risk.survival_quantiles(rows, "time", "observed", "x").first().q30 is not None
+    ) == has_fit
 
 
 def test_clusters_are_tight(spark, data_dir, reported):
@@ -238,13 +248,21 @@ def test_mixture_has_converged(spark, data_dir):
         return math.log(weight / math.tau / math.sqrt(np.linalg.det(covariance))) - squares / 2
 
     def refitted(shares):
-        return density(shares.mean(), np.average(points, 0, shares), np.cov(points.T, aweights=shares, bias=True))
+        return density(
+            shares.mean(),
+            np.average(points, 0, shares),
+            np.cov(points.T, aweights=shares, bias=True),
+        )
 
-    first, second = parts = queries.flight_delay_mixture(spark, data_dir).orderBy("component").collect()
+    first, second = parts = sorted(queries.flight_delay_mixture(spark, data_dir).collect())
     assert first.flights == len(points) and first.mean_arr < second.mean_arr
     assert first.weight + second.weight == pytest.approx(1)
     densities = [
-        density(c.weight, [c.mean_dep, c.mean_arr], [[c.var_dep, c.covariance], [c.covariance, c.var_arr]])
+        density(
+            c.weight,
+            [c.mean_dep, c.mean_arr],
+            [[c.var_dep, c.covariance], [c.covariance, c.var_arr]],
+        )
         for c in parts
     ]
     likelihood = np.logaddexp(*densities)

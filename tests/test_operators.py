@@ -24,7 +24,9 @@ def skewed(spark):
     """Rows of which half share one key, and a tenth have none."""
     random = Random(1)
     keys = [0] * 300 + [None] * 60 + [random.randrange(1, 80) for _ in range(240)]
-    rows = [(i, key, random.choice([None, None, random.randrange(9)])) for i, key in enumerate(keys)]
+    rows = [
+        (i, key, random.choice([None, None, random.randrange(9)])) for i, key in enumerate(keys)
+    ]
     return small_table(spark, rows, "id bigint, key bigint, value bigint")
 
 
@@ -61,7 +63,9 @@ def test_scans_equal_window_functions(skewed, as_if_large, by):
 
 def test_rows_are_numbered_in_runs(skewed, as_if_large):
     numbered = ordering.number_rows(skewed, [F.desc("id")], "number")
-    assert [(row.id, row.number) for row in numbered.collect()] == [(599 - n, n) for n in range(600)]
+    assert [(row.id, row.number) for row in numbered.collect()] == [
+        (599 - n, n) for n in range(600)
+    ]
     assert largest_partition(numbered) < 150
     assert ordering.number_rows(skewed.limit(0), ["id"], "number").isEmpty()
 
@@ -69,7 +73,9 @@ def test_rows_are_numbered_in_runs(skewed, as_if_large):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_join_equals_plain_join(spark, skewed, as_if_large, how, null_safe):
-    other = small_table(spark, [(0, "x"), (0, "y"), (None, "n"), (5, "z")], "key bigint, tag string")
+    other = small_table(
+        spark, [(0, "x"), (0, "y"), (None, "n"), (5, "z")], "key bigint, tag string"
+    )
     salted = salted_join(skewed, other, ["key"], how, null_safe)
     assert_same_rows(salted, join_on(skewed, other, ["key"], how, null_safe))
 
@@ -98,9 +104,13 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
 )
 def test_as_of_matches(spark, as_if_large, options, previous, following, nearest):
     probes = small_table(spark, [(0, at, at) for at in (1, 5, 10)], "key int, at int, probe int")
-    events = small_table(spark, [(0, at, at) for at in (1, 2, 3, 6, 7)], "key int, at int, event int")
+    events = small_table(
+        spark, [(0, at, at) for at in (1, 2, 3, 6, 7)], "key int, at int, event int"
+    )
     matches = match_as_of(probes, events, ["key"], "at", "probe", "event", **options)
-    assert sorted(map(tuple, matches.collect())) == list(zip((1, 5, 10), previous, following, nearest))
+    assert sorted(map(tuple, matches.collect())) == list(
+        zip((1, 5, 10), previous, following, nearest)
+    )
 
 
 @pytest.mark.parametrize("width", [0, 7])
@@ -112,13 +122,17 @@ def test_range_summaries_equal_brute_force(spark, width):
     assert len(summaries) == 80
     for row in summaries:
         inside = [at for at in times if row["at"] <= at <= row["at"] + width]
-        assert [row["events"], row["first"], row["second"]] == [len(inside), *inside, None, None][:3]
+        assert [row["events"], row["first"], row["second"]] == [
+            len(inside), *inside, None, None
+        ][:3]
 
 
 def test_tiles_bring_each_pair_together_once(skewed):
     low, high = tile_buckets(skewed.dropna(subset="key").selectExpr("id", "key AS bucket"), 20)
     met = low.toDF(*("a" if name == "id" else name for name in low.columns)).join(high, list(TILE))
-    pairs = met.where("low_part < high_part OR a < id").selectExpr("least(a, id)", "greatest(a, id)")
+    pairs = met.where("low_part < high_part OR a < id").selectExpr(
+        "least(a, id)", "greatest(a, id)"
+    )
     sizes = skewed.dropna(subset="key").groupBy("key").count().collect()
     assert pairs.count() == pairs.distinct().count() == sum(math.comb(size, 2) for _, size in sizes)
     assert low.groupBy(*TILE).count().agg(F.max("count")).first()[0] < 40

@@ -86,7 +86,9 @@ def test_trained_model_beats_the_commonest_class(spark, scale):
 
 def test_holdout_accuracy(spark, sample, reported):
     outcomes = rows_of(queries.delay_model_holdout(spark, sample).orderBy("flight_id"))
-    flights = [flight | outcome for flight, outcome in zip(usable_rows(sample), outcomes, strict=True)]
+    flights = [
+        flight | outcome for flight, outcome in zip(usable_rows(sample), outcomes, strict=True)
+    ]
     status = status_under([row for row in flights if not row["held_out"]])
     assert all((row["prediction"] is None) == (status(row) == "unseen") for row in flights)
     assert abs(column(flights, "held_out").mean() - 0.3) < 4 * (0.21 / len(flights)) ** 0.5
@@ -119,7 +121,9 @@ def test_retraining_replaces_the_model_and_routes_that_read_alike_differ(spark,
     for flight in twins:
         training.train_model(frame(spark, "flights", [flight]), str(tmp_path))
     answers = DelayModel.load(spark, str(tmp_path)).score(frame(spark, "flights", twins))
-    assert [(row.status, row.prediction) for row in answers.collect()] == [("unseen", None), ("scored", 2)]
+    assert [(row.status, row.prediction) for row in answers.collect()] == [
+        ("unseen", None), ("scored", 2)
+    ]
 
 
 def test_batch_scoring_statuses(spark, data_dir):
@@ -139,7 +143,9 @@ def test_streamed_answers_equal_batch_scoring(spark, odd_dir, odd_model):
     requests = expected_requests(odd_dir, usable_rows(odd_dir))
     answers = queries.delay_prediction_stream(spark, odd_dir)
     assert statuses(rows_of(answers)) == statuses(requests.values())
-    asked = [{**row, "flight_id": key} for key, row in requests.items() if row["status"] == "scored"]
+    asked = [
+        {**row, "flight_id": key} for key, row in requests.items() if row["status"] == "scored"
+    ]
     batch = DelayModel.load(spark, odd_model).score(frame(spark, "flights", asked))
     assert_same_rows(
         answers.where("prediction IS NOT NULL").select("message_id", *ANSWER),
@@ -149,7 +155,9 @@ def test_streamed_answers_equal_batch_scoring(spark, odd_dir, odd_model):
 
 def expected_winners(data_dir):
     requests = expected_requests(data_dir, usable_rows(data_dir))
-    messages = [row | requests[row["message_id"]] for row in table_rows(data_dir, "prediction_requests")]
+    messages = [
+        row | requests[row["message_id"]] for row in table_rows(data_dir, "prediction_requests")
+    ]
     scored = grouped((row for row in messages if row["status"] == "scored"), "request_id")
     return {
         key: max(rows, key=lambda row: (row["received_at"], row["message_id"]))
@@ -183,7 +191,9 @@ def test_predictor_resumes_after_a_crash_without_repeats(spark, odd_dir, odd_mod
     requests = expected_requests(odd_dir, usable_rows(odd_dir)).values()
     assert statuses(rows_of(job.drain())) == statuses(requests)
 
-    published = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/responses/b*").collect()]
+    published = [
+        json.loads(row.value) for row in spark.read.text(f"{tmp_path}/responses/b*").collect()
+    ]
     scored = [row["message_id"] for row in requests if row["status"] == "scored"]
     assert sorted(column(published, "message_id")) == sorted(scored)
     stored = rows_of(prediction_store(spark, f"{tmp_path}/store").read())
@@ -193,7 +203,9 @@ def test_predictor_resumes_after_a_crash_without_repeats(spark, odd_dir, odd_mod
 
 def test_outcomes_pick_the_closest_flight(spark, data_dir):
     key = ("flight_date", *CODES)
-    arrived = grouped((r for r in distinct_rows(data_dir, "flights") if is_finite(r["arr_delay"])), *key)
+    arrived = grouped(
+        (r for r in distinct_rows(data_dir, "flights") if is_finite(r["arr_delay"])), *key
+    )
     winners = expected_winners(data_dir)
     outcomes = rows_of(queries.prediction_outcomes(spark, data_dir))
     assert sorted(row["request_id"] for row in outcomes) == sorted(winners)
@@ -201,7 +213,9 @@ def test_outcomes_pick_the_closest_flight(spark, data_dir):
         request = winners[row["request_id"]]
         candidates = [
             (
-                abs(flight["sched_dep"] - request["received_at"]) if flight["sched_dep"] else timedelta.max,
+                abs(flight["sched_dep"] - request["received_at"])
+                if flight["sched_dep"]
+                else timedelta.max,
                 flight["flight_id"],
                 bucket_of(flight["arr_delay"]),
             )
@@ -229,7 +243,9 @@ def test_history_reload_changes_nothing(spark, odd_dir, tmp_path):
     before = history.ledger().toArrow()
     assert history.load(lines) == counts
     assert_same_rows(history.ledger(), before)
-    assert counts == {"accepted": history.flights().count(), "rejected": history.quarantine().count()}
+    assert counts == {
+        "accepted": history.flights().count(), "rejected": history.quarantine().count()
+    }
     assert (tmp_path / "flights" / "flight_date=2025-01-02").is_dir()
     reasons = {row.line: row.reason for row in history.quarantine().collect()}
     assert reasons["2025-01-02,C0,1,QXH,AAA,5,3"] == "wrong_shape"
@@ -279,7 +295,9 @@ def test_field_census_equals_brute_force(spark, data_dir):
     tricky = ['{"a": {"x": 1}, "a": {"y": {"z": 1, "z": null}}}', '{"a: STRING, b": "", "": {}}']
     extra = [{"received_at": datetime(2024, 1, 1), "payload": payload} for payload in tricky]
     messages = table_rows(data_dir, "prediction_requests") + extra
-    found = grouped(({"member": m, **row} for row in messages for m in members_of(row["payload"])), "member")
+    found = grouped(
+        ({"member": m, **row} for row in messages for m in members_of(row["payload"])), "member"
+    )
     census = monitoring.field_census(frame(spark, "prediction_requests", messages))
     assert sorted(tuple(row.values()) for row in rows_of(census)) == sorted(
         (*member, len(rows), min(column(rows, "received_at"))) for member, rows in found.items()

@@ -37,7 +37,10 @@ from tests.support import (
 
 def chi_square_by_recurrence(statistic, freedom):
     half = statistic / 2
-    terms = (math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in np.arange(freedom / 2 - 1, -0.1, -1))
+    terms = (
+        math.exp(a * math.log(half) - half - math.lgamma(a + 1))
+        for a in np.arange(freedom / 2 - 1, -0.1, -1)
+    )
     return sum(terms) + (math.erfc(math.sqrt(half)) if freedom % 2 else 0.0)
 
 
@@ -69,7 +72,12 @@ def test_normal_cdf(spark):
 def test_chi_square_tests(spark, data_dir):
     flights, expected = usable_rows(data_dir), {}
     for field in ("carrier", "origin", "dest"):
-        table = np.array([np.bincount(column(r, "bucket"), minlength=4) for r in grouped(flights, field).values()])
+        table = np.array(
+            [
+                np.bincount(column(r, "bucket"), minlength=4)
+                for r in grouped(flights, field).values()
+            ]
+        )
         by_chance = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(flights)
         expected[field] = (((table - by_chance) ** 2 / by_chance).sum(), 3 * (len(table) - 1))
     weekdays = np.bincount([row["flight_date"].weekday() for row in flights], minlength=7)
@@ -81,33 +89,45 @@ def test_chi_square_tests(spark, data_dir):
 
 
 def test_normality_tests(spark, data_dir):
-    flights = [r for r in distinct_rows(data_dir, "flights") if is_finite(r["dep_delay"], r["arr_delay"])]
+    flights = [
+        r for r in distinct_rows(data_dir, "flights") if is_finite(r["dep_delay"], r["arr_delay"])
+    ]
     expected = {}
     for carrier, rows in grouped(flights, "carrier").items():
         gains = np.sort(column(rows, "arr_delay") - column(rows, "dep_delay"))
         if carrier is not None and np.ptp(gains):
             n, normal = len(gains), NormalDist(gains.mean(), gains.std(ddof=1))
-            gap = max(max(normal.cdf(g) - i / n, (i + 1) / n - normal.cdf(g)) for i, g in enumerate(gains))
+            gap = max(
+                max(normal.cdf(g) - i / n, (i + 1) / n - normal.cdf(g)) for i, g in enumerate(gains)
+            )
             expected[carrier] = about([n, gap, gap > 1.358 / math.sqrt(n)], rel=1e-9)
-    assert {row[0]: row[1:] for row in stats.delay_normality_test(spark, data_dir).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in stats.delay_normality_test(spark, data_dir).collect()
+    } == expected
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, data_dir):
-    arrived = [r for r in distinct_rows(data_dir, "flights") if r["origin"] and is_finite(r["arr_delay"])]
+    arrived = [
+        r for r in distinct_rows(data_dir, "flights") if r["origin"] and is_finite(r["arr_delay"])
+    ]
     origins = grouped(arrived, "origin")
     estimates = rows_of(stats.approx_delay_quantiles(spark, data_dir))
     assert sorted(column(estimates, "origin")) == sorted(origins)
     for row in estimates:
         delays, n = np.sort(column(origins[row["origin"]], "arr_delay")), row["n"]
         assert n == len(delays)
-        assert all(lies_near(row[f"p{p}"], delays, p * n / 100, n / 10_000 + 1) for p in (50, 90, 99))
+        assert all(
+            lies_near(row[f"p{p}"], delays, p * n / 100, n / 10_000 + 1) for p in (50, 90, 99)
+        )
 
 
 def test_estimated_fleet_is_close(spark, data_dir):
     fleets = {}
     for row in table_rows(data_dir, "flights"):
         if None not in (row["origin"], row["flight_date"], row["tail_num"]):
-            fleets.setdefault((row["origin"], row["flight_date"].replace(day=1)), set()).add(row["tail_num"])
+            fleets.setdefault((row["origin"], row["flight_date"].replace(day=1)), set()).add(
+                row["tail_num"]
+            )
     estimates = {row[:2]: row[2] for row in approx_distinct_aircraft(spark, data_dir).collect()}
     assert estimates.keys() == fleets.keys()
     sizes = np.array([len(fleet) for fleet in fleets.values()])
@@ -116,7 +136,9 @@ def test_estimated_fleet_is_close(spark, data_dir):
 
 
 def test_hauls_are_cut_at_the_thirds(spark, data_dir):
-    flights = {r["flight_id"]: r for r in table_rows(data_dir, "flights") if is_finite(r["distance"])}
+    flights = {
+        r["flight_id"]: r for r in table_rows(data_dir, "flights") if is_finite(r["distance"])
+    }
     distances, n = np.sort(column(flights.values(), "distance")), len(flights)
     binned = rows_of(features.distance_quantile_bins(spark, data_dir))
     (cuts,) = grouped(binned, "cut1", "cut2")
@@ -130,7 +152,9 @@ def test_hauls_are_cut_at_the_thirds(spark, data_dir):
 
 def test_stratified_samples(spark, data_dir, tmp_path):
     flights = table_rows(data_dir, "flights")
-    buckets = {r["flight_id"]: bucket_of(r["arr_delay"]) for r in flights if is_finite(r["arr_delay"])}
+    buckets = {
+        r["flight_id"]: bucket_of(r["arr_delay"]) for r in flights if is_finite(r["arr_delay"])
+    }
     result = features.flight_stratified_sample(spark, data_dir)
     samples = grouped(rows_of(result), "method", "bucket")
     for bucket, n in Counter(buckets.values()).items():
@@ -138,7 +162,9 @@ def test_stratified_samples(spark, data_dir, tmp_path):
         exact = set(column(samples["exact", bucket], "flight_id"))
         assert len(exact) == len(samples["exact", bucket]) == math.ceil(Fraction(str(share)) * n)
         assert {buckets[flight] for flight in exact} == {bucket}
-        assert abs(len(samples["approximate", bucket]) - share * n) <= 5 * math.sqrt(n * share * (1 - share))
+        assert abs(len(samples["approximate", bucket]) - share * n) <= 5 * math.sqrt(
+            n * share * (1 - share)
+        )
     deliver(tmp_path, "flights", reversed(flights))
     assert_same_rows(features.flight_stratified_sample(spark, tmp_path), result)
 
@@ -147,19 +173,31 @@ def time_features_of(flight):
     leaves, arrives, delay = flight["sched_dep"], flight["sched_arr"], flight["dep_delay"]
     expected = [None] * 8
     if leaves:
-        local = leaves.replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None)
+        local = (
+            leaves.replace(tzinfo=UTC).astimezone(ZoneInfo("America/New_York")).replace(tzinfo=None)
+        )
         angle = math.tau * (60 * local.hour + local.minute) / 1440
-        calendar = [(local.month + 2) // 3, local.isocalendar().week, (local + timedelta(1)).day == 1]
+        calendar = [
+            (local.month + 2) // 3, local.isocalendar().week, (local + timedelta(1)).day == 1
+        ]
         block = arrives and (arrives - leaves) / timedelta(minutes=1)
-        actual = leaves + timedelta(minutes=int(delay + math.copysign(0.5, delay))) if is_finite(delay) else None
+        actual = (
+            leaves + timedelta(minutes=int(delay + math.copysign(0.5, delay)))
+            if is_finite(delay)
+            else None
+        )
         expected = [local, *calendar, math.sin(angle), math.cos(angle), block, actual]
     distance = flight["distance"]
-    return about([*expected, math.log(distance) if is_finite(distance) and distance > 0 else None], abs=1e-12)
+    return about(
+        [*expected, math.log(distance) if is_finite(distance) and distance > 0 else None], abs=1e-12
+    )
 
 
 def test_time_features(spark, data_dir):
     expected = {row["flight_id"]: time_features_of(row) for row in table_rows(data_dir, "flights")}
-    assert {row[0]: row[1:] for row in features.flight_time_features(spark, data_dir).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in features.flight_time_features(spark, data_dir).collect()
+    } == expected
 
 
 def test_saved_statistics_apply_to_new_rows(spark, tmp_path):
@@ -168,12 +206,16 @@ def test_saved_statistics_apply_to_new_rows(spark, tmp_path):
     ColumnStatistics.fit(fitted, ["steady", "absent"]).save(spark, str(tmp_path))
     statistics = ColumnStatistics.load(spark, str(tmp_path))
     filled = statistics.impute(small_table(spark, [(9, None, None)], schema), "id").collect()
-    assert [row[1:] for row in filled] == [about(["steady", True, *[0.1] * 3]), ("absent", True, *[None] * 3)]
+    assert [row[1:] for row in filled] == [
+        about(["steady", True, *[0.1] * 3]), ("absent", True, *[None] * 3)
+    ]
     assert statistics.scale(fitted, "id").first()[1:] == ("steady", 0.0, 0.5, 1.0, 0.0)
 
 
 def test_formula_builds_indicators_and_interactions(spark):
-    rows = small_table(spark, [("a", 2.0, 1.0), ("a", 3.0, 2.0), ("b", 5.0, 3.0)], "c string, x double, y double")
+    rows = small_table(
+        spark, [("a", 2.0, 1.0), ("a", 3.0, 2.0), ("b", 5.0, 3.0)], "c string, x double, y double"
+    )
     design = from_formula(rows, "y ~ c + c:x").orderBy("label").collect()
     assert [list(row.features) for row in design] == [[1, 2, 0], [1, 3, 0], [0, 0, 5]]
 

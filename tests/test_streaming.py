@@ -34,7 +34,9 @@ def drain_in_stages(spark, data_dir, folder, tables, build, stages=3):
     for stage in range(stages):
         for name in tables:
             rows = sorted(table_rows(data_dir, name), key=lambda row: row["received_at"])
-            deliver(folder, name, rows[len(rows) * stage // stages : len(rows) * (stage + 1) // stages])
+            deliver(
+                folder, name, rows[len(rows) * stage // stages : len(rows) * (stage + 1) // stages]
+            )
         job = build(*(stream_table(spark, folder, name) for name in tables), f"{folder}/job")
         if stage == 1:
             crash_after_writing(job)
@@ -68,10 +70,14 @@ STAGED = {
     queries.stream_zip_error_rate: (["page_views"], traffic.error_rates),
     queries.stream_active_users: (["page_views"], traffic.active_users),
     queries.stream_closed_view_windows: (["page_views"], traffic.closed_view_windows),
-    queries.stream_log_grep: (["access_log"], lambda log, at: traffic.matching_lines([log], "the", at)),
+    queries.stream_log_grep: (
+        ["access_log"], lambda log, at: traffic.matching_lines([log], "the", at)
+    ),
     queries.stream_gap_sessions: (["page_views"], sessions.gap_sessions),
     queries.stream_close_or_gap_sessions: (["session_events"], sessions.close_or_gap_sessions),
-    queries.stream_error_close_join: (["page_views", "session_events"], sessions.errors_before_close),
+    queries.stream_error_close_join: (
+        ["page_views", "session_events"], sessions.errors_before_close
+    ),
 }
 
 
@@ -118,7 +124,9 @@ def test_old_windows_leave_the_state(spark, tmp_path, build):
         deliver(tmp_path, "page_views", [{"user_id": 1, "received_at": datetime(2024, 1, day)}])
     query = build(stream_table(spark, tmp_path, "page_views", 1), f"{tmp_path}/job").start()
     query.awaitTermination()
-    held = [sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress]
+    held = [
+        sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress
+    ]
     assert len(held) == 6 and held[-1] == 2 * held[0]
 
 
@@ -205,7 +213,9 @@ def monthly_points(data_dir, inputs):
     months = {}
     for row in distinct_rows(data_dir, "flights"):
         if row["flight_date"] and is_finite(*(row[name] for name in inputs)):
-            months.setdefault(row["flight_date"].replace(day=1), []).append([row[n] for n in inputs])
+            months.setdefault(row["flight_date"].replace(day=1), []).append(
+                [row[n] for n in inputs]
+            )
     return {month: np.array(points) for month, points in sorted(months.items())}
 
 
@@ -227,7 +237,9 @@ def stepwise_weights(data_dir):
             dep, arr, distance = points.T
             x = np.column_stack([np.ones(len(points)), dep / 60, distance / 1000])
             for step in range(1, 51):
-                error = x @ w - arr / 60 if model == "linear" else 1 / (1 + np.exp(-x @ w)) - (arr >= 0)
+                error = (
+                    x @ w - arr / 60 if model == "linear" else 1 / (1 + np.exp(-x @ w)) - (arr >= 0)
+                )
                 w = w - 0.1 / math.sqrt(step) * (error @ x) / len(points)
             yield about((model, month, len(points), *w), rel=1e-10)
 
@@ -269,6 +281,8 @@ def test_upserts_keep_the_newest_through_merges_and_replays(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], fan_in=2)
     for batch_id, version in enumerate([3, 9, 4, 1, 2]):
         for _ in range(2):
-            table.upsert(small_table(spark, [(9, version), (9, 0), (batch_id, 0)], schema), batch_id)
+            table.upsert(
+                small_table(spark, [(9, version), (9, 0), (batch_id, 0)], schema), batch_id
+            )
     assert sorted(map(tuple, table.read().collect())) == [*((key, 0) for key in range(5)), (9, 9)]
     assert len(table.superseded()) == 5

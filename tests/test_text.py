@@ -48,7 +48,10 @@ def test_hashed_features(spark, data_dir):
 
 
 def test_similar_reviews_against_all_pairs(spark, data_dir):
-    sets = {r["review_id"]: set(itertools.pairwise(terms_of(r))) for r in distinct_rows(data_dir, "reviews")}
+    sets = {
+        r["review_id"]: set(itertools.pairwise(terms_of(r)))
+        for r in distinct_rows(data_dir, "reviews")
+    }
     expected = {}
     for a, b in itertools.combinations(sorted(key for key in sets if sets[key]), 2):
         shared = len(sets[a] & sets[b])
@@ -95,11 +98,15 @@ def test_words_of_one_theme_are_neighbours(two_themes):
 def test_topics_recover_the_themes(two_themes):
     topics, texts = meaning.topics(two_themes, k=2)
     themes = {row.topic: {term[:4] for term in row.terms} for row in topics.collect()}
-    assert all(themes[row.topic] == {row.text[:4]} for row in texts.join(two_themes, "id").collect())
+    assert all(
+        themes[row.topic] == {row.text[:4]} for row in texts.join(two_themes, "id").collect()
+    )
 
 
 def test_every_written_review_gets_a_vector_and_a_mixture(spark, data_dir):
-    written = sorted(r["review_id"] for r in distinct_rows(data_dir, "reviews") if r["body"] is not None)
+    written = sorted(
+        r["review_id"] for r in distinct_rows(data_dir, "reviews") if r["body"] is not None
+    )
     vectors = grouped(rows_of(queries.review_word_vectors(spark, data_dir)), "kind")
     assert sorted(column(vectors["review"], "review_id")) == written
     assert np.isfinite(column(vectors["review"], "vector")).all()

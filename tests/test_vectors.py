@@ -12,7 +12,9 @@ from tests.support import column, is_finite, latest_ratings, rows_of, table_rows
 
 def valid_embeddings(data_dir):
     rows = sorted(table_rows(data_dir, "embeddings"), key=lambda row: row["vec_id"])
-    rows = [row for row in rows if len(row["embedding"] or []) == 64 and is_finite(*row["embedding"])]
+    rows = [
+        row for row in rows if len(row["embedding"] or []) == 64 and is_finite(*row["embedding"])
+    ]
     return column(rows, "vec_id"), column(rows, "embedding")
 
 
@@ -33,7 +35,9 @@ def test_gram_covariance_and_r(spark, data_dir):
     _, matrix = valid_embeddings(data_dir)
     entries = rows_of(queries.embedding_gram_factors(spark, data_dir).orderBy("i", "j"))
     gram = matrix.T @ matrix
-    expected = {"gram": gram, "covariance": np.cov(matrix.T), "r_factor": np.linalg.cholesky(gram).T}
+    expected = {
+        "gram": gram, "covariance": np.cov(matrix.T), "r_factor": np.linalg.cholesky(gram).T
+    }
     assert all(np.allclose(column(entries, k), v.ravel(), 1e-9, 2e-9) for k, v in expected.items())
 
 
@@ -44,8 +48,12 @@ def test_q_is_orthonormal_and_needs_independent_columns(spark, tmp_path):
     assert np.allclose(q.T @ q, np.eye(3))
     matrix[:, 2] = matrix[:, 0] - matrix[:, 1]
     for rows in (30, 1, 0):
-        entries = factorizations.gram_factors(vectors_of(spark, matrix[:rows]), 3, f"{tmp_path}/none")
-        assert {(row.r_factor, row.covariance is None) for row in entries.collect()} == {(None, rows < 2)}
+        entries = factorizations.gram_factors(
+            vectors_of(spark, matrix[:rows]), 3, f"{tmp_path}/none"
+        )
+        assert {(row.r_factor, row.covariance is None) for row in entries.collect()} == {
+            (None, rows < 2)
+        }
 
 
 def test_singular_vectors(spark, data_dir):
@@ -53,7 +61,9 @@ def test_singular_vectors(spark, data_dir):
     _, values, right = np.linalg.svd(matrix)
     rows = rows_of(queries.embedding_svd(spark, data_dir).orderBy("vec_id", "component"))
     assert np.allclose(column(rows, "singular_value"), np.tile(values[:5], len(matrix)), 1e-10)
-    assert np.allclose(column(rows, "left_value"), (matrix @ signed(right[:5]).T / values[:5]).ravel(), 0, 2e-9)
+    assert np.allclose(
+        column(rows, "left_value"), (matrix @ signed(right[:5]).T / values[:5]).ravel(), 0, 2e-9
+    )
 
 
 @pytest.mark.parametrize("rank", [0, 2])
@@ -81,7 +91,9 @@ def assert_near_the_true_neighbours(result, ids, matrix):
 
 
 def test_embedding_neighbours(spark, data_dir):
-    assert_near_the_true_neighbours(queries.embedding_neighbors(spark, data_dir), *valid_embeddings(data_dir))
+    assert_near_the_true_neighbours(
+        queries.embedding_neighbors(spark, data_dir), *valid_embeddings(data_dir)
+    )
 
 
 def test_neighbours_from_many_short_runs(spark):
@@ -100,13 +112,17 @@ def test_neighbours_of_very_few_vectors(spark, count):
 def test_pairs_within_a_radius_are_exact(spark):
     matrix = np.random.default_rng(4).integers(0, 6, (300, 5)).astype(float)
     pairs = pairs_within(vectors_of(spark, matrix), 5, 2.0).select("id", "neighbour")
-    assert sorted(map(list, pairs.collect())) == np.argwhere(np.triu(distances_of(matrix) <= 2)).tolist()
+    assert sorted(map(list, pairs.collect())) == np.argwhere(
+        np.triu(distances_of(matrix) <= 2)
+    ).tolist()
 
 
 @pytest.mark.parametrize("per", ["id", "entry"])
 def test_best_products_over_a_catalogue_in_parts(spark, as_if_large, per):
     left, right = np.split(np.random.default_rng(5).normal(size=(280, 6)), [80])
-    best = best_products(vectors_of(spark, left), vectors_of(spark, right), 3, per).orderBy(per, "place")
+    best = best_products(vectors_of(spark, left), vectors_of(spark, right), 3, per).orderBy(
+        per, "place"
+    )
     products = left @ right.T if per == "id" else right @ left.T
     assert np.allclose(column(rows_of(best), "product"), -np.sort(-products)[:, :3].ravel())
 
@@ -128,12 +144,18 @@ def test_airport_cosines(spark, data_dir):
 
 def test_cosines_across_strips_of_columns(spark):
     entries = {(row, name): 1.0 + row for name in range(700) for row in (name % 90, name % 77)}
-    table = small_table(spark, [(*key, value) for key, value in entries.items()], "row int, column int, value double")
+    table = small_table(
+        spark,
+        [(*key, value) for key, value in entries.items()],
+        "row int, column int, value double",
+    )
     assert_cosines(sorted(map(tuple, ColumnCosines(table).exact().collect())), entries)
 
 
 def test_sampled_cosines_of_long_columns(spark):
     cells = spark.range(200_000).selectExpr("id div 8 AS row", "id % 8 AS column", "1D AS value")
     cosines = ColumnCosines(cells.sample(0.4, 1))
-    exact, estimate = (column(rows_of(c.orderBy("a", "b")), "cosine") for c in (cosines.exact(), cosines.sampled()))
+    exact, estimate = (
+        column(rows_of(c.orderBy("a", "b")), "cosine") for c in (cosines.exact(), cosines.sampled())
+    )
     assert 0.001 < np.abs(exact - estimate).mean() <= 0.05

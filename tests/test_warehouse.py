@@ -35,11 +35,21 @@ def test_corrections_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("stop_after_commit", [False, True])
 def test_a_moved_flight_survives_a_stop(spark, tmp_path, monkeypatch, stop_after_commit):
     name, folder = unique_name("flights"), f"{tmp_path}/it's a table"
-    flights = [{"flight_id": month, "flight_date": date(2024, month, 9), "carrier": "C"} for month in (1, 2)]
-    move = {"update_id": 1, "flight_id": 1, "issued_at": datetime(2024, 5, 1), "flight_date": date(2024, 3, 9)}
+    flights = [
+        {"flight_id": month, "flight_date": date(2024, month, 9), "carrier": "C"}
+        for month in (1, 2)
+    ]
+    move = {
+        "update_id": 1,
+        "flight_id": 1,
+        "issued_at": datetime(2024, 5, 1),
+        "flight_date": date(2024, 3, 9),
+    }
     table = FlightTable(spark, name, folder)
     table.create(frame(spark, "flights", flights))
-    (february,) = (path for path in table.read().select(F.input_file_name()).collect() if "2024-02" in path[0])
+    (february,) = (
+        path for path in table.read().select(F.input_file_name()).collect() if "2024-02" in path[0]
+    )
     append = Journal.append
 
     def stop(journal, entry):
@@ -51,7 +61,9 @@ def test_a_moved_flight_survives_a_stop(spark, tmp_path, monkeypatch, stop_after
         patch.setattr(Journal, "append", stop)
         table.merge(frame(spark, "flight_updates", [move]))
     FlightTable(spark, name, folder).merge(frame(spark, "flight_updates", [move]))
-    stored = spark.sql(f"SELECT carrier, month, input_file_name() FROM {name} ORDER BY flight_id").collect()
+    stored = spark.sql(
+        f"SELECT carrier, month, input_file_name() FROM {name} ORDER BY flight_id"
+    ).collect()
     assert [row[:2] for row in stored] == [("C", "2024-03-01"), ("C", "2024-02-01")]
     assert stored[1][2] == february[0]
 
@@ -103,22 +115,33 @@ def test_archives_of_two_schemas_read_as_one(spark, tmp_path):
 
 
 def test_avro_readers_select_fields(spark, odd_dir, tmp_path):
-    flights = each_flight(read_table(spark, odd_dir, "flights"), "carrier", "sched_dep", "arr_delay")
+    flights = each_flight(
+        read_table(spark, odd_dir, "flights"), "carrier", "sched_dep", "arr_delay"
+    )
     wanted = flights.select("arr_delay", "flight_id")
     writer, reader = (avro.record_type(rows.schema, ["flight_id"]) for rows in (flights, wanted))
     avro.write_avro(flights, writer, f"{tmp_path}/avro")
     assert_same_rows(avro.read_avro(spark, f"{tmp_path}/avro", reader), wanted)
     messages = flights.select(avro.encode_message(writer).alias("message"))
-    assert_same_rows(messages.select(avro.decode_message("message", writer, reader).alias("m")).select("m.*"), wanted)
+    assert_same_rows(
+        messages.select(avro.decode_message("message", writer, reader).alias("m")).select("m.*"),
+        wanted,
+    )
 
 
 def test_the_avro_library_reads_our_messages(spark):
-    values = (-(2**63), "é ", None, -math.inf, True, date(1969, 12, 31), datetime(1970, 1, 1, 0, 0, 1, 5))
-    schema = "id bigint, text string, gap int, number double, flag boolean, day date, at timestamp_ntz"
+    values = (
+        -(2**63), "é ", None, -math.inf, True, date(1969, 12, 31), datetime(1970, 1, 1, 0, 0, 1, 5)
+    )
+    schema = (
+        "id bigint, text string, gap int, number double, flag boolean, day date, at timestamp_ntz"
+    )
     rows = small_table(spark, [values], schema)
     record = avro.record_type(rows.schema, ["id"])
     library = spark._jvm.org.apache.avro
-    reader = library.generic.GenericDatumReader(library.Schema.Parser().parse(avro.avro_schema(record)))
+    reader = library.generic.GenericDatumReader(
+        library.Schema.Parser().parse(avro.avro_schema(record))
+    )
     message = rows.select(avro.encode_message(record)).first()[0]
     decoded = reader.read(None, library.io.DecoderFactory.get().binaryDecoder(message, None))
     fields = [str(decoded.get(index)) for index in range(len(values))]
@@ -126,7 +149,9 @@ def test_the_avro_library_reads_our_messages(spark):
 
 
 def test_file_trees(spark, tmp_path):
-    for name, content in {"a b+/1.csv": b"x\n\xff\ny", "old.jsonl": b"{}\n", "2.csv.tmp": b"z\n"}.items():
+    for name, content in {
+        "a b+/1.csv": b"x\n\xff\ny", "old.jsonl": b"{}\n", "2.csv.tmp": b"z\n"
+    }.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     os.utime(tmp_path / "old.jsonl", (0, 86_400))
@@ -142,8 +167,11 @@ def test_file_trees(spark, tmp_path):
 
 def test_topic_records_become_messages(spark, tmp_path):
     records = spark.sql(
-        "SELECT 2 AS partition, 1L AS offset, timestamp_micros(5) AS timestamp, binary('{}') AS value"
+        "SELECT 2 AS partition, 1L AS offset, timestamp_micros(5) AS timestamp,"
+        " binary('{}') AS value"
+    )
+    connectors.connector_sink("parquet", {"path": str(tmp_path)})(
+        connectors.as_messages(records), 0
     )
-    connectors.connector_sink("parquet", {"path": str(tmp_path)})(connectors.as_messages(records), 0)
     stored = spark.read.parquet(str(tmp_path)).first()
     assert tuple(stored) == (65_538, datetime(1970, 1, 1, microsecond=5), "{}")

@@ -18,7 +18,9 @@ def test_itemsets_and_rules(spark, data_dir):
     baskets = [{row["url"] for row in rows} for rows in grouped(views, "user_id").values()]
     counts, level = {}, [()]
     while level:
-        grown = [(*items, url) for items in level for url in set().union(*baskets) if (url,) > items[-1:]]
+        grown = [
+            (*items, url) for items in level for url in set().union(*baskets) if (url,) > items[-1:]
+        ]
         found = {items: sum(basket >= set(items) for basket in baskets) for items in grown}
         level = {items: n for items, n in found.items() if 10 * n >= 3 * len(baskets)}
         counts |= level
@@ -30,7 +32,9 @@ def test_itemsets_and_rules(spark, data_dir):
             if rest and 5 * n >= 4 * counts[rest]:
                 lift = n / counts[rest] * len(baskets) / counts[url,]
                 expected[" ".join(rest), url] = about([n, n / len(baskets), n / counts[rest], lift])
-    assert {row[:2]: row[2:] for row in queries.page_itemset_rules(spark, data_dir).collect()} == expected
+    assert {
+        row[:2]: row[2:] for row in queries.page_itemset_rules(spark, data_dir).collect()
+    } == expected
 
 
 def sequences_by_search(events):
@@ -44,12 +48,18 @@ def sequences_by_search(events):
 
     found, level = {}, {((event[2],),) for event in events if None not in event}
     for _ in range(5):
-        counts = {pattern: sum(contains(h, pattern) for h in histories.values()) for pattern in level}
+        counts = {
+            pattern: sum(contains(h, pattern) for h in histories.values()) for pattern in level
+        }
         frequent = {pattern: n for pattern, n in counts.items() if 2 * n >= len(histories)}
         found |= frequent
         grown = list(itertools.product(frequent, {pattern[0][0] for pattern in found}))
         level = [(*pattern, (item,)) for pattern, item in grown]
-        level += [(*pattern[:-1], (*pattern[-1], item)) for pattern, item in grown if item > pattern[-1][-1]]
+        level += [
+            (*pattern[:-1], (*pattern[-1], item))
+            for pattern, item in grown
+            if item > pattern[-1][-1]
+        ]
     return {" > ".join(map(" ".join, pattern)): n for pattern, n in found.items()}
 
 
@@ -60,12 +70,16 @@ def test_page_sequences(spark, data_dir):
 
 def test_sequences_with_crowded_steps_and_one_long_history(spark):
     random = Random(1)
-    events = [(random.randrange(12), random.randrange(5), random.choice("aabbc")) for _ in range(150)]
+    events = [
+        (random.randrange(12), random.randrange(5), random.choice("aabbc")) for _ in range(150)
+    ]
     events += [(0, random.randrange(5000), random.choice("abcd")) for _ in range(3000)]
     rows = small_table(spark, events, "user int, time int, item string")
     expected = sequences_by_search(events)
     assert "a b > a b" in expected
-    assert sorted(map(tuple, frequent_sequences(rows, "user", "time", "item").collect())) == sorted(expected.items())
+    assert sorted(map(tuple, frequent_sequences(rows, "user", "time", "item").collect())) == sorted(
+        expected.items()
+    )
 
 
 @cache
@@ -84,14 +98,23 @@ def test_name_cleanup(spark, data_dir):
         words = re.findall(r"\S+", (row["full_name"] or "").lower(), re.ASCII)
         name = " ".join(word[0].upper() + word[1:] for word in words)
         initials = "".join(word[0].upper() for word in words)
-        derived = [name, initials, hashlib.sha256(name.encode()).hexdigest(), edits(row["handle"], "_".join(words))]
+        derived = [
+            name,
+            initials,
+            hashlib.sha256(name.encode()).hexdigest(),
+            edits(row["handle"], "_".join(words)),
+        ]
         digits = re.search(r"[0-9]*\Z", row["handle"])[0] or None
         expected[row["user_id"]] = (len(words), *(derived if words else [None] * 4), digits)
-    assert {row[0]: row[1:] for row in queries.traveler_name_cleanup(spark, data_dir).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in queries.traveler_name_cleanup(spark, data_dir).collect()
+    } == expected
 
 
 def test_a_cleaning_rule_works_in_sql_and_in_the_job(spark):
     rule = register_cleaning_rule(spark, "without_title", lambda name: name.removeprefix("Dr. "))
-    assert tuple(spark.sql("SELECT without_title('Dr. Bo'), without_title(string(NULL))").first()) == ("Bo", None)
+    assert tuple(
+        spark.sql("SELECT without_title('Dr. Bo'), without_title(string(NULL))").first()
+    ) == ("Bo", None)
     travelers = frame(spark, "travelers", [{"user_id": 1, "handle": "bo", "full_name": "Dr. bo"}])
     assert clean_names(travelers, rule).first().clean_name == "Bo"
