@@ -16,6 +16,14 @@ MEASURES = ("dep_delay", "arr_delay", "distance")
 CALENDAR = ("day_of_month", "day_of_week", "day_of_year")
 NUMERIC_FEATURES = ("dep_delay", "distance", *CALENDAR)
 
+# As SQL text, these definitions can be saved inside a model.
+DERIVED_SQL = {
+    "route": "concat(origin, '-', dest)",
+    "day_of_month": "dayofmonth(flight_date)",
+    "day_of_week": "dayofweek(flight_date)",
+    "day_of_year": "dayofyear(flight_date)",
+}
+
 
 def delay_class(minutes: ColumnOrName = "arr_delay") -> Column:
     """Class 0 to 3 of a delay. An edge belongs to the class above it; null and NaN give null."""
@@ -25,12 +33,12 @@ def delay_class(minutes: ColumnOrName = "arr_delay") -> Column:
 
 def route() -> Column:
     """``origin-dest``, or null if either is missing."""
-    return F.concat("origin", F.lit("-"), "dest")
+    return F.expr(DERIVED_SQL["route"])
 
 
-def calendar_fields(date: ColumnOrName = "flight_date") -> dict[str, Column]:
-    """Day of month, of week (Sunday is 1) and of year."""
-    return dict(zip(CALENDAR, (F.dayofmonth(date), F.dayofweek(date), F.dayofyear(date))))
+def calendar_fields() -> dict[str, Column]:
+    """The day of month, of week (Sunday is 1) and of year of ``flight_date``."""
+    return {name: F.expr(DERIVED_SQL[name]) for name in CALENDAR}
 
 
 def each_flight(flights: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -33,9 +33,10 @@ def pagerank(edges: DataFrame, iterations: int = 10) -> DataFrame:
 def converged_pagerank(
     edges: DataFrame, vertices: DataFrame | None = None, tolerance: float = 0.001
 ) -> DataFrame:
-    """The ``score`` of each ``id`` once an iteration moves none by more than ``tolerance``.
+    """The ``score`` of each ``id`` once an iteration changes none by more than ``tolerance``.
 
-    Every score is then within ``tolerance / 0.15`` of the exact one, relative to its size.
+    The change is relative, so a graph with larger hubs needs no more iterations. Later changes
+    shrink by the damping factor each time, which leaves an error of up to about six tolerances.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
@@ -44,7 +45,7 @@ def converged_pagerank(
         while moving:
             scores, figures = materialize_with(
                 _iterate(graph, scores, _ITERATIONS_PER_CHECKPOINT),
-                moving=F.count_if(F.abs("change") > tolerance),
+                moving=F.count_if(F.abs("change") > tolerance * F.col("score")),
             )
             moving = figures["moving"]
     return scores.select("id", "score")

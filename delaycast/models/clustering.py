@@ -3,69 +3,70 @@
 from pyspark.ml import Estimator, Model
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import MEASURES, each_flight
 from delaycast.functions.numbers import is_finite
 from delaycast.models.examples import DEFAULT_SEED, Examples, feature_vector
 from delaycast.plans.execution import map_concurrently
-from delaycast.plans.lineage import materialize
+from delaycast.plans.lineage import materialize, materialize_counted, stable_layout
 from delaycast.reporting import report
 
+_CELLS_PER_DEVIATION = 16
+
 
 def cluster_flights(
-    flights: DataFrame, k: int = 4, starts: int = 3, seed: int = DEFAULT_SEED
+    flights: DataFrame, k: int = 4, starts: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each flight's ``flat_cluster`` and ``split_cluster`` by its standardized delays and distance.
 
+    The flights are first summed into the cells of a fine grid, and the centres are learnt from
+    the cells' weighted means, so the many iterations cost the same for any number of flights.
+    Every flight is then assigned by its own values.
+
     The long tail of delays leads an occasional start into a poor optimum, so each method keeps
     the tightest of several. Centres, sizes and silhouette of both are reported.
     """
     examples = Examples.of(each_flight(flights.where(is_finite(*MEASURES)), *MEASURES), MEASURES)
     # Bisecting nudges a centre in proportion to its length and so cannot split one at the origin.
     # Moving all points alike changes no distance.
-    features = feature_vector([examples.standardized(name) + 1 for name in MEASURES])
-    points = materialize(examples.rows.select("*", features))
-    methods = [
-        KMeans(k=k, predictionCol="flat_cluster", maxIter=60, tol=0.005),
-        BisectingKMeans(k=k, predictionCol="split_cluster", maxIter=12),
-    ]
-    flat, split = map_concurrently(
-        flights.sparkSession,
-        lambda method: _tightest(points, method, range(seed, seed + starts)),
-        methods,
-    )
-    return split.transform(flat.transform(points)).select(
-        "flight_id", "flat_cluster", "split_cluster"
-    )
+    axes = [examples.standardized(name) + 1 for name in MEASURES]
+    points = examples.rows.select("*", feature_vector(axes))
+    cell = [F.floor(axis * _CELLS_PER_DEVIATION).alias(name) for axis, name in zip(axes, MEASURES)]
+    centroid = feature_vector([F.avg(axis) for axis in axes])
+    cells, count = materialize_counted(points.groupBy(*cell).agg(F.count("*").alias("n"), centroid))
+    cells = materialize(stable_layout(cells, count, *MEASURES))
 
+    def tightest(method: Estimator) -> Model:
+        attempts = map_concurrently(
+            flights.sparkSession,
+            lambda start: method.fit(cells, {method.seed: hash((seed, start))}),
+            range(starts),
+        )
+        model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+        _describe(model.transform(points), model.getPredictionCol())
+        return model
 
-def _tightest(points: DataFrame, method: Estimator, seeds: range) -> Model:
-    label = method.getPredictionCol()
-    scatter = F.count("*") * sum(F.var_pop(F.col("point")[slot]) for slot in range(len(MEASURES)))
+    methods = [
+        KMeans(
+            k=k,
+            weightCol="n",
+            predictionCol="flat_cluster",
+            initMode="random",
+            maxIter=60,
+            tol=0.005,
+        ),
+        BisectingKMeans(k=k, weightCol="n", predictionCol="split_cluster", maxIter=12),
+    ]
+    flat, split = map_concurrently(flights.sparkSession, tightest, methods)
+    labelled = split.transform(flat.transform(points))
+    return labelled.select("flight_id", "flat_cluster", "split_cluster")
 
-    def attempt(seed: int) -> tuple[Model, list[Row]]:
-        model = method.fit(points, {method.seed: seed})
-        clusters = (
-            model.transform(points.withColumn("point", vector_to_array(F.col("features"))))
-            .groupBy(label)
-            .agg(
-                F.count("*").alias("size"),
-                scatter.alias("scatter"),
-                *(F.avg(m).alias(m) for m in MEASURES),
-            )
-        )
-        return model, sorted(clusters.collect())
 
-    attempts = map_concurrently(points.sparkSession, attempt, seeds)
-    model, clusters = min(attempts, key=lambda found: sum(cluster.scatter for cluster in found[1]))
+def _describe(points: DataFrame, label: str) -> None:
+    centre = [F.avg(name).alias(name) for name in MEASURES]
+    found = sorted(points.groupBy(label).agg(F.count("*").alias("size"), *centre).collect())
     evaluator = ClusteringEvaluator(predictionCol=label)
-    silhouette = evaluator.evaluate(model.transform(points)) if len(clusters) > 1 else None
-    report(
-        "cluster_flights",
-        silhouette=silhouette,
-        clusters=[cluster.asDict() for cluster in clusters],
-    )
-    return model
+    silhouette = evaluator.evaluate(points) if len(found) > 1 else None
+    report("cluster_flights", silhouette=silhouette, clusters=[row.asDict() for row in found])

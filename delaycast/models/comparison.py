@@ -41,7 +41,7 @@ def compare_classifiers(
     # keeps it from swamping that range for the learners that follow gradients.
     inputs = [F.asinh(F.col("dep_delay") / 15), *map(examples.standardized, NUMERIC_FEATURES[1:])]
     rows = materialize(
-        examples.rows.select(
+        examples.in_stable_layout().select(
             "flight_id",
             class_label("bucket", DELAY_CLASSES, "bucket"),
             class_label(F.col("arr_delay") >= 0, 2, "late"),
@@ -107,7 +107,7 @@ def compare_regressors(
     # Arrival delays are learnt on the scale of the departure delays, which suits gradient steps.
     unit = examples.spreads["dep_delay"]
     rows = materialize(
-        examples.rows.select(
+        examples.in_stable_layout().select(
             "flight_id",
             "arr_delay",
             is_drawn(share, seed, "flight_id").alias("held_out"),

@@ -16,7 +16,7 @@ DEFAULT_SEED = 2024
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows in a layout that makes seeded learners repeatable, with each field's mean and spread."""
+    """Rows that have been computed once, with each field's mean and spread."""
 
     rows: DataFrame
     count: int
@@ -35,12 +35,16 @@ class Examples:
         if not figures["count"]:
             raise ValueError("there is no usable flight to learn from")
         return cls(
-            stable_layout(rows, figures["count"], "flight_id"),
+            rows,
             figures["count"],
             {field: figures[f"mean_{field}"] for field in fields},
             {field: figures[f"spread_{field}"] or 1.0 for field in fields},
         )
 
+    def in_stable_layout(self) -> DataFrame:
+        """The rows laid out so that seeded learners are repeatable."""
+        return stable_layout(self.rows, self.count, "flight_id")
+
     def standardized(self, field: str) -> Column:
         """The field with mean 0 and sample standard deviation 1; 0 if it is constant."""
         return (F.col(field) - self.means[field]) / self.spreads[field]

@@ -3,20 +3,23 @@
 import itertools
 import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
-    GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
+    GeneralizedLinearRegression,
+    LinearRegression,
+    LinearRegressionModel,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import NUMERIC_FEATURES, usable_flights
 from delaycast.models.examples import DEFAULT_SEED, class_label
-from delaycast.operators.matrices import summarize_tall
+from delaycast.operators.matrices import TallSummary, summarize_tall
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize_with
@@ -104,37 +107,39 @@ def tune_regression(
 ) -> DataFrame:
     """The validation error of each penalized regression, with and without an intercept.
 
-    All candidates are scored in one pass. The best is refitted on all usable flights and saved.
+    Penalized least squares sees its data only through means and covariances. So the flights are
+    summarized once, and every candidate is fitted and scored on a dozen rows that have the same.
+    The best is refitted for all usable flights and saved.
     """
     spark = flights.sparkSession
-    rows, figures = _assembled(flights)
+    columns = [*NUMERIC_FEATURES, "arr_delay"]
     validates = is_drawn(validation_share, seed, "flight_id")
 
-    def learner(penalty: float, with_intercept: bool, lasso_share: float) -> LinearRegression:
-        return LinearRegression(
-            labelCol="arr_delay",
-            regParam=penalty,
-            fitIntercept=with_intercept,
-            elasticNetParam=lasso_share,
-        )
+    def summarize(part: Column) -> TallSummary:
+        return summarize_tall(usable_flights(flights.where(part)), F.array(*columns), len(columns))
 
-    def error(model: LinearRegressionModel) -> Column:
-        weights = zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist())
-        predicted = model.intercept + sum(F.col(name) * weight for name, weight in weights)
-        return F.sqrt(F.avg((predicted - F.col("arr_delay")) ** 2))
+    def examples(summary: TallSummary) -> DataFrame:
+        schema = ", ".join(f"{name} double" for name in columns)
+        return _assembler().transform(small_table(spark, summary.stand_ins(), schema).coalesce(1))
 
-    candidates = list(itertools.product(penalties, (False, True), lasso_shares))
-    training = rows.where(~validates)
-    models = map_concurrently(spark, lambda settings: learner(*settings).fit(training), candidates)
-    errors = dict(zip(candidates, rows.where(validates).agg(*map(error, models)).first()))
-    if None in errors.values():
+    def fit(rows: DataFrame, candidate: tuple[float, bool, float]) -> LinearRegressionModel:
+        settings = dict(zip(("regParam", "fitIntercept", "elasticNetParam"), candidate))
+        return LinearRegression(labelCol="arr_delay", **settings).fit(rows)
+
+    training, validation = map_concurrently(spark, summarize, [~validates, validates])
+    if not training.rows or not validation.rows:
         raise ValueError("too few usable flights to set some aside for validation")
-    best = min(errors, key=errors.get)
-    save_model(spark, PipelineModel([_assembler(), learner(*best).fit(rows)]), model_folder)
+    candidates = list(itertools.product(penalties, (False, True), lasso_shares))
+    models = map_concurrently(spark, partial(fit, examples(training)), candidates)
+    misses = (validation.stand_ins() @ [*m.coefficients, -1] + m.intercept for m in models)
+    errors = {c: math.sqrt((miss**2).mean()) for c, miss in zip(candidates, misses)}
+
+    best, everything = min(errors, key=errors.get), training.merge(validation)
+    save_model(spark, PipelineModel([_assembler(), fit(examples(everything), best)]), model_folder)
     return small_table(
         spark,
         [
-            (*candidate, figures["flights"], rmse, candidate == best)
+            (*candidate, everything.rows, rmse, candidate == best)
             for candidate, rmse in errors.items()
         ],
         """penalty double, with_intercept boolean, lasso_share double, flights bigint,

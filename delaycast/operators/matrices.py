@@ -77,6 +77,12 @@ class TallSummary:
         centred = self.triangle[1:, 1:] * self.varies()
         return centred.T @ centred / max(self.rows - 1, 1)
 
+    def stand_ins(self) -> np.ndarray:
+        """A few rows with the same means and population covariances as all the rows."""
+        mean = self.triangle[0, 1:] / self.triangle[0, 0]
+        offsets = self.triangle[1:, 1:] * self.varies() * np.sqrt(len(mean) / self.rows)
+        return mean + np.vstack([offsets, -offsets])
+
     def r_factor(self) -> np.ndarray:
         """R in A = QR, with no negative number on the diagonal."""
         factor = _triangle(self.triangle[:, 1:])

@@ -1,11 +1,9 @@
 """The nine features of the delay model."""
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from delaycast.flights import CODES, NUMERIC_FEATURES, calendar_fields, route, usable_flights
+from delaycast.flights import CODES, DERIVED_SQL, NUMERIC_FEATURES, route, usable_flights
 from delaycast.plans.lineage import save_table
 from delaycast.service.vocabularies import Vocabularies
 
@@ -13,19 +11,18 @@ CATEGORIES = (*CODES, "route")
 FEATURES = (*NUMERIC_FEATURES, *(f"{name}_index" for name in CATEGORIES))
 
 
-class RouteAndCalendar(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Model stage that adds ``route`` and the calendar fields of ``flight_date``.
+def route_and_calendar(**further: str) -> SQLTransformer:
+    """Model stage that adds ``route``, the calendar fields and any further SQL expressions.
 
     It is saved with the model, so training and serving cannot derive them differently.
     """
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({"route": route(), **calendar_fields()})
+    columns = ", ".join(f"{sql} AS {name}" for name, sql in (DERIVED_SQL | further).items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
 def labelled_flights(flights: DataFrame) -> DataFrame:
     """Each usable flight once, with its class and the inputs of all nine features."""
-    return RouteAndCalendar().transform(usable_flights(flights, *CODES))
+    return usable_flights(flights, *CODES).withColumn("route", route())
 
 
 def feature_table(flights: DataFrame) -> DataFrame:

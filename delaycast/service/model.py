@@ -11,6 +11,7 @@ from delaycast.flights import (
     CODES,
     DELAY_CLASSES,
     DELAY_EDGES,
+    DERIVED_SQL,
     MEASURES,
     PAIR,
     delay_class,
@@ -21,7 +22,7 @@ from delaycast.flights import (
 from delaycast.functions.columns import any_of
 from delaycast.models.examples import DEFAULT_SEED, class_label
 from delaycast.plans.lineage import cached, materialize_with, stable_layout
-from delaycast.service.features import CATEGORIES, FEATURES, RouteAndCalendar
+from delaycast.service.features import CATEGORIES, FEATURES, route_and_calendar
 from delaycast.sources.models import load_model, save_model
 
 PROBABILITIES = tuple(f"p{bucket}" for bucket in range(DELAY_CLASSES))
@@ -43,11 +44,15 @@ MAX_LABELS = 1_000_000
 
 # ``pair`` is no feature. It tells unseen airport pairs apart even where hyphens in the codes
 # make two routes read alike.
+_PAIR_SQL = "concat(length(origin), ':', origin, dest)"
 _INDEXED = (*CATEGORIES, "pair")
 
 
 class DelayModel:
-    """Feature derivation, vocabularies, feature order and forest as one saved unit."""
+    """Feature derivation, vocabularies, feature order and forest as one saved unit.
+
+    All stages are Spark's own, so a Scala or Java application can load the model too.
+    """
 
     def __init__(self, stages: PipelineModel):
         self._stages = stages
@@ -70,12 +75,12 @@ class DelayModel:
                 f"a forest cannot split on more than {MAX_LABELS:,} carriers or routes"
             )
 
-        derive = RouteAndCalendar()
+        derive = route_and_calendar(pair=_PAIR_SQL)
         indexer = StringIndexer(
             inputCols=list(_INDEXED), outputCols=[f"{name}_index" for name in _INDEXED]
-        ).fit(derive.transform(_with_pair(usable)))
+        ).fit(derive.transform(usable))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        ordered = _with_pair(stable_layout(usable, sizes["flights"], "flight_id"))
+        ordered = stable_layout(usable, sizes["flights"], "flight_id")
         examples = (
             PipelineModel([derive, indexer, assembler])
             .transform(ordered)
@@ -122,7 +127,7 @@ class DelayModel:
         status = F.coalesce(objection, F.when(unseen, "unseen").otherwise("scored"))
         chances = F.when(status == "scored", vector_to_array(F.col("probability")))
         kept = [name for name in rows.columns if name != "status"]
-        scored = self._stages.transform(_with_pair(rows)).select(
+        scored = self._stages.transform(rows.drop(*DERIVED_SQL)).select(
             *kept, status.alias("status"), chances.alias("_chances")
         )
         likeliest = F.array_position("_chances", F.array_max("_chances")) - 1
@@ -132,7 +137,3 @@ class DelayModel:
             likeliest.cast("int").alias("prediction"),
             *(F.col("_chances")[bucket].alias(name) for bucket, name in enumerate(PROBABILITIES)),
         )
-
-
-def _with_pair(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pair", F.concat(F.length("origin").cast("string"), F.lit(":"), *PAIR))

@@ -12,7 +12,7 @@ from delaycast.plans.execution import run_concurrently
 from delaycast.plans.lineage import cached
 from delaycast.plans.sizing import spread
 from delaycast.service.distances import shortest_distances
-from delaycast.service.features import RouteAndCalendar
+from delaycast.service.features import route_and_calendar
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import AppendTable
 
@@ -72,7 +72,7 @@ def intake_job(messages: DataFrame, distances: DataFrame, folder: str) -> Stream
     """
     spark = messages.sparkSession
     lookup = distance_lookup(distances)
-    derive = RouteAndCalendar().transform
+    derive = route_and_calendar().transform
     accepted = AppendTable(spark, f"{folder}/requests", f"{REQUEST_SCHEMA}, {_DERIVED_SCHEMA}")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
 

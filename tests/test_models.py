@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 
 from delaycast.flights import usable_flights
 from delaycast.models import linear, queries, risk
@@ -129,11 +130,15 @@ def test_regression_tuning_comes_close_to_least_squares(spark, data_dir):
     assert chosen["rmse"] == pytest.approx(math.sqrt(residual / len(flights)), rel=0.2)
 
 
-def test_tuned_regression_is_saved(spark, odd_dir, tmp_path):
+def test_tuned_regression_equals_a_fit_on_the_rows(spark, odd_dir, tmp_path):
     flights = read_table(spark, odd_dir, "flights")
-    linear.tune_regression(flights, str(tmp_path), penalties=[0.1], lasso_shares=[0.0])
-    scored = load_model(spark, PipelineModel, str(tmp_path)).transform(usable_flights(flights))
-    assert scored.corr("prediction", "arr_delay") > 0.9
+    linear.tune_regression(flights, str(tmp_path), penalties=[0.1], lasso_shares=[0.5])
+    assembler, saved = load_model(spark, PipelineModel, str(tmp_path)).stages
+    rows = assembler.transform(usable_flights(flights))
+    assert saved.transform(rows).corr("prediction", "arr_delay") > 0.9
+    direct = LinearRegression(labelCol="arr_delay", regParam=0.1, elasticNetParam=0.5)
+    direct = direct.setFitIntercept(saved.getFitIntercept()).fit(rows)
+    assert np.allclose(saved.coefficients.toArray(), direct.coefficients.toArray(), atol=1e-6)
 
 
 def held_out_rows(result, data_dir):
