@@ -19,6 +19,7 @@ from delaycast.service.predictor import predictor_job
 from delaycast.service.requests import intake_job
 from delaycast.sources import connectors, files
 from delaycast.sources.formats import read_headed_csv
+from delaycast.sources.published import read_published
 from delaycast.sources.tables import SCHEMAS, read_as, read_table, stream_as, stream_table
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.words import batch_word_counts
@@ -42,9 +43,9 @@ def load_history(spark: SparkSession, source: str, history: str, *, table: bool
     History(spark, history).load(lines)
 
 
-def import_distances(spark: SparkSession, source: str, lookup: str) -> None:
-    """Import a distance list into the lookup table."""
-    distance_table.import_distances(read_as(spark, source, "route_distances"), lookup)
+def import_distances(spark: SparkSession, source: str, distances: str) -> None:
+    """Import a distance list into the lookup table DISTANCES, which intake and serve read."""
+    distance_table.import_distances(read_as(spark, source, "route_distances"), distances)
 
 
 def train(spark: SparkSession, base: str) -> None:
@@ -61,8 +62,7 @@ def intake(
     spark: SparkSession, source: str, distances: str, folder: str, *, kafka: str = ""
 ) -> StreamJob:
     """Decode requests from a folder, or from the topic SOURCE on the --kafka servers."""
-    listed = read_as(spark, distances, "route_distances")
-    return intake_job(_requests(spark, source, kafka), listed, folder)
+    return intake_job(_requests(spark, source, kafka), read_published(spark, distances), folder)
 
 
 def serve(
@@ -83,7 +83,7 @@ def serve(
         raise ValueError("--response-topic needs --kafka")
     return predictor_job(
         _requests(spark, source, kafka),
-        read_as(spark, distances, "route_distances"),
+        read_published(spark, distances),
         model,
         folder,
         responses_path=responses,

@@ -4,7 +4,7 @@ from pyspark.ml.feature import RFormula
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.service.vocabularies import Vocabularies
+from delaycast.features.vocabularies import Vocabularies
 
 
 def with_indicators(rows: DataFrame, category: str, **terms: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from delaycast.features.scaling import ColumnStatistics, quantile_bins
 from delaycast.features.selection import screen_features
 from delaycast.features.timetable import time_features
 from delaycast.flights import NUMERIC_FEATURES, delay_class, each_flight, usable_flights
-from delaycast.functions.numbers import is_finite
+from delaycast.functions.numbers import DEFAULT_SEED, is_finite
 from delaycast.operators.reshaping import union_all
 from delaycast.operators.sampling import sample_strata, sample_strata_exactly
 from delaycast.plans.lineage import materialize
@@ -61,7 +61,9 @@ def delay_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(flights, NUMERIC_FEATURES, "bucket")
 
 
-def flight_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 2024) -> DataFrame:
+def flight_stratified_sample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Two samples with a rate per delay class: one of about that size and one of exactly."""
     arrived = read_table(spark, data_dir, "flights").where(is_finite("arr_delay"))
     flights = materialize(each_flight(arrived, delay_class().alias("bucket")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.columns import named
 from delaycast.functions.numbers import finite
-from delaycast.sources.models import load_parameters, save_parameters
+from delaycast.sources.published import load_parameters, save_parameters
 from delaycast.stats.summaries import profile
 
 Figures = dict[str, float | None]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.joins import Lookup
 from delaycast.operators.ordering import rows_before, scan_in_order
-from delaycast.plans.lineage import save_table
+from delaycast.sources.published import publish_table, read_published
 
-SCHEMA = "field string, label string, label_index int, flights bigint"
 UNSEEN_POLICIES = ("error", "skip", "keep")
 
 
@@ -35,13 +34,13 @@ class Vocabularies:
         return cls(ranked.select("field", "label", index, "flights"))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabularies":
+    def load(cls, spark: SparkSession, folder: str) -> "Vocabularies":
         """Saved vocabularies."""
-        return cls(spark.read.schema(SCHEMA).parquet(path))
+        return cls(read_published(spark, folder))
 
-    def save(self, path: str) -> "Vocabularies":
-        """Write the table and continue from the written copy."""
-        return Vocabularies(save_table(self.table, path))
+    def save(self, folder: str) -> "Vocabularies":
+        """Publish the table and continue from the written copy."""
+        return Vocabularies(publish_table(self.table, folder))
 
     def encode(self, rows: DataFrame, fields: Sequence[str], unseen: str = "error") -> DataFrame:
         """Add ``<field>_index`` for each field.

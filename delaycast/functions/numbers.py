@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from delaycast.functions.columns import ColumnOrName, all_of, as_column
 
 NOISE = 1e-9
+DEFAULT_SEED = 2024
 
 
 def is_finite(*values: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.numbers import unit_hash
+from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
 from delaycast.graph.adjacency import adjacency, endpoints
 from delaycast.operators.joins import Lookup
 from delaycast.plans.lineage import materialize, materialize_with, stable_layout
@@ -19,7 +19,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def power_iteration_communities(
-    edges: DataFrame, k: int = 10, iterations: int = 20, starts: int = 8, seed: int = 2024
+    edges: DataFrame, k: int = 10, iterations: int = 20, starts: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give each ``id`` one of at most ``k`` values of ``community``, and report the modularity.
 
@@ -46,12 +46,13 @@ def power_iteration_communities(
             for _ in block:
                 state = graph.exchange(state, **pulls).withColumns(moves).drop(*pulls)
             state, figures = materialize_with(state, vertices=F.count("*"), **centres)
-    if not figures["vertices"]:
-        return state.select("id", F.lit(0).alias("community"))
 
     offsets = array_to_vector(F.array(*(F.col(axis) - figures[axis] for axis in axes)))
     points = stable_layout(state, figures["vertices"], "id").select("id", offsets.alias("offset"))
     points = Normalizer(inputCol="offset", outputCol="features").transform(points)
+    k = points.select("features").distinct().limit(k).count()
+    if k < 2:
+        return points.select("id", F.lit(0).alias("community"))
     model = KMeans(k=k, seed=seed, predictionCol="community").fit(points)
     members = materialize(model.transform(points).select("id", "community"))
     report("power_iteration_communities", modularity=modularity(ties, members))

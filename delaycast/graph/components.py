@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from delaycast.graph.adjacency import endpoints, undirected
 from delaycast.operators.joins import Lookup
 from delaycast.operators.reshaping import with_totals
-from delaycast.plans.lineage import save_table_with
+from delaycast.plans.lineage import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathers a vertex's neighbours or a component's members.
     """
     merges: list[Lookup] = []
-    links, figures = save_table_with(undirected(edges), links=F.count("*"))
-    while figures["links"]:
+    links = scratch_table(undirected(edges))
+    while not links.isEmpty():
         priority = {end: F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")}
         lower_end = F.when(priority["src"] < priority["dst"], F.col("src")).otherwise(F.col("dst"))
         leader = F.min_by(lower_end, F.least(*priority.values())).alias("leader")
@@ -26,8 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = Lookup(ends.groupBy("id").agg(leader), "id")
         merges.append(merge)
         merged = merge.attach(merge.attach(links, id="src", leader="a"), id="dst", leader="b")
-        contracted = undirected(merged.selectExpr("a AS src", "b AS dst"))
-        links, figures = save_table_with(contracted, links=F.count("*"))
+        links = scratch_table(undirected(merged.selectExpr("a AS src", "b AS dst")))
 
     # The merges are composed from the last backwards, so each join is as small as its level.
     labelled = endpoints(edges).distinct().withColumn("leader", F.col("id"))

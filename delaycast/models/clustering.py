@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import MEASURES, each_flight
-from delaycast.functions.numbers import is_finite
-from delaycast.models.examples import DEFAULT_SEED, Examples, feature_vector
+from delaycast.functions.learning import feature_vector
+from delaycast.functions.numbers import DEFAULT_SEED, is_finite
+from delaycast.models.examples import Examples
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_counted, stable_layout
 from delaycast.reporting import report
@@ -36,6 +37,8 @@ def cluster_flights(
     cell = [F.floor(axis * _CELLS_PER_DEVIATION).alias(name) for axis, name in zip(axes, MEASURES)]
     centroid = feature_vector([F.avg(axis) for axis in axes])
     cells, count = materialize_counted(points.groupBy(*cell).agg(F.count("*").alias("n"), centroid))
+    if count == 1:
+        return points.selectExpr("flight_id", "0 AS flat_cluster", "0 AS split_cluster")
     cells = materialize(stable_layout(cells, count, *MEASURES))
 
     def tightest(method: Estimator) -> Model:
@@ -48,16 +51,10 @@ def cluster_flights(
         _describe(model.transform(points), model.getPredictionCol())
         return model
 
+    shared = {"k": min(k, count), "weightCol": "n"}
     methods = [
-        KMeans(
-            k=k,
-            weightCol="n",
-            predictionCol="flat_cluster",
-            initMode="random",
-            maxIter=60,
-            tol=0.005,
-        ),
-        BisectingKMeans(k=k, weightCol="n", predictionCol="split_cluster", maxIter=12),
+        KMeans(predictionCol="flat_cluster", initMode="random", maxIter=60, tol=0.005, **shared),
+        BisectingKMeans(predictionCol="split_cluster", maxIter=12, **shared),
     ]
     flat, split = map_concurrently(flights.sparkSession, tightest, methods)
     labelled = split.transform(flat.transform(points))

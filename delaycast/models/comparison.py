@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import DELAY_CLASSES, NUMERIC_FEATURES, usable_flights
-from delaycast.models.examples import DEFAULT_SEED, Examples, class_label, feature_vector
+from delaycast.functions.learning import class_label, feature_vector, position_of_largest
+from delaycast.functions.numbers import DEFAULT_SEED
+from delaycast.models.examples import Examples
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_with
@@ -71,13 +73,10 @@ def compare_classifiers(
 
     scored = _predict_all(rows, {name: models[name] for name in learners})
     for name in rivals:
-        scored = (
-            models[name].setRawPredictionCol(name)
-            .transform(scored)
-            .drop("probability", "prediction")
-        )
+        rival = models[name].setRawPredictionCol(name)
+        scored = rival.transform(scored).drop("probability", "prediction")
     odds = F.array(*(vector_to_array(F.col(name))[1] for name in rivals))
-    scored = scored.withColumn("one_vs_rest", F.array_position(odds, F.array_max(odds)) - 1)
+    scored = scored.withColumn("one_vs_rest", position_of_largest(odds))
 
     targets = {
         name: "bucket" for name in ("decision_tree", "multinomial", "one_vs_rest", "perceptron")

@@ -3,16 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.columns import ColumnOrName, as_column
 from delaycast.functions.numbers import steady_mean
 from delaycast.plans.lineage import materialize_with, stable_layout
 
-DEFAULT_SEED = 2024
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -48,15 +44,3 @@ class Examples:
     def standardized(self, field: str) -> Column:
         """The field with mean 0 and sample standard deviation 1; 0 if it is constant."""
         return (F.col(field) - self.means[field]) / self.spreads[field]
-
-
-def feature_vector(values: Sequence[ColumnOrName], name: str = "features") -> Column:
-    """Numbers as the vector column that learners take. Declaring its length saves them a job."""
-    vector = array_to_vector(F.array(*values).cast("array<double>"))
-    return vector.alias(name, metadata={"ml_attr": {"num_attrs": len(values)}})
-
-
-def class_label(value: ColumnOrName, classes: int, name: str = "label") -> Column:
-    """A label from 0 that declares how many classes there are, whichever of them occur."""
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return as_column(value).cast("int").alias(name, metadata=declared)

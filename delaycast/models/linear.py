@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import NUMERIC_FEATURES, usable_flights
-from delaycast.models.examples import DEFAULT_SEED, class_label
+from delaycast.functions.learning import class_label
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.matrices import TallSummary, summarize_tall
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize_with
 from delaycast.reporting import report
-from delaycast.sources.models import save_model
+from delaycast.sources.published import save_model
 from delaycast.sources.tables import small_table
 
 _NEWTON_STEPS = 30

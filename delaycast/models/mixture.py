@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import with_both_delays
-from delaycast.plans.lineage import materialize_with, save_table
+from delaycast.plans.lineage import materialize_with
+from delaycast.sources.published import publish_table
 from delaycast.sources.tables import small_table
 
 _TOLERANCE = 1e-3
@@ -33,7 +34,7 @@ class Component:
         return math.log(peak) - (a * dep * dep + 2 * b * dep * arr + c * arr * arr) / 2
 
 
-def delay_mixture(flights: DataFrame, memberships_path: str) -> DataFrame:
+def delay_mixture(flights: DataFrame, memberships_folder: str) -> DataFrame:
     """The two components, the earlier-arriving first. Each flight's memberships are written.
 
     Expectation-maximization starts from a soft split at the mean delay, so it needs no seed. Each
@@ -57,9 +58,8 @@ def delay_mixture(flights: DataFrame, memberships_path: str) -> DataFrame:
         likelihood, gain = reached, reached - likelihood
 
     components.sort(key=lambda component: component.mean[1])
-    save_table(
-        _expect(delays, components).selectExpr("flight_id", "1 - p1 AS p0", "p1"), memberships_path
-    )
+    memberships = _expect(delays, components).selectExpr("flight_id", "1 - p1 AS p0", "p1")
+    publish_table(memberships, memberships_folder)
     return small_table(
         flights.sparkSession,
         [

@@ -4,14 +4,16 @@ import math
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from delaycast.models.examples import DEFAULT_SEED
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.joins import Lookup
 from delaycast.operators.ordering import number_rows
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently, run_concurrently
-from delaycast.plans.lineage import materialize, materialize_counted, save_table
+from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
+from delaycast.sources.published import publish_table
 from delaycast.vectors.neighbours import best_products
 from delaycast.vectors.transforms import dot
 
@@ -37,14 +39,17 @@ def recommend_airports(
     ratings gives the error that is reported.
     """
     spark = ratings.sparkSession
-    ratings, count = materialize_counted(ratings)
+    held_out = is_drawn(0.2, seed, *_SIDES)
+    ratings, counts = materialize_with(ratings, ratings=F.count("*"), kept=F.count_if(~held_out))
+    if not counts["ratings"]:
+        raise ValueError("there is no rating to learn from")
 
     def numbering(side: str) -> Lookup:
         return Lookup(number_rows(ratings.select(side).distinct(), [side], _SIDES[side]), side)
 
     users, airports = map_concurrently(spark, numbering, _SIDES)
     numbered = materialize(airports.attach(users.attach(ratings)))
-    blocks = max(4, math.ceil(count / _RATINGS_PER_BLOCK))
+    blocks = max(4, math.ceil(counts["ratings"] / _RATINGS_PER_BLOCK))
     learner = ALS(
         rank=rank,
         regParam=penalty,
@@ -68,15 +73,16 @@ def recommend_airports(
         ]
 
     def validate() -> None:
-        held_out = is_drawn(0.2, seed, *_SIDES)
+        if not counts["kept"]:
+            return
         scored = _score(ratings.where(held_out), *factorize(numbered.where(~held_out)))
         error = scored.selectExpr("sqrt(avg(pow(score - rating, 2)))").first()[0]
         report("recommend_airports", held_out_rmse=error)
 
     def recommend() -> DataFrame:
         factors = factorize(numbered)
-        of_users = save_table(factors[0].table, f"{folder}/user_factors")
-        of_airports = save_table(factors[1].table, f"{folder}/airport_factors")
+        of_users = publish_table(factors[0].table, f"{folder}/user_factors")
+        of_airports = publish_table(factors[1].table, f"{folder}/airport_factors")
         fans, picks = map_concurrently(
             spark,
             lambda per: best_products(of_users, of_airports, top, per).toDF(
@@ -84,7 +90,7 @@ def recommend_airports(
             ),
             ["entry", "id"],
         )
-        save_table(fans, f"{folder}/best_users")
+        publish_table(fans, f"{folder}/best_users")
         return _score(ratings.join(picks.drop("score"), list(_SIDES), "full"), *factors)
 
     recommended, _ = run_concurrently(spark, recommend, validate)

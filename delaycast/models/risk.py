@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from delaycast.flights import each_flight, with_both_delays
 from delaycast.functions.columns import all_present
+from delaycast.functions.learning import feature_vector
 from delaycast.functions.numbers import NOISE, is_finite, steady_mean
-from delaycast.models.examples import feature_vector
 from delaycast.operators.joins import lookup
 from delaycast.plans.lineage import materialize_counted, materialize_with
 

@@ -1,8 +1,10 @@
 """Aggregates that callers bring along, as Spark expressions or as Python."""
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -30,21 +32,25 @@ class Aggregator:
         """One row per group, with the result in the column ``name``."""
         summarize, merge, finish, keys = self.summarize, self.merge, self.finish, list(by)
 
-        def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches:
-                parts = [part for _, part in batch.to_pandas().groupby("_group")]
-                summaries = [np.asarray(summarize(part), float) for part in parts]
-                groups = batch.select(keys).take([part.index[0] for part in parts])
-                yield groups.append_column("summary", pa.array(summaries))
+                for group, part in batch.to_pandas().groupby("_group", sort=False):
+                    key = batch.select(keys).take(part.index[:1].to_numpy())
+                    yield group, key, np.asarray(summarize(part), float)
+
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, run in itertools.groupby(pieces(batches), itemgetter(0)):
+                _, (key, *_), summaries = zip(*run)
+                yield key.append_column("summary", pa.array([reduce(merge, summaries)]))
 
         @F.pandas_udf("double")
         def merge_and_finish(summaries: pd.Series) -> float:
             return finish(reduce(merge, summaries))
 
         schema = StructType(list(rows.select(*by).schema)).add("summary", ArrayType(DoubleType()))
-        # Sorting brings a partition's rows of one group into as few batches as possible.
+        # Sorting lets a partition stream its rows and still send one summary per group.
         grouped = rows.withColumn("_group", F.to_json(F.struct(*by))).sortWithinPartitions(*by)
-        summaries = grouped.mapInArrow(summarize_batches, schema)
+        summaries = grouped.mapInArrow(summarize_partition, schema)
         return summaries.groupBy(*by).agg(merge_and_finish("summary").alias(name))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.columns import named
-from delaycast.plans.storage import new_folder, shared_root
+from delaycast.plans.storage import scratch_folder, shared_root
 
 _SMALLEST_PARTITION_ROWS = 4_000
 _LARGEST_PARTITION_ROWS = 2_000_000
@@ -37,25 +37,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, figures["count"]
 
 
-def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows as the Parquet table at ``path``, by default a new one, and read it back.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage for the rest of the session and continue from there.
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    rows.write.parquet(path, mode="overwrite")
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def save_table_with(
-    rows: DataFrame, path: str | None = None, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`save_table`, with aggregates over what was written."""
-    table = save_table(rows, path)
-    return table, table.agg(*named(metrics)).first().asDict()
-
-
 def stable_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Partition and order ``count`` rows by their unique key alone.
 

@@ -41,6 +41,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{unique_name(label)}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a fresh folder in shared storage that is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)

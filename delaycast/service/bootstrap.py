@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from delaycast.service.distances import import_distances, read_distances
+from delaycast.service.distances import import_distances
 from delaycast.service.history import History
 from delaycast.service.predictor import predictor_job
 from delaycast.service.training import train_model
+from delaycast.sources.published import read_published
 from delaycast.streaming.job import StreamJob
 
 
@@ -22,5 +23,5 @@ def bootstrap_service(
     history.load(lines)
     import_distances(listed_distances, f"{base}/distances")
     train_model(history.flights().withColumnRenamed("line_id", "flight_id"), f"{base}/model")
-    distances = read_distances(spark, f"{base}/distances")
+    distances = read_published(spark, f"{base}/distances")
     return predictor_job(messages, distances, f"{base}/model", f"{base}/predictor")

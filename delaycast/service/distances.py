@@ -1,37 +1,28 @@
 """The table that a request's distance is looked up in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import PAIR
 from delaycast.functions.columns import all_present
 from delaycast.functions.numbers import is_finite
-from delaycast.plans.lineage import save_table_with
 from delaycast.reporting import report
-
-LOOKUP_SCHEMA = "origin string, dest string, distance double, source_rows bigint"
+from delaycast.sources.published import publish_table
 
 
 def shortest_distances(listed: DataFrame) -> DataFrame:
     """One row per directed pair, with its smallest valid distance, so lookups never multiply."""
-    valid = listed.where(all_present(*PAIR) & is_finite("distance"))
-    return valid.groupBy(*PAIR).agg(
-        F.min("distance").alias("distance"), F.count("*").alias("source_rows")
-    )
-
-
-def import_distances(listed: DataFrame, path: str) -> DataFrame:
-    """Replace the lookup table with the valid entries of a distance list, and return it."""
-    table, figures = save_table_with(
-        shortest_distances(listed).sortWithinPartitions(*PAIR),
-        path,
-        pairs=F.count("*"),
-        valid_rows=F.coalesce(F.sum("source_rows"), F.lit(0)),
-    )
-    report("import_distances", invalid_rows=listed.count() - figures["valid_rows"], **figures)
+    pairs = listed.where(_is_valid()).groupBy(*PAIR)
+    return pairs.agg(F.min("distance").alias("distance"), F.count("*").alias("source_rows"))
+
+
+def import_distances(listed: DataFrame, folder: str) -> DataFrame:
+    """Publish the valid entries of a distance list as the folder's lookup table, and return it."""
+    table = publish_table(shortest_distances(listed).sortWithinPartitions(*PAIR), folder)
+    rows, valid = listed.agg(F.count("*"), F.count_if(_is_valid())).first()
+    report("import_distances", valid_rows=valid, invalid_rows=rows - valid)
     return table
 
 
-def read_distances(spark: SparkSession, path: str) -> DataFrame:
-    """The imported lookup table."""
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+def _is_valid() -> Column:
+    return all_present(*PAIR) & is_finite("distance")

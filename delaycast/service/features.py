@@ -3,9 +3,9 @@
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from delaycast.features.vocabularies import Vocabularies
 from delaycast.flights import CODES, DERIVED_SQL, NUMERIC_FEATURES, route, usable_flights
-from delaycast.plans.lineage import save_table
-from delaycast.service.vocabularies import Vocabularies
+from delaycast.sources.published import publish_table
 
 CATEGORIES = (*CODES, "route")
 FEATURES = (*NUMERIC_FEATURES, *(f"{name}_index" for name in CATEGORIES))
@@ -32,7 +32,7 @@ def feature_table(flights: DataFrame) -> DataFrame:
     return encoded.select("flight_id", "bucket", "route", *FEATURES)
 
 
-def write_feature_table(flights: DataFrame, path: str) -> DataFrame:
-    """Store the feature table, with the features also as the one vector ``features``."""
+def write_feature_table(flights: DataFrame, folder: str) -> DataFrame:
+    """Publish the feature table, with the features also as the one vector ``features``."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return save_table(assembler.transform(feature_table(flights)), path)
+    return publish_table(assembler.transform(feature_table(flights)), folder)

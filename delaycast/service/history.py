@@ -14,6 +14,7 @@ from delaycast.plans.execution import run_concurrently
 from delaycast.plans.lineage import materialize_with
 from delaycast.plans.sizing import spread
 from delaycast.reporting import report
+from delaycast.sources.published import current_version, new_version
 
 # The fields of a delivered line in CSV order, and the history columns that they fill.
 DELIVERED_FIELDS = {
@@ -45,7 +46,7 @@ class History:
     folder: str
 
     def load(self, lines: DataFrame) -> dict[str, int]:
-        """Rebuild both tables from delivered lines; the same lines give the same tables."""
+        """Replace both tables at once from delivered lines; the same lines give the same rows."""
         parsed, counts = materialize_with(
             parse_lines(lines), accepted=F.count_if(F.isnull("reason")), rejected=F.count("reason")
         )
@@ -54,23 +55,23 @@ class History:
             .drop("line", "reason")
             .hint("rebalance", "flight_date")
             .write.partitionBy("flight_date")
-            .option("partitionOverwriteMode", "static")
         )
         rejected = parsed.where("reason IS NOT NULL").drop(*_COLUMNS).write
-        run_concurrently(
-            self.spark,
-            lambda: accepted.parquet(f"{self.folder}/flights", mode="overwrite"),
-            lambda: rejected.parquet(f"{self.folder}/quarantine", mode="overwrite"),
-        )
+        with new_version(self.spark, self.folder, **counts) as version:
+            run_concurrently(
+                self.spark,
+                lambda: accepted.parquet(f"{version}/flights"),
+                lambda: rejected.parquet(f"{version}/quarantine"),
+            )
         return report("load_history", **counts)
 
     def flights(self) -> DataFrame:
         """The accepted lines as typed rows, partitioned by ``flight_date``."""
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.folder}/flights")
+        return self._read("flights", HISTORY_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its raw text and the reason."""
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.folder}/quarantine")
+        return self._read("quarantine", QUARANTINE_SCHEMA)
 
     def ledger(self) -> DataFrame:
         """Every loaded line, with its values if it was ``accepted``."""
@@ -79,6 +80,10 @@ class History:
         both = accepted.unionByName(rejected, allowMissingColumns=True)
         return both.select("line_id", "file_name", "accepted", *_COLUMNS)
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        version = current_version(self.spark, self.folder)
+        return self.spark.read.schema(schema).parquet(f"{version}/{table}")
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the data lines of finished files.

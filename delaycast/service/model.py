@@ -20,10 +20,11 @@ from delaycast.flights import (
     is_usable,
 )
 from delaycast.functions.columns import any_of
-from delaycast.models.examples import DEFAULT_SEED, class_label
+from delaycast.functions.learning import class_label, position_of_largest
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.plans.lineage import cached, materialize_with, stable_layout
 from delaycast.service.features import CATEGORIES, FEATURES, route_and_calendar
-from delaycast.sources.models import load_model, save_model
+from delaycast.sources.published import load_model, save_model
 
 PROBABILITIES = tuple(f"p{bucket}" for bucket in range(DELAY_CLASSES))
 ANSWER = ("prediction", *PROBABILITIES)
@@ -130,10 +131,9 @@ class DelayModel:
         scored = self._stages.transform(rows.drop(*DERIVED_SQL)).select(
             *kept, status.alias("status"), chances.alias("_chances")
         )
-        likeliest = F.array_position("_chances", F.array_max("_chances")) - 1
         return scored.select(
             *kept,
             "status",
-            likeliest.cast("int").alias("prediction"),
+            position_of_largest("_chances").alias("prediction"),
             *(F.col("_chances")[bucket].alias(name) for bucket, name in enumerate(PROBABILITIES)),
         )

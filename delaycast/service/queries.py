@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delaycast.features.vocabularies import Vocabularies
 from delaycast.flights import CALENDAR, CODES, usable_flights
 from delaycast.plans.storage import new_folder
 from delaycast.service import monitoring, training
 from delaycast.service.bootstrap import bootstrap_service
 from delaycast.service.distances import import_distances
+from delaycast.service.drift import coverage_gaps, feature_drift
 from delaycast.service.features import CATEGORIES, labelled_flights, write_feature_table
 from delaycast.service.history import History
 from delaycast.service.model import ANSWER, DelayModel
 from delaycast.service.predictor import prediction_store, predictor_job
 from delaycast.service.requests import intake_job
-from delaycast.service.vocabularies import Vocabularies
 from delaycast.sources.tables import read_table, stream_table
 
 
@@ -111,6 +112,18 @@ def request_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.field_census(read_table(spark, data_dir, "prediction_requests"))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how differently the requests' features are distributed from the model's."""
+    messages = read_table(spark, data_dir, "prediction_requests")
+    return feature_drift(messages, read_table(spark, data_dir, "flights"))
+
+
+def request_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers and routes that clients ask about but the service cannot answer for."""
+    tables = ("prediction_requests", "route_distances", "flights")
+    return coverage_gaps(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def _train(spark: SparkSession, data_dir: str) -> str:
     model_folder = new_folder(spark, "model")
     training.train_model(read_table(spark, data_dir, "flights"), model_folder)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import CODES, DELAY_CLASSES, each_flight, is_usable, usable_flights
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.sampling import is_drawn
-from delaycast.plans.lineage import cached, materialize, save_table_with
+from delaycast.plans.lineage import cached, materialize
 from delaycast.reporting import report
-from delaycast.service.model import DEFAULT_SEED, DelayModel
+from delaycast.service.model import DelayModel
+from delaycast.sources.published import publish_table
 
 
 def train_model(flights: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> None:
@@ -51,12 +53,9 @@ def score_pending(flights: DataFrame, model_folder: str, output: str) -> DataFra
     model = DelayModel.load(flights.sparkSession, model_folder)
     pending = flights.where("(arr_delay IS NULL OR isnan(arr_delay)) AND cancelled IS NOT TRUE")
     rows = each_flight(pending, "flight_date", *CODES, "dep_delay", "distance")
+    is_scored = F.col("status") == "scored"
     with cached(model.score(rows)) as answers:
-        scored, scored_count = save_table_with(
-            answers.where("status = 'scored'"), f"{output}/scored", scored=F.count("*")
-        )
-        refused, refused_count = save_table_with(
-            answers.where("status != 'scored'"), f"{output}/quarantine", quarantined=F.count("*")
-        )
-    report("score_pending", **scored_count, **refused_count)
+        scored = publish_table(answers.where(is_scored), f"{output}/scored")
+        refused = publish_table(answers.where(~is_scored), f"{output}/quarantine")
+    report("score_pending", scored=scored.count(), quarantined=refused.count())
     return scored.unionByName(refused)

@@ -35,9 +35,8 @@ class Database:
 
     def replace_table(self, rows: DataFrame, table: str, **options: str) -> None:
         """Replace a table's contents, writing over a bounded number of connections."""
-        rows.write.format("jdbc").options(**self._options(table), **options).mode(
-            "overwrite"
-        ).save()
+        writer = rows.write.format("jdbc").options(**self._options(table), **options)
+        writer.mode("overwrite").save()
 
     def read_in_ranges(
         self, spark: SparkSession, table: str, column: str, lower: object, upper: object

@@ -1,13 +1,19 @@
 """Trees of delivered files, as raw bytes or as lines."""
 
-from collections.abc import Sequence
+import hashlib
+import logging
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.plans.storage import qualified
 
 FINISHED_FILES = ("*.csv", "*.jsonl")
+_CHUNK_BYTES = 8 * 2**20
 
 
 def inventory(
@@ -16,12 +22,13 @@ def inventory(
     patterns: Sequence[str] = FINISHED_FILES,
     modified_after: str | None = None,
     modified_before: str | None = None,
+    stream_from_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """Size, line feeds and SHA-256 of every file at any depth whose name matches a pattern.
 
     The optional times are ``yyyy-MM-ddTHH:mm:ss`` in UTC. A file that cannot be read is skipped.
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, and a file read as
-    bytes must be under 2 GiB.
+    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
+    Spark holds a whole file in one row, so large ones are streamed through a task instead.
     """
     times = {"modifiedAfter": modified_after, "modifiedBefore": modified_before}
     files = (
@@ -30,13 +37,17 @@ def inventory(
         .options(timeZone="UTC", **{name: time for name, time in times.items() if time})
         .load(root)
     )
+    is_large = F.col("length") >= stream_from_bytes
     other_bytes = F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n")))
-    return files.select(
-        _relative(spark, F.col("path"), root).alias("file_name"),
+    measured = files.where(~is_large).select(
+        "path",
         F.col("length").alias("size_bytes"),
         (F.col("length") - other_bytes).alias("line_count"),
         F.sha2("content", 256).alias("sha256"),
     )
+    streamed = files.where(is_large).select("path").mapInArrow(_measure, measured.schema)
+    name = _relative(spark, F.col("path"), root).alias("file_name")
+    return measured.union(streamed).select(name, "size_bytes", "line_count", "sha256")
 
 
 def read_lines(
@@ -55,6 +66,22 @@ def read_lines(
     )
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, location = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        digest, size, lines = hashlib.sha256(), 0, 0
+        try:
+            with system.open_input_stream(location, compression=None) as stream:
+                while chunk := stream.read(_CHUNK_BYTES):
+                    digest.update(chunk)
+                    size, lines = size + len(chunk), lines + chunk.count(b"\n")
+        except OSError as error:
+            logging.getLogger(__name__).warning("skipped unreadable file %s: %s", path, error)
+            continue
+        figures = {"size_bytes": size, "line_count": lines, "sha256": digest.hexdigest()}
+        yield pa.RecordBatch.from_pylist([{"path": path, **figures}])
+
+
 def _selection(patterns: Sequence[str]) -> dict[str, object]:
     return {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(patterns) + "}"}
 

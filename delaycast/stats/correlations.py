@@ -11,7 +11,7 @@ from delaycast.operators.joins import Lookup
 from delaycast.operators.matrices import summarize_tall
 from delaycast.operators.quantiles import distribution, mean_rank
 from delaycast.operators.reshaping import without_noise
-from delaycast.plans.lineage import save_table
+from delaycast.plans.lineage import scratch_table
 from delaycast.sources.tables import small_table
 
 
@@ -21,7 +21,7 @@ def correlation_matrices(rows: DataFrame, key: str, fields: Sequence[str]) -> Da
     Both are null where a field is constant. Only the distinct values are ranked, and equal values
     share their mean rank. ``key`` tells the rows apart.
     """
-    rows = save_table(rows.select(key, *(F.col(field).cast("double") for field in fields)))
+    rows = scratch_table(rows.select(key, *(F.col(field).cast("double") for field in fields)))
     places = distribution(rows.unpivot([], list(fields), "field", "value"), ["field"], "value")
     ranks = Lookup(places.select("field", "value", mean_rank().alias("rank")), "field", "value")
     for field in fields:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.learning import position_of_largest
 from delaycast.operators.arrays import sum_arrays
 from delaycast.streaming.monthly import State
 
@@ -42,8 +43,8 @@ class OnlineKMeans:
         dep, arr, flights = F.col("dep_delay"), F.col("arr_delay"), F.col("flights")
         sums = [F.sum(flights), F.sum(flights * dep), F.sum(flights * arr)]
         for month in months:
-            distances = F.array(*((dep - x) ** 2 + (arr - y) ** 2 for x, y in centres.tolist()))
-            nearest = F.array_position(distances, F.array_min(distances)) - 1
+            closeness = (-((dep - x) ** 2 + (arr - y) ** 2) for x, y in centres.tolist())
+            nearest = position_of_largest(F.array(*closeness))
             assigned = points.where(F.col("month_start") == month).groupBy(nearest).agg(*sums)
             weights *= self.decay
             for cluster, size, *total in assigned.collect():

@@ -11,11 +11,11 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.numbers import unit_hash
-from delaycast.models.examples import class_label
+from delaycast.functions.learning import class_label
+from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_counted, stable_layout
-from delaycast.sources.models import save_model
+from delaycast.sources.published import save_model
 from delaycast.sources.tables import small_table
 
 
@@ -26,7 +26,7 @@ def tune_classifier(
     slots: Sequence[int] = (10, 100, 1000),
     penalties: Sequence[float] = (0.1, 0.01),
     folds: int = 2,
-    seed: int = 2024,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Score every combination of slots and ridge penalty by its mean ROC area over shared folds.
 
@@ -35,8 +35,9 @@ def tune_classifier(
     """
     spark = texts.sparkSession
     labelled, count = materialize_counted(texts.where(F.isnotnull(label)))
-    if not count:
-        raise ValueError("there is no labelled text to learn from")
+    fold = F.floor(unit_hash(seed, "id") * folds).alias("fold")
+    if labelled.select(fold).distinct().count() < folds:
+        raise ValueError("there are too few labelled texts to fill every fold")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="terms")
     hashers = {
         n: HashingTF(inputCol="terms", outputCol=f"hashed_{n}", numFeatures=n) for n in slots
@@ -47,7 +48,7 @@ def tune_classifier(
     examples = materialize(
         hashed.select(
             class_label(label, 2),
-            F.floor(unit_hash(seed, "id") * folds).alias("fold"),
+            fold,
             *(hasher.getOutputCol() for hasher in hashers.values()),
         )
     )
@@ -58,9 +59,9 @@ def tune_classifier(
         )
 
     def validate(trial: tuple[tuple[int, float], int]) -> float:
-        candidate, fold = trial
-        model = learner(*candidate).fit(examples.where(F.col("fold") != fold))
-        scored = model.transform(examples.where(F.col("fold") == fold))
+        candidate, left_out = trial
+        model = learner(*candidate).fit(examples.where(F.col("fold") != left_out))
+        scored = model.transform(examples.where(F.col("fold") == left_out))
         return BinaryClassificationEvaluator().evaluate(scored)
 
     candidates = list(itertools.product(slots, penalties))

@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.learning import position_of_largest
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.plans.lineage import cached, materialize, materialize_counted, stable_layout
 from delaycast.sources.tables import small_table
 from delaycast.text.counts import content_words
@@ -25,7 +27,7 @@ def word_vectors(
     min_count: int = 5,
     max_words: int = 200_000,
     nearest: int = 5,
-    seed: int = 2024,
+    seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """Skip-gram vectors.
 
@@ -61,7 +63,7 @@ def topics(
     top_terms: int = 10,
     max_words: int = 50_000,
     updates: int = 30,
-    seed: int = 2024,
+    seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """Latent Dirichlet allocation, learnt online.
 
@@ -93,7 +95,7 @@ def topics(
         model.transform(bags)
         .select("id", vector_to_array(F.col("topicDistribution")).alias("inferred"))
         .select("id", weights.alias("weights"))
-        .withColumn("topic", F.expr("int(array_position(weights, array_max(weights)) - 1)"))
+        .withColumn("topic", position_of_largest("weights"))
     )
     schema = "topic int, terms array<string>, weights array<double>"
     return small_table(texts.sparkSession, described, schema), mixtures

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.columns import evaluated_once
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.functions.text import terms
 from delaycast.operators.joins import Lookup
 from delaycast.operators.tiles import TILE, tile_buckets
@@ -17,7 +18,7 @@ from delaycast.plans.sizing import shuffle_partitions
 
 
 def similar_texts(
-    texts: DataFrame, max_distance: float = 0.6, miss_rate: float = 0.03, seed: int = 2024
+    texts: DataFrame, max_distance: float = 0.6, miss_rate: float = 0.03, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Pairs ``a < b`` whose sets of adjacent term pairs have a Jaccard ``distance`` below a limit.
 

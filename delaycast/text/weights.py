@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from delaycast.functions.numbers import snap_to_zero
 from delaycast.functions.text import terms
 from delaycast.operators.joins import lookup
-from delaycast.plans.lineage import materialize_with, save_table
+from delaycast.plans.lineage import materialize_with
+from delaycast.sources.published import publish_table, read_published
 from delaycast.text.counts import term_counts
 
 
@@ -31,13 +32,13 @@ class TfIdf:
         return cls(counts.where(F.col("texts") >= min_texts).withColumn("idf", idf))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TfIdf":
+    def load(cls, spark: SparkSession, folder: str) -> "TfIdf":
         """A saved vocabulary."""
-        return cls(spark.read.schema("term string, texts bigint, idf double").parquet(path))
+        return cls(read_published(spark, folder))
 
-    def save(self, path: str) -> "TfIdf":
-        """Write the vocabulary and continue from the written copy."""
-        return TfIdf(save_table(self.vocabulary, path))
+    def save(self, folder: str) -> "TfIdf":
+        """Publish the vocabulary and continue from the written copy."""
+        return TfIdf(publish_table(self.vocabulary, folder))
 
     def weigh(self, texts: DataFrame) -> DataFrame:
         """One row per text and vocabulary term that it holds, with its ``tf_idf``."""

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.joins import Lookup
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.lineage import materialize_with
@@ -36,7 +37,7 @@ class ColumnCosines:
         """The cosines from all entries."""
         return self._cosines(self._entries)
 
-    def sampled(self, threshold: float = 0.1, seed: int = 2024) -> DataFrame:
+    def sampled(self, threshold: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
         """Unbiased estimates that are close for cosines of at least ``threshold``.
 
         The longer a column, the fewer of its entries are used (Zadeh and Carlsson, "Dimension

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.matrices import summarize_tall, times_matrix, with_fixed_signs
 from delaycast.operators.reshaping import without_noise
-from delaycast.plans.lineage import save_table
 from delaycast.reporting import report
-from delaycast.sources.models import save_parameters
+from delaycast.sources.published import publish_table, save_parameters
 from delaycast.sources.tables import small_table
 
 _ZERO_SINGULAR_VALUE = 1e-12
 
 
-def gram_factors(vectors: DataFrame, width: int, q_path: str) -> DataFrame:
+def gram_factors(vectors: DataFrame, width: int, q_folder: str) -> DataFrame:
     """Each entry (``i``, ``j``) of the Gram matrix, the covariance matrix and R in A = QR.
 
-    The rows of Q are written to ``q_path``. With dependent columns there is neither Q nor R.
+    The rows of Q are written to ``q_folder``. With dependent columns there is neither Q nor R.
     """
     summary = summarize_tall(vectors, "vector", width)
     missing = np.full((width, width), None)
@@ -29,15 +28,12 @@ def gram_factors(vectors: DataFrame, width: int, q_path: str) -> DataFrame:
     factor = missing
     if summary.has_full_rank():
         factor = summary.r_factor()
-        save_table(
-            vectors.withColumn("vector", times_matrix("vector", np.linalg.inv(factor))), q_path
-        )
-    entries = zip(
-        *(
-            m.ravel().tolist()
-            for m in (*np.indices(missing.shape), summary.gram, covariance, factor)
-        )
-    )
+        q_rows = vectors.withColumn("vector", times_matrix("vector", np.linalg.inv(factor)))
+        publish_table(q_rows, q_folder)
+    entries = [
+        (*cell, summary.gram[cell], covariance[cell], factor[cell])
+        for cell in np.ndindex(width, width)
+    ]
     schema = "i int, j int, gram double, covariance double, r_factor double"
     return without_noise(small_table(vectors.sparkSession, entries, schema))
 

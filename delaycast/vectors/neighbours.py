@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.arrays import as_matrix
 from delaycast.operators.matrices import times_matrix
 from delaycast.operators.ordering import number_rows, top_per_group
@@ -28,7 +29,7 @@ def nearest_neighbours(
     k: int,
     orders: int = 8,
     run_length: int = 1024,
-    seed: int = 2024,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """For each ``id``, about its ``k`` nearest: ``place``, ``neighbour`` and exact ``distance``.
 
@@ -62,7 +63,9 @@ def nearest_neighbours(
     return nearest.select("id", "place", "neighbour", "distance")
 
 
-def pairs_within(vectors: DataFrame, width: int, radius: float, seed: int = 2024) -> DataFrame:
+def pairs_within(
+    vectors: DataFrame, width: int, radius: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Exactly the pairs ``id < neighbour`` at a Euclidean ``distance`` of at most ``radius``.
 
     Such a pair is no further apart along any axis, so it shares a cell of a grid of overlapping

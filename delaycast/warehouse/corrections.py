@@ -11,6 +11,7 @@ from delaycast.flights import each_flight
 from delaycast.operators.joins import Lookup
 from delaycast.plans.lineage import materialize
 from delaycast.plans.sizing import shuffle_partitions
+from delaycast.sources.published import new_version
 
 NUMBER_FIELDS = ("dep_delay", "arr_delay")
 CORRECTABLE = ("flight_date", "carrier", "origin", "dest", "tail_num", *NUMBER_FIELDS)
@@ -67,14 +68,15 @@ def pending_changes(flights: DataFrame, updates: DataFrame) -> DataFrame:
     return corrected.select("flight_id", F.inline(F.array_compact(F.array(*changes))))
 
 
-def save_by_flight(rows: DataFrame, table: str, path: str, buckets: int | None = None) -> None:
+def save_by_flight(rows: DataFrame, table: str, folder: str, buckets: int | None = None) -> None:
     """Replace a named table by the distinct rows, bucketed and sorted by ``flight_id``.
 
     Tables with equally many buckets join and group on the flight without a shuffle.
     """
     buckets = buckets or shuffle_partitions(rows.sparkSession)
     writer = rows.distinct().repartition(buckets, "flight_id").write.bucketBy(buckets, "flight_id")
-    writer.sortBy("flight_id").saveAsTable(table, "parquet", "overwrite", path=path)
+    with new_version(rows.sparkSession, folder, buckets=buckets) as path:
+        writer.sortBy("flight_id").saveAsTable(table, "parquet", "overwrite", path=path)
 
 
 def correction_speed(spark: SparkSession, flights_table: str, updates_table: str) -> DataFrame:

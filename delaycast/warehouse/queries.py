@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from delaycast.flights import NUMERIC_FEATURES, each_flight, usable_flights
 from delaycast.operators.reshaping import union_all
 from delaycast.plans.execution import map_concurrently, run_concurrently
-from delaycast.plans.lineage import cached, save_table
+from delaycast.plans.lineage import cached
 from delaycast.plans.storage import new_folder, unique_name
 from delaycast.sources import avro
 from delaycast.sources.database import Database
+from delaycast.sources.published import publish_table
 from delaycast.sources.sparse_text import read_sparse_text, write_sparse_text
 from delaycast.sources.tables import read_table
 from delaycast.warehouse import corrections, exchange
@@ -78,7 +79,7 @@ def flight_avro_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
         encoded = flights.select(avro.encode_message(record).alias("message"))
         messages, _ = run_concurrently(
             spark,
-            lambda: save_table(encoded, f"{folder}/messages"),
+            lambda: publish_table(encoded, f"{folder}/messages"),
             lambda: avro.write_avro(flights, record, f"{folder}/files"),
         )
     decoded = avro.decode_message("message", record).alias("flight")

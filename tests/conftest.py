@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

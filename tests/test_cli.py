@@ -7,6 +7,7 @@ from pathlib import Path
 
 import delaycast
 from delaycast.cli import main
+from delaycast.sources.published import read_published
 from tests.support import assert_same_rows, deliver, table_rows
 
 
@@ -36,7 +37,9 @@ def test_another_process_scores_identically(spark, odd_dir, tmp_path):
     assert main([*score, f"{tmp_path}/here"]) == 0
     elsewhere = [sys.executable, "-m", "delaycast", *score, f"{tmp_path}/there"]
     subprocess.run(elsewhere, cwd=Path(delaycast.__file__).parents[1], check=True, timeout=300)
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{run}/scored") for run in ("here", "there")))
+    assert_same_rows(
+        *(read_published(spark, f"{tmp_path}/{run}/scored") for run in ("here", "there"))
+    )
 
 
 def test_bootstrap_again_answers_only_new_requests(spark, odd_dir, tmp_path):

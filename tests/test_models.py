@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 
 from delaycast.flights import usable_flights
 from delaycast.models import linear, queries, risk
-from delaycast.sources.models import load_model
+from delaycast.sources.published import load_model
 from delaycast.sources.tables import read_table, small_table
 from tests.support import (
     bucket_of,

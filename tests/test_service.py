@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from delaycast.features.vocabularies import Vocabularies
 from delaycast.flights import CODES, usable_flights
 from delaycast.service import monitoring, queries, training
 from delaycast.service.features import FEATURES, write_feature_table
 from delaycast.service.history import History
 from delaycast.service.model import ANSWER, PROBABILITIES, DelayModel
 from delaycast.service.predictor import prediction_store, predictor_job
-from delaycast.service.vocabularies import Vocabularies
 from delaycast.sources.tables import read_table, small_table, stream_table
 from tests.support import (
     assert_same_rows,
@@ -246,7 +246,7 @@ def test_history_reload_changes_nothing(spark, odd_dir, tmp_path):
     assert counts == {
         "accepted": history.flights().count(), "rejected": history.quarantine().count()
     }
-    assert (tmp_path / "flights" / "flight_date=2025-01-02").is_dir()
+    assert any("/flight_date=2025-01-02/" in path for path in history.flights().inputFiles())
     reasons = {row.line: row.reason for row in history.quarantine().collect()}
     assert reasons["2025-01-02,C0,1,QXH,AAA,5,3"] == "wrong_shape"
     assert reasons["2025-02-29,C0,1,QXH,AAA,5,3,250"] == "bad_date"

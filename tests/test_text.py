@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from delaycast.sources.models import load_model
+from delaycast.sources.published import load_model
 from delaycast.sources.tables import small_table
 from delaycast.text import meaning, queries
 from delaycast.text.classifier import tune_classifier

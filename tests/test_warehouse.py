@@ -157,6 +157,8 @@ def test_file_trees(spark, tmp_path):
     os.utime(tmp_path / "old.jsonl", (0, 86_400))
     lines = files.read_lines(spark, str(tmp_path)).groupBy("file_name").count()
     assert dict(lines.collect()) == {"a b+/1.csv": 3, "old.jsonl": 1}
+    streamed = files.inventory(spark, str(tmp_path), stream_from_bytes=4)
+    assert_same_rows(streamed, files.inventory(spark, str(tmp_path)))
 
     # A made-up checksum that does not match makes this file unreadable.
     (tmp_path / "broken.csv").write_bytes(b"x\n")
