@@ -19,7 +19,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def power_iteration_communities(
-    edges: DataFrame, k: int = 10, iterations: int = 20, starts: int = 8, seed: int = DEFAULT_SEED
+    edges: DataFrame, k: int = 10, iterations: int = 10, starts: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give each ``id`` one of at most ``k`` values of ``community``, and report the modularity.
 

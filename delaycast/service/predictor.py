@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.operators.reshaping import union_all
 from delaycast.plans.execution import run_concurrently
 from delaycast.plans.lineage import cached
 from delaycast.plans.sizing import spread
@@ -23,9 +24,19 @@ ANSWER_SCHEMA = f"{REQUEST_SCHEMA}, prediction int, p0 double, p1 double, p2 dou
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def prediction_store(spark: SparkSession, path: str) -> UpsertTable:
-    """What the front end reads: per request id, the answer to the message that arrived last."""
-    return UpsertTable(spark, path, ANSWER_SCHEMA, ["request_id"], ["received_at", "message_id"])
+class PredictionStore:
+    """Two tables in one folder.
+
+    ``answers`` has every scored message. ``current`` is what the front end reads: per request id,
+    the answer to the message that arrived last.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        newest = ["received_at", "message_id"]
+        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
+        self.current = UpsertTable(
+            spark, f"{folder}/current", ANSWER_SCHEMA, ["request_id"], newest
+        )
 
 
 def as_responses(answers: DataFrame) -> DataFrame:
@@ -46,18 +57,19 @@ def predictor_job(
 ) -> StreamJob:
     """Score a stream of request messages.
 
-    Each answer is published once as a JSON line under ``responses_path`` and upserted into the
+    Each answer is published once as a JSON line under ``responses_path`` and written to the
     store at ``store_path``; both lie in ``folder`` unless given. ``response_sinks``, such as a
     topic, also get the JSON messages, and ``answer_sinks``, such as a document store, the typed
     answers. Whatever cannot be scored goes to ``<folder>/quarantine`` with its status.
 
-    The job's result has every message with its status and, if scored, its published answer.
+    The job's result has every message with its status and, if scored, its answer.
     """
     spark = messages.sparkSession
-    model = DelayModel.load(spark, model_folder)
-    lookup = distance_lookup(distances)
+    model, lookup = run_concurrently(
+        spark, lambda: DelayModel.load(spark, model_folder), lambda: distance_lookup(distances)
+    )
     responses = AppendTable(spark, responses_path or f"{folder}/responses", "value string", "text")
-    store = prediction_store(spark, store_path or f"{folder}/store")
+    store = PredictionStore(spark, store_path or f"{folder}/store")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +78,8 @@ def predictor_job(
             answers = scored.where("status = 'scored'").drop("payload", "status")
             deliveries = [
                 (responses.append, as_responses(answers).select("value")),
-                (store.upsert, answers),
+                (store.answers.append, answers),
+                (store.current.upsert, answers),
                 (quarantine.append, scored.where("status != 'scored'").select(*requests.columns)),
                 *((sink, as_responses(answers)) for sink in response_sinks),
                 *((sink, answers) for sink in answer_sinks),
@@ -76,8 +89,7 @@ def predictor_job(
             )
 
     def every_message() -> DataFrame:
-        decoded = F.from_json("value", ANSWER_SCHEMA, _JSON_OPTIONS).alias("answer")
-        published = responses.read().select(decoded).selectExpr("answer.*", "'scored' AS status")
-        return published.unionByName(quarantine.read().drop("payload"), allowMissingColumns=True)
+        answered = store.answers.read().withColumn("status", F.lit("scored"))
+        return union_all([answered, quarantine.read().drop("payload")])
 
     return StreamJob(messages, answer, f"{folder}/checkpoint", every_message)

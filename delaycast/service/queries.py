@@ -12,7 +12,7 @@ from delaycast.service.drift import coverage_gaps, feature_drift
 from delaycast.service.features import CATEGORIES, labelled_flights, write_feature_table
 from delaycast.service.history import History
 from delaycast.service.model import ANSWER, DelayModel
-from delaycast.service.predictor import prediction_store, predictor_job
+from delaycast.service.predictor import PredictionStore, predictor_job
 from delaycast.service.requests import intake_job
 from delaycast.sources.tables import read_table, stream_table
 
@@ -139,4 +139,4 @@ def _predict(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "predictor")
     _predict(spark, data_dir, folder)
-    return prediction_store(spark, f"{folder}/store").read()
+    return PredictionStore(spark, f"{folder}/store").current.read()

@@ -5,12 +5,12 @@ Spark's core can read and write container files. Its functions for messages come
 """
 
 import json
-import struct
 from collections.abc import Collection
-from io import BytesIO
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +28,8 @@ _TYPES = {
     "date": ("int", "date", pa.int32()),
     "timestamp_ntz": ("long", "local-timestamp-micros", pa.int64()),
 }
+# A whole number is written in up to ten digits of seven bits, the lowest first.
+_DIGIT_SHIFTS = np.arange(0, 64, 7, dtype=np.uint64)
 
 
 def record_type(schema: StructType, required: Collection[str] = ()) -> StructType:
@@ -64,11 +66,10 @@ def encode_message(record: StructType) -> Column:
 
     @F.arrow_udf("binary")
     def encode(records: pa.Array) -> pa.Array:
-        columns = [
-            [_encode(value, kind, nullable) for value in records.field(name).cast(raw).to_pylist()]
-            for name, kind, nullable, raw in fields
-        ]
-        return pa.array(map(b"".join, zip(*columns)), pa.binary())
+        columns = (
+            _encode(records.field(name).cast(raw), nullable) for name, raw, nullable in fields
+        )
+        return pc.binary_join_element_wise(*columns, b"")
 
     return encode(F.struct(*record.names))
 
@@ -80,60 +81,83 @@ def decode_message(message: str, writer: StructType, reader: StructType | None =
 
     @F.arrow_udf(reader)
     def decode(messages: pa.Array) -> pa.Array:
-        streams = [None if value is None else BytesIO(value) for value in messages.to_pylist()]
-        columns = {
-            name: pa.array([stream and _decode(stream, kind, nullable) for stream in streams], raw)
-            for name, kind, nullable, raw in fields
-        }
+        cursor = _Cursor(messages.cast(pa.binary()))
+        columns = {name: cursor.read(raw, nullable) for name, raw, nullable in fields}
         selected = [columns[field.name].cast(field.type) for field in wanted]
         return pa.StructArray.from_arrays(selected, wanted.names, mask=messages.is_null())
 
     return decode(message)
 
 
-def _layout(record: StructType) -> list[tuple[str, str, bool, pa.DataType]]:
-    kinds = [_TYPES[field.dataType.simpleString()] for field in record]
-    return [(f.name, kind, f.nullable, raw) for f, (kind, _, raw) in zip(record, kinds)]
+def _layout(record: StructType) -> list[tuple[str, pa.DataType, bool]]:
+    return [(f.name, _TYPES[f.dataType.simpleString()][2], f.nullable) for f in record]
 
 
-def _encode(value: Any, kind: str, nullable: bool = False) -> bytes:
-    if nullable:
-        return b"\x00" if value is None else b"\x02" + _encode(value, kind)
-    if value is None:
+def _encode(values: pa.Array, nullable: bool) -> pa.Array:
+    if values.null_count and not nullable:
         raise ValueError("a required Avro field is null")
-    if kind == "boolean":
-        return bytes([value])
-    if kind == "double":
-        return struct.pack("<d", value)
-    if kind == "string":
-        text = value.encode()
-        return _encode(len(text), "long") + text
-    zigzag, digits = (value << 1) ^ (value >> 63), bytearray()
-    while zigzag > 0x7F:
-        digits.append(zigzag & 0x7F | 0x80)
-        zigzag >>= 7
-    return bytes([*digits, zigzag])
-
-
-def _decode(stream: BytesIO, kind: str, nullable: bool = False) -> Any:
-    if nullable and not _take(stream, 1)[0]:
-        return None
-    if kind == "boolean":
-        return bool(_take(stream, 1)[0])
-    if kind == "double":
-        return struct.unpack("<d", _take(stream, 8))[0]
-    if kind == "string":
-        return _take(stream, _decode(stream, "long")).decode()
-    zigzag, shift, digit = 0, 0, 0x80
-    while digit & 0x80:
-        digit = _take(stream, 1)[0]
-        zigzag |= (digit & 0x7F) << shift
-        shift += 7
-    return (zigzag >> 1) ^ -(zigzag & 1)
-
-
-def _take(stream: BytesIO, size: int) -> bytes:
-    content = stream.read(size)
-    if len(content) != size:
-        raise ValueError("an Avro message is cut short")
-    return content
+    if values.type == pa.string():
+        lengths = _encode(pc.binary_length(values).fill_null(0), nullable=False)
+        encoded = pc.binary_join_element_wise(lengths, values.cast(pa.binary()), b"")
+    elif values.type == pa.bool_():
+        encoded = pc.if_else(values, b"\x01", b"\x00")
+    elif values.type == pa.float64():
+        encoded = values.view(pa.binary(8)).cast(pa.binary())
+    else:
+        numbers = values.cast(pa.int64()).fill_null(0).to_numpy()
+        rest = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)[:, None] >> _DIGIT_SHIFTS
+        used = (rest > 0) | (_DIGIT_SHIFTS == 0)
+        digits = np.where(rest > 0x7F, rest | 0x80, rest).astype(np.uint8)
+        encoded = _pieces(digits[used], used.sum(axis=1))
+    if not nullable:
+        return encoded
+    # A nullable field starts with the branch of its union: 0 for null, or 1 written as 2.
+    return pc.if_else(values.is_null(), b"\x00", pc.binary_join_element_wise(b"\x02", encoded, b""))
+
+
+class _Cursor:
+    """A read position in each of a batch of messages."""
+
+    def __init__(self, messages: pa.BinaryArray):
+        self._exists = np.asarray(messages.is_valid())
+        sizes = pc.binary_length(messages).fill_null(0).to_numpy()
+        self._bytes = np.frombuffer(b"".join(messages.drop_null().to_pylist()), np.uint8)
+        self._end = np.cumsum(sizes)
+        self._at = self._end - sizes
+
+    def read(self, kind: pa.DataType, nullable: bool) -> pa.Array:
+        """The next field of every message."""
+        present = self._fixed(self._exists, np.uint8) > 0 if nullable else self._exists
+        if kind == pa.string():
+            lengths = self._varints(present)
+            values = _pieces(self._take(lengths), lengths)
+        elif pa.types.is_integer(kind):
+            values = pa.array(self._varints(present))
+        else:
+            values = pa.array(self._fixed(present, kind.to_pandas_dtype()))
+        return pc.if_else(present, values.cast(kind), None)
+
+    def _varints(self, pending: np.ndarray) -> np.ndarray:
+        zigzag = np.zeros(len(pending), np.uint64)
+        for shift in _DIGIT_SHIFTS:
+            digits = self._fixed(pending, np.uint8)
+            zigzag |= (digits & 0x7F).astype(np.uint64) << shift
+            pending = digits > 0x7F
+        return ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64)
+
+    def _fixed(self, present: np.ndarray, kind: type) -> np.ndarray:
+        values = np.zeros(len(present), kind)
+        values[present] = self._take(present * values.itemsize).view(kind)
+        return values
+
+    def _take(self, sizes: np.ndarray) -> np.ndarray:
+        self._at = self._at + sizes
+        if (sizes < 0).any() or (self._at > self._end).any():
+            raise ValueError("an Avro message is cut short or corrupt")
+        return self._bytes[np.arange(sizes.sum()) + np.repeat(self._at - np.cumsum(sizes), sizes)]
+
+
+def _pieces(content: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)

@@ -50,11 +50,16 @@ def read_files(
 def read_headed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files from elsewhere: the schema's columns that the header names, in any order.
 
-    A value that does not fit its column's type becomes null.
+    ``FlightDate`` names the column ``flight_date`` too. A value that does not fit becomes null.
     """
     texts = spark.read.csv(path, header=True, escape='"')
-    present = [field for field in StructType.fromDDL(schema) if field.name in texts.columns]
-    return texts.select(*(texts[f.name].try_cast(f.dataType).alias(f.name) for f in present))
+    fields = {field.name.replace("_", ""): field for field in StructType.fromDDL(schema)}
+    columns = [
+        texts[heading].try_cast(field.dataType).alias(field.name)
+        for heading in texts.columns
+        if (field := fields.get(heading.replace("_", "").lower()))
+    ]
+    return texts.select(*columns)
 
 
 def read_evolving(spark: SparkSession, root: str) -> DataFrame:

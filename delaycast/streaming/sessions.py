@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import all_present
 from delaycast.functions.numbers import whole_quotient
 from delaycast.functions.times import (
-    MINUTE,
     SECOND,
     from_instant,
     from_micros,
@@ -26,6 +26,9 @@ from delaycast.streaming.windows import is_timely
 
 NEW_EVENT = "NEW_EVENT"
 CLOSE_SESSION = "CLOSE_SESSION"
+SESSION_SCHEMA = """
+    user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, duration_ms bigint,
+    event_count bigint"""
 
 # A fragment is a run of one user's events that is known to lie in one session. ``closes`` counts
 # the close events at its last instant: the first ends the session, and each further one is a
@@ -42,9 +45,7 @@ def gap_sessions(
     publishes all sessions anew. With a ``lateness`` such as ``"1 hour"``, each session is appended
     once it is that old and is then forgotten.
     """
-    timed = views.dropna(subset=["user_id", "viewed_at"]).withColumn(
-        "time", to_instant("viewed_at")
-    )
+    timed = views.withColumn("time", to_instant("viewed_at")).dropna(subset=["user_id", "time"])
     if lateness:
         timed = timed.withWatermark("time", lateness)
     grouped = timed.groupBy("user_id", F.session_window("time", f"{gap_seconds} seconds")).count()
@@ -78,9 +79,7 @@ def close_or_gap_sessions(
     spark = events.sparkSession
     gap = gap_seconds * SECOND
     pending = AppendTable(spark, f"{folder}/pending", _FRAGMENT_SCHEMA)
-    output = AppendTable(
-        spark, f"{folder}/output", _as_sessions(pending.read_batch(-1), gap).schema
-    )
+    output = AppendTable(spark, f"{folder}/output", SESSION_SCHEMA)
     counts = (
         F.isnotnull("user_id")
         & F.col("event_type").isin(NEW_EVENT, CLOSE_SESSION)
@@ -177,26 +176,24 @@ def errors_before_close(
 
 
 def _merge_fragments(fragments: DataFrame, gap: int) -> DataFrame:
-    """Merge by instant, then within each minute, then the minutes' outer fragments per user.
+    """Merge by instant, then within each second, then the seconds' outer fragments per user.
 
-    The last step sees at most two rows per user and minute, however many events there were.
+    The last step sees at most two rows per user and second, however many events there were.
     """
     instants = _combine(fragments.withColumn("run", F.col("last")), ["user_id", "run"])
-    minutes = instants.withColumn("minute", F.floor(F.col("last") / MINUTE))
-    in_minute = Window.partitionBy("user_id", "minute").orderBy("last")
-    is_inner = (
-        F.lag("last").over(in_minute).isNotNull() & F.lead("last").over(in_minute).isNotNull()
-    )
-    local = _merge_neighbours(minutes, ["user_id", "minute"], gap)
-    lanes = local.withColumn("lane", F.when(is_inner, F.col("minute")))
+    seconds = instants.withColumn("second", F.floor(F.col("last") / SECOND))
+    local = _merge_neighbours(seconds, ["user_id", "second"], gap)
+    in_second = Window.partitionBy("user_id", "second").orderBy("last")
+    is_inner = all_present(F.lag("last").over(in_second), F.lead("last").over(in_second))
+    # An inner fragment is a whole session already, so it stays out of its user's common lane.
+    lanes = local.withColumn("lane", F.when(is_inner, F.col("second")))
     return _merge_neighbours(lanes, ["user_id", "lane"], gap).drop("lane")
 
 
 def _merge_neighbours(fragments: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy("last")
-    continues = (F.lag("closes").over(in_order) == 0) & (
-        F.col("first") - F.lag("last").over(in_order) < gap
-    )
+    silence = F.col("first") - F.lag("last").over(in_order)
+    continues = (F.lag("closes").over(in_order) == 0) & (silence < gap)
     starts = fragments.withColumn("starts", F.when(continues, 0).otherwise(1))
     return _combine(starts.withColumn("run", F.sum("starts").over(in_order)), [*by, "run"])
 

@@ -66,7 +66,7 @@ class FlightTable:
             )
             kept = {m: place for m, place in self._journal.latest().items() if m not in affected}
             self._commit(untouched.unionByName(changed), kept)
-        report("merge_corrections", rewritten_months=affected)
+        report("merge_corrections", table=self._name, rewritten_months=affected)
         return affected
 
     def read(self) -> DataFrame:

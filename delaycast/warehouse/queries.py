@@ -1,4 +1,4 @@
-"""The warehouse jobs run on a data folder. Their tables and files get fresh names."""
+"""The warehouse jobs run on a data folder. What they store goes to a fresh shared folder."""
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,11 @@ def flight_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly each carrier corrects, from tables bucketed by flight."""
+    """How quickly each carrier corrects, from the tables ``delaycast_<source>_by_flight``."""
 
     def store(source: str) -> str:
-        table, path = unique_name(source), new_folder(spark, source)
-        corrections.save_by_flight(read_table(spark, data_dir, source), table, path)
+        table, folder = f"delaycast_{source}_by_flight", new_folder(spark, source)
+        corrections.save_by_flight(read_table(spark, data_dir, source), table, folder)
         return table
 
     tables = map_concurrently(spark, store, ["flights", "flight_updates"])

@@ -64,7 +64,7 @@ def test_history_loads_from_a_tree_of_files(spark, tmp_path, capsys):
 
 
 def test_daily_delays_from_csv(spark, tmp_path):
-    lines = ["dest,arr_delay,dep_delay,flight_date", "AAA,4,2,2024-01-02", "BBB,NA,4,2024-01-02"]
+    lines = ["Dest,arr_delay,DepDelay,FlightDate", "AAA,4,2,2024-01-02", "BBB,NA,4,2024-01-02"]
     (tmp_path / "flights.csv").write_text("\n".join(lines))
     (day,) = output_of(spark, tmp_path, "daily-delays", tmp_path / "flights.csv", "AAA", "--csv")
     assert day[1:] == (2, 3.0, 4.0, 1, 2.0, 4.0)

@@ -16,7 +16,7 @@ from delaycast.service import monitoring, queries, training
 from delaycast.service.features import FEATURES, write_feature_table
 from delaycast.service.history import History
 from delaycast.service.model import ANSWER, PROBABILITIES, DelayModel
-from delaycast.service.predictor import prediction_store, predictor_job
+from delaycast.service.predictor import PredictionStore, predictor_job
 from delaycast.sources.tables import read_table, small_table, stream_table
 from tests.support import (
     assert_same_rows,
@@ -196,7 +196,7 @@ def test_predictor_resumes_after_a_crash_without_repeats(spark, odd_dir, odd_mod
     ]
     scored = [row["message_id"] for row in requests if row["status"] == "scored"]
     assert sorted(column(published, "message_id")) == sorted(scored)
-    stored = rows_of(prediction_store(spark, f"{tmp_path}/store").read())
+    stored = rows_of(PredictionStore(spark, f"{tmp_path}/store").current.read())
     winners = expected_winners(odd_dir).values()
     assert sorted(column(stored, "message_id")) == sorted(column(winners, "message_id"))
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from delaycast.sources.published import read_published
 from delaycast.sources.tables import small_table
 from delaycast.vectors import factorizations, queries
 from delaycast.vectors.cosines import ColumnCosines
@@ -44,7 +45,7 @@ def test_gram_covariance_and_r(spark, data_dir):
 def test_q_is_orthonormal_and_needs_independent_columns(spark, tmp_path):
     matrix = np.random.default_rng(1).normal(size=(30, 3))
     factorizations.gram_factors(vectors_of(spark, matrix), 3, f"{tmp_path}/q")
-    q = column(rows_of(spark.read.parquet(f"{tmp_path}/q")), "vector")
+    q = column(rows_of(read_published(spark, f"{tmp_path}/q")), "vector")
     assert np.allclose(q.T @ q, np.eye(3))
     matrix[:, 2] = matrix[:, 0] - matrix[:, 1]
     for rows in (30, 1, 0):

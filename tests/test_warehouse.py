@@ -148,6 +148,21 @@ def test_the_avro_library_reads_our_messages(spark):
     assert fields == [str(-(2**63)), "é ", "None", "-inf", "True", "-1", "1000005"]
 
 
+def test_absent_avro_messages_are_null_and_cut_ones_fail(spark):
+    record = avro.record_type(spark.sql("SELECT '' AS text").schema)
+
+    def decoded(*messages):
+        rows = small_table(spark, [(message,) for message in messages], "message binary")
+        return [
+            row[0]
+            for row in rows.coalesce(1).select(avro.decode_message("message", record)).collect()
+        ]
+
+    assert decoded(None, b"\x02\x04hi", b"\x00") == [None, ("hi",), (None,)]
+    with pytest.raises(PySparkException, match="cut short"):
+        decoded(b"\x02\x04h", b"\x00")
+
+
 def test_file_trees(spark, tmp_path):
     for name, content in {
         "a b+/1.csv": b"x\n\xff\ny", "old.jsonl": b"{}\n", "2.csv.tmp": b"z\n"
