@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import ratio_or_zero, snap_to_zero, steady_mean, steady_variance
 from delaycast.operators.joins import Lookup
-from delaycast.vectors.neighbours import best_products
+from delaycast.vectors.products import best_products
 from delaycast.vectors.transforms import dot
 
 
@@ -17,56 +17,47 @@ def silhouettes(points: DataFrame) -> DataFrame:
     A point's mean squared distance to a cluster's members is its squared distance to their
     centre plus their spread, so points are compared with clusters and never with each other.
     """
+    clusters = Lookup(_summarize_clusters(points), "label")
+    with_rival = points.join(_closest_other_cluster(points, clusters.table), "id", "left")
+    compared = clusters.attach(with_rival, cluster="own")
+    compared = clusters.attach(compared, label="rival", cluster="other")
+
+    size = F.col("own.size")
+    distances = compared.select(
+        "id",
+        "label",
+        F.try_divide(_mean_distance("own") * size, size - 1).alias("a"),
+        _mean_distance("other").alias("b"),
+    )
+    score = F.when(F.isnotnull("b"), ratio_or_zero(F.expr("b - a"), F.greatest("a", "b")))
+    return distances.select("id", "label", snap_to_zero(score).alias("silhouette"))
+
+
+def _summarize_clusters(points: DataFrame) -> DataFrame:
     slots = (
         points.select("label", F.posexplode("vector").alias("slot", "x"))
         .groupBy("label", "slot")
         .agg(
             F.count("*").alias("size"),
-            steady_mean("x").alias("x"),
-            steady_variance("x").alias("spread"),
+            steady_mean("x").alias("mean"),
+            steady_variance("x").alias("variance"),
         )
     )
-    clusters = Lookup(
-        slots.groupBy("label", "size").agg(
-            F.sort_array(F.collect_list(F.struct("slot", "x"))).x.alias("centre"),
-            F.sum("spread").alias("spread"),
-        ),
-        "label",
-    )
+    centre = F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"]
+    cluster = F.struct("size", centre.alias("centre"), F.sum("variance").alias("spread"))
+    return slots.groupBy("label", "size").agg(cluster.alias("cluster")).drop("size")
+
+
+def _closest_other_cluster(points: DataFrame, clusters: DataFrame) -> DataFrame:
     # With one more slot on each side, the closest cluster is the one with the largest product.
-    closest = best_products(
-        points.select(
-            F.struct("id", "label").alias("id"), F.array_append("vector", 1.0).alias("vector")
-        ),
-        clusters.table.select(
-            F.col("label").alias("id"),
-            F.array_append("centre", -(dot("centre", "centre") + F.col("spread")) / 2).alias(
-                "vector"
-            ),
-        ),
-        k=2,
-    )
-    rivals = (
-        closest.where("entry != id.label")
-        .groupBy("id")
-        .agg(F.min_by("entry", "place").alias("rival"))
-    )
-    compared = clusters.attach(points.join(rivals.select("id.id", "rival"), "id", "left"))
-    compared = clusters.attach(
-        compared, label="rival", size="rival_size", centre="rival_centre", spread="rival_spread"
-    )
+    handicap = -(dot("cluster.centre", "cluster.centre") + F.col("cluster.spread")) / 2
+    catalogue = clusters.select("label", F.array_append("cluster.centre", handicap))
+    asking = points.select(F.struct("id", "label"), F.array_append("vector", 1.0))
+    closest = best_products(asking.toDF("id", "vector"), catalogue.toDF("id", "vector"), k=2)
+    others = closest.where("entry != id.label").select("id.id", "entry", "place")
+    return others.groupBy("id").agg(F.min_by("entry", "place").alias("rival"))
 
-    def mean_distance(centre: str, spread: str) -> Column:
-        squares = F.zip_with("vector", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.col(spread), lambda total, square: total + square)
 
-    distances = compared.select(
-        "id",
-        "label",
-        F.try_divide(
-            mean_distance("centre", "spread") * F.col("size"), F.col("size") - 1
-        ).alias("a"),
-        mean_distance("rival_centre", "rival_spread").alias("b"),
-    )
-    score = F.when(F.isnotnull("b"), ratio_or_zero(F.expr("b - a"), F.greatest("a", "b")))
-    return distances.select("id", "label", snap_to_zero(score).alias("silhouette"))
+def _mean_distance(cluster: str) -> Column:
+    squares = F.zip_with("vector", f"{cluster}.centre", lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.col(f"{cluster}.spread"), lambda total, square: total + square)

@@ -40,6 +40,11 @@ def ceil_share(count: ColumnOrName, share: float) -> Column:
     return whole_quotient(scaled, F.lit(exact.denominator))
 
 
+def smallest_count(share: float, total: int) -> int:
+    """The smallest positive count that is at least ``share`` of ``total``, in exact arithmetic."""
+    return max(math.ceil(Fraction(str(share)) * total), 1)
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Division without the remainder, exact over the whole bigint range."""
     return F.call_function("div", dividend, divisor)

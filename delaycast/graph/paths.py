@@ -24,7 +24,8 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     cheapest = passable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     offer = F.expr("min(distance + weight)")
     relax = {
-        "closer": F.expr("(offer < distance) IS TRUE"), "distance": F.least("distance", "offer")
+        "closer": F.expr("(offer < distance) IS TRUE"),
+        "distance": F.least("distance", "offer"),
     }
     with adjacency(cheapest, endpoints(edges)) as graph:
         found = F.min(F.when(F.col("id") == source, F.col("id")))
@@ -49,13 +50,12 @@ def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Only the pairs found last are extended, by one edge at a time.
     """
     pair = [*by, "src", "dst"]
-    steps = Lookup(edges.select(*pair).dropna().distinct().toDF(*by, "dst", "onward"), *by, "dst")
-    known, growing = steps.table.toDF(*pair).withColumn("is_new", F.lit(True)), True
+    steps = Lookup(edges.select(*pair).dropna().distinct(), *by, "src")
+    known, growing = steps.table.withColumn("is_new", F.lit(True)), True
     while growing:
-        longer = steps.attach(known.where("is_new"), "inner").selectExpr(
-            *by, "src", "onward", "is_new"
-        )
-        candidates = known.withColumn("is_new", F.lit(False)).union(longer)
+        newest = known.where("is_new").withColumnRenamed("dst", "via")
+        longer = steps.attach(newest, "inner", src="via").drop("via")
+        candidates = known.withColumn("is_new", F.lit(False)).unionByName(longer)
         known, figures = materialize_with(
             candidates.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new")),
             found=F.count_if("is_new"),

@@ -18,7 +18,7 @@ from pyspark.ml.regression import (
     GBTRegressor,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import DELAY_CLASSES, NUMERIC_FEATURES, usable_flights
@@ -29,6 +29,19 @@ from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
+from delaycast.vectors.transforms import dot
+
+# What each classifier predicts.
+_TARGETS = {
+    "decision_tree": "bucket",
+    "multinomial": "bucket",
+    "one_vs_rest": "bucket",
+    "perceptron": "bucket",
+    "boosted_trees": "late",
+    "linear_svm": "late",
+    "factorization": "late",
+}
+_LOGISTIC = {"maxIter": 30, "tol": 1e-4, "regParam": 1e-4}
 
 
 def compare_classifiers(
@@ -42,6 +55,7 @@ def compare_classifiers(
     # The classes part within half an hour of zero. Compressing the long tail of departure delays
     # keeps it from swamping that range for the learners that follow gradients.
     inputs = [F.asinh(F.col("dep_delay") / 15), *map(examples.standardized, NUMERIC_FEATURES[1:])]
+    memberships = [f"in_bucket_{bucket}" for bucket in range(DELAY_CLASSES)]
     rows = materialize(
         examples.in_stable_layout().select(
             "flight_id",
@@ -49,47 +63,20 @@ def compare_classifiers(
             class_label(F.col("arr_delay") >= 0, 2, "late"),
             is_drawn(share, seed, "flight_id").alias("held_out"),
             feature_vector(inputs),
-            *(class_label(F.col("bucket") == n, 2, f"is_{n}") for n in range(DELAY_CLASSES)),
+            *(class_label(F.col("bucket") == n, 2, name) for n, name in enumerate(memberships)),
         )
     )
-    logistic = {"maxIter": 30, "tol": 1e-4, "regParam": 1e-4}
-    learners = {
-        "decision_tree": DecisionTreeClassifier(labelCol="bucket", maxDepth=5, seed=seed),
-        "multinomial": LogisticRegression(labelCol="bucket", family="multinomial", **logistic),
-        "perceptron": MultilayerPerceptronClassifier(
-            labelCol="bucket", layers=[len(inputs), 8, 6, DELAY_CLASSES], maxIter=40, seed=seed
-        ),
-        "boosted_trees": GBTClassifier(labelCol="late", maxIter=10, maxDepth=4, seed=seed),
-        "linear_svm": LinearSVC(labelCol="late", maxIter=20, tol=1e-4, regParam=0.01),
-        "factorization": FMClassifier(
-            labelCol="late", factorSize=4, stepSize=0.1, maxIter=30, seed=seed
-        ),
-    }
-    rivals = {
-        f"odds_{n}": LogisticRegression(labelCol=f"is_{n}", **logistic)
-        for n in range(DELAY_CLASSES)
-    }
-    models = _fit_all(rows, learners | rivals)
+    # PySpark's own one-versus-rest model scores row by row in Python, so it is put together here.
+    rivals = {name: LogisticRegression(labelCol=name, **_LOGISTIC) for name in memberships}
+    models = _fit_all(rows, _classifiers(len(inputs), seed) | rivals)
+    margins = F.array(*(_margin(models.pop(name)) for name in memberships))
+    scored = _predict_all(rows, models).withColumn("one_vs_rest", position_of_largest(margins))
 
-    scored = _predict_all(rows, {name: models[name] for name in learners})
-    for name in rivals:
-        rival = models[name].setRawPredictionCol(name)
-        scored = rival.transform(scored).drop("probability", "prediction")
-    odds = F.array(*(vector_to_array(F.col(name))[1] for name in rivals))
-    scored = scored.withColumn("one_vs_rest", position_of_largest(odds))
-
-    targets = {
-        name: "bucket" for name in ("decision_tree", "multinomial", "one_vs_rest", "perceptron")
-    }
-    targets |= {name: "late" for name in ("boosted_trees", "linear_svm", "factorization")}
+    answers = [F.col(name).cast("int") for name in _TARGETS]
+    hits = {name: F.expr(f"int({name} = {target})") for name, target in _TARGETS.items()}
     predictions, accuracies = materialize_with(
-        scored.select(
-            "flight_id", "bucket", "late", "held_out", *(F.col(n).cast("int") for n in targets)
-        ),
-        **{
-            n: F.expr(f"avg(if(held_out, int({n} = {target}), NULL))")
-            for n, target in targets.items()
-        },
+        scored.select("flight_id", "bucket", "late", "held_out", *answers),
+        **{name: _held_out_mean(hit) for name, hit in hits.items()},
     )
     report("compare_classifiers", held_out_accuracy=accuracies)
     return predictions
@@ -114,30 +101,44 @@ def compare_regressors(
             feature_vector([examples.standardized(name) for name in NUMERIC_FEATURES]),
         )
     )
-    trees = {"maxBins": 128, "seed": seed}
+    models = _fit_all(rows, _regressors(seed))
+    minutes = [(F.col(name) * unit).alias(name) for name in models]
+    squares = {name: (F.col(name) - F.col("arr_delay")) ** 2 for name in models}
+    predictions, errors = materialize_with(
+        _predict_all(rows, models).select("flight_id", "arr_delay", "held_out", *minutes),
+        **{name: F.sqrt(_held_out_mean(square)) for name, square in squares.items()},
+    )
+    report("compare_regressors", held_out_rmse=errors)
+    return predictions
+
+
+def _classifiers(width: int, seed: int) -> dict[str, Estimator]:
+    layers = [width, 8, 6, DELAY_CLASSES]
     learners = {
+        "perceptron": MultilayerPerceptronClassifier(layers=layers, maxIter=40, seed=seed),
+        "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, seed=seed),
+        "factorization": FMClassifier(factorSize=4, stepSize=0.1, maxIter=30, seed=seed),
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=seed),
+        "multinomial": LogisticRegression(family="multinomial", **_LOGISTIC),
+        "linear_svm": LinearSVC(maxIter=20, tol=1e-4, regParam=0.01),
+    }
+    return {name: learner.setLabelCol(_TARGETS[name]) for name, learner in learners.items()}
+
+
+def _regressors(seed: int) -> dict[str, Estimator]:
+    trees = {"maxBins": 128, "seed": seed}
+    forest = {"numTrees": 20, "featureSubsetStrategy": "4"}
+    return {
         "decision_tree": DecisionTreeRegressor(maxDepth=5, **trees),
-        "random_forest": RandomForestRegressor(
-            numTrees=20, maxDepth=5, featureSubsetStrategy="4", **trees
-        ),
+        "random_forest": RandomForestRegressor(maxDepth=5, **forest, **trees),
         "boosted_trees": GBTRegressor(maxIter=10, maxDepth=4, **trees),
         "factorization": FMRegressor(factorSize=4, stepSize=0.1, maxIter=40, seed=seed),
     }
-    scored = _predict_all(rows, _fit_all(rows, learners))
-    minutes = [(F.col(name) * unit).alias(name) for name in learners]
-    predictions, errors = materialize_with(
-        scored.select("flight_id", "arr_delay", "held_out", *minutes),
-        **{n: F.expr(f"sqrt(avg(if(held_out, pow({n} - arr_delay, 2), NULL)))") for n in learners},
-    )
-    report("compare_regressors", held_out_rmse=errors)
-    return predictions
 
 
 def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Model]:
     training = rows.where("NOT held_out")
-    models = map_concurrently(
-        rows.sparkSession, lambda learner: learner.fit(training), learners.values()
-    )
+    models = map_concurrently(rows.sparkSession, lambda each: each.fit(training), learners.values())
     return dict(zip(learners, models))
 
 
@@ -145,3 +146,12 @@ def _predict_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     for name, model in models.items():
         rows = model.setPredictionCol(name).transform(rows).select(*rows.columns, name)
     return rows
+
+
+def _margin(model: Model) -> Column:
+    weights = F.lit(model.coefficients.toArray())
+    return dot(vector_to_array(F.col("features")), weights) + model.intercept
+
+
+def _held_out_mean(value: Column) -> Column:
+    return F.avg(F.when(F.col("held_out"), value))

@@ -14,7 +14,7 @@ from delaycast.plans.execution import map_concurrently, run_concurrently
 from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
 from delaycast.sources.published import publish_table
-from delaycast.vectors.neighbours import best_products
+from delaycast.vectors.products import best_products
 from delaycast.vectors.transforms import dot
 
 # Each side of a rating, and the column of consecutive numbers that the factorization knows it by.

@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression, IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import each_flight, with_both_delays
@@ -68,12 +68,9 @@ def survival_quantiles(
     subjects, figures = materialize_with(
         subjects, centre=F.avg(covariate), spread=F.stddev(covariate), unit=F.avg(time)
     )
-    if not _has_finite_fit(
-        subjects.select(F.col(covariate).alias("x"), F.log(time).alias("y"), observed), observed
-    ):
-        return subjects.withColumns(
-            {f"q{percent}": F.lit(None).cast("double") for percent in percents}
-        )
+    names = [f"q{percent}" for percent in percents]
+    if not _has_finite_fit(subjects, F.col(covariate), F.log(time), F.col(observed)):
+        return subjects.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
     examples = subjects.select(
         "*",
         feature_vector([(F.col(covariate) - figures["centre"]) / figures["spread"]]),
@@ -86,20 +83,17 @@ def survival_quantiles(
         tol=1e-10,
     )
     quantiles = vector_to_array(F.col("quantiles"))
-    fitted = [
-        (quantiles[i] * figures["unit"]).alias(f"q{percent}") for i, percent in enumerate(percents)
-    ]
+    fitted = [(quantiles[index] * figures["unit"]).alias(name) for index, name in enumerate(names)]
     return learner.fit(examples).transform(examples).select(*subjects.columns, *fitted)
 
 
-def _has_finite_fit(points: DataFrame, observed: str) -> bool:
-    """Whether events and censored times, as (covariate, log time), pin the model down.
+def _has_finite_fit(points: DataFrame, x: Column, y: Column, is_event: Column) -> bool:
+    """Whether events and censored times, as covariate x and log time y, pin the model down.
 
     The slope runs away if all events share one covariate and no others lie on both sides of it.
     The scale collapses if one line passes through all events and below no censored time.
     """
-    x, y, is_event = F.col("x"), F.col("y"), F.col(observed)
-    event = F.when(is_event, F.struct(x, y))
+    event = F.when(is_event, F.struct(x.alias("x"), y.alias("y")))
     left, right, low, high = points.agg(F.min(event), F.max(event), F.min(x), F.max(x)).first()
     if left is None:
         return False

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def type_of(rows: DataFrame, name: str) -> str:
+    """A column's type, for the output schema of a Python step that passes the column on."""
+    return rows.schema[name].dataType.simpleString()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row for each."""
     if isinstance(vectors, pa.ChunkedArray):

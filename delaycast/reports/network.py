@@ -109,9 +109,8 @@ def onward_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     def others(events: str) -> Column:
         return F.coalesce(F.col(events) - counts_itself.cast("int"), F.lit(0))
 
-    first = F.when(counts_itself & F.expr("first = leaves"), F.col("second")).otherwise(
-        F.col("first")
-    )
+    is_own_first = counts_itself & F.expr("first = leaves")
+    first = F.when(is_own_first, F.col("second")).otherwise(F.col("first"))
     return own_carrier.attach(any_carrier.attach(arrivals)).select(
         "flight_id",
         others("events").alias("connections"),

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import named
 from delaycast.functions.distributions import normal_density
 from delaycast.functions.numbers import finite, is_finite, steady_variance, whole_quotient
 from delaycast.operators.aggregates import CustomAggregates, add_aggregates
@@ -30,25 +31,10 @@ def profile(rows: DataFrame, fields: Sequence[str], weight: str | None = None) -
         .otherwise("non_finite")
     )
     classified = values.withColumns({"kind": kind, "value": finite("value")})
-    equal, value = F.col("equal"), F.col("value")
     per_kind = (
         distribution(classified, ["field", "kind"], "value", weight=F.sum("weight"))
         .groupBy("field", "kind")
-        .agg(
-            F.sum(equal).alias("rows"),
-            F.struct(
-                F.sum(F.when(value != 0, equal)).alias("non_zero"),
-                (F.sum(equal * value) / F.sum(equal)).alias("mean"),
-                F.sqrt(sample_variance("value")).alias("std_dev"),
-                F.min(value).alias("minimum"),
-                *(quartile.alias(name) for name, quartile in quartiles("value").items()),
-                F.max(value).alias("maximum"),
-                F.min_by(value, F.struct(-equal, value)).alias("mode"),
-                F.sum(equal * F.abs(value)).alias("l1_norm"),
-                F.sqrt(F.sum(equal * value * value)).alias("l2_norm"),
-                (F.sum(F.col("weight") * value) / F.sum("weight")).alias("weighted_mean"),
-            ).alias("figures"),
-        )
+        .agg(F.sum("equal").alias("rows"), F.struct(*named(_profile_figures())).alias("figures"))
     )
     counts = ["null_count", "non_finite", "n"]
     profiles = per_kind.groupBy("field").agg(
@@ -185,3 +171,19 @@ def kernel_density(
     )
     density = (F.sum("mass") / F.max("n")).alias("density")
     return without_noise(union_all([masses, grid]).groupBy(*by, "point").agg(density))
+
+
+def _profile_figures() -> dict[str, Column]:
+    equal, value, weight = F.col("equal"), F.col("value"), F.col("weight")
+    return {
+        "non_zero": F.sum(F.when(value != 0, equal)),
+        "mean": F.sum(equal * value) / F.sum(equal),
+        "std_dev": F.sqrt(sample_variance("value")),
+        "minimum": F.min(value),
+        **quartiles("value"),
+        "maximum": F.max(value),
+        "mode": F.min_by(value, F.struct(-equal, value)),
+        "l1_norm": F.sum(equal * F.abs(value)),
+        "l2_norm": F.sqrt(F.sum(equal * value * value)),
+        "weighted_mean": F.sum(weight * value) / F.sum(weight),
+    }

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.distributions import student_p_value
-from delaycast.functions.numbers import is_finite, snap_to_zero, steady_mean, steady_variance
+from delaycast.functions.numbers import is_finite, steady_mean, steady_variance
 from delaycast.operators.ordering import scan_in_order, sum_before
+from delaycast.operators.reshaping import without_noise
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import AppendTable, keep_current
 from delaycast.streaming.windows import DEFAULT_HORIZON, by_arrival, time_window, window_start
@@ -48,14 +49,16 @@ def layout_test(
         job.sink(changed, batch_id)
         if decided.is_set():
             return
-        tests.append(_running_welch_test(job.result(), level), batch_id)
+        tests.append(_welch_test(_running_moments(job.result()), level), batch_id)
         if stop_when_significant and not tests.read_last_batch().where("significant").isEmpty():
             decided.set()
 
     return replace(job, sink=publish, result=tests.read_last_batch, is_done=decided.is_set)
 
 
-def _running_welch_test(moments: DataFrame, level: float) -> DataFrame:
+def _running_moments(moments: DataFrame) -> DataFrame:
+    """Per minute, each arm's ``n``, ``mean`` and squared standard ``error`` up to its end."""
+
     def of_arm(arm: str, value: Column) -> Column:
         return F.when(F.col("new_layout") == _ARMS[arm], value)
 
@@ -71,30 +74,30 @@ def _running_welch_test(moments: DataFrame, level: float) -> DataFrame:
     minutes = moments.groupBy("minute_start").agg(
         *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items())
     )
-    running = scan_in_order(
-        minutes, [], ["minute_start"], **{f"earlier_{name}": sum_before(name) for name in sums}
-    ).selectExpr("minute_start", *(f"{name} + earlier_{name} AS {name}" for name in sums))
+    earlier = {f"earlier_{name}": sum_before(name) for name in sums}
+    running = scan_in_order(minutes, [], ["minute_start"], **earlier)
+    running = running.withColumns({name: F.expr(f"{name} + earlier_{name}") for name in sums})
 
-    means, errors = {}, {}
     for arm, centre in centres.items():
         n, shift = F.col(f"n_{arm}"), F.col(f"shift_{arm}")
-        means[arm] = centre + F.try_divide(shift, n)
-        errors[arm] = F.try_divide(
-            F.col(f"square_{arm}") - F.try_divide(shift**2, n), n * (n - 1.0)
-        )
-    error = F.when(errors["new"] + errors["old"] > 0, errors["new"] + errors["old"])
+        scatter = F.col(f"square_{arm}") - F.try_divide(shift * shift, n)
+        running = running.withColumn(f"mean_{arm}", centre + F.try_divide(shift, n))
+        running = running.withColumn(f"error_{arm}", F.try_divide(scatter, n * (n - 1.0)))
+    return running
+
+
+def _welch_test(arms: DataFrame, level: float) -> DataFrame:
+    error = F.expr("CASE WHEN error_new + error_old > 0 THEN error_new + error_old END")
+    statistic = F.expr("mean_new - mean_old") / F.sqrt(error)
     freedom = 1 / sum(
-        F.try_divide((errors[arm] / error) ** 2, F.col(f"n_{arm}") - 1) for arm in _ARMS
+        F.try_divide((F.col(f"error_{arm}") / error) ** 2, F.col(f"n_{arm}") - 1) for arm in _ARMS
     )
-    return (
-        running.select(
-            "minute_start",
-            "n_new",
-            "n_old",
-            *(snap_to_zero(mean).alias(f"mean_{arm}") for arm, mean in means.items()),
-            snap_to_zero((means["new"] - means["old"]) / F.sqrt(error)).alias("t_statistic"),
-            freedom.alias("freedom"),
-        )
-        .withColumn("p_value", snap_to_zero(student_p_value("t_statistic", "freedom")))
-        .withColumn("significant", F.coalesce(F.col("p_value") < level, F.lit(False)))
+    tests = arms.select(
+        "minute_start",
+        *(f"{figure}_{arm}" for figure in ("n", "mean") for arm in _ARMS),
+        statistic.alias("t_statistic"),
+        freedom.alias("freedom"),
+        student_p_value(statistic, freedom).alias("p_value"),
     )
+    significant = F.coalesce(F.col("p_value") < level, F.lit(False))
+    return without_noise(tests).withColumn("significant", significant)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import finite
 from delaycast.functions.times import MINUTE, SECOND, floor_time, to_instant
-from delaycast.operators.joins import lookup
+from delaycast.operators.joins import Lookup
 from delaycast.operators.reshaping import union_all
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.retries import thin_out
@@ -89,9 +89,20 @@ def active_users(
 
 def watched_views(views: DataFrame, travelers: DataFrame, folder: str) -> StreamJob:
     """Append every view by an account on the watch list, with the account's handle."""
-    watch_list = travelers.where("watched").select("user_id", "handle")
-    sightings = lookup(views, watch_list, "user_id", how="inner")
-    return append_to(sightings.select("view_id", "received_at", "user_id", "handle", "url"), folder)
+    watch_list = Lookup(travelers.where("watched").select("user_id", "handle"), "user_id")
+
+    def sightings(rows: DataFrame) -> DataFrame:
+        watched = watch_list.attach(rows, "inner")
+        return watched.select("view_id", "received_at", "user_id", "handle", "url")
+
+    table = AppendTable(views.sparkSession, f"{folder}/output", sightings(views).schema)
+
+    # Joining batch by batch lets a busy user be salted when the list is too long to broadcast.
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(sightings(batch), batch_id)
+
+    narrowed = views.select("view_id", "received_at", "user_id", "url").dropna(subset="user_id")
+    return StreamJob(narrowed, append, f"{folder}/checkpoint", table.read)
 
 
 def closed_view_windows(

@@ -32,18 +32,16 @@ def count_phrases(
     A text lists its distinct phrases ahead of all its phrases, so both counts are plain sums that
     are pre-aggregated before the only shuffle.
     """
-    phrases = content_words(texts, stop_words).select(
-        evaluated_once(ngrams("words", length)).alias("every")
+    listed = (
+        content_words(texts, stop_words)
+        .withColumn("every", evaluated_once(ngrams("words", length)))
+        .withColumn("once", evaluated_once(F.array_distinct("every")))
+        .withColumn("distinct_phrases", F.size("once"))
+        .selectExpr("distinct_phrases", "posexplode(concat(once, every)) AS (position, phrase)")
     )
-    listed = phrases.select(
-        "every", evaluated_once(F.array_distinct("every")).alias("once")
-    ).select(
-        F.size("once").alias("distinct_phrases"),
-        F.posexplode(F.concat("once", "every")).alias("position", "phrase"),
-    )
-    is_repeat = F.col("position") >= F.col("distinct_phrases")
+    in_full_list = F.col("position") >= F.col("distinct_phrases")
     return listed.groupBy("phrase").agg(
-        F.count_if(is_repeat).alias("occurrences"), F.count_if(~is_repeat).alias("texts")
+        F.count_if(in_full_list).alias("occurrences"), F.count_if(~in_full_list).alias("texts")
     )
 
 
@@ -63,14 +61,11 @@ def hashed_features(
     features of one text that collide.
     """
     lists = {"term": terms("text"), **{name: F.array_compact(F.array(name)) for name in categories}}
-    by_kind = F.create_map(
-        *(part for kind, values in lists.items() for part in (F.lit(kind), values))
-    )
-    features = texts.select("id", F.explode(by_kind).alias("kind", "features")).select(
-        "id", "kind", F.explode("features").alias("feature")
-    )
+    by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
     return (
-        features.groupBy("id", "kind", "feature")
+        texts.select("id", F.explode(by_kind).alias("kind", "features"))
+        .select("id", "kind", F.explode("features").alias("feature"))
+        .groupBy("id", "kind", "feature")
         .agg(F.count("*").alias("occurrences"))
         .withColumn("slot", F.pmod(F.xxhash64("kind", "feature"), F.lit(slots)).cast("int"))
         .withColumn("slot_total", F.expr("sum(occurrences) OVER (PARTITION BY id, slot)"))

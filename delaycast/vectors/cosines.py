@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import DEFAULT_SEED
+from delaycast.operators.arrays import type_of
 from delaycast.operators.joins import Lookup
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.lineage import materialize_with
 from delaycast.plans.sizing import shuffle_partitions
 
 _COLUMNS_PER_STRIP = 512
-_ENTRIES_PER_BLOCK = 20_000
+_ENTRIES_PER_BLOCK = 100_000
+_ROWS_PER_PRODUCT = 4096
 
 
 class ColumnCosines:
@@ -60,7 +62,7 @@ class ColumnCosines:
             "low": F.least(strip, other),
             "high": F.greatest(strip, other),
         }
-        kind = entries.schema["column"].dataType.simpleString()
+        kind = type_of(entries, "column")
         products = (
             entries.withColumn("strip", F.pmod(F.xxhash64("column"), F.lit(strips)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
@@ -80,12 +82,17 @@ class ColumnCosines:
 def _multiply_strips(tile: pa.Table) -> pa.Table:
     """The non-zero dot products between two strips of columns, within one block of rows."""
     rows, columns = (tile[name].combine_chunks().dictionary_encode() for name in ("row", "column"))
-    dense = np.zeros((len(rows.dictionary), len(columns.dictionary)))
-    dense[rows.indices.to_numpy(), columns.indices.to_numpy()] = tile["value"].to_numpy()
-    products = np.triu(dense.T @ dense, 1)
+    row, column = rows.indices.to_numpy(), columns.indices.to_numpy()
+    values, width = tile["value"].to_numpy(), len(columns.dictionary)
+    products = np.zeros((width, width))
+    for start in range(0, len(rows.dictionary), _ROWS_PER_PRODUCT):
+        inside = (row >= start) & (row < start + _ROWS_PER_PRODUCT)
+        dense = np.zeros((_ROWS_PER_PRODUCT, width))
+        dense[row[inside] - start, column[inside]] = values[inside]
+        products += np.triu(dense.T @ dense, 1)
     if tile["low"][0] != tile["high"][0]:
-        strips = np.zeros(len(products))
-        strips[columns.indices.to_numpy()] = tile["strip"].to_numpy()
+        strips = np.zeros(width)
+        strips[column] = tile["strip"].to_numpy()
         products *= strips[:, None] != strips
     x, y = np.nonzero(products)
     names = columns.dictionary

@@ -1,7 +1,6 @@
-"""Vectors that lie close together, or score highly against a catalogue."""
+"""Vectors that lie close together."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,17 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.operators.arrays import as_matrix
+from delaycast.operators.arrays import as_matrix, type_of
 from delaycast.operators.matrices import times_matrix
 from delaycast.operators.ordering import number_rows, top_per_group
-from delaycast.operators.reshaping import union_all
 from delaycast.operators.tiles import TILE, tile_buckets
-from delaycast.plans.lineage import materialize, materialize_counted, materialize_with
-from delaycast.plans.sizing import broadcast_limit, row_bytes, shuffle_partitions
+from delaycast.plans.lineage import materialize_counted
+from delaycast.plans.sizing import shuffle_partitions
 
 _CODE_BITS = 62
 _GRID_AXES = 3
-_SMALLEST_CATALOGUE_PART = 4096
 
 
 def nearest_neighbours(
@@ -40,7 +37,7 @@ def nearest_neighbours(
     """
     vectors, count = materialize_counted(vectors.select("id", "vector"))
     runs = max(count // max(run_length, 2 * (k + 1)), 1)
-    key = vectors.schema["id"].dataType.simpleString()
+    key = type_of(vectors, "id")
 
     def search(run: pa.Table) -> pa.Table:
         points, wanted = as_matrix(run["vector"]), min(k, len(run) - 1)
@@ -57,9 +54,8 @@ def nearest_neighbours(
         .groupBy("run")
         .applyInArrow(search, f"id {key}, neighbour {key}, distance double")
     )
-    nearest = top_per_group(
-        found.repartition("id").distinct(), ["id"], ["distance", "neighbour"], k
-    )
+    candidates = found.repartition("id").distinct()
+    nearest = top_per_group(candidates, ["id"], ["distance", "neighbour"], k)
     return nearest.select("id", "place", "neighbour", "distance")
 
 
@@ -74,7 +70,7 @@ def pairs_within(
     if radius <= 0:
         raise ValueError("the radius must be positive")
     axes, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, min(width, _GRID_AXES))))
-    key = vectors.schema["id"].dataType.simpleString()
+    key = type_of(vectors, "id")
 
     def compare(low: pa.Table, high: pa.Table) -> pa.Table:
         rows = columns = np.empty(0, int)
@@ -102,49 +98,6 @@ def pairs_within(
     )
 
 
-def best_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str = "id") -> DataFrame:
-    """The ``k`` largest dot products per vector (``per="id"``) or per catalogue ``"entry"``.
-
-    The result has ``id``, ``entry``, ``product`` and ``place``. The catalogue should be the
-    smaller side. It is broadcast in parts within the broadcast limit, one pass for each.
-    """
-    spark = vectors.sparkSession
-    catalogue, figures = materialize_with(catalogue, size=F.sum(row_bytes(catalogue)))
-    parts = math.ceil(
-        (figures["size"] or 1) / max(broadcast_limit(spark), _SMALLEST_CATALOGUE_PART)
-    )
-    part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    passes = [_leading_products(vectors, catalogue.where(part == n), k, per) for n in range(parts)]
-    return top_per_group(union_all(passes), [per], [F.desc("product"), "id", "entry"], k)
-
-
-def _leading_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(catalogue.toArrow().combine_chunks())
-    axis = {"id": 1, "entry": 0}[per]
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for entries in filter(len, shared.value.to_batches(max_chunksize=1024)):
-                products = as_matrix(batch["vector"]) @ as_matrix(entries["vector"]).T
-                wanted = min(k, products.shape[axis])
-                best = np.argpartition(-products, wanted - 1, axis).take(range(wanted), axis)
-                cells = list(np.indices(best.shape))
-                cells[axis] = best
-                rows, columns = (index.ravel() for index in cells)
-                found = (
-                    batch["id"].take(rows), entries["id"].take(columns), products[rows, columns]
-                )
-                yield pa.record_batch(list(found), names=["id", "entry", "product"])
-
-    id_type, entry_type = (
-        side.schema["id"].dataType.simpleString() for side in (vectors, catalogue)
-    )
-    schema = f"id {id_type}, entry {entry_type}, product double"
-    leading = materialize(vectors.select("id", "vector").mapInArrow(multiply, schema))
-    shared.unpersist()
-    return leading
-
-
 def _cut_into_runs(
     vectors: DataFrame, count: int, width: int, orders: int, runs: int, seed: int
 ) -> DataFrame:
@@ -160,7 +113,7 @@ def _cut_into_runs(
                 keys = [np.full(len(batch), order), code, heights[:, 0], batch["id"]]
                 yield pa.record_batch(keys, names=["order", "code", "height", "id"])
 
-    key = vectors.schema["id"].dataType.simpleString()
+    key = type_of(vectors, "id")
     keyed = vectors.mapInArrow(sort_keys, f"order bigint, code bigint, height double, id {key}")
     order = F.col("order")
     share = (F.col("number") - order * count) / count

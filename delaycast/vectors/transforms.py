@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import ColumnOrName
 from delaycast.functions.numbers import ratio_or_zero
 from delaycast.operators.reshaping import without_noise
 
@@ -30,7 +31,7 @@ def unit_length(vector: str) -> Column:
     return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), ratio_or_zero)
 
 
-def dot(left: str, right: str) -> Column:
+def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two vectors."""
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -43,16 +44,11 @@ def transform_slots(
 
     The cosine transform is the orthonormal type II. ``slots`` selects which rows are kept.
     """
-    spectra = DCT(inputCol="dense", outputCol="spectrum").transform(
-        vectors.withColumn("dense", array_to_vector(F.col("vector")))
-    )
-    numbers = spectra.select(
-        "id",
-        "vector",
-        norm("vector", 1).alias("l1"),
-        norm("vector", 2).alias("l2"),
-        vector_to_array(F.col("spectrum")).alias("spectrum"),
-    ).select("id", "l1", "l2", F.posexplode(F.arrays_zip("vector", "spectrum")).alias("slot", "at"))
+    dense = vectors.withColumn("dense", array_to_vector(F.col("vector")))
+    spectra = DCT(inputCol="dense", outputCol="spectrum").transform(dense)
+    measured = spectra.withColumns({"l1": norm("vector", 1), "l2": norm("vector", 2)})
+    zipped = F.arrays_zip("vector", vector_to_array(F.col("spectrum")).alias("spectrum"))
+    numbers = measured.select("id", "l1", "l2", F.posexplode(zipped).alias("slot", "at"))
     if slots is not None:
         numbers = numbers.where(F.col("slot").isin(*slots))
     return without_noise(

@@ -1,13 +1,10 @@
 """Sets of items that occur together, and the rules among them."""
 
-import math
-from fractions import Fraction
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.numbers import ceil_share
+from delaycast.functions.numbers import ceil_share, smallest_count
 from delaycast.operators.joins import Lookup, lookup
 from delaycast.operators.reshaping import union_all
 from delaycast.plans.lineage import cached, materialize
@@ -24,7 +21,7 @@ def itemsets_and_rules(
     """
     contents = materialize(rows.select(basket, item).dropna().distinct())
     total = max(contents.select(basket).distinct().count(), 1)
-    needed = max(math.ceil(Fraction(str(min_support)) * total), 1)
+    needed = smallest_count(min_support, total)
     common = contents.groupBy(item).count().where(F.col("count") >= needed).select(item)
     baskets = lookup(contents, common, item, how="left_semi").groupBy(basket)
     with cached(baskets.agg(F.collect_list(item).alias("items"))) as gathered:

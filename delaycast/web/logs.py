@@ -32,16 +32,12 @@ def request_totals(lines: DataFrame, column: str = "line") -> DataFrame:
     )
     ip, user, size, request = (F.col("fields")[index] for index in range(4))
     identified = (ip != "") & (user != ANONYMOUS)
+    sent = F.when(size.isin("", "-"), 0).otherwise(size.cast("bigint"))
     key = {"ip": ip, "user_name": user, "request": request}
     return (
         lines.select(evaluated_once(F.split(packed, " ", 4)).alias("fields"))
         .groupBy(*(F.when(identified, value).alias(name) for name, value in key.items()))
-        .agg(
-            F.count("*").alias("hits"),
-            F.sum(F.when(size.isin("", "-"), 0).otherwise(size.cast("bigint"))).alias(
-                "total_bytes"
-            ),
-        )
+        .agg(F.count("*").alias("hits"), F.sum(sent).alias("total_bytes"))
     )
 
 

@@ -1,12 +1,10 @@
 """Frequent sequential patterns, mined without gathering anyone's history into one row."""
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.operators.joins import lookup
+from delaycast.functions.numbers import smallest_count
+from delaycast.operators.joins import Lookup, lookup
 from delaycast.operators.reshaping import union_all
 from delaycast.plans.lineage import materialize, materialize_counted
 
@@ -28,81 +26,80 @@ def frequent_sequences(
     history and pattern is the earliest time at which the pattern can end. These times are joined
     to the history's steps wherever those lie, so a huge history stays spread over many tasks.
     """
-    visits = materialize(
-        events.select(owner, time, item).dropna().distinct().toDF("owner", "time", "item")
-    )
-    histories = visits.select("owner").distinct().count()
-    needed = max(math.ceil(Fraction(str(min_support)) * histories), 1)
+    visits = events.select(owner, time, item).toDF("owner", "time", "item")
+    visits = materialize(visits.dropna().distinct())
+    needed = smallest_count(min_support, visits.select("owner").distinct().count())
     sets, steps = _frequent_sets(visits, needed, max_items)
 
     patterns = sets.selectExpr("step AS id", "text AS pattern", "size AS items", "histories")
-    ends = steps.groupBy("owner", F.col("step").alias("id"), F.col("size").alias("items"))
-    ends = ends.agg(F.min("time").alias("end"))
+    first_steps = steps.selectExpr("owner", "time", "step AS id", "size AS items")
+    ends = first_steps.groupBy("owner", "id", "items").agg(F.min("time").alias("end"))
     found = [patterns]
     for _ in range(1, max_items):
-        # One list per history, no longer than the number of frequent patterns of this length.
-        reached = ends.groupBy("owner").agg(
-            F.collect_list(F.struct("id", "items", "end")).alias("ends")
-        )
-        extended = materialize(
-            lookup(steps, reached, "owner", how="inner")
-            .select("owner", "time", "step", "size", F.inline("ends"))
-            .where(F.expr("time > end") & (F.expr("items + size") <= max_items))
-            .groupBy("owner", F.col("id").alias("prefix"), "step")
-            .agg(F.min("time").alias("end"))
-        )
-        patterns, count = materialize_counted(
-            _supported(extended, ["prefix", "step"], needed)
-            .join(patterns.selectExpr("id AS prefix", "pattern", "items"), "prefix")
-            .join(sets.drop("histories"), "step")
-            .selectExpr(
-                "monotonically_increasing_id() AS id",
-                "concat(pattern, ' > ', text) AS pattern",
-                "items + size AS items",
-                "histories",
-                "prefix",
-                "step",
-            )
-        )
+        extended = materialize(_extend(ends, steps, max_items))
+        frequent = _supported(extended, ["prefix", "step"], needed)
+        patterns, count = materialize_counted(_spell_out(frequent, patterns, sets))
         if not count:
             break
         found.append(patterns)
-        ends = lookup(
-            extended, patterns.drop("pattern", "histories"), "prefix", "step", how="inner"
-        )
+        ids = patterns.select("prefix", "step", "id", "items")
+        ends = lookup(extended, ids, "prefix", "step", how="inner")
     return union_all(level.select("pattern", "histories") for level in found)
 
 
+def _extend(ends: DataFrame, steps: DataFrame, max_items: int) -> DataFrame:
+    """Per history, the earliest ``end`` of each ``prefix`` pattern followed by each ``step``."""
+    # One list per history, no longer than the number of frequent patterns of this length.
+    listed = F.collect_list(F.struct("id", "items", "end")).alias("ends")
+    return (
+        lookup(steps, ends.groupBy("owner").agg(listed), "owner", how="inner")
+        .select("owner", "time", "step", "size", F.inline("ends"))
+        .where(F.expr("time > end") & (F.expr("items + size") <= max_items))
+        .groupBy("owner", F.col("id").alias("prefix"), "step")
+        .agg(F.min("time").alias("end"))
+    )
+
+
+def _spell_out(frequent: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give each new pattern an id, its text and its number of items."""
+    return (
+        frequent.join(prefixes.selectExpr("id AS prefix", "pattern", "items"), "prefix")
+        .join(sets.drop("histories"), "step")
+        .selectExpr(
+            *frequent.columns,
+            "monotonically_increasing_id() AS id",
+            "concat(pattern, ' > ', text) AS pattern",
+            "items + size AS items",
+        )
+    )
+
+
 def _frequent_sets(visits: DataFrame, needed: int, max_items: int) -> tuple[DataFrame, DataFrame]:
     """The item sets that enough histories have within one step, and where they occur."""
-    level, singles = visits.selectExpr("owner", "time", "array(item) AS members"), None
+    level = visits.selectExpr("owner", "time", "array(item) AS members")
     sets, occurrences = [], []
     for _ in range(max_items):
         holders = level.select("owner", "members").distinct()
         frequent, count = materialize_counted(_supported(holders, ["members"], needed))
         if sets and not count:
             break
-        level = materialize(lookup(level, frequent, "members", how="left_semi"))
         sets.append(frequent)
-        occurrences.append(level)
-        singles = singles or level.selectExpr("owner", "time", "members[0] AS item")
+        occurrences.append(materialize(lookup(level, frequent, "members", how="left_semi")))
+        # Only frequent items extend a set, which bounds this join however crowded a step is.
+        singles = occurrences[0].selectExpr("owner", "time", "members[0] AS item")
         level = (
-            level.join(singles, ["owner", "time"])
+            singles.join(occurrences[-1], ["owner", "time"])
             .where("item > element_at(members, -1)")
             .selectExpr("owner", "time", "array_append(members, item) AS members")
         )
-    numbered = materialize(
-        union_all(sets).selectExpr(
-            "*",
-            "monotonically_increasing_id() AS step",
-            "size(members) AS size",
-            "array_join(members, ' ') AS text",
-        )
-    )
-    steps = lookup(union_all(occurrences), numbered, "members").select(
-        "owner", "time", "step", "size"
-    )
-    return numbered.drop("members"), materialize(steps)
+    labels = {
+        "step": F.monotonically_increasing_id(),
+        "size": F.size("members"),
+        "text": F.array_join("members", " "),
+    }
+    numbered = Lookup(union_all(sets).withColumns(labels), "members")
+    steps = numbered.attach(union_all(occurrences)).select("owner", "time", "step", "size")
+    return numbered.table.drop("members"), materialize(steps)
 
 
 def _supported(holders: DataFrame, key: list[str], needed: int) -> DataFrame:

@@ -91,3 +91,28 @@ def test_pagerank_from_an_edge_list(spark, tmp_path):
     (tmp_path / "edges").write_text("1 2\n")
     ranks = output_of(spark, tmp_path, "pagerank", tmp_path / "edges", "--text", "--iterations", 1)
     assert ranks == [(1, 0.15), (2, 1.0)]
+
+
+def test_intake_reads_the_imported_distances(spark, odd_dir, tmp_path):
+    distances = f"{tmp_path}/distances"
+    assert main(["import-distances", f"{odd_dir}/route_distances.parquet", distances]) == 0
+    assert main(["intake", f"{odd_dir}/prediction_requests.parquet", distances, str(tmp_path)]) == 0
+    good, bad = (spark.read.parquet(f"{tmp_path}/{name}/b*") for name in ("requests", "quarantine"))
+    assert good.count() + bad.count() == len(table_rows(odd_dir, "prediction_requests"))
+    assert bad.where("payload = '[]'").first().status == "malformed"
+
+
+def test_corrections_command_makes_the_table_only_once(spark, odd_dir, tmp_path, capsys):
+    command = ["merge-corrections", f"{odd_dir}/flight_updates.parquet", str(tmp_path)]
+    rewritten = []
+    for _ in range(2):
+        assert main([*command, "--name", "merged", "--flights", f"{odd_dir}/flights.parquet"]) == 0
+        rewritten.append(json.loads(capsys.readouterr().out)["rewritten_months"])
+    assert rewritten[0] and not rewritten[1]
+
+
+def test_stream_word_counts_without_exclusions(spark, tmp_path):
+    deliver(tmp_path, "reviews", [{"body": "a b a"}])
+    folders = [f"{tmp_path}/{name}" for name in ("reviews.parquet", "recovery", "out")]
+    assert main(["stream-word-counts", *folders, "--exclude", ""]) == 0
+    assert dict(spark.read.parquet(f"{tmp_path}/out/counts/b*").collect()) == {"a": 2, "b": 1}

@@ -286,3 +286,22 @@ def test_upserts_keep_the_newest_through_merges_and_replays(spark, tmp_path):
             )
     assert sorted(map(tuple, table.read().collect())) == [*((key, 0) for key in range(5)), (9, 9)]
     assert len(table.superseded()) == 5
+
+
+def test_gap_sessions_with_a_lateness_withhold_the_open_one(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=second) for second in (0, 10, 21, 500)]
+    deliver(tmp_path, "page_views", [{"user_id": 1, "viewed_at": time} for time in times])
+    views = stream_table(spark, tmp_path, "page_views")
+    ended = sessions.gap_sessions(views, f"{tmp_path}/job", lateness="1 minute").drain()
+    assert sorted(row[3:] for row in ended.collect()) == [(10_000, 1), (20_000, 2)]
+
+
+def test_untimely_views_are_set_aside(spark, odd_dir, tmp_path):
+    expected = [
+        row["view_id"]
+        for row in table_rows(odd_dir, "page_views")
+        if not row["viewed_at"]
+        or not 0 <= (row["received_at"] - row["viewed_at"]).total_seconds() < 10
+    ]
+    aside = traffic.untimely_views(stream_table(spark, odd_dir, "page_views"), str(tmp_path))
+    assert sorted(row.view_id for row in aside.drain().collect()) == sorted(expected)

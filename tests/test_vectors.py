@@ -7,7 +7,8 @@ from delaycast.sources.published import read_published
 from delaycast.sources.tables import small_table
 from delaycast.vectors import factorizations, queries
 from delaycast.vectors.cosines import ColumnCosines
-from delaycast.vectors.neighbours import best_products, nearest_neighbours, pairs_within
+from delaycast.vectors.neighbours import nearest_neighbours, pairs_within
+from delaycast.vectors.products import best_products
 from tests.support import column, is_finite, latest_ratings, rows_of, table_rows, usable_rows
 
 
