@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from delaycast.functions.columns import named
 from delaycast.operators.joins import lookup
 from delaycast.operators.reshaping import union_all
+from delaycast.plans.execution import session_settings
 from delaycast.plans.lineage import cached, materialize, materialize_with
-from delaycast.plans.sizing import shuffle_partitions
+from delaycast.plans.sizing import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 
 SHARD_EDGES_SETTING = "spark.delaycast.shardEdges"
 _DEFAULT_SHARD_EDGES = 20_000
@@ -72,6 +73,7 @@ class Adjacency:
 def adjacency(edges: DataFrame, vertices: DataFrame | None = None) -> Iterator[Adjacency]:
     """Lay out distinct weighted edges, and any further ``vertices``, for the length of a block."""
     spark = edges.sparkSession
+    partitions = shuffle_partitions(spark)
     shard_edges = int(spark.conf.get(SHARD_EDGES_SETTING, str(_DEFAULT_SHARD_EDGES)))
     edges = materialize(edges.selectExpr("src AS id", "dst", "cast(weight AS double)"))
     mentions = [edges, edges.selectExpr("dst AS id"), *([] if vertices is None else [vertices])]
@@ -88,9 +90,10 @@ def adjacency(edges: DataFrame, vertices: DataFrame | None = None) -> Iterator[A
     shards = (
         union_all([edges, vertices.selectExpr("id", "0L AS _shard")])
         .fillna({"_shard": 0})
-        .repartition(shuffle_partitions(spark), *(["id", "_shard"] if figures["hubs"] else ["id"]))
+        .repartition(partitions, *(["id", "_shard"] if figures["hubs"] else ["id"]))
         .groupBy("id", "_shard")
         .agg(F.collect_list(F.when(F.isnotnull("dst"), F.struct("dst", "weight"))).alias("_links"))
     )
-    with cached(shards):
+    # The vertices must be shuffled into as many partitions as the edges lie in.
+    with cached(shards), session_settings(spark, {SHUFFLE_PARTITIONS_SETTING: partitions}):
         yield Adjacency(vertices, shards, has_hubs=figures["hubs"] > 0)

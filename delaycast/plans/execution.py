@@ -18,7 +18,15 @@ _SETTINGS_LOCK = RLock()
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier ones back."""
+    """Apply SQL settings for the length of a block, then put the earlier ones back.
+
+    Threads share a session, so blocks that change anything take turns.
+    """
+    with _SETTINGS_LOCK:
+        in_force = all(spark.conf.get(key, None) == str(value) for key, value in settings.items())
+    if in_force:
+        yield
+        return
     with _SETTINGS_LOCK:
         earlier = {key: spark.conf.get(key, None) for key in settings}
         try:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.delaycast.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _SLOT_BYTES = 8
@@ -15,8 +16,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for layouts that Spark cannot adapt at run time.
+
+    That is the session's number if it chose one, else one per core.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from delaycast.plans.execution import session_settings
+from delaycast.plans.sizing import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from delaycast.reporting import report
 
 # Takes a micro-batch and its id. It must cope with getting the same batch again after a restart.
@@ -34,12 +35,9 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until the backlog is done."""
         spark = self.rows.sparkSession
-        # A stream opens one state store per shuffle partition and cannot coalesce them, so
-        # unless the session chose a number there is one per core.
-        partitions = "spark.sql.shuffle.partitions"
-        stores = spark.conf.get(partitions, None) or spark.sparkContext.defaultParallelism
+        state_stores = {SHUFFLE_PARTITIONS_SETTING: shuffle_partitions(spark)}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(spark, {partitions: stores, **self.settings}):
+        with session_settings(spark, {**state_stores, **self.settings}):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self.sink)

@@ -3,7 +3,6 @@
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -15,7 +14,7 @@ from delaycast.operators.arrays import sum_arrays
 from delaycast.streaming.monthly import State
 
 _MONTHS_PER_SOLVE = 12
-_PATH_TOLERANCE = 1e-9
+_PATH_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class OnlineKMeans:
             "centres": np.array(self.centres, float).tolist(), "weights": [1.0] * len(self.centres)
         }
 
-    def learn(self, state: State, points: DataFrame, months: Sequence[date]) -> Iterator[State]:
+    def learn(self, state: State, points: DataFrame, months: Sequence[int]) -> Iterator[State]:
         """One aggregation per month. A point between two centres goes to the first."""
         centres, weights = np.array(state["centres"]), np.array(state["weights"])
         dep, arr, flights = F.col("dep_delay"), F.col("arr_delay"), F.col("flights")
@@ -45,7 +44,7 @@ class OnlineKMeans:
         for month in months:
             closeness = (-((dep - x) ** 2 + (arr - y) ** 2) for x, y in centres.tolist())
             nearest = position_of_largest(F.array(*closeness))
-            assigned = points.where(F.col("month_start") == month).groupBy(nearest).agg(*sums)
+            assigned = points.where(F.col("month") == month).groupBy(nearest).agg(*sums)
             weights *= self.decay
             for cluster, size, *total in assigned.collect():
                 mass = weights[cluster] * centres[cluster] + total
@@ -70,7 +69,7 @@ class OnlineRegression:
     gradient and curvature at every point of a guessed path, and the steps are replayed on those
     local approximations to give a better path. This is Newton's method on the whole sequence
     (Lim et al., "Parallelizing non-linear sequential models over the sequence length", 2024).
-    It settles in a few scans, and the path that it settles on is the step-by-step one.
+    It usually settles in a few scans, and the path that it settles on is the step-by-step one.
     """
 
     steps: int = 50
@@ -83,11 +82,11 @@ class OnlineRegression:
         """All weights zero."""
         return {"flights": 0, "linear": [0.0] * 3, "logistic": [0.0] * 3}
 
-    def learn(self, state: State, points: DataFrame, months: Sequence[date]) -> Iterator[State]:
+    def learn(self, state: State, points: DataFrame, months: Sequence[int]) -> Iterator[State]:
         """Solve up to a year of updates at a time."""
         for period in itertools.batched(months, _MONTHS_PER_SOLVE):
-            examples = points.where(F.col("month_start").between(period[0], period[-1])).selectExpr(
-                "unix_date(month_start) AS month",
+            examples = points.where(F.col("month").between(period[0], period[-1])).selectExpr(
+                "month",
                 "flights",
                 "1D AS x0",
                 "dep_delay / 60 AS x1",
@@ -117,17 +116,20 @@ class OnlineRegression:
     ) -> np.ndarray:
         rates = np.tile(self._rates(), len(months))
         path = np.tile(start, (len(rates) + 1, 1))
-        # Each scan makes at least one more step exact, so this many always suffice.
-        for _ in rates:
+        settled = 0
+        while settled < len(rates):
             guess = path.copy()
             slopes = _logistic_slopes(
                 examples, dict(zip(months, np.split(guess[:-1], len(months))))
             )
-            for step, (rate, slope) in enumerate(zip(rates, slopes)):
-                gradient = slope[0] + slope[1:] @ (path[step] - guess[step])
-                path[step + 1] = path[step] - rate * gradient
-            if np.allclose(path, guess, rtol=_PATH_TOLERANCE, atol=_PATH_TOLERANCE, equal_nan=True):
-                break
+            for step in range(settled, len(rates)):
+                gradient, curvature = slopes[step, 0], rates[step] * slopes[step, 1:]
+                # An outlier's curvature holds only very near the guess and must not be overshot.
+                correction = curvature @ (path[step] - guess[step]) / max(np.trace(curvature), 1)
+                path[step + 1] = path[step] - rates[step] * gradient - correction
+            # A step is exact once its starting point was guessed right, so every scan settles some.
+            right = np.isclose(path, guess, _PATH_TOLERANCE, _PATH_TOLERANCE, equal_nan=True)
+            settled = len(list(itertools.takewhile(all, right)))
         return path[self.steps :: self.steps]
 
 

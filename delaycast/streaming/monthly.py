@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from delaycast.flights import each_flight
 from delaycast.functions.numbers import is_finite
-from delaycast.functions.times import month_start
-from delaycast.plans.lineage import cached
+from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import Journal
 from delaycast.reporting import report
 from delaycast.sources.tables import small_table
@@ -21,7 +20,7 @@ State = dict[str, Any]
 
 
 class Learner(Protocol):
-    """A model whose whole state is a small JSON document."""
+    """A model whose whole state is a small JSON document. Months are consecutive numbers."""
 
     inputs: Sequence[str]
     columns: str
@@ -29,8 +28,8 @@ class Learner(Protocol):
     def initial_state(self) -> State:
         """The state before the first month."""
 
-    def learn(self, state: State, points: DataFrame, months: Sequence[date]) -> Iterator[State]:
-        """The state after each month. ``points`` counts ``flights`` per month and input."""
+    def learn(self, state: State, points: DataFrame, months: Sequence[int]) -> Iterator[State]:
+        """The state after each month. ``points`` counts ``flights`` per ``month`` and input."""
 
     def describe(self, state: State) -> list[tuple]:
         """A state as rows with the learner's ``columns``."""
@@ -51,7 +50,8 @@ class MonthlyTraining:
         self._grace_months = grace_months
         self._checkpoint = f"{folder}/checkpoint"
         usable = flights.where(F.isnotnull("flight_date") & is_finite(*learner.inputs))
-        self._stream = usable.select("flight_id", month_start(), *learner.inputs)
+        month = 12 * F.year("flight_date") + F.month("flight_date") - 1
+        self._stream = usable.select("flight_id", month.alias("month"), *learner.inputs)
         self._landed = AppendTable(self._spark, f"{folder}/landed", self._stream.schema)
         self._journal = Journal(self._spark, f"{folder}/updates")
 
@@ -73,7 +73,7 @@ class MonthlyTraining:
     def history(self) -> DataFrame:
         """The model after each month applied so far."""
         rows = [
-            (date.fromisoformat(update["month"]), *row)
+            (_first_day(update["month"]), *row)
             for update in self._journal.entries()
             for row in self._learner.describe(update["state"])
         ]
@@ -82,28 +82,27 @@ class MonthlyTraining:
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         self._landed.append(batch, batch_id)
         if last := self._journal.latest():
-            is_late = F.col("month_start") <= date.fromisoformat(last["month"])
+            is_late = F.col("month") <= last["month"]
             if late := self._landed.read_batch(batch_id).where(is_late).count():
                 report("monthly_training", batch=batch_id, reports_for_applied_months=late)
 
     def _apply(self, only_closed: bool) -> None:
         waiting, state = self._landed.read(), self._learner.initial_state()
         if last := self._journal.latest():
-            waiting = waiting.where(F.col("month_start") > date.fromisoformat(last["month"]))
+            waiting = waiting.where(F.col("month") > last["month"])
             state = last["state"]
-        months = sorted(month for (month,) in waiting.select("month_start").distinct().collect())
+        months = sorted(month for (month,) in waiting.select("month").distinct().collect())
         if only_closed:
-            months = [m for m in months if _months_apart(m, months[-1]) > self._grace_months]
+            months = [month for month in months if months[-1] - month > self._grace_months]
         if not months:
             return
-        point = ["month_start", *self._learner.inputs]
-        flights = each_flight(waiting.where(F.col("month_start") <= months[-1]), *point)
-        with cached(flights.groupBy(*point).agg(F.count("*").alias("flights"))) as points:
-            for month, learnt in zip(
-                months, self._learner.learn(state, points, months), strict=True
-            ):
-                self._journal.append({"month": month.isoformat(), "state": learnt})
+        point = ["month", *self._learner.inputs]
+        flights = each_flight(waiting.where(F.col("month") <= months[-1]), *point)
+        points = materialize(flights.groupBy(*point).agg(F.count("*").alias("flights")))
+        for month, learnt in zip(months, self._learner.learn(state, points, months), strict=True):
+            self._journal.append({"month": month, "state": learnt})
 
 
-def _months_apart(earlier: date, later: date) -> int:
-    return 12 * (later.year - earlier.year) + later.month - earlier.month
+def _first_day(month: int) -> date:
+    year, month_of_year = divmod(month, 12)
+    return date(year, month_of_year + 1, 1)

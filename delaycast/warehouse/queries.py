@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from delaycast.flights import NUMERIC_FEATURES, each_flight, usable_flights
 from delaycast.operators.reshaping import union_all
 from delaycast.plans.execution import map_concurrently, run_concurrently
-from delaycast.plans.lineage import cached
+from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import new_folder, unique_name
 from delaycast.sources import avro
 from delaycast.sources.database import Database
@@ -73,15 +73,14 @@ def flight_sparse_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_avro_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight as decoded again from an Avro file and from a stored Avro message."""
     fields = ["flight_date", "carrier", "sched_dep", "arr_delay", "cancelled"]
-    flights = each_flight(read_table(spark, data_dir, "flights"), *fields)
+    flights = materialize(each_flight(read_table(spark, data_dir, "flights"), *fields))
     record, folder = avro.record_type(flights.schema, ["flight_id"]), new_folder(spark, "avro")
-    with cached(flights):
-        encoded = flights.select(avro.encode_message(record).alias("message"))
-        messages, _ = run_concurrently(
-            spark,
-            lambda: publish_table(encoded, f"{folder}/messages"),
-            lambda: avro.write_avro(flights, record, f"{folder}/files"),
-        )
+    encoded = flights.select(avro.encode_message(record).alias("message"))
+    messages, _ = run_concurrently(
+        spark,
+        lambda: publish_table(encoded, f"{folder}/messages"),
+        lambda: avro.write_avro(flights, record, f"{folder}/files"),
+    )
     decoded = avro.decode_message("message", record).alias("flight")
     copies = {
         "file": avro.read_avro(spark, f"{folder}/files", record),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from delaycast.functions.numbers import ceil_share, smallest_count
 from delaycast.operators.joins import Lookup, lookup
 from delaycast.operators.reshaping import union_all
-from delaycast.plans.lineage import cached, materialize
+from delaycast.plans.lineage import materialize, materialize_counted
 
 
 def itemsets_and_rules(
@@ -23,14 +23,11 @@ def itemsets_and_rules(
     total = max(contents.select(basket).distinct().count(), 1)
     needed = smallest_count(min_support, total)
     common = contents.groupBy(item).count().where(F.col("count") >= needed).select(item)
-    baskets = lookup(contents, common, item, how="left_semi").groupBy(basket)
-    with cached(baskets.agg(F.collect_list(item).alias("items"))) as gathered:
-        # Half a basket of slack keeps rounding from moving the threshold.
-        share = (needed - 0.5) / max(gathered.count(), needed)
-        mined = FPGrowth(minSupport=share).fit(gathered).freqItemsets
-        frequent = Lookup(
-            mined.selectExpr("sort_array(items) AS items", "freq AS baskets"), "items"
-        )
+    by_basket = lookup(contents, common, item, how="left_semi").groupBy(basket)
+    baskets, filled = materialize_counted(by_basket.agg(F.collect_list(item).alias("items")))
+    # Half a basket of slack keeps rounding from moving the threshold.
+    mined = FPGrowth(minSupport=(needed - 0.5) / max(filled, needed)).fit(baskets).freqItemsets
+    frequent = Lookup(mined.selectExpr("sort_array(items) AS items", "freq AS baskets"), "items")
 
     splits = frequent.table.withColumn("consequent", F.explode("items")).withColumns(
         {"items": F.array_remove("items", F.col("consequent")), "alone": F.array("consequent")}
