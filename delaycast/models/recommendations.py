@@ -1,103 +1,52 @@
 """Airport recommendations by matrix factorization of users' ratings."""
 
-import math
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.operators.joins import Lookup
-from delaycast.operators.ordering import number_rows
+from delaycast.models.factorization import Factorization
 from delaycast.operators.sampling import is_drawn
-from delaycast.plans.execution import map_concurrently, run_concurrently
-from delaycast.plans.lineage import materialize, materialize_with
+from delaycast.plans.execution import run_concurrently
+from delaycast.plans.lineage import materialize
 from delaycast.reporting import report
 from delaycast.sources.published import publish_table
 from delaycast.vectors.products import best_products
-from delaycast.vectors.transforms import dot
 
-# Each side of a rating, and the column of consecutive numbers that the factorization knows it by.
-_SIDES = {"user_id": "user", "airport": "item"}
-_RATINGS_PER_BLOCK = 5_000_000
+_NAMES = {"user": "user_id", "item": "airport"}
 
 
 def recommend_airports(
     ratings: DataFrame,
     folder: str,
     top: int = 10,
-    rank: int = 10,
-    penalty: float = 0.01,
-    iterations: int = 5,
-    implicit: bool = False,
-    seed: int = DEFAULT_SEED,
+    method: Factorization = Factorization(),
+    held_out_share: float = 0.2,
 ) -> DataFrame:
     """Every rated or recommended user and airport, with ``rating``, ``score`` and ``place``.
 
     ``ratings`` has one row per ``user_id`` and ``airport``. The factors of both sides and each
-    airport's best users are written to ``folder``. A second fit that leaves out a fifth of the
+    airport's best users are published in ``folder``. A second fit that leaves out a share of the
     ratings gives the error that is reported.
     """
     spark = ratings.sparkSession
-    held_out = is_drawn(0.2, seed, *_SIDES)
-    ratings, counts = materialize_with(ratings, ratings=F.count("*"), kept=F.count_if(~held_out))
-    if not counts["ratings"]:
-        raise ValueError("there is no rating to learn from")
-
-    def numbering(side: str) -> Lookup:
-        return Lookup(number_rows(ratings.select(side).distinct(), [side], _SIDES[side]), side)
-
-    users, airports = map_concurrently(spark, numbering, _SIDES)
-    numbered = materialize(airports.attach(users.attach(ratings)))
-    blocks = max(4, math.ceil(counts["ratings"] / _RATINGS_PER_BLOCK))
-    learner = ALS(
-        rank=rank,
-        regParam=penalty,
-        maxIter=iterations,
-        implicitPrefs=implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-
-    def factorize(examples: DataFrame) -> list[Lookup]:
-        model = learner.fit(examples)
-        return [
-            Lookup(
-                factors.toDF("number", "features")
-                .join(numbers.table.toDF("id", "number"), "number")
-                .selectExpr("id", "cast(features AS array<double>) AS vector"),
-                "id",
-            )
-            for factors, numbers in ((model.userFactors, users), (model.itemFactors, airports))
-        ]
+    ratings = materialize(ratings.select(*_NAMES.values(), "rating").toDF(*_NAMES, "rating"))
 
     def validate() -> None:
-        if not counts["kept"]:
-            return
-        scored = _score(ratings.where(held_out), *factorize(numbered.where(~held_out)))
+        held_out = is_drawn(held_out_share, method.seed, "user", "item")
+        scored = method.fit(ratings.where(~held_out)).score(ratings.where(held_out))
         error = scored.selectExpr("sqrt(avg(pow(score - rating, 2)))").first()[0]
         report("recommend_airports", held_out_rmse=error)
 
-    def recommend() -> DataFrame:
-        factors = factorize(numbered)
-        of_users = publish_table(factors[0].table, f"{folder}/user_factors")
-        of_airports = publish_table(factors[1].table, f"{folder}/airport_factors")
-        fans, picks = map_concurrently(
-            spark,
-            lambda per: best_products(of_users, of_airports, top, per).toDF(
-                *_SIDES, "score", "place"
-            ),
-            ["entry", "id"],
-        )
-        publish_table(fans, f"{folder}/best_users")
-        return _score(ratings.join(picks.drop("score"), list(_SIDES), "full"), *factors)
-
-    recommended, _ = run_concurrently(spark, recommend, validate)
-    return recommended.select(*_SIDES, "rating", "score", "place")
+    factors, _ = run_concurrently(spark, lambda: method.fit(ratings), validate)
 
+    def best(per: str) -> DataFrame:
+        matches = best_products(factors.users.table, factors.items.table, top, per)
+        return matches.toDF("user", "item", "score", "place")
 
-def _score(pairs: DataFrame, users: Lookup, airports: Lookup) -> DataFrame:
-    known = users.attach(pairs, "inner", id="user_id", vector="taste")
-    known = airports.attach(known, "inner", id="airport", vector="character")
-    return known.select(*pairs.columns, dot("taste", "character").alias("score"))
+    picks, *_ = run_concurrently(
+        spark,
+        lambda: best("id").drop("score"),
+        lambda: publish_table(best("entry").withColumnsRenamed(_NAMES), f"{folder}/best_users"),
+        lambda: publish_table(factors.users.table, f"{folder}/user_factors"),
+        lambda: publish_table(factors.items.table, f"{folder}/airport_factors"),
+    )
+    scored = factors.score(ratings.join(picks, list(_NAMES), "full"))
+    return scored.select(*_NAMES, "rating", "score", "place").withColumnsRenamed(_NAMES)

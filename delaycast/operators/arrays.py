@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+KeyedRows = tuple[pa.Array, np.ndarray]
+
 
 def type_of(rows: DataFrame, name: str) -> str:
     """A column's type, for the output schema of a Python step that passes the column on."""
@@ -51,3 +54,42 @@ def sum_arrays(
     return {
         key: part["value"].to_numpy() for key, part in totals.sort_values("slot").groupby("key")
     }
+
+
+def sum_arrays_by_id(
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], np.ndarray],
+    finish: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Per ``id``, a ``vector`` computed from the sum of one array per row.
+
+    ``measure`` turns a batch of rows, and ``finish`` a batch of sums, into as many matrix rows.
+    Like a built-in sum it runs before and after the shuffle, and never holds more than a batch.
+    """
+    schema = f"id {type_of(rows, 'id')}, vector array<double>"
+
+    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _sum_runs((batch["id"], measure(batch)) for batch in batches):
+            yield pa.record_batch({"id": ids, "vector": as_vectors(sums)})
+
+    def after_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _sum_runs((batch["id"], as_matrix(batch["vector"])) for batch in batches):
+            yield pa.record_batch({"id": ids, "vector": as_vectors(finish(sums))})
+
+    partials = rows.sortWithinPartitions("id").mapInArrow(before_shuffle, schema)
+    return partials.repartition("id").sortWithinPartitions("id").mapInArrow(after_shuffle, schema)
+
+
+def _sum_runs(blocks: Iterable[KeyedRows]) -> Iterator[KeyedRows]:
+    """Add up the matrix rows of each run of equal ids, also where a run spans blocks."""
+    open_id = open_sum = None
+    for ids, values in blocks:
+        if open_id is not None:
+            ids, values = pa.concat_arrays([open_id, ids]), np.vstack([open_sum, values])
+        runs = pc.run_end_encode(ids)
+        sums = np.add.reduceat(values, np.append(0, runs.run_ends.to_numpy()[:-1]))
+        open_id, open_sum = runs.values[-1:], sums[-1:]
+        if len(sums) > 1:
+            yield runs.values[:-1], sums[:-1]
+    if open_id is not None:
+        yield open_id, open_sum

@@ -102,7 +102,7 @@ def onward_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
         lambda: onward(["dest"], "events", "first", "second"),
         lambda: onward(["dest", "carrier"], "events AS own_events"),
     )
-    # A round trip with a faulty timetable can lie within its own range.
+    # A flight back to its own origin with a faulty timetable can lie within its own range.
     in_own_range = F.col("leaves").between(F.col("time"), F.col("time") + width)
     counts_itself = F.coalesce(F.expr("origin = dest") & in_own_range, F.lit(False))
 

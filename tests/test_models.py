@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 
 from delaycast.flights import usable_flights
 from delaycast.models import linear, queries, risk
+from delaycast.models.factorization import Factorization
 from delaycast.sources.published import load_model
 from delaycast.sources.tables import read_table, small_table
 from tests.support import (
@@ -288,3 +289,21 @@ def test_recommendations(spark, data_dir, reported):
         assert [row["place"] for row in own if row["place"]] == list(range(1, 11))
         assert (np.diff(column(own, "score")) <= 0).all()
     assert reported("recommend_airports")[0]["held_out_rmse"] > 0
+
+
+@pytest.mark.parametrize("confidence", [None, 2.0])
+def test_item_factors_solve_their_weighted_least_squares(spark, confidence):
+    matrix = np.random.default_rng(1).integers(0, 4, (20, 6)).astype(float)
+    cells = [(user, item, matrix[user, item]) for user, item in np.argwhere(matrix).tolist()]
+    ratings = small_table(spark, cells, "user int, item int, rating double")
+    factors = Factorization(rank=3, iterations=2, confidence=confidence).fit(ratings)
+    users, items = (
+        column(rows_of(side.table.orderBy("id")), "vector")
+        for side in (factors.users, factors.items)
+    )
+    for given, vector in zip(matrix.T, items, strict=True):
+        weights, targets = (1 + confidence * given, given > 0) if confidence else (given > 0, given)
+        ridge = 0.01 * np.count_nonzero(given) * np.eye(3)
+        assert np.allclose(
+            ((users.T * weights) @ users + ridge) @ vector, users.T @ (weights * targets)
+        )

@@ -45,9 +45,11 @@ def odd_model(spark, odd_dir, tmp_path_factory):
 def expected_requests(data_dir, learnt_from):
     """Each message by id, with the status that it should get from a model of those flights."""
     requests = run_sql(sql_path(queries.request_intake_stream).read_text(), data_dir).to_pylist()
-    judge = status_under(learnt_from)
+    status = status_under(learnt_from)
     return {
-        row["message_id"]: {**row, "status": judge(row) if row["status"] == "ok" else row["status"]}
+        row["message_id"]: {
+            **row, "status": status(row) if row["status"] == "ok" else row["status"]
+        }
         for row in requests
     }
 
