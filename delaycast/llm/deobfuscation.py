@@ -29,9 +29,11 @@ _SIGN_IN_WORD_COST = 3.0
 _DOUBLING_COST = 8.0
 _STRETCHING_COST = 0.5
 _SPLIT_COST = 9.0
-# The gaps between three or more single characters are more likely inside a word than not.
+# The gaps between three or more single characters more likely lie inside a word than between
+# two, the more so if they are not spaces.
 _SPELLING_OUT_COST = 0.0
-_BREAK_IN_SPELLING_COST = 5.0
+_SPACE_IN_SPELLING_COST = 1.5
+_MARK_IN_SPELLING_COST = 5.0
 _WIDEST_GAP = 3
 # A longer run of doubtful characters is decoded in pieces, which bounds the steps per block.
 _LATTICE_STEPS = 96
@@ -173,8 +175,9 @@ class Restorer:
         letters = self.alphabet.lookalikes.take(codes, axis=1, mode="clip")
         out_of_place = (letters[0] > 0) & ~np.isin(codes, list(map(ord, _PUNCTUATION)))
         spelled_out = lattice.drop_costs[places] == _SPELLING_OUT_COST
+        gap_costs = np.where(codes == ord(" "), _SPACE_IN_SPELLING_COST, _MARK_IN_SPELLING_COST)
         costs = [
-            out_of_place * _SIGN_IN_WORD_COST + spelled_out * _BREAK_IN_SPELLING_COST,
+            out_of_place * _SIGN_IN_WORD_COST + spelled_out * gap_costs,
             *np.where(letters > 0, _SUBSTITUTION_COST, np.inf),
             lattice.drop_costs[places],
         ]
