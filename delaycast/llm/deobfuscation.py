@@ -151,8 +151,7 @@ class Restorer:
         spaces = gaps[on_one_line & (widths == 1)]
         for places, cost in ((spaces, _SPLIT_COST), (repeats, _DOUBLING_COST)):
             drop_costs[places[self._gain_of_dropping(grams, places) > cost]] = cost
-        is_third = codes[repeats] == codes[repeats - 2]
-        stretched = is_third | (codes[repeats] == codes[repeats + 1]) | is_sign[repeats]
+        stretched = (codes[repeats] == codes[repeats - 2]) | (codes[repeats] == codes[repeats + 1])
         drop_costs[repeats[stretched]] = _STRETCHING_COST
 
         alone = ends - starts == 1
