@@ -2,8 +2,9 @@
 
 import string
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.columns import ColumnOrName, as_column
@@ -23,9 +24,14 @@ def lower_ascii(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark drops a write's shuffle files as soon as the write is done."""
+    return session_settings(spark, _RELEASE_SHUFFLES)
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage and let Spark drop the shuffles that led to them."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    """Write the rows to shared storage, without keeping the shuffles that led to them."""
+    with releasing_shuffles(rows.sparkSession):
         return scratch_table(rows)
 
 

@@ -1,9 +1,9 @@
 """A positional inverted index of a corpus, searched for phrases with built-in functions alone.
 
-The index is partitioned by document and sorted by term within each file, so building it shuffles
-nothing and the commonest word is spread like any other. A search reads only the lists of each
-phrase's rarest terms, moves them by the terms' offsets and intersects them. The few places that
-are left are checked against the documents' own words.
+Documents are dealt into segments, and each segment's postings are sorted by term. No posting is
+shuffled to build the index, and the commonest word is spread like any other. A search picks the
+lists of each phrase's rarest terms, moves them by the terms' offsets and intersects them. The few
+places that are left are checked against the documents' own words.
 """
 
 from dataclasses import dataclass
@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.columns import ColumnOrName, evaluated_once
-from delaycast.llm.corpus import id_and_text, lower_ascii, settle
+from delaycast.llm.corpus import id_and_text, lower_ascii, releasing_shuffles, settle
 from delaycast.operators.joins import Lookup, lookup
 from delaycast.plans.lineage import materialize
+from delaycast.plans.sizing import shuffle_partitions
 from delaycast.plans.storage import scratch_folder
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 _POSTINGS = "term bigint, doc bigint, position int"
+# While they are sorted, postings take about ten times the memory of their text.
+_SEGMENTS_PER_TASK = 3
 
 
 def raw_words(text: ColumnOrName) -> Column:
@@ -48,13 +51,15 @@ class PhraseIndex:
     ) -> "PhraseIndex":
         """Index every word of every text, at a new ``path`` or else for this session only."""
         path = path or f"{scratch_folder(docs.sparkSession)}/postings"
-        rows = id_and_text(docs, id_col, text_col)
+        segments = _SEGMENTS_PER_TASK * shuffle_partitions(docs.sparkSession)
+        rows = id_and_text(docs, id_col, text_col).repartition(segments, _doc_hash())
         split = rows.select(_doc_hash().alias("doc"), raw_words("text").alias("words"))
         # An outer generator keeps the optimizer from splitting each text again in a filter.
         tokens = split.select("doc", F.posexplode_outer("words").alias("position", "word"))
         term = F.xxhash64(_folded(F.col("word"))).alias("term")
         postings = tokens.where("word IS NOT NULL").select(term, "doc", "position")
-        postings.sortWithinPartitions("term").write.parquet(path)
+        with releasing_shuffles(docs.sparkSession):
+            postings.sortWithinPartitions("term").write.parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word window of a benchmark item."""
     checker = Decontaminator(read_corpus_table(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return checker.report(_documents(spark, data_dir)).select(
+    return checker.report(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "n_hit",
