@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delaycast.plans.storage import is_local
+
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.delaycast.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -18,10 +20,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions for layouts that Spark cannot adapt at run time.
 
-    That is the session's number if it chose one, else one per core.
+    That is the session's number. Only a local session, whose cores cannot grow, gets one per core
+    if it chose none.
     """
-    chosen = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def row_bytes(rows: DataFrame) -> Column:

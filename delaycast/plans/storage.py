@@ -1,12 +1,15 @@
 """Folders and small documents on any file system that Spark can reach."""
 
 import json
-import tempfile
+import os
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+LOCAL_FOLDER_VARIABLE = "DELAYCAST_LOCAL_FOLDER"
+OUTPUT_SETTING = "spark.delaycast.outputDir"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -17,7 +20,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting. It uses the folder in the environment
+    variable ``DELAYCAST_LOCAL_FOLDER``, or else one inside its warehouse.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -25,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="delaycast-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/checkpoints"
     if not active:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -37,13 +42,14 @@ def unique_name(label: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a fresh folder in shared storage."""
-    return f"{shared_root(spark)}/{unique_name(label)}"
+    """The path of a fresh folder for lasting output, under the output root if one is set."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or shared_root(spark)
+    return f"{root.rstrip('/')}/{unique_name(label)}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a fresh folder in shared storage that is removed when the application ends."""
-    path = new_folder(spark, "scratch")
+    path = f"{shared_root(spark)}/{unique_name('scratch')}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
