@@ -1,23 +1,45 @@
 """A running significance test between the two arms of a page layout experiment."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from threading import Event
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.functions.columns import named
 from delaycast.functions.distributions import student_p_value
 from delaycast.functions.numbers import is_finite, steady_mean, steady_variance
+from delaycast.functions.times import MINUTE, from_micros, to_micros
 from delaycast.operators.ordering import scan_in_order, sum_before
 from delaycast.operators.reshaping import without_noise
+from delaycast.plans.lineage import materialize_with
 from delaycast.streaming.job import StreamJob
-from delaycast.streaming.sinks import AppendTable, keep_current
-from delaycast.streaming.windows import DEFAULT_HORIZON, by_arrival, time_window, window_start
+from delaycast.streaming.sinks import RevisedTable, keep_current
+from delaycast.streaming.windows import by_arrival, time_window, window_start
 
 TEST_SCHEMA = """
     minute_start timestamp_ntz, n_new bigint, n_old bigint, mean_new double, mean_old double,
     t_statistic double, freedom double, p_value double, significant boolean"""
 _ARMS = {"new": True, "old": False}
+_MONITOR_SCHEMA = """
+    method string, url string, minute_start timestamp_ntz, n_new bigint, n_old bigint,
+    t_statistic double, freedom double, p_value double"""
+_NEW, _OLD = (f"try_divide(scatter_{arm}, n_{arm} * (n_{arm} - 1D))" for arm in _ARMS)
+# Each method's squared standard error and degrees of freedom.
+_METHODS = {
+    "welch": (
+        f"{_NEW} + {_OLD}",
+        f"try_divide(pow({_NEW} + {_OLD}, 2), "
+        f"try_divide(pow({_NEW}, 2), n_new - 1) + try_divide(pow({_OLD}, 2), n_old - 1))",
+    ),
+    "student": (
+        "try_divide((scatter_new + scatter_old) * (n_new + n_old), "
+        "(n_new + n_old - 2D) * n_new * n_old)",
+        "n_new + n_old - 2",
+    ),
+}
 
 
 def layout_test(
@@ -25,35 +47,112 @@ def layout_test(
     folder: str,
     level: float = 0.05,
     stop_when_significant: bool = False,
-    horizon: str | None = DEFAULT_HORIZON,
+    horizon: str | None = None,
 ) -> StreamJob:
     """After each batch, publish Welch's test of ``load_ms`` as it stood at each minute's end.
 
     The stream keeps only count, mean and spread per minute and arm.
     """
-    moments = (
+    job = keep_current(_minute_moments(views, horizon), ["minute_start", "new_layout"], folder)
+    tests = RevisedTable(views.sparkSession, f"{folder}/tests", TEST_SCHEMA, ["minute_start"])
+    decided = Event()
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        is_affected = _store_moments(job, changed, batch_id)
+        if decided.is_set():
+            return
+        tests.revise(_welch_test(_running_moments(job.result()).where(is_affected()), level), batch_id)
+        if stop_when_significant and not tests.read().where("significant").isEmpty():
+            decided.set()
+
+    return replace(job, sink=publish, result=tests.read, is_done=decided.is_set)
+
+
+def page_layout_monitor(
+    views: DataFrame,
+    folder: str,
+    warm_up_until: datetime,
+    minutes: int = 10,
+    methods: Sequence[str] = ("welch", "student"),
+) -> StreamJob:
+    """Test each page's ``load_ms`` over the last ``minutes``, at every minute in which it is viewed.
+
+    Views received during the warm-up do not count. ``welch`` keeps the arms' variances apart and
+    ``student`` pools them. A batch publishes the tests from its earliest minute on.
+    """
+    if not methods or set(methods) - set(_METHODS) or minutes < 1:
+        raise ValueError(f"choose methods from {list(_METHODS)} and a window of a minute or more")
+    kept = views.where(F.col("received_at") >= _moment(warm_up_until)).dropna(subset="url")
+    key = ["url", "minute_start"]
+    job = keep_current(_minute_moments(kept, None, "url"), [*key, "new_layout"], folder)
+    tests = RevisedTable(views.sparkSession, f"{folder}/tests", _MONITOR_SCHEMA, ["method", *key])
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        is_affected = _store_moments(job, changed, batch_id)
+        recent = job.result().where(is_affected(minutes))
+        arms = _sliding_moments(recent, minutes).where(is_affected())
+        variants = (
+            f"named_struct('method', '{name}', 'error', {error}, 'freedom', double({freedom}))"
+            for name, (error, freedom) in _METHODS.items()
+            if name in methods
+        )
+        each = arms.select("*", F.expr(f"inline(array({', '.join(variants)}))"))
+        is_testable = F.expr("n_new > 1 AND n_old > 1 AND error > 0")
+        statistic = F.when(is_testable, F.expr("(mean_new - mean_old) / sqrt(error)"))
+        freedom = F.when(is_testable, F.col("freedom"))
+        figures = {"t_statistic": statistic, "freedom": freedom}
+        figures["p_value"] = student_p_value(statistic, freedom)
+        tested = each.select("method", *key, "n_new", "n_old", *named(figures))
+        tests.revise(without_noise(tested), batch_id)
+
+    return replace(job, sink=publish, result=tests.read)
+
+
+def _moment(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def _minute_moments(views: DataFrame, horizon: str | None, *by: str) -> DataFrame:
+    return (
         by_arrival(views.where(F.isnotnull("new_layout") & is_finite("load_ms")), horizon)
-        .groupBy(time_window(60), "new_layout")
+        .groupBy(time_window(60), "new_layout", *by)
         .agg(
             F.count("*").alias("n"),
             steady_mean("load_ms").alias("mean"),
             steady_variance("load_ms").alias("variance"),
         )
-        .select(window_start().alias("minute_start"), "new_layout", "n", "mean", "variance")
+        .select(window_start().alias("minute_start"), "new_layout", *by, "n", "mean", "variance")
     )
-    job = keep_current(moments, ["minute_start", "new_layout"], folder)
-    tests = AppendTable(views.sparkSession, f"{folder}/tests", TEST_SCHEMA)
-    decided = Event()
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        job.sink(changed, batch_id)
-        if decided.is_set():
-            return
-        tests.append(_welch_test(_running_moments(job.result()), level), batch_id)
-        if stop_when_significant and not tests.read_last_batch().where("significant").isEmpty():
-            decided.set()
 
-    return replace(job, sink=publish, result=tests.read_last_batch, is_done=decided.is_set)
+def _store_moments(job: StreamJob, changed: DataFrame, batch_id: int) -> Callable[..., Column]:
+    """Store a batch; return a test for the minutes from so many before its earliest one on."""
+    changed, figures = materialize_with(changed, earliest=F.min(to_micros("minute_start")))
+    job.sink(changed, batch_id)
+    earliest = F.lit(figures["earliest"]).cast("bigint")
+    return lambda before=0: F.col("minute_start") >= from_micros(earliest - before * MINUTE)
+
+
+def _sliding_moments(moments: DataFrame, minutes: int) -> DataFrame:
+    """Per page and viewed minute, each arm's ``n``, ``mean`` and ``scatter`` over the window."""
+    copies = moments.withColumn("age", F.explode(F.lit(list(range(minutes)))))
+    window_end = from_micros(to_micros("minute_start") + F.col("age").cast("bigint") * MINUTE)
+    figures = []
+    for arm, is_new in _ARMS.items():
+        n, mean = (F.when(F.col("new_layout") == is_new, F.col(name)) for name in ("n", "mean"))
+        overall = F.least(F.greatest(F.sum(n * mean) / F.sum(n), F.min(mean)), F.max(mean))
+        figures += [
+            F.coalesce(F.sum(n), F.lit(0)).alias(f"n_{arm}"),
+            overall.alias(f"mean_{arm}"),
+            F.collect_list(F.when(n > 0, F.struct("n", "mean", "variance"))).alias(f"parts_{arm}"),
+        ]
+    windows = copies.groupBy("url", window_end.alias("minute_start")).agg(
+        F.min("age").alias("age"), *figures
+    )
+    scatter = "aggregate(parts_{0}, 0D, (s, p) -> s + p.n * (p.variance + pow(p.mean - mean_{0}, 2)))"
+    return windows.where("age = 0").withColumns(
+        {f"scatter_{arm}": F.expr(scatter.format(arm)) for arm in _ARMS}
+    )
 
 
 def _running_moments(moments: DataFrame) -> DataFrame:

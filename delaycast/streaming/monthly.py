@@ -1,17 +1,17 @@
 """Models that learn from a stream of flights, one calendar month at a time."""
 
+import bisect
 from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.flights import each_flight
 from delaycast.functions.numbers import is_finite
 from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import Journal
-from delaycast.reporting import report
 from delaycast.sources.tables import small_table
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import AppendTable
@@ -35,13 +35,77 @@ class Learner(Protocol):
         """A state as rows with the learner's ``columns``."""
 
 
+class MonthlyModel:
+    """A learner's saved state after each month, kept equal to learning the months in order."""
+
+    def __init__(self, spark: SparkSession, learner: Learner, folder: str):
+        self._learner = learner
+        self._journal = Journal(spark, f"{folder}/updates")
+        self._tallies = AppendTable(spark, f"{folder}/tallies", "month int, count bigint")
+
+    def states(self) -> dict[int, State]:
+        """The state after each month that has been applied, in order."""
+        return {update["month"]: update["state"] for update in self._updates()}
+
+    def states_before(self, months: Sequence[int]) -> list[State]:
+        """The state that the earlier months left for each of some months."""
+        states = self.states()
+        applied, sequence = list(states), [self._learner.initial_state(), *states.values()]
+        return [sequence[bisect.bisect_left(applied, month)] for month in months]
+
+    def announce(self, batch: DataFrame, batch_id: int) -> None:
+        """Note how many usable reports a landed batch has for each month."""
+        self._tallies.append(self._usable(batch).groupBy("month").count(), batch_id)
+
+    def catch_up(self, landed: DataFrame, grace_months: int | None = None) -> None:
+        """Learn from the first month whose reports have changed on, starting from the state before.
+
+        With ``grace_months``, a new month waits until one more than that much later has been seen.
+        """
+        reports = dict(self._tallies.read().groupBy("month").sum("count").collect())
+        months, updates = sorted(reports), self._updates()
+        if months and grace_months is not None:
+            applied = updates[-1]["month"] if updates else -1
+            due = max(months[-1] - grace_months - 1, applied)
+            months = [month for month in months if month <= due]
+        state = self._learner.initial_state()
+        for update in updates:
+            if (update["month"], update["reports"]) != (months[0], reports[months[0]]):
+                break
+            state, months = update["state"], months[1:]
+        if not months:
+            return
+        point = ["month", *self._learner.inputs]
+        waiting = self._usable(landed).where(F.col("month").between(months[0], months[-1]))
+        counts = each_flight(waiting, *point).groupBy(*point).agg(F.count("*").alias("flights"))
+        states = self._learner.learn(state, materialize(counts), months)
+        for month, learnt in zip(months, states, strict=True):
+            self._journal.append({"month": month, "reports": reports[month], "state": learnt})
+
+    def _usable(self, flights: DataFrame) -> DataFrame:
+        return flights.where(is_finite(*self._learner.inputs))
+
+    def _updates(self) -> list[dict]:
+        """The entries in force. One for a month voids those for that month and later ones."""
+        updates = []
+        for entry in self._journal.entries():
+            updates = [*(kept for kept in updates if kept["month"] < entry["month"]), entry]
+        return updates
+
+
+def by_month(flights: DataFrame, *columns: str) -> DataFrame:
+    """The dated flights' ``flight_id``, their ``month`` as a consecutive number, and columns."""
+    month = 12 * F.year("flight_date") + F.month("flight_date") - 1
+    return flights.dropna(subset="flight_date").select("flight_id", month.alias("month"), *columns)
+
+
 class MonthlyTraining:
-    """Feeds a learner the dated flights with finite inputs, in month order and each month once.
+    """Feeds a learner the dated flights with finite inputs, in month order.
 
     Batches and months need not line up. Each batch is landed in ``<folder>/landed``, and a month
     is applied once a flight more than ``grace_months`` later has been seen, or when
-    :meth:`finish` declares the input complete. Flights for a month that has been applied stay in
-    the landed table and are reported. The state is saved after every month.
+    :meth:`finish` declares the input complete. A flight for a month that has been applied makes
+    the learner go back to the state before that month, so no flight is lost to its lateness.
     """
 
     def __init__(self, flights: DataFrame, learner: Learner, folder: str, grace_months: int = 1):
@@ -49,58 +113,37 @@ class MonthlyTraining:
         self._learner = learner
         self._grace_months = grace_months
         self._checkpoint = f"{folder}/checkpoint"
-        usable = flights.where(F.isnotnull("flight_date") & is_finite(*learner.inputs))
-        month = 12 * F.year("flight_date") + F.month("flight_date") - 1
-        self._stream = usable.select("flight_id", month.alias("month"), *learner.inputs)
+        self._stream = by_month(flights.where(is_finite(*learner.inputs)), *learner.inputs)
         self._landed = AppendTable(self._spark, f"{folder}/landed", self._stream.schema)
-        self._journal = Journal(self._spark, f"{folder}/updates")
+        self._model = MonthlyModel(self._spark, learner, folder)
 
     def job(self) -> StreamJob:
         """The live job, which applies each month as it closes."""
 
         def land_and_learn(batch: DataFrame, batch_id: int) -> None:
             self._land(batch, batch_id)
-            self._apply(only_closed=True)
+            self._model.catch_up(self._landed.read(), self._grace_months)
 
         return StreamJob(self._stream, land_and_learn, self._checkpoint, self.history)
 
     def finish(self) -> DataFrame:
         """Take in what has arrived, apply all months including the last, and return the history."""
         StreamJob(self._stream, self._land, self._checkpoint, self.history).run()
-        self._apply(only_closed=False)
+        self._model.catch_up(self._landed.read())
         return self.history()
 
     def history(self) -> DataFrame:
         """The model after each month applied so far."""
         rows = [
-            (_first_day(update["month"]), *row)
-            for update in self._journal.entries()
-            for row in self._learner.describe(update["state"])
+            (_first_day(month), *row)
+            for month, state in self._model.states().items()
+            for row in self._learner.describe(state)
         ]
         return small_table(self._spark, rows, f"month_start date, {self._learner.columns}")
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         self._landed.append(batch, batch_id)
-        if last := self._journal.latest():
-            is_late = F.col("month") <= last["month"]
-            if late := self._landed.read_batch(batch_id).where(is_late).count():
-                report("monthly_training", batch=batch_id, reports_for_applied_months=late)
-
-    def _apply(self, only_closed: bool) -> None:
-        waiting, state = self._landed.read(), self._learner.initial_state()
-        if last := self._journal.latest():
-            waiting = waiting.where(F.col("month") > last["month"])
-            state = last["state"]
-        months = sorted(month for (month,) in waiting.select("month").distinct().collect())
-        if only_closed:
-            months = [month for month in months if months[-1] - month > self._grace_months]
-        if not months:
-            return
-        point = ["month", *self._learner.inputs]
-        flights = each_flight(waiting.where(F.col("month") <= months[-1]), *point)
-        points = materialize(flights.groupBy(*point).agg(F.count("*").alias("flights")))
-        for month, learnt in zip(months, self._learner.learn(state, points, months), strict=True):
-            self._journal.append({"month": month, "state": learnt})
+        self._model.announce(self._landed.read_batch(batch_id), batch_id)
 
 
 def _first_day(month: int) -> date:

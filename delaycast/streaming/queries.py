@@ -1,5 +1,7 @@
 """The streaming jobs run over the tables of a data folder until they have caught up."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from delaycast.plans.execution import run_concurrently
 from delaycast.plans.storage import new_folder
 from delaycast.sources.tables import read_table, stream_table
 from delaycast.streaming import sessions, traffic, words
-from delaycast.streaming.experiments import layout_test
+from delaycast.streaming.experiments import layout_test, page_layout_monitor
 from delaycast.streaming.learners import OnlineKMeans, OnlineRegression
 from delaycast.streaming.monthly import MonthlyTraining
 from delaycast.streaming.retries import first_sightings
+from delaycast.streaming.scoring import online_scoring
+
+WARM_UP_UNTIL = datetime(2024, 2, 29, 23, 5)
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +126,17 @@ def stream_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.finish().select("model", "month_start", "flights", *weights)
 
 
+def stream_page_layout_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's and Student's test of each page's load time over a sliding ten minutes."""
+    folder = new_folder(spark, "layout_monitor")
+    return page_layout_monitor(_views(spark, data_dir), folder, WARM_UP_UNTIL).drain()
+
+
+def stream_online_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight scored by the online models as the months before its own left them."""
+    flights = stream_table(spark, data_dir, "flights")
+    return online_scoring(flights, new_folder(spark, "online_scores")).drain()
+
+
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "page_views")

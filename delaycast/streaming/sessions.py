@@ -51,7 +51,8 @@ def gap_sessions(
     grouped = timed.groupBy("user_id", F.session_window("time", f"{gap_seconds} seconds")).count()
     span = _span(from_instant("session_window.start"), from_instant("session_window.end"))
     sessions = grouped.select("user_id", *span, F.col("count").alias("views"))
-    table = AppendTable(views.sparkSession, f"{folder}/output", sessions.schema)
+    snapshots = {} if lateness else {"fan_in": None}
+    table = AppendTable(views.sparkSession, f"{folder}/output", sessions.schema, **snapshots)
     return StreamJob(
         sessions,
         table.append,
@@ -78,7 +79,7 @@ def close_or_gap_sessions(
     """
     spark = events.sparkSession
     gap = gap_seconds * SECOND
-    pending = AppendTable(spark, f"{folder}/pending", _FRAGMENT_SCHEMA)
+    pending = AppendTable(spark, f"{folder}/pending", _FRAGMENT_SCHEMA, fan_in=None)
     output = AppendTable(spark, f"{folder}/output", SESSION_SCHEMA)
     counts = (
         F.isnotnull("user_id")

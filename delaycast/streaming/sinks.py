@@ -2,9 +2,15 @@
 
 A batch is written to a folder named after its id and then marked as committed. Readers see
 committed folders only, so a stop during a write leaves no trace and a replay changes nothing.
+
+Every ``fan_in`` batches are merged into one folder, and so on upwards, so both the folders that a
+reader opens and the times that a row is rewritten grow with the logarithm of the number of batches.
+Jobs that write to one table each number their batches in a ``lane`` of their own.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,69 +20,107 @@ from delaycast.plans.storage import children, exists, write_document
 from delaycast.sources.tables import small_table
 from delaycast.streaming.job import StreamJob
 
+_FOLDER_NAME = re.compile(r"(?:merged-)?([a-z]+)-(\d+)(?:-(\d+))?")
+
 
+@dataclass(frozen=True)
 class _CommittedFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._format = file_format
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    file_format: str
+    fan_in: int | None
+    lane: str
+
+    def name(self, batch_id: int) -> str:
+        return f"{self.lane}-{batch_id:010d}"
 
     def names(self) -> list[str]:
-        markers = children(self._spark, f"{self._path}/_committed")
+        markers = children(self.spark, f"{self.path}/_committed")
         return [name for name in markers if not name.startswith("_")]
 
-    def add(self, name: str, rows: DataFrame) -> None:
-        marker = f"{self._path}/_committed/{name}"
-        if exists(self._spark, marker):
+    def live(self) -> list[str]:
+        """The folders that no merge has replaced."""
+        live, covered = [], {}
+        for name in sorted(self.names(), key=lambda name: (_span(name)[:2], -_span(name)[2])):
+            lane, first, last = _span(name)
+            if first > covered.get(lane, -1):
+                live.append(name)
+                covered[lane] = last
+        return live
+
+    def add(self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        if not self._commit(self.name(batch_id), rows):
             # A stateful stream advances its state only while the batch is being read.
             rows.write.format("noop").mode("append").save()
-            return
-        rows.write.format(self._format).mode("overwrite").save(f"{self._path}/{name}")
-        write_document(self._spark, marker, {})
+        span = 1
+        while self.fan_in and (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            first = batch_id + 1 - span
+            low, high = (self.lane, first), (self.lane, batch_id)
+            parts = self.read([name for name in self.live() if low <= _span(name)[:2] <= high])
+            self._commit(f"merged-{self.name(first)}-{batch_id:010d}", merge(parts))
 
     def read(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            return small_table(self._spark, [], self._schema)
-        paths = [f"{self._path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).format(self._format).load(paths)
+            return small_table(self.spark, [], self.schema)
+        paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).format(self.file_format).load(paths)
+
+    def _commit(self, name: str, rows: DataFrame) -> bool:
+        marker = f"{self.path}/_committed/{name}"
+        if exists(self.spark, marker):
+            return False
+        rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{name}")
+        write_document(self.spark, marker, {})
+        return True
+
+
+def _span(name: str) -> tuple[str, int, int]:
+    lane, first, last = _FOLDER_NAME.fullmatch(name).groups()
+    return lane, int(first), int(last or first)
 
 
 class AppendTable:
-    """The rows of all batches."""
+    """The rows of all batches. Pass ``fan_in=None`` if batches are only ever read one by one."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        fan_in: int | None = 16,
+        lane: str = "batch",
     ):
-        self._folders = _CommittedFolders(spark, path, schema, file_format)
+        self._folders = _CommittedFolders(spark, path, schema, file_format, fan_in, lane)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch unless it is there already."""
-        self._folders.add(self._name(batch_id), batch)
+        self._folders.add(batch, batch_id, merge=lambda rows: rows)
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self._folders.read(self._folders.names())
+        return self._folders.read(self._folders.live())
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has been committed."""
+        return self._folders.name(batch_id) in self._folders.names()
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one committed batch; none for the id before the first."""
-        return self._folders.read([self._name(batch_id)] if batch_id >= 0 else [])
+        return self._folders.read([self._folders.name(batch_id)] if batch_id >= 0 else [])
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the newest batch, for streams that publish their whole result each time."""
-        return self._folders.read(self._folders.names()[-1:])
-
-    @staticmethod
-    def _name(batch_id: int) -> str:
-        return f"batch-{batch_id:010d}"
+        return self.read_batch(max((_span(name)[2] for name in self._folders.names()), default=-1))
 
 
 class UpsertTable:
     """One current row per key: the one with the highest ``version``, whenever it arrived.
 
-    An upsert writes only its own rows, and reading picks the winners. Every ``fan_in`` batches
-    are merged into one folder, and so on upwards, so both the folders that a reader opens and
-    the times that a row is rewritten grow with the logarithm of the number of batches.
+    An upsert writes only its own rows, and reading picks the winners.
     """
 
     def __init__(
@@ -87,34 +131,26 @@ class UpsertTable:
         key: Sequence[str],
         version: Sequence[str],
         fan_in: int = 16,
+        lane: str = "batch",
     ):
-        self._folders = _CommittedFolders(spark, path, schema, "parquet")
+        self._folders = _CommittedFolders(spark, path, schema, "parquet", fan_in, lane)
         self._key = key
         self._version = version
-        self._fan_in = fan_in
 
     def upsert(self, batch: DataFrame, batch_id: int, keys_are_unique: bool = False) -> None:
         """Offer a batch of rows; each replaces its key's row only if it is newer."""
         rows = batch if keys_are_unique else self._winners(batch)
-        self._folders.add(self._name(batch_id, batch_id), rows)
-        span = 1
-        while (batch_id + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        if span > 1:
-            first = batch_id + 1 - span
-            parts = [self._name(*part) for part in self._live() if first <= part[0] <= batch_id]
-            self._folders.add(self._name(first, batch_id), self._winners(self._folders.read(parts)))
+        self._folders.add(rows, batch_id, merge=self._winners)
 
     def read(self) -> DataFrame:
         """The current row of every key. A filter on the key reaches the files."""
-        live = [self._name(*part) for part in self._live()]
+        live = self._folders.live()
         rows = self._folders.read(live)
         return self._winners(rows) if len(live) > 1 else rows
 
     def superseded(self) -> list[str]:
         """Folders that merges have replaced, which a retention job may remove."""
-        live = {self._name(*part) for part in self._live()}
-        return [name for name in self._folders.names() if name not in live]
+        return sorted(set(self._folders.names()) - set(self._folders.live()))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         rest = [name for name in rows.columns if name not in self._key]
@@ -122,17 +158,24 @@ class UpsertTable:
         winners = rows.groupBy(*self._key).agg(winner).select(*self._key, "_winner.*")
         return winners.select(*rows.columns)
 
-    def _live(self) -> list[tuple[int, int]]:
-        spans = [tuple(map(int, name.split("-")[1:])) for name in self._folders.names()]
-        live = []
-        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if not live or first > live[-1][1]:
-                live.append((first, last))
-        return live
 
-    @staticmethod
-    def _name(first: int, last: int) -> str:
-        return f"batches-{first:010d}-{last:010d}"
+class RevisedTable:
+    """One row per key: the one that the latest batch to mention the key gave it."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+    ):
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+        self._table = UpsertTable(spark, path, fields.add("_batch", "long"), key, ["_batch"])
+
+    def revise(self, changed: DataFrame, batch_id: int) -> None:
+        """Add or replace rows, of which there is one per key."""
+        stamped = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+        self._table.upsert(stamped, batch_id, keys_are_unique=True)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read().drop("_batch")
 
 
 def append_to(rows: DataFrame, folder: str) -> StreamJob:
@@ -146,18 +189,12 @@ def keep_current(aggregates: DataFrame, key: Sequence[str], folder: str) -> Stre
 
     Each batch writes only the groups that it changed, and open windows are visible at once.
     """
-    schema = StructType(list(aggregates.schema)).add("_batch", "long")
-    table = UpsertTable(aggregates.sparkSession, f"{folder}/output", schema, key, ["_batch"])
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
-        table.upsert(stamped, batch_id, keys_are_unique=True)
-
+    table = RevisedTable(aggregates.sparkSession, f"{folder}/output", aggregates.schema, key)
     return StreamJob(
         aggregates,
-        publish,
+        table.revise,
         f"{folder}/checkpoint",
-        result=lambda: table.read().drop("_batch"),
+        result=table.read,
         output_mode="update",
         # A batch without input changes no group; old state leaves with the next real batch.
         settings={"spark.sql.streaming.noDataMicroBatches.enabled": False},

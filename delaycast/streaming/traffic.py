@@ -13,20 +13,14 @@ from delaycast.operators.reshaping import union_all
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.retries import thin_out
 from delaycast.streaming.sinks import AppendTable, append_to, keep_current
-from delaycast.streaming.windows import (
-    DEFAULT_HORIZON,
-    by_arrival,
-    is_timely,
-    time_window,
-    window_start,
-)
+from delaycast.streaming.windows import by_arrival, is_timely, time_window, window_start
 
 
 def page_counts(
     views: DataFrame,
     folder: str,
     windows: Sequence[tuple[int, int]] = ((1, 1), (10, 2)),
-    horizon: str | None = DEFAULT_HORIZON,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Count views per URL in several kinds of window, each given as (seconds, slide seconds)."""
     timed = by_arrival(views, horizon)
@@ -49,7 +43,7 @@ def error_rates(
     threshold: float = 0.05,
     seconds: int = 30,
     slide_seconds: int = 2,
-    horizon: str | None = DEFAULT_HORIZON,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Track the share of views without status 200, and flag it above ``threshold``."""
     rates = (
@@ -70,7 +64,7 @@ def active_users(
     folder: str,
     seconds: int = 15,
     slide_seconds: int = 2,
-    horizon: str | None = DEFAULT_HORIZON,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Count exactly the distinct signed-in users of each sliding window."""
     # No window begins or ends within a pane, so one view per user and pane says it all.

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.times import SECOND, from_instant, micros_between, to_instant
 
-# How long a window of arrival time stays in the state store after it has ended.
-DEFAULT_HORIZON = "1 hour"
-
 
 def by_arrival(stream: DataFrame, horizon: str | None) -> DataFrame:
     """Add ``time``, the row's ``received_at`` as an instant, for windows to be cut on.
 
-    A live feed comes in arrival order, so windows older than ``horizon`` are complete and their
-    state is freed. Pass None to keep all state when replaying files out of order.
+    Without a ``horizon`` every row counts, in whatever order it comes. A feed that is sure to be in
+    arrival order can name one, such as ``"1 hour"``, after which a window's state is freed.
     """
     timed = stream.withColumn("time", to_instant("received_at"))
     return timed.withWatermark("time", horizon) if horizon else timed

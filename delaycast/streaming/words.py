@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.text import space_separated
-from delaycast.functions.times import from_instant
-from delaycast.operators.joins import lookup
+from delaycast.functions.times import SECOND, floor_time, from_instant
+from delaycast.operators.joins import Lookup
 from delaycast.operators.ordering import top_per_group
 from delaycast.plans.lineage import cached
 from delaycast.plans.storage import exists, write_document
 from delaycast.streaming.job import StreamJob
 from delaycast.streaming.sinks import AppendTable, keep_current
-from delaycast.streaming.windows import DEFAULT_HORIZON, by_arrival, time_window, window_start
+from delaycast.streaming.windows import by_arrival, time_window, window_start
 
 
 def running_word_counts(
@@ -68,7 +68,7 @@ def windowed_word_counts(
     folder: str,
     seconds: int = 10,
     slide_seconds: int = 5,
-    horizon: str | None = DEFAULT_HORIZON,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Count each word in sliding windows of arrival time."""
     counts = (
@@ -82,27 +82,29 @@ def windowed_word_counts(
 
 
 def happiest_words(
-    texts: DataFrame,
-    column: str,
-    lexicon: DataFrame,
-    folder: str,
-    seconds: int = 5,
-    top: int = 5,
-    horizon: str | None = DEFAULT_HORIZON,
+    texts: DataFrame, column: str, lexicon: DataFrame, folder: str, seconds: int = 5, top: int = 5
 ) -> StreamJob:
-    """Rank each window's lexicon words by occurrences times weight and keep the ``top``."""
-    scores = (
-        lookup(_words(by_arrival(texts, horizon), column), lexicon, "word", how="inner")
-        .groupBy(time_window(seconds), "word")
-        .agg(F.count("*").alias("occurrences"), F.sum("weight").alias("score"))
-        .select(window_start(), "word", "occurrences", "score")
-    )
+    """Rank each window's lexicon words by occurrences times weight and keep the ``top``.
 
-    def best(scored: DataFrame) -> DataFrame:
+    Each batch counts its words before they meet the lexicon and saves its own sums.
+    """
+    weights = Lookup(lexicon, "word")
+    schema = "window_start timestamp_ntz, word string, occurrences bigint, score bigint"
+    sums = AppendTable(texts.sparkSession, f"{folder}/output", schema)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        window = floor_time("received_at", seconds * SECOND).alias("window_start")
+        known = weights.attach(_words(batch, column).groupBy(window, "word").count(), "inner")
+        figures = ["count AS occurrences", "count * weight AS score"]
+        sums.append(known.selectExpr("window_start", "word", *figures), batch_id)
+
+    def best() -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("occurrences", "score"))
+        scored = sums.read().groupBy("window_start", "word").agg(*totals)
         ranked = top_per_group(scored, ["window_start"], [F.desc("score"), "word"], top)
         return ranked.select("window_start", "place", "word", "occurrences", "score")
 
-    return keep_current(scores, ["window_start", "word"], folder).then(best)
+    return StreamJob(texts.select("received_at", column), count, f"{folder}/checkpoint", best)
 
 
 def _words(texts: DataFrame, column: str) -> DataFrame:

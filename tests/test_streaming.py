@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from delaycast.service.requests import intake_job
 from delaycast.sources.tables import read_table, small_table, stream_table
 from delaycast.streaming import queries, sessions, traffic, words
-from delaycast.streaming.experiments import layout_test
+from delaycast.streaming.experiments import layout_test, page_layout_monitor
 from delaycast.streaming.learners import OnlineKMeans, OnlineRegression
 from delaycast.streaming.monthly import MonthlyTraining
 from delaycast.streaming.retries import first_sightings
+from delaycast.streaming.scoring import online_scoring
 from delaycast.streaming.sinks import AppendTable, UpsertTable
 from tests.support import (
     about,
@@ -23,6 +24,7 @@ from tests.support import (
     column,
     deliver,
     distinct_rows,
+    grouped,
     is_finite,
     rows_of,
     table_rows,
@@ -112,17 +114,32 @@ def test_intake_survives_restarts(spark, odd_dir, tmp_path):
     assert_same_rows(staged, at_once.drain())
 
 
-def test_unordered_replay_loses_nothing_without_a_horizon(spark, odd_dir, tmp_path):
-    views = stream_table(spark, odd_dir, "page_views", files_per_batch=1)
-    result = traffic.active_users(views, str(tmp_path), horizon=None).drain()
-    assert_matches_sql(result, queries.stream_active_users, odd_dir)
+@pytest.mark.parametrize("name", ["pages", "errors", "users", "layout", "words", "happiest"])
+def test_unordered_files_over_hours_lose_nothing(spark, tmp_path, name):
+    lexicon = small_table(spark, [("good", 2)], "word string, weight int")
+    table, build = {
+        "pages": ("page_views", traffic.page_counts),
+        "errors": ("page_views", traffic.error_rates),
+        "users": ("page_views", traffic.active_users),
+        "layout": ("page_views", layout_test),
+        "words": ("reviews", lambda texts, at: words.windowed_word_counts(texts, "body", at)),
+        "happiest": ("reviews", lambda texts, at: words.happiest_words(texts, "body", lexicon, at)),
+    }[name]
+    for hours in ((9, 5), (1, 3)):
+        for hour in hours:
+            shared = {"received_at": datetime(2024, 1, 1, hour), "body": "good day", "user_id": 1}
+            rows = [shared | {"new_layout": n < 2, "load_ms": n * n * hour} for n in range(4)]
+            deliver(tmp_path, table, rows)
+        result = build(stream_table(spark, tmp_path, table, 1), f"{tmp_path}/job").drain()
+    assert_same_rows(result, build(stream_table(spark, tmp_path, table), f"{tmp_path}/once").drain())
 
 
 @pytest.mark.parametrize("build", [traffic.page_counts, traffic.error_rates, traffic.active_users])
 def test_old_windows_leave_the_state(spark, tmp_path, build):
     for day in range(1, 7):
         deliver(tmp_path, "page_views", [{"user_id": 1, "received_at": datetime(2024, 1, day)}])
-    query = build(stream_table(spark, tmp_path, "page_views", 1), f"{tmp_path}/job").start()
+    views = stream_table(spark, tmp_path, "page_views", 1)
+    query = build(views, f"{tmp_path}/job", horizon="1 hour").start()
     query.awaitTermination()
     held = [
         sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress
@@ -305,3 +322,72 @@ def test_untimely_views_are_set_aside(spark, odd_dir, tmp_path):
     ]
     aside = traffic.untimely_views(stream_table(spark, odd_dir, "page_views"), str(tmp_path))
     assert sorted(row.view_id for row in aside.drain().collect()) == sorted(expected)
+
+
+def test_a_far_future_date_makes_the_live_learner_lose_nothing(spark, odd_dir, tmp_path):
+    flights = table_rows(odd_dir, "flights")
+    stray = {"flight_id": -7, "flight_date": date(2042, 1, 1), "dep_delay": 1, "arr_delay": 1}
+    for part in ([stray, *flights[::9]], flights):
+        deliver(tmp_path, "flights", part)
+    stream = stream_table(spark, tmp_path, "flights", 1)
+    learnt = MonthlyTraining(stream, OnlineKMeans(), f"{tmp_path}/job").job().drain()
+    assert sorted(map(tuple, learnt.collect())) == list(stepwise_centres(odd_dir, 1))
+
+
+def test_flights_are_scored_by_the_earlier_months_in_any_order(spark, odd_dir, tmp_path):
+    job = online_scoring(stream_table(spark, odd_dir, "flights", 1), str(tmp_path))
+    crash_after_writing(job)
+    weights = sorted(queries.stream_delay_regression(spark, odd_dir).collect())
+    centres = sorted(queries.stream_delay_clusters(spark, odd_dir).collect())
+    expected = []
+    for row in sorted(distinct_rows(odd_dir, "flights"), key=lambda row: row["flight_id"]):
+        dep, arr, distance = row["dep_delay"], row["arr_delay"], row["distance"]
+        if row["flight_date"] and is_finite(dep, distance):
+            month, x = row["flight_date"].replace(day=1), [1, dep / 60, distance / 1000]
+            w = {"linear": 0, "logistic": 0}
+            w |= {r.model: np.dot(r[3:], x) for r in weights if r.month_start < month}
+            c = {0: (0, 0), 1: (60, 60)} | {r[1]: r[2:4] for r in centres if r.month_start < month}
+            nearest = min(c, key=lambda n: math.dist(c[n], (dep, arr))) if is_finite(arr) else None
+            scores = (60.0 * w["linear"], 1 / (1 + np.exp(-w["logistic"])))
+            expected.append(about((row["flight_id"], *scores, nearest), rel=1e-8, abs=2e-9))
+    assert sorted(map(tuple, job.drain().collect())) == expected
+
+
+def test_page_monitor_equals_brute_force(spark, tmp_path):
+    draw, start = np.random.default_rng(0), datetime(2024, 1, 1)
+    views = [
+        {"url": url, "new_layout": bool(arm), "load_ms": 0.1 if url == "flat" else draw.normal(1e6)}
+        | {"received_at": start + timedelta(minutes=int(draw.integers(20)))}
+        for url in ["busy"] * 30 + ["flat"] * 9 + ["rare", None]
+        for arm in draw.integers(2, size=3)
+    ]
+    for part in (views[::2], views[1::2]):
+        deliver(tmp_path, "page_views", part)
+    warm, expected = start + timedelta(minutes=2), {}
+    kept = [row for row in views if row["url"] and row["received_at"] >= warm]
+    for url, minute in grouped(kept, "url", "received_at"):
+        rows = [r for r in kept if r["url"] == url and 0 <= (minute - r["received_at"]).seconds < 300]
+        new, old = (column(rows, "load_ms")[column(rows, "new_layout") == arm] for arm in (1, 0))
+        n, m = len(new), len(old)
+        for method in ("welch", "student"):
+            figures = [None] * 3
+            if min(n, m) > 1 and url != "flat":
+                a, b = new.var(ddof=1) / n, old.var(ddof=1) / m
+                error, freedom = a + b, (a + b) ** 2 / (a * a / (n - 1) + b * b / (m - 1))
+                if method == "student":
+                    freedom = n + m - 2.0
+                    error = (n * new.var() + m * old.var()) / freedom * (1 / n + 1 / m)
+                t = (new.mean() - old.mean()) / math.sqrt(error)
+                figures = [t, freedom, two_sided_p(t, freedom)]
+            expected[method, url, minute] = about([n, m, *figures], rel=1e-6, abs=1e-6)
+    stream = stream_table(spark, tmp_path, "page_views", 1)
+    tests = page_layout_monitor(stream, f"{tmp_path}/job", warm, minutes=5).drain().collect()
+    assert {row[:3]: row[3:] for row in tests} == expected
+
+
+def test_appended_batches_are_merged_so_that_few_folders_are_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for batch_id in range(9):
+        table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == list(range(9))
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
