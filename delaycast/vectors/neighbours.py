@@ -41,7 +41,7 @@ def nearest_neighbours(
 
     def search(run: pa.Table) -> pa.Table:
         points, wanted = as_matrix(run["vector"]), min(k, len(run) - 1)
-        squares = _squared_distances(points, points)
+        squares = squared_distances(points, points)
         np.fill_diagonal(squares, np.inf)
         others = np.argpartition(squares, wanted, axis=1)[:, :wanted].ravel()
         return _measured_pairs(run, np.repeat(np.arange(len(run)), wanted), run, others)
@@ -75,7 +75,7 @@ def pairs_within(
     def compare(low: pa.Table, high: pa.Table) -> pa.Table:
         rows = columns = np.empty(0, int)
         if len(low) and len(high):
-            squares = _squared_distances(as_matrix(low["vector"]), as_matrix(high["vector"]))
+            squares = squared_distances(as_matrix(low["vector"]), as_matrix(high["vector"]))
             rows, columns = np.nonzero(squares <= radius**2 + 1e-9 * squares.max())
         return _measured_pairs(low, rows, high, columns)
 
@@ -123,7 +123,7 @@ def _cut_into_runs(
     return numbered.groupBy("id").agg(F.collect_list(run).alias("runs"))
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     centre = np.median(left, axis=0)
     left, right = left - centre, right - centre
     return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T

@@ -1,7 +1,7 @@
 """The best matches between many vectors and a catalogue, by dot product."""
 
+import itertools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,45 +10,45 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.arrays import as_matrix, type_of
 from delaycast.operators.ordering import top_per_group
-from delaycast.operators.reshaping import union_all
-from delaycast.plans.lineage import materialize, materialize_with
-from delaycast.plans.sizing import broadcast_limit, row_bytes
+from delaycast.plans.lineage import materialize_counted
+from delaycast.sources.tables import small_table
 
-_SMALLEST_PART_BYTES = 4096
-_ENTRIES_PER_BLOCK = 1024
+_TILE_ROWS = 16_384
+_PRODUCT_ROWS = 2_048
 
 
 def best_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str = "id") -> DataFrame:
     """The ``k`` largest dot products per vector (``per="id"``) or per catalogue ``"entry"``.
 
-    The result has ``id``, ``entry``, ``product`` and ``place``. The catalogue should be the
-    smaller side. It is broadcast in parts within the broadcast limit, one pass for each.
+    The result has ``id``, ``entry``, ``product`` and ``place``. Both sides are cut into blocks,
+    and each task multiplies one block of each, so neither is collected or broadcast.
     """
-    catalogue, figures = materialize_with(catalogue, size=F.sum(row_bytes(catalogue)))
-    part_bytes = max(broadcast_limit(vectors.sparkSession), _SMALLEST_PART_BYTES)
-    parts = math.ceil((figures["size"] or 1) / part_bytes)
-    part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    passes = [_leading_products(vectors, catalogue.where(part == n), k, per) for n in range(parts)]
-    return top_per_group(union_all(passes), [per], [F.desc("product"), "id", "entry"], k)
-
-
-def _leading_products(vectors: DataFrame, part: DataFrame, k: int, per: str) -> DataFrame:
-    """The best ``k`` within each block of vectors and entries, which include the best overall."""
-    shared = vectors.sparkSession.sparkContext.broadcast(part.toArrow().combine_chunks())
+    sides = [materialize_counted(side.select("id", "vector")) for side in (vectors, catalogue)]
+    blocks = [max(math.ceil(count / _TILE_ROWS), 1) for _, count in sides]
     axis = {"id": 1, "entry": 0}[per]
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for entries in filter(len, shared.value.to_batches(_ENTRIES_PER_BLOCK)):
-                products = as_matrix(batch["vector"]) @ as_matrix(entries["vector"]).T
-                rows, columns = _largest_cells(products, k, axis)
-                pairs = {"id": batch["id"].take(rows), "entry": entries["id"].take(columns)}
-                yield pa.record_batch({**pairs, "product": products[rows, columns]})
-
-    schema = f"id {type_of(vectors, 'id')}, entry {type_of(part, 'id')}, product double"
-    leading = materialize(vectors.select("id", "vector").mapInArrow(multiply, schema))
-    shared.unpersist()
-    return leading
+    def tiled(side: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("id"), F.lit(blocks[side])).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - side] - 1)))
+        return sides[side][0].select("*", own.alias(f"block{side}"), every.alias(f"block{1 - side}"))
+
+    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [pa.table({"id": left["id"][:0], "entry": right["id"][:0], "product": np.empty(0)})]
+        parts = (filter(len, side.to_batches(_PRODUCT_ROWS)) for side in (left, right))
+        for asking, entries in itertools.product(*parts):
+            products = as_matrix(asking["vector"]) @ as_matrix(entries["vector"]).T
+            rows, columns = _largest_cells(products, k, axis)
+            pairs = {"id": asking["id"].take(rows), "entry": entries["id"].take(columns)}
+            found.append(pa.table({**pairs, "product": products[rows, columns]}))
+        return pa.concat_tables(found)
+
+    schema = f"id {type_of(vectors, 'id')}, entry {type_of(catalogue, 'id')}, product double"
+    if all(count for _, count in sides):
+        left, right = (tiled(side).groupBy("block0", "block1") for side in (0, 1))
+        leading = left.cogroup(right).applyInArrow(multiply, schema)
+    else:
+        leading = small_table(vectors.sparkSession, [], schema)
+    return top_per_group(leading, [per], [F.desc("product"), "id", "entry"], k)
 
 
 def _largest_cells(matrix: np.ndarray, k: int, axis: int) -> list[np.ndarray]:

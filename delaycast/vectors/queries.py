@@ -11,6 +11,7 @@ from delaycast.reporting import report
 from delaycast.reviews import latest_ratings
 from delaycast.sources.tables import read_table
 from delaycast.vectors import factorizations
+from delaycast.vectors.collection import VectorCollection
 from delaycast.vectors.cosines import ColumnCosines
 from delaycast.vectors.neighbours import nearest_neighbours
 from delaycast.vectors.transforms import is_valid, transform_slots
@@ -33,6 +34,15 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.toDF("vec_id", "place", "neighbor_id", "distance")
 
 
+def embedding_index_search(spark: SparkSession, data_dir: str, new_label: int = 0) -> DataFrame:
+    """For each embedding with label 0, the two nearest in a stored collection of the others."""
+    vectors, is_new = _embeddings(spark, data_dir), F.col("label").eqNullSafe(new_label)
+    folder = new_folder(spark, "vector_collection")
+    collection = VectorCollection.build(vectors.where(~is_new), EMBEDDING_WIDTH, folder)
+    nearest = collection.nearest(vectors.where(is_new), k=2)
+    return nearest.toDF("vec_id", "place", "neighbor_id", "distance")
+
+
 def embedding_gram_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gram matrix, covariance matrix and triangular QR factor of the embeddings."""
     vectors = _by_vec_id(_embeddings(spark, data_dir).drop("label"))

@@ -6,6 +6,7 @@ import pytest
 from delaycast.sources.published import read_published
 from delaycast.sources.tables import small_table
 from delaycast.vectors import factorizations, queries
+from delaycast.vectors.collection import VectorCollection
 from delaycast.vectors.cosines import ColumnCosines
 from delaycast.vectors.neighbours import nearest_neighbours, pairs_within
 from delaycast.vectors.products import best_products
@@ -120,7 +121,8 @@ def test_pairs_within_a_radius_are_exact(spark):
 
 
 @pytest.mark.parametrize("per", ["id", "entry"])
-def test_best_products_over_a_catalogue_in_parts(spark, as_if_large, per):
+def test_best_products_over_a_catalogue_in_parts(spark, as_if_large, monkeypatch, per):
+    monkeypatch.setattr("delaycast.vectors.products._TILE_ROWS", 50)
     left, right = np.split(np.random.default_rng(5).normal(size=(280, 6)), [80])
     best = best_products(vectors_of(spark, left), vectors_of(spark, right), 3, per).orderBy(
         per, "place"
@@ -161,3 +163,24 @@ def test_sampled_cosines_of_long_columns(spark):
         column(rows_of(c.orderBy("a", "b")), "cosine") for c in (cosines.exact(), cosines.sampled())
     )
     assert 0.001 < np.abs(exact - estimate).mean() <= 0.05
+
+
+def test_a_stored_collection_finds_near_and_all_close_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("delaycast.vectors.collection._CELL_VECTORS", 60)
+    new, stored = np.split(np.random.default_rng(6).normal(5, 1, (2100, 8)), [100])
+    stored[::3] = new[0]
+    VectorCollection.build(vectors_of(spark, stored), 8, str(tmp_path))
+    collection, asking = VectorCollection(spark, str(tmp_path)), vectors_of(spark, new)
+    distances = np.linalg.norm(new[:, None] - stored, axis=2)
+    found = np.array(sorted(collection.nearest(asking, 2).collect()))
+    assert np.allclose(found[:, 3], distances[found[:, 0].astype(int), found[:, 2].astype(int)])
+    assert (found[:, 3].reshape(100, 2).sum(0) <= 1.1 * np.sort(distances)[:, :2].sum(0)).all()
+    close = sorted([row.id, row.neighbour] for row in collection.within(asking, 1.5).collect())
+    assert close == np.argwhere(distances <= 1.5).tolist()
+
+
+def test_new_embeddings_get_two_stored_neighbours(spark, sample):
+    labels = {row["vec_id"]: row["label"] for row in table_rows(sample, "embeddings")}
+    rows = queries.embedding_index_search(spark, sample).collect()
+    assert len(rows) == 2 * list(labels.values()).count(0)
+    assert all(labels[row.vec_id] == 0 != labels[row.neighbor_id] for row in rows)
