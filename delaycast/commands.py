@@ -16,6 +16,7 @@ from delaycast.service import training
 from delaycast.service.bootstrap import bootstrap_service
 from delaycast.service.history import History
 from delaycast.service.predictor import predictor_job
+from delaycast.service.replay import Quarantine
 from delaycast.service.requests import intake_job
 from delaycast.sources import connectors, files
 from delaycast.sources.formats import read_headed_csv
@@ -58,6 +59,12 @@ def score(spark: SparkSession, flights: str, model: str, folder: str) -> None:
     training.score_pending(read_as(spark, flights, "flights"), model, folder)
 
 
+def replay(spark: SparkSession, distances: str, model: str, folder: str) -> None:
+    """Answer what the predictor in FOLDER has quarantined, with newer distances or a newer model."""
+    places = (f"{folder}/{name}" for name in ("quarantine", "responses", "store"))
+    Quarantine(spark, *places).replay(model, distances)
+
+
 def intake(
     spark: SparkSession, source: str, distances: str, folder: str, *, kafka: str = ""
 ) -> StreamJob:
@@ -177,6 +184,7 @@ COMMANDS = (
     score,
     intake,
     serve,
+    replay,
     bootstrap,
     merge_corrections,
     export_flights,

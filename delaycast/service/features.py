@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from delaycast.features.vocabularies import Vocabularies
 from delaycast.flights import CODES, DERIVED_SQL, NUMERIC_FEATURES, route, usable_flights
+from delaycast.plans.lineage import materialize
 from delaycast.sources.published import publish_table
 
 CATEGORIES = (*CODES, "route")
@@ -27,7 +28,7 @@ def labelled_flights(flights: DataFrame) -> DataFrame:
 
 def feature_table(flights: DataFrame) -> DataFrame:
     """The label ``bucket`` and the nine features of each usable flight."""
-    labelled = labelled_flights(flights)
+    labelled = materialize(labelled_flights(flights))
     encoded = Vocabularies.fit(labelled, CATEGORIES).encode(labelled, CATEGORIES)
     return encoded.select("flight_id", "bucket", "route", *FEATURES)
 

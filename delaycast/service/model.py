@@ -13,7 +13,6 @@ from delaycast.flights import (
     DELAY_EDGES,
     DERIVED_SQL,
     MEASURES,
-    PAIR,
     delay_class,
     each_flight,
     has_features,
@@ -22,7 +21,7 @@ from delaycast.flights import (
 from delaycast.functions.columns import any_of
 from delaycast.functions.learning import class_label, position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.plans.lineage import cached, materialize_with, stable_layout
+from delaycast.plans.lineage import cached, materialize_counted, stable_layout
 from delaycast.service.features import CATEGORIES, FEATURES, route_and_calendar
 from delaycast.sources.published import load_model, save_model
 
@@ -40,9 +39,6 @@ FOREST_SETTINGS = {
 }
 MIN_BINS = 4657
 
-# Vocabularies and per-node histograms go to every task, which bounds the number of labels.
-MAX_LABELS = 1_000_000
-
 # ``pair`` is no feature. It tells unseen airport pairs apart even where hyphens in the codes
 # make two routes read alike.
 _PAIR_SQL = "concat(length(origin), ':', origin, dest)"
@@ -63,25 +59,18 @@ class DelayModel:
     @classmethod
     def fit(cls, flights: DataFrame, seed: int = DEFAULT_SEED) -> "DelayModel":
         """Learn from the usable flights. The same flights and seed give the same model."""
-        usable, sizes = materialize_with(
-            each_flight(flights.where(is_usable()), "flight_date", *CODES, *MEASURES),
-            flights=F.count("*"),
-            carriers=F.approx_count_distinct("carrier", 0.2),
-            pairs=F.approx_count_distinct(F.xxhash64(*PAIR), 0.2),
+        usable, count = materialize_counted(
+            each_flight(flights.where(is_usable()), "flight_date", *CODES, *MEASURES)
         )
-        if not sizes["flights"]:
+        if not count:
             raise ValueError("there is no usable flight to train on")
-        if max(sizes["carriers"], sizes["pairs"]) > MAX_LABELS:
-            raise ValueError(
-                f"a forest cannot split on more than {MAX_LABELS:,} carriers or routes"
-            )
 
         derive = route_and_calendar(pair=_PAIR_SQL)
         indexer = StringIndexer(
             inputCols=list(_INDEXED), outputCols=[f"{name}_index" for name in _INDEXED]
         ).fit(derive.transform(usable))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        ordered = stable_layout(usable, sizes["flights"], "flight_id")
+        ordered = stable_layout(usable, count, "flight_id")
         examples = (
             PipelineModel([derive, indexer, assembler])
             .transform(ordered)

@@ -1,22 +1,27 @@
 """Watching the service: how predictions turned out, and what clients really send."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.flights import CODES, delay_class
 from delaycast.functions.columns import all_present
 from delaycast.functions.numbers import is_finite
-from delaycast.functions.payloads import json_string, json_type, parse_object
+from delaycast.functions.payloads import json_string, parse_object
 from delaycast.functions.times import DAY, month_start, to_micros
-from delaycast.operators.reshaping import union_all
 from delaycast.operators.temporal import match_as_of
 from delaycast.plans.execution import session_settings
-from delaycast.plans.lineage import materialize, materialize_with
+from delaycast.plans.lineage import materialize
 from delaycast.plans.sizing import spread
 from delaycast.reporting import report
 
 # Further from any real time than any other real time is.
 _UNSCHEDULED = 2**62
+_MEMBERS = "array<struct<field_path: string, json_type: string>>"
+_JSON_TYPES = {
+    str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
+}
 
 
 def prediction_outcomes(predictions: DataFrame, flights: DataFrame) -> DataFrame:
@@ -84,40 +89,35 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Which member paths and JSON types the payloads carry, how often and since when.
 
     Payloads are first grouped by their full type signature, so only one specimen per signature
-    is taken apart, level by level. Anything but a complete object counts as ``$``, ``malformed``.
+    is taken apart, in one walk. Anything but a complete object counts as ``$``, ``malformed``.
     """
     parsed = spread(messages).withColumn("object", parse_object("payload"))
     with session_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
-        values = parsed.select(
-            "received_at", F.when(F.isnotnull("object"), F.try_parse_json("payload")).alias("value")
-        )
+        values = parsed.withColumn("value", F.when(F.isnotnull("object"), F.try_parse_json("payload")))
         shapes = materialize(
             values.groupBy(F.sha2(F.schema_of_variant("value"), 256).alias("shape")).agg(
                 F.count("*").alias("messages"),
                 F.min("received_at").alias("first_seen"),
-                F.any_value("value").alias("value"),
+                F.any_value(F.when(F.isnotnull("value"), F.col("payload"))).alias("payload"),
             )
         )
 
-    tally = ["shape", "messages", "first_seen"]
-    malformed = shapes.where("shape IS NULL")
-    found = [malformed.selectExpr(*tally, "'$' AS field_path", "'malformed' AS json_type")]
-    objects, more = shapes.withColumn("prefix", F.lit("")), True
-    while more:
-        members = F.explode(F.col("value").cast("map<string, variant>"))
-        level, figures = materialize_with(
-            objects.select(*tally, "prefix", members.alias("name", "value")).withColumns(
-                {"field_path": F.concat("prefix", "name"), "json_type": json_type(F.col("value"))}
-            ),
-            nested=F.count_if(F.col("json_type") == "object"),
-        )
-        found.append(level.select(*tally, "field_path", "json_type"))
-        more = figures["nested"]
-        objects = level.where("json_type = 'object'")
-        objects = objects.withColumn("prefix", F.concat("field_path", F.lit(".")))
     return (
-        union_all(found)
-        .distinct()
-        .groupBy("field_path", "json_type")
+        shapes.withColumn("member", F.explode(F.udf(_members, _MEMBERS, useArrow=True)("payload")))
+        .groupBy("member.field_path", "member.json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"))
     )
+
+
+def _members(payload: str | None) -> list[tuple[str, str]]:
+    if payload is None:
+        return [("$", "malformed")]
+    found, waiting = set(), [("", json.loads(payload, parse_int=float))]
+    while waiting:
+        prefix, members = waiting.pop()
+        for name, value in members.items():
+            path = prefix + name.encode(errors="replace").decode()
+            found.add((path, _JSON_TYPES[type(value)]))
+            if isinstance(value, dict):
+                waiting.append((f"{path}.", value))
+    return sorted(found)

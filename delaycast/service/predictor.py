@@ -31,11 +31,11 @@ class PredictionStore:
     the answer to the message that arrived last.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lane: str = "batch"):
         newest = ["received_at", "message_id"]
-        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
+        self.answers = AppendTable(spark, f"{folder}/answers", ANSWER_SCHEMA, lane=lane)
         self.current = UpsertTable(
-            spark, f"{folder}/current", ANSWER_SCHEMA, ["request_id"], newest
+            spark, f"{folder}/current", ANSWER_SCHEMA, ["request_id"], newest, lane=lane
         )
 
 
@@ -74,7 +74,8 @@ def predictor_job(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         requests = enrich_requests(spread(batch), lookup)
-        with cached(model.score(requests)) as scored:
+        raw = F.when(F.col("status") != "scored", F.col("payload"))
+        with cached(model.score(requests).withColumn("payload", raw)) as scored:
             answers = scored.where("status = 'scored'").drop("payload", "status")
             deliveries = [
                 (responses.append, as_responses(answers).select("value")),

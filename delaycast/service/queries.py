@@ -1,9 +1,11 @@
 """The service's jobs run on a data folder. What they store goes to a fresh shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaycast.features.vocabularies import Vocabularies
-from delaycast.flights import CALENDAR, CODES, usable_flights
+from delaycast.flights import CALENDAR, CODES, MEASURES, PAIR, usable_flights
+from delaycast.operators.reshaping import union_all
 from delaycast.plans.storage import new_folder
 from delaycast.service import monitoring, training
 from delaycast.service.bootstrap import bootstrap_service
@@ -13,6 +15,7 @@ from delaycast.service.features import CATEGORIES, labelled_flights, write_featu
 from delaycast.service.history import History
 from delaycast.service.model import ANSWER, DelayModel
 from delaycast.service.predictor import PredictionStore, predictor_job
+from delaycast.service.replay import Quarantine
 from delaycast.service.requests import intake_job
 from delaycast.sources.tables import read_table, stream_table
 
@@ -92,13 +95,39 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_service_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of a service brought up from delivered files alone."""
-    predictor = bootstrap_service(
-        read_table(spark, data_dir, "flight_lines"),
-        read_table(spark, data_dir, "route_distances"),
-        stream_table(spark, data_dir, "prediction_requests"),
-        new_folder(spark, "service"),
+    answers = _bootstrap(spark, data_dir, new_folder(spark, "service"))
+    return answers.select("message_id", "status", "prediction")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's fate in a new service that then learns distances, and then more flights."""
+    base, flights = new_folder(spark, "service"), read_table(spark, data_dir, "flights")
+    first = _bootstrap(spark, data_dir, base)
+    places = (f"{base}/predictor/{name}" for name in ("quarantine", "responses", "store"))
+    quarantine = Quarantine(spark, *places)
+    model, distances = f"{base}/model", f"{base}/distances"
+
+    listed = read_table(spark, data_dir, "route_distances")
+    import_distances(listed.union(flights.select(*PAIR, "distance")), distances)
+    quarantine.replay(model, distances)
+    sources = {"line_id": History(spark, f"{base}/history").flights(), "flight_id": flights}
+    both = union_all(
+        rows.selectExpr(
+            f"struct('{key}' AS source, {key} AS id) AS flight_id", "flight_date", *CODES, *MEASURES
+        )
+        for key, rows in sources.items()
+    )
+    training.train_model(both, model)
+    quarantine.replay(model, distances)
+
+    at_once = first.where("status = 'scored'").withColumn("replay", F.lit(0))
+    last = union_all([at_once, quarantine.answered(), quarantine.waiting()]).drop("request_id")
+    fates = first.selectExpr("message_id", "status AS first_status", "request_id").join(
+        last.withColumnRenamed("replay", "answered_round"), "message_id"
+    )
+    return fates.select(
+        "message_id", "first_status", "status", "request_id", "answered_round", "distance", *ANSWER
     )
-    return predictor.drain().select("message_id", "status", "prediction")
 
 
 def request_nearest_flight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +153,12 @@ def request_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_gaps(*(read_table(spark, data_dir, name) for name in tables))
 
 
+def _bootstrap(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    lines, listed = (read_table(spark, data_dir, t) for t in ("flight_lines", "route_distances"))
+    messages = stream_table(spark, data_dir, "prediction_requests")
+    return bootstrap_service(lines, listed, messages, base).drain()
+
+
 def _train(spark: SparkSession, data_dir: str) -> str:
     model_folder = new_folder(spark, "model")
     training.train_model(read_table(spark, data_dir, "flights"), model_folder)

@@ -10,6 +10,7 @@ from delaycast.plans.lineage import cached, materialize
 from delaycast.reporting import report
 from delaycast.service.model import DelayModel
 from delaycast.sources.published import publish_table
+from delaycast.sources.tables import small_table
 
 
 def train_model(flights: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> None:
@@ -23,6 +24,9 @@ def train_model(flights: DataFrame, model_folder: str, seed: int = DEFAULT_SEED)
 
 def evaluate_holdout(flights: DataFrame, share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Predict every usable flight with a model that has not seen the ``held_out`` ones."""
+    if flights.where(is_usable()).isEmpty():
+        schema = "flight_id bigint, bucket int, held_out boolean, prediction int"
+        return small_table(flights.sparkSession, [], schema)
     held_out = is_drawn(share, seed, "flight_id")
     model = DelayModel.fit(flights.where(~held_out), seed)
     scored = model.score(usable_flights(flights, *CODES))

@@ -295,6 +295,7 @@ def members_of(payload):
 
 def test_field_census_equals_brute_force(spark, data_dir):
     tricky = ['{"a": {"x": 1}, "a": {"y": {"z": 1, "z": null}}}', '{"a: STRING, b": "", "": {}}']
+    tricky.append('{"deep":' * 200 + "1" + "}" * 200)
     extra = [{"received_at": datetime(2024, 1, 1), "payload": payload} for payload in tricky]
     messages = table_rows(data_dir, "prediction_requests") + extra
     found = grouped(
