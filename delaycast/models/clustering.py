@@ -1,5 +1,7 @@
 """Delay and distance profiles of flights, by flat and by top-down k-means."""
 
+import math
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -11,10 +13,10 @@ from delaycast.functions.learning import feature_vector
 from delaycast.functions.numbers import DEFAULT_SEED, is_finite
 from delaycast.models.examples import Examples
 from delaycast.plans.execution import map_concurrently
-from delaycast.plans.lineage import materialize, materialize_counted, stable_layout
+from delaycast.plans.lineage import materialize, materialize_with, stable_layout
 from delaycast.reporting import report
 
-_CELLS_PER_DEVIATION = 16
+_TOLERANCE = 0.0025
 
 
 def cluster_flights(
@@ -22,29 +24,35 @@ def cluster_flights(
 ) -> DataFrame:
     """Each flight's ``flat_cluster`` and ``split_cluster`` by its standardized delays and distance.
 
-    The flights are first summed into the cells of a fine grid, and the centres are learnt from
-    the cells' weighted means, so the many iterations cost the same for any number of flights.
-    Every flight is then assigned by its own values.
+    The centres are learnt from the distinct points, each weighted by its number of flights.
 
     The long tail of delays leads an occasional start into a poor optimum, so each method keeps
     the tightest of several. Centres, sizes and silhouette of both are reported.
     """
-    examples = Examples.of(each_flight(flights.where(is_finite(*MEASURES)), *MEASURES), MEASURES)
+    measured = flights.where(is_finite(*MEASURES))
+    if measured.isEmpty():
+        return measured.selectExpr("flight_id", "0 AS flat_cluster", "0 AS split_cluster")
+    examples = Examples.of(each_flight(measured, *MEASURES), MEASURES)
     # Bisecting nudges a centre in proportion to its length and so cannot split one at the origin.
     # Moving all points alike changes no distance.
     axes = [examples.standardized(name) + 1 for name in MEASURES]
     points = examples.rows.select("*", feature_vector(axes))
-    cell = [F.floor(axis * _CELLS_PER_DEVIATION).alias(name) for axis, name in zip(axes, MEASURES)]
-    centroid = feature_vector([F.avg(axis) for axis in axes])
-    cells, count = materialize_counted(points.groupBy(*cell).agg(F.count("*").alias("n"), centroid))
-    if count == 1:
+    quartiles = [F.percentile_approx(axis, [0.25, 0.75], 100) for axis in axes]
+    distinct, figures = materialize_with(
+        examples.rows.groupBy(*MEASURES).agg(F.count("*").alias("n")),
+        count=F.count("*"),
+        spread=F.greatest(*(pair[1] - pair[0] for pair in quartiles)),
+    )
+    if (count := figures["count"]) == 1:
         return points.selectExpr("flight_id", "0 AS flat_cluster", "0 AS split_cluster")
-    cells = materialize(stable_layout(cells, count, *MEASURES))
+    distinct = materialize(stable_layout(distinct, count, *MEASURES).select("n", feature_vector(axes)))
+    # One extreme flight squeezes all others together, so the tolerance follows the middle half.
+    tolerance = _TOLERANCE * 2.0 ** math.frexp(figures["spread"])[1]
 
     def tightest(method: Estimator) -> Model:
         attempts = map_concurrently(
             flights.sparkSession,
-            lambda start: method.fit(cells, {method.seed: hash((seed, start))}),
+            lambda start: method.fit(distinct, {method.seed: hash((seed, start))}),
             range(starts),
         )
         model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
@@ -53,7 +61,7 @@ def cluster_flights(
 
     shared = {"k": min(k, count), "weightCol": "n"}
     methods = [
-        KMeans(predictionCol="flat_cluster", initMode="random", maxIter=60, tol=0.005, **shared),
+        KMeans(predictionCol="flat_cluster", initMode="random", maxIter=60, tol=tolerance, **shared),
         BisectingKMeans(predictionCol="split_cluster", maxIter=12, **shared),
     ]
     flat, split = map_concurrently(flights.sparkSession, tightest, methods)

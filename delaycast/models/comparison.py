@@ -21,7 +21,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.flights import DELAY_CLASSES, NUMERIC_FEATURES, usable_flights
+from delaycast.flights import DELAY_CLASSES, NUMERIC_FEATURES, is_usable, usable_flights
 from delaycast.functions.learning import class_label, feature_vector, position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.models.examples import Examples
@@ -29,6 +29,7 @@ from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
+from delaycast.sources.tables import small_table
 from delaycast.vectors.transforms import dot
 
 # What each classifier predicts.
@@ -51,7 +52,12 @@ def compare_classifiers(
 
     No model sees the ``held_out`` flights, on which each one's accuracy is reported.
     """
-    examples = Examples.of(usable_flights(flights), NUMERIC_FEATURES)
+    if flights.where(is_usable()).isEmpty():
+        answers = ", ".join(f"{name} int" for name in _TARGETS)
+        schema = f"flight_id bigint, bucket int, late int, held_out boolean, {answers}"
+        return small_table(flights.sparkSession, [], schema)
+    held_out = is_drawn(share, seed, "flight_id")
+    examples = Examples.of(usable_flights(flights), NUMERIC_FEATURES, held_out)
     # The classes part within half an hour of zero. Compressing the long tail of departure delays
     # keeps it from swamping that range for the learners that follow gradients.
     inputs = [F.asinh(F.col("dep_delay") / 15), *map(examples.standardized, NUMERIC_FEATURES[1:])]
@@ -61,7 +67,7 @@ def compare_classifiers(
             "flight_id",
             class_label("bucket", DELAY_CLASSES, "bucket"),
             class_label(F.col("arr_delay") >= 0, 2, "late"),
-            is_drawn(share, seed, "flight_id").alias("held_out"),
+            held_out.alias("held_out"),
             feature_vector(inputs),
             *(class_label(F.col("bucket") == n, 2, name) for n, name in enumerate(memberships)),
         )
@@ -89,14 +95,19 @@ def compare_regressors(
 
     No model sees the ``held_out`` flights, on which each one's error is reported.
     """
-    examples = Examples.of(usable_flights(flights), NUMERIC_FEATURES)
+    if flights.where(is_usable()).isEmpty():
+        answers = ", ".join(f"{name} double" for name in _regressors(seed))
+        schema = f"flight_id bigint, arr_delay double, held_out boolean, {answers}"
+        return small_table(flights.sparkSession, [], schema)
+    held_out = is_drawn(share, seed, "flight_id")
+    examples = Examples.of(usable_flights(flights), NUMERIC_FEATURES, held_out)
     # Arrival delays are learnt on the scale of the departure delays, which suits gradient steps.
     unit = examples.spreads["dep_delay"]
     rows = materialize(
         examples.in_stable_layout().select(
             "flight_id",
             "arr_delay",
-            is_drawn(share, seed, "flight_id").alias("held_out"),
+            held_out.alias("held_out"),
             (F.col("arr_delay") / unit).alias("label"),
             feature_vector([examples.standardized(name) for name in NUMERIC_FEATURES]),
         )

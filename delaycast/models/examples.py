@@ -20,20 +20,23 @@ class Examples:
     spreads: dict[str, float]
 
     @classmethod
-    def of(cls, flights: DataFrame, fields: Sequence[str]) -> "Examples":
-        """Prepare distinct flights whose fields are finite."""
+    def of(
+        cls, flights: DataFrame, fields: Sequence[str], held_out: Column | None = None
+    ) -> "Examples":
+        """Prepare distinct flights whose fields are finite. ``held_out`` ones shape no figure."""
+        known = {f: F.col(f) if held_out is None else F.when(~held_out, F.col(f)) for f in fields}
         rows, figures = materialize_with(
             flights,
             count=F.count("*"),
-            **{f"mean_{field}": steady_mean(field) for field in fields},
-            **{f"spread_{field}": F.stddev(field) for field in fields},
+            **{f"mean_{field}": steady_mean(known[field]) for field in fields},
+            **{f"spread_{field}": F.stddev(known[field]) for field in fields},
         )
         if not figures["count"]:
             raise ValueError("there is no usable flight to learn from")
         return cls(
             rows,
             figures["count"],
-            {field: figures[f"mean_{field}"] for field in fields},
+            {field: figures[f"mean_{field}"] or 0.0 for field in fields},
             {field: figures[f"spread_{field}"] or 1.0 for field in fields},
         )
 

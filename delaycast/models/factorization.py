@@ -9,15 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
 from delaycast.operators.arrays import as_matrix, sum_arrays_by_id
 from delaycast.operators.joins import Lookup
 from delaycast.operators.matrices import summarize_tall
+from delaycast.sources.published import current_version, new_version
 from delaycast.vectors.transforms import dot
 
+_SIDES = ("users", "items")
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -26,6 +29,18 @@ class Factors:
     users: Lookup
     items: Lookup
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Factors":
+        """The factors saved last in the folder."""
+        version = current_version(spark, folder)
+        return cls(*(Lookup(spark.read.parquet(f"{version}/{side}"), "id") for side in _SIDES))
+
+    def save(self, folder: str) -> None:
+        """Replace the folder's factors, both sides at once."""
+        with new_version(self.users.table.sparkSession, folder) as version:
+            for side in _SIDES:
+                getattr(self, side).table.write.parquet(f"{version}/{side}")
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the predicted ``score`` of each ``user`` and ``item``, leaving out unknown ones."""
         known = self.users.attach(pairs, "inner", id="user", vector="taste")

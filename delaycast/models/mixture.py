@@ -13,9 +13,10 @@ from delaycast.sources.published import publish_table
 from delaycast.sources.tables import small_table
 
 _TOLERANCE = 1e-3
-# Added to each variance, as a share of the overall one. Without it a component could shrink onto
-# a single pair of delays that many flights share.
+# Added to each variance, so that no component shrinks onto a single pair of delays: a fixed amount
+# in squared minutes, and a share of the component's own spread that covers rounding.
 _VARIANCE_FLOOR = 1e-6
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,12 @@ def delay_mixture(flights: DataFrame, memberships_folder: str) -> DataFrame:
         raise ValueError("there is no flight with both delays")
     flight_count = overall["flights"]
     start = F.when(total > overall["minutes"] / flight_count, 0.99).otherwise(1e-4)
-    components, _ = _maximize(points.withColumns({"p1": start, "fit": F.lit(0.0)}), flight_count)
+    split = points.withColumns({"p1": start, "fit": F.lit(0.0)})
+    components, _ = _maximize(split, flight_count, [np.zeros(2)] * 2)
     likelihood, gain = -math.inf, math.inf
     while gain > _TOLERANCE:
-        components, reached = _maximize(_expect(points, components), flight_count)
+        centres = [component.mean for component in components]
+        components, reached = _maximize(_expect(points, components), flight_count, centres)
         likelihood, gain = reached, reached - likelihood
 
     components.sort(key=lambda component: component.mean[1])
@@ -81,23 +84,24 @@ def _expect(points: DataFrame, components: list[Component]) -> DataFrame:
     )
 
 
-def _maximize(points: DataFrame, flight_count: int) -> tuple[list[Component], float]:
-    """The components that the memberships imply, and the mean log-likelihood."""
-    terms = ("1", "dep_delay", "arr_delay")
-    sums = [
-        f"sum(count * {share} * {a} * {b})"
-        for share in ("(1 - p1)", "p1")
-        for a in terms
-        for b in terms
-    ]
-    likelihood, *flat = points.selectExpr("sum(count * fit)", *sums).first()
-    moments = np.reshape(flat, (2, 3, 3)) / flight_count
+def _maximize(
+    points: DataFrame, flight_count: int, centres: list[np.ndarray]
+) -> tuple[list[Component], float]:
+    """The components that the memberships imply, and the mean log-likelihood.
 
-    def gaussian(moment: np.ndarray, floor: float = 0.0) -> Component:
-        weight, mean = moment[0, 0], moment[0, 1:] / moment[0, 0]
-        return Component(
-            weight, mean, moment[1:, 1:] / weight - np.outer(mean, mean) + floor * np.eye(2)
-        )
+    Moments are taken around each component's last centre, which keeps its covariance precise.
+    """
+    sums = []
+    for share, (dep, arr) in zip((1 - F.col("p1"), F.col("p1")), centres):
+        terms = (F.lit(1.0), F.col("dep_delay") - dep, F.col("arr_delay") - arr)
+        sums += [F.sum(F.col("count") * share * a * b) for a in terms for b in terms]
+    likelihood, *flat = points.agg(F.expr("sum(count * fit)"), *sums).first()
+
+    def gaussian(moment: np.ndarray, centre: np.ndarray) -> Component:
+        weight, shift = moment[0, 0], moment[0, 1:] / moment[0, 0]
+        covariance = moment[1:, 1:] / weight - np.outer(shift, shift)
+        floor = _VARIANCE_FLOOR + _ROUNDING * np.trace(moment[1:, 1:]) / weight
+        return Component(weight, centre + shift, covariance + floor * np.eye(2))
 
-    floor = _VARIANCE_FLOOR * max(np.trace(gaussian(moments.sum(axis=0)).covariance), 1.0)
-    return [gaussian(moment, floor) for moment in moments], likelihood / flight_count
+    moments = np.reshape(flat, (2, 3, 3)) / flight_count
+    return list(map(gaussian, moments, centres)), likelihood / flight_count

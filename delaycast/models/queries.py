@@ -1,11 +1,15 @@
 """The models fitted to a data folder. What they save goes to a fresh shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaycast.models import comparison, linear, risk
 from delaycast.models.clustering import cluster_flights
+from delaycast.models.factorization import Factorization, Factors
 from delaycast.models.mixture import delay_mixture
-from delaycast.models.recommendations import recommend_airports
+from delaycast.models.recommendations import recommend_airports, serve_recommendations
+from delaycast.operators.reshaping import union_all
+from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import new_folder
 from delaycast.reviews import latest_ratings
 from delaycast.sources.tables import read_table
@@ -63,3 +67,34 @@ def airport_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten recommended airports, beside the ones that they rated."""
     ratings = latest_ratings(read_table(spark, data_dir, "reviews"))
     return recommend_airports(ratings, new_folder(spark, "recommender"))
+
+
+def watched_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten airports for each account on the watch list, served from the saved factors."""
+    ratings = latest_ratings(read_table(spark, data_dir, "reviews"))
+    watched = read_table(spark, data_dir, "travelers").where("watched").select("user_id")
+    return _fit_and_serve(ratings, Factorization(), watched, "airport", "airport")
+
+
+def implicit_page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten pages for each user, learnt from page views alone."""
+    views = read_table(spark, data_dir, "page_views").select("user_id", "url").dropna()
+    counts = views.groupBy("user_id", "url").agg(F.count("*").cast("double"))
+    method = Factorization(penalty=0.1, iterations=10, confidence=1.0)
+    return _fit_and_serve(counts, method, views.select("user_id"), "page", "url")
+
+
+def _fit_and_serve(
+    ratings: DataFrame, method: Factorization, users: DataFrame, kind: str, item: str
+) -> DataFrame:
+    spark = ratings.sparkSession
+    folder = new_folder(spark, "recommender")
+    method.fit(materialize(ratings.toDF("user", "item", "rating"))).save(f"{folder}/factors")
+    served = serve_recommendations(f"{folder}/factors", users, f"{folder}/recommendations")
+    items = Factors.load(spark, f"{folder}/factors").items.table
+    parts = {
+        kind: items.toDF(item, "factors"),
+        "user": served.toDF("user_id", "factors", f"{item}s", "scores"),
+    }
+    rows = union_all(part.withColumn("kind", F.lit(name)) for name, part in parts.items())
+    return rows.select("kind", "user_id", item, "factors", f"{item}s", "scores")

@@ -1,11 +1,12 @@
 """Airport recommendations by matrix factorization of users' ratings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from delaycast.models.factorization import Factorization
+from delaycast.models.factorization import Factorization, Factors
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import run_concurrently
-from delaycast.plans.lineage import materialize
+from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
 from delaycast.sources.published import publish_table
 from delaycast.vectors.products import best_products
@@ -45,8 +46,28 @@ def recommend_airports(
         spark,
         lambda: best("id").drop("score"),
         lambda: publish_table(best("entry").withColumnsRenamed(_NAMES), f"{folder}/best_users"),
-        lambda: publish_table(factors.users.table, f"{folder}/user_factors"),
-        lambda: publish_table(factors.items.table, f"{folder}/airport_factors"),
+        lambda: factors.save(f"{folder}/factors"),
     )
     scored = factors.score(ratings.join(picks, list(_NAMES), "full"))
     return scored.select(*_NAMES, "rating", "score", "place").withColumnsRenamed(_NAMES)
+
+
+def serve_recommendations(
+    model_folder: str, listed: DataFrame, output: str, top: int = 10, for_items: bool = False
+) -> DataFrame:
+    """Publish each listed ``id`` with its ``vector``, its ``best`` items and their ``scores``.
+
+    Only the saved factors are used. With ``for_items`` the list names items, which get their best
+    users. An id that is listed twice is answered once, and those without factors are reported.
+    """
+    factors = Factors.load(listed.sparkSession, model_folder)
+    own, other = (factors.items, factors.users) if for_items else (factors.users, factors.items)
+    asking, figures = materialize_with(
+        own.attach(listed.toDF("id").distinct()), without_factors=F.count_if(F.isnull("vector"))
+    )
+    report("serve_recommendations", **figures)
+    asking = asking.where("vector IS NOT NULL")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "entry", "product")))
+    lists = best_products(asking, other.table, top).groupBy("id")
+    lists = lists.agg(ranked.entry.alias("best"), ranked.product.alias("scores"))
+    return publish_table(asking.join(lists, "id"), output)

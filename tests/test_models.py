@@ -12,17 +12,20 @@ from pyspark.ml.regression import LinearRegression
 from delaycast.flights import usable_flights
 from delaycast.models import linear, queries, risk
 from delaycast.models.factorization import Factorization
+from delaycast.service.queries import delay_model_holdout
 from delaycast.sources.published import load_model
 from delaycast.sources.tables import read_table, small_table
 from tests.support import (
     bucket_of,
     column,
+    deliver,
     distinct_rows,
     frame,
     grouped,
     is_finite,
     latest_ratings,
     rows_of,
+    table_rows,
     usable_rows,
 )
 
@@ -247,6 +250,25 @@ def test_clusters_are_tight(spark, data_dir, reported):
 
 
 def test_mixture_has_converged(spark, data_dir):
+    assert_mixture_has_converged(spark, data_dir)
+
+
+def with_outlier(data_dir, folder, size):
+    extreme = dict.fromkeys(["dep_delay", "arr_delay", "distance"], size) | {"flight_id": -7}
+    deliver(folder, "flights", [*table_rows(data_dir, "flights"), extreme])
+    return str(folder)
+
+
+def test_one_extreme_flight_does_not_blur_the_mixture(spark, sample, tmp_path):
+    assert_mixture_has_converged(spark, with_outlier(sample, tmp_path, 9_999_999))
+
+
+def test_one_extreme_flight_leaves_four_clusters(spark, odd_dir, tmp_path):
+    rows = rows_of(queries.flight_clusters(spark, with_outlier(odd_dir, tmp_path, 2**31 - 1)))
+    assert set(column(rows, "flat_cluster")) == set(column(rows, "split_cluster")) == {0, 1, 2, 3}
+
+
+def assert_mixture_has_converged(spark, data_dir):
     points = finite_points(data_dir, "dep_delay", "arr_delay")
 
     def density(weight, mean, covariance):
@@ -307,3 +329,50 @@ def test_item_factors_solve_their_weighted_least_squares(spark, confidence):
         assert np.allclose(
             ((users.T * weights) @ users + ridge) @ vector, users.T @ (weights * targets)
         )
+
+
+def test_held_out_flights_change_no_training_prediction(spark, odd_dir, tmp_path):
+    before = by_flight(queries.delay_regressor_comparison(spark, odd_dir).where("NOT held_out"))
+    training, flights = set(column(before, "flight_id")), usable_rows(odd_dir)
+    for row in flights:
+        row["dep_delay"] *= 1 if row["flight_id"] in training else 20
+    deliver(tmp_path, "flights", flights)
+    after = by_flight(queries.delay_regressor_comparison(spark, tmp_path).where("NOT held_out"))
+    assert np.allclose(column(before, "factorization"), column(after, "factorization"), atol=1e-4)
+
+
+def test_no_usable_flight_gives_no_rows(spark, tmp_path):
+    deliver(tmp_path, "flights", [{"flight_id": 1}])
+    comparisons = (queries.delay_classifier_comparison, queries.delay_regressor_comparison)
+    for query in (*comparisons, queries.flight_clusters, delay_model_holdout):
+        assert query(spark, tmp_path).collect() == []
+
+
+def served_scores(result, kind, item):
+    """The score of every served user and item, once their lists are known to be the best ten."""
+    rows, scores = grouped(rows_of(result), "kind"), {}
+    for user in rows["user"]:
+        own = dict(zip(column(rows[kind], item), column(rows[kind], "factors") @ user["factors"]))
+        assert np.allclose(user["scores"], sorted(own.values(), reverse=True)[:10])
+        assert np.allclose(user["scores"], [own[name] for name in user[f"{item}s"]])
+        scores[user["user_id"]] = own
+    return scores
+
+
+def test_watched_users_are_served_from_the_saved_factors(spark, sample):
+    scores = served_scores(queries.watched_user_recommendations(spark, sample), "airport", "airport")
+    ratings = latest_ratings(sample)
+    watched = {row["user_id"] for row in table_rows(sample, "travelers") if row["watched"]}
+    assert scores.keys() == watched & {user for user, _ in ratings}
+    errors = [scores[u][airport] - value for (u, airport), value in ratings.items() if u in scores]
+    assert np.sqrt(np.mean(np.square(errors))) <= 0.7 * np.std(list(ratings.values()))
+
+
+def test_page_factors_beat_one_score_per_page(spark, sample):
+    scores = served_scores(queries.implicit_page_recommendations(spark, sample), "page", "url")
+    views = Counter((row["user_id"], row["url"]) for row in table_rows(sample, "page_views"))
+    counts = np.array([[views[user, url] for url in own] for user, own in scores.items()])
+    fitted = np.array([list(own.values()) for own in scores.values()])
+    flat = np.average(counts > 0, axis=0, weights=counts + 1)
+    error, plain = (((counts + 1) * ((counts > 0) - guess) ** 2).sum() for guess in (fitted, flat))
+    assert error <= 0.7 * plain
