@@ -62,7 +62,7 @@ def tune_classifier(
         candidate, left_out = trial
         model = learner(*candidate).fit(examples.where(F.col("fold") != left_out))
         scored = model.transform(examples.where(F.col("fold") == left_out))
-        return BinaryClassificationEvaluator().evaluate(scored)
+        return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
 
     candidates = list(itertools.product(slots, penalties))
     areas = map_concurrently(spark, validate, itertools.product(candidates, range(folds)))

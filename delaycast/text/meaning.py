@@ -1,108 +1,223 @@
 """Unsupervised models of what texts are about: word vectors and topics.
 
-Both models hold a matrix over their vocabulary in every task, so the vocabulary has a largest
-size. It keeps the commonest words; every text is still read in full.
+Both learn from every text and keep what they know of each word in a table, so the vocabulary can
+be as large as the texts make it.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.learning import position_of_largest
-from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.plans.lineage import cached, materialize, materialize_counted, stable_layout
-from delaycast.sources.tables import small_table
+from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
+from delaycast.operators.arrays import as_matrix, as_vectors, sum_arrays_by_id, type_of
+from delaycast.operators.joins import Lookup
+from delaycast.operators.matrices import summarize_tall
+from delaycast.operators.ordering import top_per_group
+from delaycast.plans.lineage import materialize, materialize_counted, materialize_with
+from delaycast.reporting import report
+from delaycast.sources.published import publish_table, read_published
 from delaycast.text.counts import content_words
 from delaycast.vectors.neighbours import nearest_neighbours
 from delaycast.vectors.transforms import unit_length
 
-_TEXTS_PER_TOPIC_UPDATE = 1000
+# Imagined counts of each topic in a text and of each word in a topic.
+_TOPIC_PRIOR = 0.1
+_WORD_PRIOR = 0.05
+_MIXTURE_STEPS = 25
 
 
 def word_vectors(
     texts: DataFrame,
     width: int = 32,
     min_count: int = 5,
-    max_words: int = 200_000,
+    window: int = 5,
     nearest: int = 5,
+    passes: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, DataFrame]:
-    """Skip-gram vectors.
+    """Vectors from the positive mutual information of words within ``window`` of each other.
+
+    Skip-gram learning factorizes that matrix implicitly (Levy and Goldberg, 2014). Here its rows
+    are projected on its leading subspace, which a few ``passes`` of power iteration find.
 
-    Returns each ``word`` with its ``vector`` and ``nearest_words`` by cosine, and each text's
-    ``id`` with the mean ``vector`` of its words.
+    Returns each ``word`` of at least ``min_count`` occurrences with its ``vector`` and
+    ``nearest_words`` by cosine, and each text's ``id`` with the mean ``vector`` of those words.
     """
-    sentences, _ = _sentences(texts)
-    counts = sentences.select(F.explode("words")).groupBy("col").count()
-    commonest = counts.orderBy(F.desc("count")).limit(max_words + 1)
-    size, rarest, top = commonest.agg(F.count("*"), F.min("count"), F.max("count")).first()
-    threshold = max(min(min_count, top), rarest + 1 if size > max_words else 1)
-    model = Word2Vec(
-        inputCol="words",
-        outputCol="vector",
-        vectorSize=width,
-        minCount=threshold,
-        numPartitions=sentences.rdd.getNumPartitions(),
-        seed=seed,
-    ).fit(sentences)
-
-    vector = vector_to_array(F.col("vector")).alias("vector")
-    words = materialize(model.getVectors().select("word", vector))
+    sentences = materialize(content_words(texts))
+    bags = _bags(sentences)
+    totals = bags.groupBy("word").agg(F.sum("weight").alias("weight"))
+    vocabulary = materialize(totals.where(F.col("weight") >= min_count).selectExpr("word AS id"))
+    affinities, count = materialize_counted(_affinities(sentences, Lookup(vocabulary, "id"), window))
+    slots = F.sequence(F.lit(1), F.lit(width))
+    draws = F.transform(slots, lambda slot: unit_hash(seed, slot, "id") - 0.5)
+    vectors = Lookup(vocabulary.withColumn("vector", draws).where(F.lit(count > 0)), "id")
+    for _ in range(passes if count else 0):
+        strengths, axes = np.linalg.eigh(summarize_tall(vectors.table, "vector", width).gram)
+        basis = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
+        vectors = Lookup(_combined(affinities, vectors, lambda sums, _, b=basis: sums @ b), "id")
+
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), width)).alias("vector")
+    words = materialize(vectors.attach(vocabulary).select(F.col("id").alias("word"), vector))
     directions = words.select(F.col("word").alias("id"), unit_length("vector").alias("vector"))
     ranked = F.sort_array(F.collect_list(F.struct("place", "neighbour")))
     lists = nearest_neighbours(directions, width, nearest).groupBy(F.col("id").alias("word"))
     lists = lists.agg(ranked.neighbour.alias("nearest_words"))
-    return words.join(lists, "word", "left"), model.transform(sentences).select("id", vector)
+    means = _combined(bags, Lookup(words.toDF("id", "vector"), "id"), np.divide)
+    every_text = sentences.select("id").join(means, "id", "left").select("id", vector)
+    return words.join(lists, "word", "left"), every_text
 
 
-def topics(
-    texts: DataFrame,
-    k: int = 10,
-    top_terms: int = 10,
-    max_words: int = 50_000,
-    updates: int = 30,
-    seed: int = DEFAULT_SEED,
-) -> tuple[DataFrame, DataFrame]:
-    """Latent Dirichlet allocation, learnt online.
+@dataclass(frozen=True)
+class TopicModel:
+    """Latent Dirichlet allocation: a table of each ``word`` and its ``chances`` in every topic."""
+
+    table: DataFrame
+
+    @classmethod
+    def fit(
+        cls, texts: DataFrame, k: int = 10, passes: int = 12, seed: int = DEFAULT_SEED
+    ) -> "TopicModel":
+        """Learn by expectation-maximization. Every pass reads every word of every text."""
+        bags = materialize(_bags(content_words(texts)))
+        draws = F.array(*(unit_hash(seed, F.lit(topic), "word") for topic in range(k)))
+        model = cls._from_counts(bags.select("word").distinct().withColumn("counts", draws), k)
+
+        def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = batch["entries"].flatten().field("word").dictionary_encode()
+                counts = [np.bincount(words.indices.to_numpy(), c) for c in _explain(batch)[1].T]
+                yield pa.record_batch(
+                    {"word": words.dictionary, "counts": as_vectors(np.column_stack(counts))}
+                )
+
+        sums = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(k))).alias("counts")
+        for _ in range(passes):
+            parts = model._entries(bags).mapInArrow(expected_counts, "word string, counts array<double>")
+            model = cls._from_counts(parts.groupBy("word").agg(sums), k)
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
+        """A saved model."""
+        return cls(read_published(spark, folder))
+
+    def save(self, folder: str) -> "TopicModel":
+        """Publish the table and continue from the written copy."""
+        return TopicModel(publish_table(self.table, folder))
+
+    def top_terms(self, count: int = 10) -> DataFrame:
+        """Each ``topic`` with its likeliest ``terms`` and their ``weights``."""
+        cells = self.table.select("word", F.posexplode("chances").alias("topic", "chance"))
+        best = top_per_group(cells, ["topic"], [F.desc("chance"), "word"], count)
+        ranked = F.sort_array(F.collect_list(F.struct("place", "word", "chance")))
+        return best.groupBy("topic").agg(ranked.word.alias("terms"), ranked.chance.alias("weights"))
+
+    def mixtures(self, texts: DataFrame) -> DataFrame:
+        """Each text's topic ``weights``, ``known_terms``, ``unknown_terms`` and ``log_perplexity``.
+
+        The weights and the perplexity are null for a text without a known term.
+        """
+
+        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shares, _, surprise = _explain(batch)
+                found = {"weights": as_vectors(shares), "surprise": surprise}
+                yield pa.record_batch({"id": batch["id"], "known": batch["known"], **found})
+
+        sentences = materialize(content_words(texts))
+        schema = f"id {type_of(texts, 'id')}, known bigint, weights array<double>, surprise double"
+        inferred = self._entries(_bags(sentences)).mapInArrow(infer, schema)
+        lengths = sentences.select("id", F.size("words").alias("length"))
+        return (
+            lengths.join(inferred, "id", "left")
+            .fillna({"known": 0})
+            .selectExpr(
+                "id",
+                "weights",
+                "known AS known_terms",
+                "length - known AS unknown_terms",
+                "try_divide(surprise, known) AS log_perplexity",
+            )
+        )
 
-    Returns each ``topic`` with its top ``terms`` and their ``weights``, and each text's ``id``
-    with its ``weights`` per topic and its main ``topic``. A text without a known word gets the
-    prior mixture.
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, k: int) -> "TopicModel":
+        smoothed = [F.col("counts")[topic] + _WORD_PRIOR for topic in range(k)]
+        counts, totals = materialize_with(
+            counts, **{f"topic{topic}": F.sum(count) for topic, count in enumerate(smoothed)}
+        )
+        chances = F.array(*(count / (total or 1) for count, total in zip(smoothed, totals.values())))
+        return cls(counts.select("word", chances.alias("chances")))
+
+    def _entries(self, bags: DataFrame) -> DataFrame:
+        known = Lookup(self.table, "word").attach(bags, "inner")
+        entries = F.collect_list(F.struct("word", "weight", "chances")).alias("entries")
+        return known.groupBy("id").agg(entries, F.sum("weight").alias("known"))
+
+
+def topics(texts: DataFrame, k: int = 10, top_terms: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The top terms of each topic, and each text's ``weights`` per topic and main ``topic``.
+
+    A text without words gets equal weights.
     """
-    sentences, count = _sentences(texts)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max_words)
-    vectorizer = vectorizer.fit(sentences)
-    with cached(vectorizer.transform(sentences).drop("words")) as bags:
-        model = LDA(
-            k=k,
-            maxIter=updates,
-            subsamplingRate=min(1.0, max(_TEXTS_PER_TOPIC_UPDATE / count, 1 / updates)),
-            learningOffset=4.0,
-            seed=seed,
-        ).fit(bags)
-
-    vocabulary = vectorizer.vocabulary
-    described = [
-        (topic, [vocabulary[index] for index in indexes], weights)
-        for topic, indexes, weights in model.describeTopics(top_terms).collect()
-    ]
-    prior = model.estimatedDocConcentration().toArray()
-    inferred = F.col("inferred")
-    weights = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit(prior / prior.sum()))
-    mixtures = (
-        model.transform(bags)
-        .select("id", vector_to_array(F.col("topicDistribution")).alias("inferred"))
-        .select("id", weights.alias("weights"))
-        .withColumn("topic", position_of_largest("weights"))
-    )
-    schema = "topic int, terms array<string>, weights array<double>"
-    return small_table(texts.sparkSession, described, schema), mixtures
-
-
-def _sentences(texts: DataFrame) -> tuple[DataFrame, int]:
-    sentences, count = materialize_counted(content_words(texts))
-    if sentences.where(F.size("words") > 0).isEmpty():
-        raise ValueError("the texts have no words to learn from")
-    return materialize(stable_layout(sentences, count, "id")), count
+    model = TopicModel.fit(texts, k)
+    weights = F.coalesce("weights", F.array_repeat(F.lit(1 / k), k)).alias("weights")
+    mixtures = model.mixtures(texts).select("id", weights)
+    return model.top_terms(top_terms), mixtures.withColumn("topic", position_of_largest("weights"))
+
+
+def assign_topics(texts: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Publish new texts' mixtures under a saved model, and report their joint log perplexity."""
+    mixtures = publish_table(TopicModel.load(texts.sparkSession, model_folder).mixtures(texts), output)
+    joint = mixtures.selectExpr("try_divide(sum(log_perplexity * known_terms), sum(known_terms))")
+    report("assign_topics", log_perplexity=joint.first()[0])
+    return mixtures
+
+
+def _bags(sentences: DataFrame) -> DataFrame:
+    words = sentences.select("id", F.explode("words").alias("word"))
+    return words.groupBy("id", "word").agg(F.count("*").alias("weight"))
+
+
+def _affinities(sentences: DataFrame, vocabulary: Lookup, window: int) -> DataFrame:
+    """The positive pointwise mutual information, as ``weight``, of each ``id`` and ``word``."""
+    following = f"transform(words, (id, at) -> struct(id, slice(words, at + 2, {window}) AS next))"
+    met = sentences.selectExpr(f"inline({following}) AS (id, next)")
+    met = met.selectExpr("id", "explode(next) AS word")
+    met = vocabulary.attach(vocabulary.attach(met, "left_semi"), "left_semi", id="word")
+    both_ways = met.selectExpr("stack(2, id, word, word, id) AS (id, word)")
+    pairs, figures = materialize_with(both_ways.groupBy("id", "word").count(), all=F.sum("count"))
+    margins = Lookup(pairs.groupBy("id").agg(F.sum("count").cast("double").alias("own")), "id")
+    pairs = margins.attach(margins.attach(pairs), id="word", own="other")
+    information = F.log(F.col("count") / (F.col("own") * F.col("other")) * (figures["all"] or 1))
+    return pairs.select("id", "word", information.alias("weight")).where("weight > 0")
+
+
+def _combined(weighted: DataFrame, vectors: Lookup, finish: Callable) -> DataFrame:
+    """Per ``id``, ``finish`` of the weighted sum of its words' vectors and of the total weight."""
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        weights = batch["weight"].to_numpy()[:, None]
+        return np.hstack([weights * as_matrix(batch["vector"]), weights])
+
+    rows = vectors.attach(weighted, "inner", id="word").drop("word")
+    return sum_arrays_by_id(rows, terms, lambda sums: finish(sums[:, :-1], sums[:, -1:]))
+
+
+def _explain(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's topic shares, each entry's counts per topic, and each text's surprise."""
+    entries, sizes = texts["entries"].flatten(), texts["entries"].value_lengths().to_numpy()
+    chances, counts = as_matrix(entries.field("chances")), entries.field("weight").to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    joint = chances
+    for _ in range(_MIXTURE_STEPS):
+        assigned = joint * (counts / joint.sum(axis=1))[:, None]
+        shares = np.add.reduceat(assigned, starts) + _TOPIC_PRIOR
+        shares /= shares.sum(axis=1, keepdims=True)
+        joint = chances * np.repeat(shares, sizes, axis=0)
+    return shares, assigned, -np.add.reduceat(counts * np.log(joint.sum(axis=1)), starts)

@@ -10,10 +10,12 @@ from delaycast.reviews import is_liked, review_texts
 from delaycast.sources.tables import read_table
 from delaycast.text import counts, meaning
 from delaycast.text.classifier import tune_classifier
-from delaycast.text.similarity import similar_texts
+from delaycast.text.similarity import TextCollection, similar_texts
 from delaycast.text.weights import NaiveBayes, TfIdf
 
 _REVIEW_NAMES = {"id": "review_id", "texts": "review_count"}
+# Reviews received from this moment on count as new.
+CUT_OFF = "2024-03-01 00:00:00"
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,30 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_review_matches(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
+    """For each new review, the two earlier ones that are closest in wording."""
+    earlier, new = _earlier_and_new(spark, data_dir, cut_off)
+    collection = TextCollection.build(earlier, new_folder(spark, "review_collection"))
+    return collection.nearest(new).withColumnsRenamed(_REVIEW_NAMES)
+
+
+def new_review_topics(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
+    """The terms of a topic model saved from earlier reviews, and each new review's mixture."""
+    earlier, new = _earlier_and_new(spark, data_dir, cut_off)
+    folder = new_folder(spark, "review_topics")
+    terms = meaning.TopicModel.fit(earlier).save(f"{folder}/model").table.toDF("term", "weights")
+    mixtures = meaning.assign_topics(new, f"{folder}/model", f"{folder}/mixtures")
+    return _by_kind(term=terms, review=mixtures).select(
+        "kind", "term", "review_id", "weights", "known_terms", "unknown_terms", "log_perplexity"
+    )
+
+
+def _earlier_and_new(spark: SparkSession, data_dir: str, cut_off: str) -> list[DataFrame]:
+    is_new = F.col("received_at") >= F.lit(cut_off).cast("timestamp_ntz")
+    reviews = _written_reviews(spark, data_dir)
+    return [review_texts(reviews.where(side)) for side in (~is_new, is_new)]
+
+
 def _written_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews").where("body IS NOT NULL")
 

@@ -1,60 +1,95 @@
-"""Pairs of texts with largely the same wording."""
+"""Texts with largely the same wording, by the Jaccard distance of their adjacent term pairs.
 
-import math
-from collections.abc import Iterator
+Shingles are ordered rarest first. Two texts that are close enough share one within the prefixes of
+both, and the place of the first shared one bounds their overlap (Xiao et al., 2008). Boilerplate
+sorts last and so proposes no pair, and no qualifying pair is missed. Texts with equal sets are
+searched as one.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.columns import evaluated_once
-from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.functions.text import terms
-from delaycast.operators.joins import Lookup
+from delaycast.operators.joins import Lookup, lookup
+from delaycast.operators.ordering import top_per_group
 from delaycast.operators.tiles import TILE, tile_buckets
-from delaycast.plans.lineage import materialize, materialize_counted
+from delaycast.plans.lineage import materialize
 from delaycast.plans.sizing import shuffle_partitions
+from delaycast.sources.published import current_version, new_version
 
+_COLLECTION = ("members", "wordings", "counts", "postings")
+_ROUNDING = 1e-9
 
-def similar_texts(
-    texts: DataFrame, max_distance: float = 0.6, miss_rate: float = 0.03, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Pairs ``a < b`` whose sets of adjacent term pairs have a Jaccard ``distance`` below a limit.
 
-    Texts with equal sets are searched as one and are always reported. Other candidates come from
-    MinHash bands (Broder, 1997), which miss a pair right at the limit with about ``miss_rate`` and
-    closer pairs far less often. Every distance is computed from the whole sets.
-    """
+def similar_texts(texts: DataFrame, max_distance: float = 0.6) -> DataFrame:
+    """Exactly the pairs ``a < b`` at a ``distance`` below the limit."""
     shingled = materialize(_shingle(texts))
-    wordings, count = materialize_counted(
-        shingled.groupBy("digest").agg(
-            F.min("id").alias("id"), F.first("shingles").alias("shingles")
-        )
-    )
-    low, high = tile_buckets(_band_buckets(wordings, count, 1 - max_distance, miss_rate, seed))
-    candidates = (
-        low.selectExpr(*TILE, "id AS x", "size AS x_size")
-        .join(high.selectExpr(*TILE, "id AS y", "size AS y_size"), list(TILE))
-        .where(F.expr("1 - least(x_size, y_size) / greatest(x_size, y_size)") <= max_distance)
-        .where("low_part < high_part OR x < y")
-        .selectExpr("least(x, y) AS x", "greatest(x, y) AS y")
-        .distinct()
-    )
-    candidates = materialize(candidates)
-    involved = candidates.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    sets = Lookup(wordings.join(involved, "id", "left_semi"), "id")
-    both = sets.attach(candidates, id="x", digest="x_digest", shingles="x_set")
-    both = sets.attach(both, id="y", digest="y_digest", shingles="y_set")
-    alike = (
-        both.withColumn("shared", evaluated_once(F.size(F.array_intersect("x_set", "y_set"))))
-        .withColumn("either", F.expr("size(x_set) + size(y_set) - shared"))
-        .selectExpr("x_digest", "y_digest", "(either - shared) / either AS distance")
-        .where(F.col("distance") < max_distance)
+    wordings = materialize(_wordings(shingled))
+    postings = _postings(wordings, _shingle_counts(wordings).where("count > 1"))
+    low, high = tile_buckets(_prefixes(postings, max_distance))
+    met = low.selectExpr(*TILE, "struct(id, size, rest) AS x").join(
+        high.selectExpr(*TILE, "struct(id, size, rest) AS y"), list(TILE)
     )
+    met = met.where("low_part < high_part OR x.id < y.id")
+    candidates = _feasible(met, max_distance).selectExpr("least(x, y) AS x", "greatest(x, y) AS y")
+    alike = _measured(candidates, wordings, wordings, max_distance)
     return _pairs_of_texts(alike, shingled.select("digest", "id"))
 
 
+class TextCollection:
+    """Stored texts that new ones are looked up in. Results are exact."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        """Open the collection that was saved last in the folder."""
+        version = current_version(spark, folder)
+        tables = (spark.read.parquet(f"{version}/{name}") for name in _COLLECTION)
+        self._members, self._wordings, self._counts, self._postings = tables
+
+    @classmethod
+    def build(cls, texts: DataFrame, folder: str) -> "TextCollection":
+        """Save rows of ``id`` and ``text`` as the folder's collection."""
+        shingled = materialize(_shingle(texts))
+        wordings = materialize(_wordings(shingled))
+        counts = materialize(_shingle_counts(wordings))
+        tables = (shingled.select("digest", "id"), wordings, counts, _postings(wordings, counts))
+        with new_version(texts.sparkSession, folder) as version:
+            for name, table in zip(_COLLECTION, tables):
+                table.write.parquet(f"{version}/{name}")
+        return cls(texts.sparkSession, folder)
+
+    def within(self, texts: DataFrame, max_distance: float) -> DataFrame:
+        """Each new ``id`` with every stored ``match`` at a ``distance`` below the limit."""
+        shingled = materialize(_shingle(texts))
+        return _spelled_out(self._alike(shingled, max_distance), shingled, self._members)
+
+    def nearest(self, texts: DataFrame, k: int = 2, max_distance: float = 0.6) -> DataFrame:
+        """Each new ``id`` with ``set_size`` and up to ``k`` ``match_ids`` and ``distances``."""
+        shingled = materialize(_shingle(texts))
+        copies = top_per_group(self._members, ["digest"], ["id"], k).drop("place")
+        alike = self._alike(shingled, max_distance)
+        matches = lookup(alike, copies.toDF("y_digest", "match"), "y_digest", how="inner")
+        best = top_per_group(matches, ["x_digest"], ["distance", "match"], k)
+        ranked = F.sort_array(F.collect_list(F.struct("distance", "match"))).alias("ranked")
+        lists = best.groupBy(F.col("x_digest").alias("digest")).agg(ranked)
+        sized = shingled.select("id", "digest", F.size("shingles").alias("set_size"))
+        return lookup(sized, lists, "digest").select(
+            "id",
+            "set_size",
+            F.coalesce("ranked.match", F.array()).alias("match_ids"),
+            F.coalesce("ranked.distance", F.array()).alias("distances"),
+        )
+
+    def _alike(self, shingled: DataFrame, max_distance: float) -> DataFrame:
+        wordings = materialize(_wordings(shingled))
+        new, stored = (
+            _prefixes(postings, max_distance).selectExpr("bucket", f"struct(id, size, rest) {side}")
+            for side, postings in (("x", _postings(wordings, self._counts)), ("y", self._postings))
+        )
+        candidates = _feasible(lookup(stored, new, "bucket", how="inner"), max_distance)
+        return _measured(candidates, wordings, self._wordings, max_distance)
+
+
 def _shingle(texts: DataFrame) -> DataFrame:
     pairs = F.expr("transform(slice(terms, 2, size(terms)), (term, i) -> xxhash64(terms[i], term))")
     return (
@@ -65,34 +100,54 @@ def _shingle(texts: DataFrame) -> DataFrame:
     )
 
 
-def _band_buckets(
-    wordings: DataFrame, count: int, min_similarity: float, miss_rate: float, seed: int
-) -> DataFrame:
-    # Longer bands for larger collections keep chance collisions in proportion to the texts.
-    band_length = max(3, math.ceil(math.log(count + 1, 100)))
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_similarity**band_length)))
-    multipliers = (
-        np.random.default_rng(seed).integers(2**64, size=(bands, band_length), dtype=np.uint64) | 1
+def _wordings(shingled: DataFrame) -> DataFrame:
+    first = [F.min("id").alias("id"), F.first("shingles").alias("shingles")]
+    return shingled.groupBy("digest").agg(*first)
+
+
+def _shingle_counts(wordings: DataFrame) -> DataFrame:
+    return wordings.select(F.explode("shingles").alias("bucket")).groupBy("bucket").count()
+
+
+def _postings(wordings: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each counted shingle of each set, with how many are the ``rest`` from it on, rarest first."""
+    held = wordings.selectExpr("id", "size(shingles) AS size", "explode(shingles) AS bucket")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
+    ordered = lookup(held, counts, "bucket", how="inner").groupBy("id", "size")
+    places = ordered.agg(commonest_first.bucket.alias("buckets")).select(
+        "id", "size", F.posexplode("buckets").alias("commoner", "bucket")
     )
+    return places.selectExpr("id", "size", "bucket", "commoner + 1 AS rest")
+
+
+def _prefixes(postings: DataFrame, max_distance: float) -> DataFrame:
+    return postings.where(F.col("rest") >= F.col("size") * (1 - max_distance - _ROUNDING))
+
+
+def _feasible(met: DataFrame, max_distance: float) -> DataFrame:
+    at_best = F.expr("least(x.rest, y.rest) / (x.size + y.size - least(x.rest, y.rest))")
+    return met.where(at_best >= 1 - max_distance - _ROUNDING).selectExpr("x.id AS x", "y.id AS y")
 
-    def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["shingles"].value_lengths()
-            starts = np.cumsum(sizes) - sizes
-            shingles = batch["shingles"].flatten().to_numpy().view(np.uint64)
-            for band in multipliers:
-                key = np.zeros(len(batch), np.uint64)
-                for multiplier in band:
-                    key = key * multiplier + np.minimum.reduceat(shingles * multiplier, starts)
-                yield pa.record_batch(
-                    {"id": batch["id"], "size": sizes, "bucket": key.view(np.int64)}
-                )
-
-    return wordings.select("id", "shingles").mapInArrow(
-        hash_bands, "id bigint, size int, bucket bigint"
+
+def _measured(pairs: DataFrame, left: DataFrame, right: DataFrame, max_distance: float) -> DataFrame:
+    pairs = pairs.distinct()
+    for side, wordings in (("x", left), ("y", right)):
+        names = {"id": side, "digest": f"{side}_digest", "shingles": f"{side}_set"}
+        pairs = Lookup(wordings, "id").attach(pairs, **names)
+    return (
+        pairs.withColumn("shared", evaluated_once(F.size(F.array_intersect("x_set", "y_set"))))
+        .withColumn("either", F.expr("size(x_set) + size(y_set) - shared"))
+        .selectExpr("x_digest", "y_digest", "(either - shared) / either AS distance")
+        .where(F.col("distance") < max_distance)
     )
 
 
+def _spelled_out(alike: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
+    halves = lookup(new.selectExpr("digest AS x_digest", "id"), alike, "x_digest", how="inner")
+    pairs = lookup(stored.toDF("y_digest", "match"), halves, "y_digest", how="inner")
+    return pairs.select("id", "match", "distance")
+
+
 def _pairs_of_texts(alike: DataFrame, texts: DataFrame) -> DataFrame:
     """Spell out pairs of wordings as pairs of texts; a repeated wording pairs with itself."""
     repeated = texts.groupBy("digest").count().where("count > 1")

@@ -4,6 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from datetime import datetime
 from random import Random
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.ml import PipelineModel
 
 from delaycast.sources.published import load_model
 from delaycast.sources.tables import small_table
-from delaycast.text import meaning, queries
+from delaycast.text import meaning, queries, similarity
 from delaycast.text.classifier import tune_classifier
+from delaycast.text.counts import STOP_WORDS
 from tests.support import column, distinct_rows, grouped, rows_of
 
 
@@ -60,7 +62,7 @@ def test_similar_reviews_against_all_pairs(spark, data_dir):
             expected[a, b] = 1 - shared / either
     rows = queries.similar_reviews(spark, data_dir).collect()
     found = {row[:2]: row.distance for row in rows}
-    assert len(found) == len(rows) >= 0.9 * len(expected)
+    assert len(found) == len(rows) == len(expected)
     assert all(distance == pytest.approx(expected[pair]) for pair, distance in found.items())
     assert all(pair in found for pair, distance in expected.items() if distance == 0)
 
@@ -115,3 +117,61 @@ def test_every_written_review_gets_a_vector_and_a_mixture(spark, data_dir):
     assert sorted(column(topics["topic"], "topic")) == list(range(10))
     assert sorted(column(topics["review"], "review_id")) == written
     assert np.allclose(column(topics["review"], "weights").sum(axis=1), 1)
+
+
+def earlier_and_new(data_dir):
+    written = [row for row in distinct_rows(data_dir, "reviews") if row["body"] is not None]
+    cut_off = sorted(row["received_at"] for row in written)[len(written) // 2]
+    sides = ([r for r in written if (r["received_at"] >= cut_off) == new] for new in (False, True))
+    return *sides, datetime.isoformat(cut_off)
+
+
+def test_a_shared_opening_proposes_no_pairs(spark, monkeypatch):
+    proposed, measure = [], similarity._measured
+
+    def counting(pairs, *rest):
+        proposed.append(pairs.count())
+        return measure(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_measured", counting)
+    rows = [(n, "a b c d e " + " ".join(f"{n}-{at}" for at in range(6))) for n in range(500)]
+    assert similarity.similar_texts(small_table(spark, rows, "id bigint, text string")).isEmpty()
+    assert proposed == [0]
+
+
+def test_new_reviews_get_their_closest_earlier_ones(spark, data_dir):
+    earlier, new, cut_off = earlier_and_new(data_dir)
+    sets = {row["review_id"]: set(itertools.pairwise(terms_of(row))) for row in earlier + new}
+    expected = {}
+    for key in (row["review_id"] for row in new if sets[row["review_id"]]):
+        own, others = sets[key], (row["review_id"] for row in earlier)
+        gaps = ((len(own ^ sets[o]) / len(own | sets[o]), o) for o in others if own & sets[o])
+        best = sorted(gap for gap in gaps if gap[0] < 0.6)[:2]
+        expected[key] = (len(own), [other for _, other in best], [gap for gap, _ in best])
+    rows = queries.new_review_matches(spark, data_dir, cut_off).collect()
+    assert {row[0]: row[1:] for row in rows} == expected
+
+
+def test_a_collection_gives_all_texts_within_a_distance(spark, tmp_path):
+    texts = small_table(spark, enumerate(["a b c", "A b c", "a b x", "y z"]), "id bigint, text string")
+    found = similarity.TextCollection.build(texts, str(tmp_path)).within(texts.where("id = 0"), 0.7)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (0, 1, 0), (0, 2, 2 / 3)]
+
+
+def test_saved_topics_explain_new_reviews(spark, sample):
+    def words(review):
+        return [w for w in re.findall(r"[^\W_]+", review["body"].lower()) if w not in STOP_WORDS]
+
+    earlier, new, cut_off = earlier_and_new(sample)
+    counts = Counter(word for review in earlier for word in words(review))
+    rows = grouped(rows_of(queries.new_review_topics(spark, sample, cut_off)), "kind")
+    chances = {row["term"]: row["weights"] for row in rows["term"]}
+    assert chances.keys() == counts.keys() and np.allclose(np.sum(list(chances.values()), axis=0), 1)
+    mixtures, total, gains = {row["review_id"]: row for row in rows["review"]}, counts.total(), []
+    for review in new:
+        row, known = mixtures[review["review_id"]], [w for w in words(review) if w in counts]
+        assert (row["known_terms"], row["unknown_terms"]) == (len(known), len(words(review)) - len(known))
+        fits = [math.log(np.dot(chances[word], row["weights"])) for word in known]
+        assert row["log_perplexity"] == (pytest.approx(-np.mean(fits)) if known else None)
+        gains += [fit - math.log(counts[word] / total) for fit, word in zip(fits, known)]
+    assert np.mean(gains) >= 0.3
