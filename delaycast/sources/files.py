@@ -1,19 +1,50 @@
-"""Trees of delivered files, as raw bytes or as lines."""
+"""Trees of delivered files, as raw bytes, lines, fixed-length records or images.
 
+Spark's own readers pass over names that start with ``_`` or ``.`` and hold a whole file in one
+row. Files are therefore listed and streamed through PyArrow, at any size and under any name. On a
+remote store that takes PyArrow's own credentials; without them the listing fails.
+"""
+
+import fnmatch
 import hashlib
+import io
 import logging
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.plans.sizing import shuffle_partitions
 from delaycast.plans.storage import qualified
+from delaycast.sources.tables import small_table
 
 FINISHED_FILES = ("*.csv", "*.jsonl")
-_CHUNK_BYTES = 8 * 2**20
+SPLIT_BYTES = 16 * 2**20
+
+_LISTING = "uri string, file_name string, size bigint, modified double, base bigint"
+_INVENTORY = "file_name string, size_bytes bigint, line_count bigint, sha256 string"
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path of a location as Spark writes it."""
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def list_files(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """The files at any depth whose names match a pattern, with the bytes before each as ``base``."""
+    root = qualified(spark, root)
+    system, folder = locate(root)
+    found, base = [], 0
+    for info in sorted(system.get_file_info(fs.FileSelector(folder, recursive=True)), key=_path):
+        if info.is_file and any(fnmatch.fnmatchcase(info.base_name, each) for each in patterns):
+            name = info.path.removeprefix(folder).lstrip("/")
+            found.append((f"{root}/{name}", name, info.size, info.mtime.timestamp(), base))
+            base += info.size
+    return small_table(spark, found, _LISTING)
 
 
 def inventory(
@@ -22,69 +53,126 @@ def inventory(
     patterns: Sequence[str] = FINISHED_FILES,
     modified_after: str | None = None,
     modified_before: str | None = None,
-    stream_from_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """Size, line feeds and SHA-256 of every file at any depth whose name matches a pattern.
 
-    The optional times are ``yyyy-MM-ddTHH:mm:ss`` in UTC. A file that cannot be read is skipped.
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
-    Spark holds a whole file in one row, so large ones are streamed through a task instead.
+    The optional times are ``yyyy-MM-ddTHH:mm:ss`` in UTC. A file that cannot be read is skipped
+    with a warning.
     """
-    times = {"modifiedAfter": modified_after, "modifiedBefore": modified_before}
-    files = (
-        spark.read.format("binaryFile")
-        .options(**_selection(patterns), ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .options(timeZone="UTC", **{name: time for name, time in times.items() if time})
-        .load(root)
-    )
-    is_large = F.col("length") >= stream_from_bytes
-    other_bytes = F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n")))
-    measured = files.where(~is_large).select(
-        "path",
-        F.col("length").alias("size_bytes"),
-        (F.col("length") - other_bytes).alias("line_count"),
-        F.sha2("content", 256).alias("sha256"),
-    )
-    streamed = files.where(is_large).select("path").mapInArrow(_measure, measured.schema)
-    name = _relative(spark, F.col("path"), root).alias("file_name")
-    return measured.union(streamed).select(name, "size_bytes", "line_count", "sha256")
+    files = list_files(spark, root, patterns)
+    if modified_after:
+        files = files.where(F.col("modified") > _seconds(modified_after))
+    if modified_before:
+        files = files.where(F.col("modified") < _seconds(modified_before))
+    return files.mapInArrow(_measure, _INVENTORY)
 
 
 def read_lines(
-    spark: SparkSession, root: str, patterns: Sequence[str] = FINISHED_FILES
+    spark: SparkSession,
+    root: str,
+    patterns: Sequence[str] = FINISHED_FILES,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """The lines of the matching files, shaped like the ``flight_lines`` table.
+
+    A line's id is its first byte's position in the files laid end to end by name, so the same
+    files give the same ids however they are split.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in _rows(batches):
+            ids, lines, at = [], [], split["start"]
+            with io.BufferedReader(_open(split), 2**20) as stream:
+                if at:
+                    stream.seek(at - 1)
+                    at += len(stream.readline()) - 1
+                while at < split["start"] + split_bytes and (line := stream.readline()):
+                    text = line.decode("utf-8" if at else "utf-8-sig", "replace")
+                    lines.append(text.removesuffix("\n").removesuffix("\r"))
+                    ids.append(split["base"] + at)
+                    at += len(line)
+            if lines:
+                names = [split["file_name"]] * len(lines)
+                yield pa.record_batch({"line_id": ids, "file_name": names, "line": lines})
+
+    splits = _splits(list_files(spark, root, patterns), split_bytes)
+    return splits.mapInArrow(read, "line_id bigint, file_name string, line string")
+
+
+def read_records(
+    spark: SparkSession,
+    root: str,
+    length: int,
+    patterns: Sequence[str] = ("*",),
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """The lines of the matching files, shaped like the ``flight_lines`` table."""
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return (
-        spark.read.options(**_selection(patterns))
-        .text(root)
-        .select(
-            F.monotonically_increasing_id().alias("line_id"),
-            _relative(spark, F.url_decode(escaped), root).alias("file_name"),
-            F.col("value").alias("line"),
-        )
+    """The files cut into rows of one binary ``record``. A file that ends inside one is an error."""
+    files = list_files(spark, root, patterns)
+    if broken := files.where(F.col("size") % length != 0).first():
+        raise ValueError(f"{broken.file_name} ends inside a record of {length} bytes")
+    step = max(split_bytes // length, 1) * length
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in _rows(batches):
+            with _open(split) as file:
+                content = file.read_at(min(step, split["size"] - split["start"]), split["start"])
+            buffers = [None, pa.py_buffer(content)]
+            records = pa.Array.from_buffers(pa.binary(length), len(content) // length, buffers)
+            yield pa.record_batch({"record": records.cast(pa.binary())})
+
+    return _splits(files, step).mapInArrow(read, "record binary")
+
+
+def read_images(spark: SparkSession, root: str, drop_undecodable: bool = False) -> DataFrame:
+    """Each file at any depth with ``height``, ``width``, ``channels``, ``image_mode``, ``pixels``.
+
+    Pixels are grey, or blue, green, red and any alpha. A file that is no image has -1 for the
+    numbers. This uses Spark's decoder, and so its rule for names that start with ``_`` or ``.``.
+    """
+    options = {"recursiveFileLookup": True, "dropInvalid": drop_undecodable}
+    return spark.read.load(root, format="image", **options).selectExpr(
+        "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
+        "image.height",
+        "image.width",
+        "image.nChannels AS channels",
+        "image.mode AS image_mode",
+        "image.data AS pixels",
     )
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, location = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    for file in _rows(batches):
         digest, size, lines = hashlib.sha256(), 0, 0
         try:
-            with system.open_input_stream(location, compression=None) as stream:
-                while chunk := stream.read(_CHUNK_BYTES):
+            with _open(file) as stream:
+                while chunk := stream.read(2**20):
                     digest.update(chunk)
                     size, lines = size + len(chunk), lines + chunk.count(b"\n")
         except OSError as error:
-            logging.getLogger(__name__).warning("skipped unreadable file %s: %s", path, error)
+            logging.getLogger(__name__).warning("skipped unreadable file %s: %s", file["uri"], error)
             continue
         figures = {"size_bytes": size, "line_count": lines, "sha256": digest.hexdigest()}
-        yield pa.RecordBatch.from_pylist([{"path": path, **figures}])
+        yield pa.RecordBatch.from_pylist([{"file_name": file["file_name"], **figures}])
+
+
+def _splits(files: DataFrame, size: int) -> DataFrame:
+    starts = F.expr(f"explode(sequence(0L, size - 1, {size}L))")
+    splits = files.where("size > 0").withColumn("start", starts)
+    return splits.repartition(shuffle_partitions(files.sparkSession), "file_name", "start")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _open(file: dict) -> pa.NativeFile:
+    system, path = locate(file["uri"])
+    return system.open_input_file(path)
 
 
-def _selection(patterns: Sequence[str]) -> dict[str, object]:
-    return {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(patterns) + "}"}
+def _path(info: fs.FileInfo) -> str:
+    return info.path
 
 
-def _relative(spark: SparkSession, path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(qualified(spark, root)) + 2))
+def _seconds(time: str) -> float:
+    return datetime.fromisoformat(time).replace(tzinfo=UTC).timestamp()

@@ -14,7 +14,7 @@ from delaycast.sources.database import Database
 from delaycast.sources.published import publish_table
 from delaycast.sources.sparse_text import read_sparse_text, write_sparse_text
 from delaycast.sources.tables import read_table
-from delaycast.warehouse import corrections, exchange
+from delaycast.warehouse import corrections, exchange, records
 from delaycast.warehouse.duplicates import duplicate_reports
 from delaycast.warehouse.flight_table import FlightTable
 
@@ -99,3 +99,11 @@ def flight_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights numbered by arrival delay, as written to sorted files."""
     flights = read_table(spark, data_dir, "flights")
     return exchange.write_by_delay(flights, new_folder(spark, "sorted_flights"))
+
+
+def flight_binary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight as read back from flat files of 37-byte records."""
+    flights = read_table(spark, data_dir, "flights")
+    written = records.write_flight_records(flights, new_folder(spark, "flight_records"))
+    decoded = records.read_flight_records(spark, written)
+    return decoded.withColumn("record_hex", F.lower(F.hex("record"))).drop("record")

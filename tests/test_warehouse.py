@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 from datetime import date, datetime
 
 import pytest
@@ -15,7 +16,14 @@ from delaycast.sources.formats import FORMATS, read_evolving, read_files, write_
 from delaycast.sources.tables import read_table, small_table
 from delaycast.warehouse import corrections, exchange, queries
 from delaycast.warehouse.flight_table import FlightTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    distinct_rows,
+    frame,
+    rows_of,
+    table_rows,
+)
 
 
 def merged(table):
@@ -164,22 +172,46 @@ def test_absent_avro_messages_are_null_and_cut_ones_fail(spark):
 
 
 def test_file_trees(spark, tmp_path):
-    for name, content in {
-        "a b+/1.csv": b"x\n\xff\ny", "old.jsonl": b"{}\n", "2.csv.tmp": b"z\n"
-    }.items():
+    hidden = dict.fromkeys(["2025/_b.csv", "_late/c.jsonl", ".d.csv"], b"one\r\n\nthree\n")
+    contents = {"a b+/1.csv": b"x\n\xff\ny", "old.jsonl": b"{}\n", "2.csv.tmp": b"z\n"} | hidden
+    for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     os.utime(tmp_path / "old.jsonl", (0, 86_400))
-    lines = files.read_lines(spark, str(tmp_path)).groupBy("file_name").count()
-    assert dict(lines.collect()) == {"a b+/1.csv": 3, "old.jsonl": 1}
-    streamed = files.inventory(spark, str(tmp_path), stream_from_bytes=4)
-    assert_same_rows(streamed, files.inventory(spark, str(tmp_path)))
-
-    # A made-up checksum that does not match makes this file unreadable.
-    (tmp_path / "broken.csv").write_bytes(b"x\n")
-    (tmp_path / ".broken.csv.crc").write_bytes(b"crc\x00\x00\x00\x02\x00\x01\x02\x03\x04")
+    lines = files.read_lines(spark, str(tmp_path))
+    counts = dict(lines.groupBy("file_name").count().collect())
+    assert counts == {"a b+/1.csv": 3, "old.jsonl": 1} | dict.fromkeys(hidden, 3)
+    assert [row.line for row in sorted(lines.collect())[:3]] == ["one", "", "three"]
+    assert_same_rows(files.read_lines(spark, str(tmp_path), split_bytes=2), lines)
+
+    (tmp_path / "gone.csv").write_bytes(b"x\n")
     recent = files.inventory(spark, f"{tmp_path}/", modified_after="2000-01-01T00:00:00")
-    assert [row[:3] for row in recent.collect()] == [("a b+/1.csv", 5, 2)]
+    (tmp_path / "gone.csv").unlink()
+    found = {row.file_name: row[1:3] for row in recent.collect()}
+    assert found == {"a b+/1.csv": (5, 2)} | dict.fromkeys(hidden, (12, 3))
+
+
+def test_binary_records_hold_every_flight(spark, data_dir):
+    optional = {"flight_date": ">i", "dep_delay": ">d", "arr_delay": ">d", "distance": ">d"}
+
+    def record(row):
+        day = row["flight_date"]
+        values = row | {"flight_date": day and day.toordinal() - datetime(1970, 1, 1).toordinal()}
+        flags = sum(1 << bit for bit, name in enumerate(optional) if row[name] is None)
+        fields = (struct.pack(form, values[name] or 0) for name, form in optional.items())
+        return (struct.pack(">qB", row["flight_id"], flags) + b"".join(fields)).hex()
+
+    rows = queries.flight_binary_records(spark, data_dir).toArrow().to_pylist()
+    assert all(row["record_hex"] == record(row) for row in rows)
+    assert sorted(map(record, rows)) == sorted(map(record, distinct_rows(data_dir, "flights")))
+
+
+def test_records_are_split_by_length_and_a_cut_file_is_reported(spark, tmp_path):
+    (tmp_path / "flat").write_bytes(b"abcdefghi")
+    records = files.read_records(spark, str(tmp_path), 3, split_bytes=7).collect()
+    assert sorted(bytes(row.record) for row in records) == [b"abc", b"def", b"ghi"]
+    with pytest.raises(ValueError, match="flat ends inside"):
+        files.read_records(spark, str(tmp_path), 2)
 
 
 def test_topic_records_become_messages(spark, tmp_path):
