@@ -1,5 +1,6 @@
 """Shortest paths and reachability along directed edges."""
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from delaycast.graph.adjacency import adjacency, endpoints
 from delaycast.operators.joins import Lookup
-from delaycast.plans.lineage import materialize_with
+from delaycast.plans.lineage import materialize_counted, materialize_with
 
 _HOPS_PER_CHECKPOINT = 5
+_SINGLE_EDGE_PASSES = 6
 
 
 def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
@@ -47,18 +49,19 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
 def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every ``src`` and ``dst`` that a chain of one group's edges connects.
 
-    Only the pairs found last are extended, by one edge at a time.
+    Only the pairs found last are extended and written. The first passes add one edge, which is
+    cheapest in a dense network of short routes. Later ones add any known chain and so double the
+    length that has been reached.
     """
     pair = [*by, "src", "dst"]
     steps = Lookup(edges.select(*pair).dropna().distinct(), *by, "src")
-    known, growing = steps.table.withColumn("is_new", F.lit(True)), True
-    while growing:
-        newest = known.where("is_new").withColumnRenamed("dst", "via")
-        longer = steps.attach(newest, "inner", src="via").drop("via")
-        candidates = known.withColumn("is_new", F.lit(False)).unionByName(longer)
-        known, figures = materialize_with(
-            candidates.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new")),
-            found=F.count_if("is_new"),
-        )
-        growing = figures["found"]
-    return known.select(*pair)
+    known = newest = steps.table
+    for passes in itertools.count(1):
+        longer = steps.attach(newest.withColumnRenamed("dst", "via"), "inner", src="via")
+        fresh = longer.select(*pair).distinct().join(known, pair, "left_anti")
+        newest, found = materialize_counted(fresh)
+        if not found:
+            return known
+        known = known.union(newest)
+        if passes >= _SINGLE_EDGE_PASSES:
+            steps = Lookup(known, *by, "src")

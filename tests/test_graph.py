@@ -82,3 +82,9 @@ def test_every_account_gets_a_community(spark, data_dir, reported):
 )
 def test_graph_without_edges(spark, job):
     assert job(edges_of(spark, [])).isEmpty()
+
+
+def test_closure_of_a_long_chain_is_exact(spark):
+    chain = spark.range(150).selectExpr("id AS src", "id + 1 AS dst")
+    pairs = sorted(map(tuple, transitive_closure(chain).collect()))
+    assert pairs == list(itertools.combinations(range(151), 2))
