@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.features.categorical import CategoricalSelection
 from delaycast.features.design import polynomial_terms, with_indicators
 from delaycast.features.scaling import ColumnStatistics, quantile_bins
 from delaycast.features.selection import screen_features
@@ -13,6 +14,7 @@ from delaycast.operators.reshaping import union_all
 from delaycast.operators.sampling import sample_strata, sample_strata_exactly
 from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import new_folder
+from delaycast.service.features import FEATURES, feature_table
 from delaycast.sources.tables import read_table
 
 SAMPLE_FRACTIONS = {0: 0.3, 1: 0.1, 2: 0.6, 3: 0.3}
@@ -61,6 +63,21 @@ def delay_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_features(flights, NUMERIC_FEATURES, "bucket")
 
 
+def flight_categorical_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's features with the categorical ones numbered, and the most telling of those."""
+    features = materialize(feature_table(read_table(spark, data_dir, "flights")))
+    selection = CategoricalSelection.fit(features, FEATURES, "bucket")
+    selection.save(spark, new_folder(spark, "categorical_selection"))
+    best = next(iter(selection.selected), None)
+    return selection.index(features).select(
+        "flight_id",
+        "bucket",
+        F.array(*FEATURES).cast("array<double>").alias("indexed_features"),
+        F.lit(best).cast("string").alias("selected_feature"),
+        (F.col(best) if best else F.lit(None)).cast("int").alias("selected_value"),
+    )
+
+
 def flight_stratified_sample(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

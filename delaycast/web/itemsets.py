@@ -13,7 +13,36 @@ from delaycast.plans.lineage import materialize, materialize_counted
 def itemsets_and_rules(
     rows: DataFrame, basket: str, item: str, min_support: float = 0.3, min_confidence: float = 0.8
 ) -> DataFrame:
-    """The frequent sets of each basket's distinct items, and the confident rules.
+    """What :func:`mine_rules` finds, with each set as one text ``itemset``."""
+    mined = mine_rules(rows, basket, item, min_support, min_confidence)
+    return mined.select(F.array_join("items", " ").alias("itemset"), *mined.drop("items").columns)
+
+
+def suggest_items(rows: DataFrame, basket: str, item: str, mined: DataFrame) -> DataFrame:
+    """Per basket, each item that it lacks and that rules suggest, with their number and best.
+
+    A basket for which no rule fires gets one row with a null item. A rule is tried only on the
+    baskets that hold its first item, and baskets keep only the items that some rule mentions.
+    """
+    rules = materialize(mined.dropna(subset="consequent").select("items", "consequent", "confidence"))
+    mentioned = rules.select(F.explode(F.array_append("items", F.col("consequent"))).alias(item))
+    contents = materialize(rows.select(basket, item).dropna().distinct())
+    relevant = lookup(contents, mentioned.distinct(), item, how="left_semi")
+    held = relevant.groupBy(basket).agg(F.collect_list(item).alias("held"))
+    keyed = rules.withColumn("first", F.col("items")[0])
+    tried = lookup(held.withColumn("first", F.explode("held")), keyed, "first", how="inner")
+    fired = tried.where("size(array_except(items, held)) = 0 AND NOT array_contains(held, consequent)")
+    suggestions = fired.groupBy(basket, F.col("consequent").alias(item)).agg(
+        F.count("*").alias("rule_count"), F.max("confidence").alias("confidence")
+    )
+    baskets = contents.select(basket).distinct()
+    return baskets.join(suggestions, basket, "left").fillna({"rule_count": 0})
+
+
+def mine_rules(
+    rows: DataFrame, basket: str, item: str, min_support: float = 0.3, min_confidence: float = 0.8
+) -> DataFrame:
+    """The frequent sets of each basket's distinct ``items``, and the confident rules.
 
     A rule leads from a set to one further item, its ``consequent``; rows without one are the sets
     themselves. Rare items are removed before baskets are gathered, so however active its owner, a
@@ -40,7 +69,7 @@ def itemsets_and_rules(
         .withColumn("lift", F.col("confidence") / (F.col("with_consequent") / total))
     )
     return union_all([frequent.table, rules]).select(
-        F.array_join("items", " ").alias("itemset"),
+        "items",
         "consequent",
         "baskets",
         (F.col("baskets") / total).alias("support"),

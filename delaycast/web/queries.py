@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.plans.sizing import spread
+from delaycast.plans.storage import new_folder
+from delaycast.sources.published import publish_table
 from delaycast.sources.tables import read_table
 from delaycast.web import logs
 from delaycast.web.accounts import clean_names
-from delaycast.web.itemsets import itemsets_and_rules
+from delaycast.web.itemsets import itemsets_and_rules, mine_rules, suggest_items
 from delaycast.web.sequences import frequent_sequences
 
 
@@ -30,6 +32,13 @@ def page_itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets_and_rules(read_table(spark, data_dir, "page_views"), "user_id", "url")
 
 
+def page_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unseen pages that the saved association rules suggest to each user."""
+    views = read_table(spark, data_dir, "page_views")
+    rules = publish_table(mine_rules(views, "user_id", "url"), new_folder(spark, "page_rules"))
+    return suggest_items(views, "user_id", "url", rules)
+
+
 def page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of up to five pages that half of all users follow."""
     views = read_table(spark, data_dir, "page_views")
