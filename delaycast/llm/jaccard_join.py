@@ -85,7 +85,7 @@ class JaccardJoin:
         postings, _ = _undecided(self._postings(Classes()))
         links = self._verified(_all_pairs(postings))
         for end in "ab":
-            named = self._nodes.select(F.col("node").alias(end), F.col("first").alias(f"{end}_first"))
+            named = self._nodes.selectExpr(f"node AS {end}", f"first AS {end}_first")
             links = links.join(named, end)
         return links.select(
             F.least("a_first", "b_first")["doc_id"].alias("first_id"),
@@ -180,7 +180,7 @@ def _precedence() -> Column:
 
 
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Hubs are on side ``b``. It is joined last, when bytes show a hub's work and Spark splits it."""
+    """Side ``b`` has the hubs. It comes last, when bytes show their work and Spark splits it."""
     for end in "ab":
         names = (end if name == "node" else f"{end}_{name}" for name in nodes.columns)
         pairs = pairs.join(nodes.toDF(*names), end)

@@ -58,7 +58,7 @@ class LanguageModel:
     def fit(
         cls, docs: DataFrame, language_col: str = "lang", text_col: str = "text"
     ) -> "LanguageModel":
-        """Count all texts that have a language tag. Only a tag's first part, as in en-GB, counts."""
+        """Count all texts that have a language tag. Of a tag like en-GB, only en counts."""
         tagged = docs.select(
             primary_language(docs[language_col]).alias("language"),
             whole_text(docs[text_col]).alias("text"),
@@ -109,7 +109,7 @@ def identify_languages(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Per row, ``page_id``, ``host``, ``declared``, ``text_language``, ``language``, ``confidence``.
+    """Per row, ``page_id``, ``host``, ``declared``, and the ``language`` with its ``confidence``.
 
     ``text_language`` is the verdict of the text alone, null if it has no letters; such a page is
     judged by the other evidence and casts no vote. ``prior_strength`` is the number of votes that
@@ -131,7 +131,8 @@ def identify_languages(
 
     fused = known.withColumn("fused", evaluated_once(_per_language(count, log_posterior)))
     best = fused.withColumn("best", evaluated_once(F.array_max("fused")))
-    confidence = F.try_divide(F.lit(1), _total(F.transform("fused", lambda x: F.exp(x - best.best))))
+    odds = F.transform("fused", lambda value: F.exp(value - F.col("best")))
+    confidence = F.try_divide(F.lit(1), _total(odds))
     return best.select(
         "page_id",
         "host",
@@ -148,7 +149,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = np.pad(_LETTERS.take(block.data), 1)
     counted = letters[1:-1] > 0
     grams = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]) * counted
-    return (grams * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS).astype(np.intp), counted, block.offsets
+    slots = grams * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS
+    return slots.astype(np.intp), counted, block.offsets
 
 
 def _page_evidence(
@@ -179,7 +181,9 @@ def _page_evidence(
     )
 
 
-def _with_prior(members: DataFrame, levels: Sequence[str], count: int, strength: float) -> DataFrame:
+def _with_prior(
+    members: DataFrame, levels: Sequence[str], count: int, strength: float
+) -> DataFrame:
     """Add each member's ``prior``: the votes of the others in its group, and the group's prior.
 
     A group casts one vote in the level above however large it is, so a huge host does not speak

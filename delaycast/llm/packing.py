@@ -95,7 +95,8 @@ def pack(
             F.struct("*").alias("row"),
         )
     )
-    count, valid = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, valid = stored.agg(F.count("*"), F.count_if(fits)).first()
     if valid < count:
         raise ValueError(f"{count - valid} pieces do not have a length from 1 to {capacity}")
 
@@ -134,7 +135,7 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """Per ``sequence_id``, its ``ids`` and its pieces' ``doc_ids`` and ``offsets`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

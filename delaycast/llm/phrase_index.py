@@ -47,7 +47,11 @@ class PhraseIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+        cls,
+        docs: DataFrame,
+        path: str | None = None,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ) -> "PhraseIndex":
         """Index every word of every text, at a new ``path`` or else for this session only."""
         path = path or f"{scratch_folder(docs.sparkSession)}/postings"
@@ -119,7 +123,8 @@ class PhraseIndex:
         planned = ranked.where("rare[0].count > 0").select(
             "number", anchor_offset.alias("anchor_offset"), relative.alias("terms")
         )
-        return phrases.join(planned, "number").drop("number").withColumn("probe", F.xxhash64("terms"))
+        planned = planned.withColumn("probe", F.xxhash64("terms"))
+        return phrases.join(planned, "number").drop("number")
 
     def _intersect(self, probes: DataFrame, slop: int, rarest: int) -> DataFrame:
         """The ``doc`` and ``position`` of each anchor that has its ``probe``'s other terms near."""

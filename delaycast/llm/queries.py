@@ -66,7 +66,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences whose notices or texts each document holds."""
-    return scan_licenses(_documents(spark, data_dir))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

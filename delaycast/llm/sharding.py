@@ -80,7 +80,7 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
 
 def shard_moves(rows: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame:
-    """How many ``records`` a change of shards would move from each ``source`` to each ``target``."""
+    """How many ``records`` a change of shards moves from each ``source`` to each ``target``."""
     source, target = (shard_of(rows[key], shards) for shards in (before, after))
     moved = rows.select(source.alias("source"), target.alias("target")).where("source <> target")
     return moved.groupBy("source", "target").agg(F.count("*").alias("records"))

@@ -88,7 +88,8 @@ def sample_features(
     sample = chosen.mapInArrow(describe, schema).toArrow().sort_by("draw")
     labels = sample["label"].to_numpy()
     weights = np.array(list(totals.values()))[labels] / np.bincount(labels)[labels]
-    return sample["features"].combine_chunks(), labels, weights * len(labels) / max(weights.sum(), 1)
+    weights = weights * len(labels) / max(weights.sum(), 1)
+    return sample["features"].combine_chunks(), labels, weights
 
 
 def fit_logistic(
@@ -106,7 +107,8 @@ def fit_logistic(
 
     def loss(coefficients: np.ndarray) -> float:
         margins = design @ coefficients
-        return weights @ (np.logaddexp(0, margins) - targets * margins) + ridge @ coefficients**2 / 2
+        errors = np.logaddexp(0, margins) - targets * margins
+        return weights @ errors + ridge @ coefficients**2 / 2
 
     fitted = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
