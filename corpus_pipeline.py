@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no ten-word window of a benchmark item."""
-    return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).keep_clean(spread(docs))
+    return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).keep_clean(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
