@@ -60,7 +60,7 @@ def score(spark: SparkSession, flights: str, model: str, folder: str) -> None:
 
 
 def replay(spark: SparkSession, distances: str, model: str, folder: str) -> None:
-    """Answer what the predictor in FOLDER has quarantined, with newer distances or a newer model."""
+    """Answer what the predictor in FOLDER has quarantined, with newer distances or model."""
     places = (f"{folder}/{name}" for name in ("quarantine", "responses", "store"))
     Quarantine(spark, *places).replay(model, distances)
 

@@ -79,7 +79,8 @@ class CategoricalSelection:
                 rows = rows.where(place > 0)
             refusal = F.raise_error(F.format_string(f"unseen {name}: %s", name))
             fallback = refusal if unseen == "error" else F.lit(len(values))
-            rows = rows.withColumn(name, F.when(place > 0, place - 1).otherwise(fallback).cast("int"))
+            number = F.when(place > 0, place - 1).otherwise(fallback)
+            rows = rows.withColumn(name, number.cast("int"))
         return rows
 
 

@@ -45,7 +45,8 @@ def cluster_flights(
     )
     if (count := figures["count"]) == 1:
         return points.selectExpr("flight_id", "0 AS flat_cluster", "0 AS split_cluster")
-    distinct = materialize(stable_layout(distinct, count, *MEASURES).select("n", feature_vector(axes)))
+    ordered = stable_layout(distinct, count, *MEASURES)
+    distinct = materialize(ordered.select("n", feature_vector(axes)))
     # One extreme flight squeezes all others together, so the tolerance follows the middle half.
     tolerance = _TOLERANCE * 2.0 ** math.frexp(figures["spread"])[1]
 
@@ -61,7 +62,9 @@ def cluster_flights(
 
     shared = {"k": min(k, count), "weightCol": "n"}
     methods = [
-        KMeans(predictionCol="flat_cluster", initMode="random", maxIter=60, tol=tolerance, **shared),
+        KMeans(
+            predictionCol="flat_cluster", initMode="random", maxIter=60, tol=tolerance, **shared
+        ),
         BisectingKMeans(predictionCol="split_cluster", maxIter=12, **shared),
     ]
     flat, split = map_concurrently(flights.sparkSession, tightest, methods)

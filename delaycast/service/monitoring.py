@@ -20,7 +20,12 @@ from delaycast.reporting import report
 _UNSCHEDULED = 2**62
 _MEMBERS = "array<struct<field_path: string, json_type: string>>"
 _JSON_TYPES = {
-    str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
 }
 
 
@@ -93,7 +98,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     parsed = spread(messages).withColumn("object", parse_object("payload"))
     with session_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
-        values = parsed.withColumn("value", F.when(F.isnotnull("object"), F.try_parse_json("payload")))
+        value = F.when(F.isnotnull("object"), F.try_parse_json("payload"))
+        values = parsed.withColumn("value", value)
         shapes = materialize(
             values.groupBy(F.sha2(F.schema_of_variant("value"), 256).alias("shape")).agg(
                 F.count("*").alias("messages"),

@@ -35,7 +35,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    """The files at any depth whose names match a pattern, with the bytes before each as ``base``."""
+    """The files at any depth whose names match a pattern, with their ``base`` position."""
     root = qualified(spark, root)
     system, folder = locate(root)
     found, base = [], 0
@@ -149,7 +149,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     digest.update(chunk)
                     size, lines = size + len(chunk), lines + chunk.count(b"\n")
         except OSError as error:
-            logging.getLogger(__name__).warning("skipped unreadable file %s: %s", file["uri"], error)
+            logging.getLogger(__name__).warning("skipped unreadable %s: %s", file["uri"], error)
             continue
         figures = {"size_bytes": size, "line_count": lines, "sha256": digest.hexdigest()}
         yield pa.RecordBatch.from_pylist([{"file_name": file["file_name"], **figures}])

@@ -61,7 +61,8 @@ def layout_test(
         is_affected = _store_moments(job, changed, batch_id)
         if decided.is_set():
             return
-        tests.revise(_welch_test(_running_moments(job.result()).where(is_affected()), level), batch_id)
+        arms = _running_moments(job.result()).where(is_affected())
+        tests.revise(_welch_test(arms, level), batch_id)
         if stop_when_significant and not tests.read().where("significant").isEmpty():
             decided.set()
 
@@ -75,7 +76,7 @@ def page_layout_monitor(
     minutes: int = 10,
     methods: Sequence[str] = ("welch", "student"),
 ) -> StreamJob:
-    """Test each page's ``load_ms`` over the last ``minutes``, at every minute in which it is viewed.
+    """Test each page's ``load_ms`` over the last ``minutes``, at each minute with a view.
 
     Views received during the warm-up do not count. ``welch`` keeps the arms' variances apart and
     ``student`` pools them. A batch publishes the tests from its earliest minute on.
@@ -149,7 +150,8 @@ def _sliding_moments(moments: DataFrame, minutes: int) -> DataFrame:
     windows = copies.groupBy("url", window_end.alias("minute_start")).agg(
         F.min("age").alias("age"), *figures
     )
-    scatter = "aggregate(parts_{0}, 0D, (s, p) -> s + p.n * (p.variance + pow(p.mean - mean_{0}, 2)))"
+    share = "part.n * (part.variance + pow(part.mean - mean_{0}, 2))"
+    scatter = "aggregate(parts_{0}, 0D, (total, part) -> total + " + share + ")"
     return windows.where("age = 0").withColumns(
         {f"scatter_{arm}": F.expr(scatter.format(arm)) for arm in _ARMS}
     )

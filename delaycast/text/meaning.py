@@ -52,7 +52,9 @@ def word_vectors(
     bags = _bags(sentences)
     totals = bags.groupBy("word").agg(F.sum("weight").alias("weight"))
     vocabulary = materialize(totals.where(F.col("weight") >= min_count).selectExpr("word AS id"))
-    affinities, count = materialize_counted(_affinities(sentences, Lookup(vocabulary, "id"), window))
+    affinities, count = materialize_counted(
+        _affinities(sentences, Lookup(vocabulary, "id"), window)
+    )
     slots = F.sequence(F.lit(1), F.lit(width))
     draws = F.transform(slots, lambda slot: unit_hash(seed, slot, "id") - 0.5)
     vectors = Lookup(vocabulary.withColumn("vector", draws).where(F.lit(count > 0)), "id")
@@ -96,8 +98,9 @@ class TopicModel:
                 )
 
         sums = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(k))).alias("counts")
+        schema = "word string, counts array<double>"
         for _ in range(passes):
-            parts = model._entries(bags).mapInArrow(expected_counts, "word string, counts array<double>")
+            parts = model._entries(bags).mapInArrow(expected_counts, schema)
             model = cls._from_counts(parts.groupBy("word").agg(sums), k)
         return model
 
@@ -151,8 +154,8 @@ class TopicModel:
         counts, totals = materialize_with(
             counts, **{f"topic{topic}": F.sum(count) for topic, count in enumerate(smoothed)}
         )
-        chances = F.array(*(count / (total or 1) for count, total in zip(smoothed, totals.values())))
-        return cls(counts.select("word", chances.alias("chances")))
+        chances = (count / (total or 1) for count, total in zip(smoothed, totals.values()))
+        return cls(counts.select("word", F.array(*chances).alias("chances")))
 
     def _entries(self, bags: DataFrame) -> DataFrame:
         known = Lookup(self.table, "word").attach(bags, "inner")
@@ -173,7 +176,8 @@ def topics(texts: DataFrame, k: int = 10, top_terms: int = 10) -> tuple[DataFram
 
 def assign_topics(texts: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Publish new texts' mixtures under a saved model, and report their joint log perplexity."""
-    mixtures = publish_table(TopicModel.load(texts.sparkSession, model_folder).mixtures(texts), output)
+    model = TopicModel.load(texts.sparkSession, model_folder)
+    mixtures = publish_table(model.mixtures(texts), output)
     joint = mixtures.selectExpr("try_divide(sum(log_perplexity * known_terms), sum(known_terms))")
     report("assign_topics", log_perplexity=joint.first()[0])
     return mixtures

@@ -129,7 +129,9 @@ def _feasible(met: DataFrame, max_distance: float) -> DataFrame:
     return met.where(at_best >= 1 - max_distance - _ROUNDING).selectExpr("x.id AS x", "y.id AS y")
 
 
-def _measured(pairs: DataFrame, left: DataFrame, right: DataFrame, max_distance: float) -> DataFrame:
+def _measured(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, max_distance: float
+) -> DataFrame:
     pairs = pairs.distinct()
     for side, wordings in (("x", left), ("y", right)):
         names = {"id": side, "digest": f"{side}_digest", "shingles": f"{side}_set"}

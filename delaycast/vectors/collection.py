@@ -53,7 +53,7 @@ class VectorCollection:
         return cls(vectors.sparkSession, folder)
 
     def nearest(self, vectors: DataFrame, k: int) -> DataFrame:
-        """For each ``id``, about its ``k`` nearest: ``place``, ``neighbour``, exact ``distance``."""
+        """Per ``id``, about its ``k`` nearest: ``place``, ``neighbour``, exact ``distance``."""
         cells = F.array_append(_cells(**self._layout), F.lit(_RESERVE_CELL).cast("bigint"))
         found = self._search(vectors.select("id", "vector", F.explode(cells).alias("cell")), k)
         best = top_per_group(found.distinct(), ["id"], ["distance", "neighbour"], k)

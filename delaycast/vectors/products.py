@@ -30,7 +30,8 @@ def best_products(vectors: DataFrame, catalogue: DataFrame, k: int, per: str = "
     def tiled(side: int) -> DataFrame:
         own = F.pmod(F.xxhash64("id"), F.lit(blocks[side])).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - side] - 1)))
-        return sides[side][0].select("*", own.alias(f"block{side}"), every.alias(f"block{1 - side}"))
+        rows, _ = sides[side]
+        return rows.select("*", own.alias(f"block{side}"), every.alias(f"block{1 - side}"))
 
     def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [pa.table({"id": left["id"][:0], "entry": right["id"][:0], "product": np.empty(0)})]

@@ -24,14 +24,16 @@ def suggest_items(rows: DataFrame, basket: str, item: str, mined: DataFrame) ->
     A basket for which no rule fires gets one row with a null item. A rule is tried only on the
     baskets that hold its first item, and baskets keep only the items that some rule mentions.
     """
-    rules = materialize(mined.dropna(subset="consequent").select("items", "consequent", "confidence"))
+    rules = mined.dropna(subset="consequent").select("items", "consequent", "confidence")
+    rules = materialize(rules)
     mentioned = rules.select(F.explode(F.array_append("items", F.col("consequent"))).alias(item))
     contents = materialize(rows.select(basket, item).dropna().distinct())
     relevant = lookup(contents, mentioned.distinct(), item, how="left_semi")
     held = relevant.groupBy(basket).agg(F.collect_list(item).alias("held"))
     keyed = rules.withColumn("first", F.col("items")[0])
     tried = lookup(held.withColumn("first", F.explode("held")), keyed, "first", how="inner")
-    fired = tried.where("size(array_except(items, held)) = 0 AND NOT array_contains(held, consequent)")
+    covered = tried.where("size(array_except(items, held)) = 0")
+    fired = covered.where("NOT array_contains(held, consequent)")
     suggestions = fired.groupBy(basket, F.col("consequent").alias(item)).agg(
         F.count("*").alias("rule_count"), F.max("confidence").alias("confidence")
     )
