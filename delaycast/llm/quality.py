@@ -36,6 +36,7 @@ _LONGEST_GRAMS = (2, 3, 6)
 _VIEW_BITS = 20
 _SLOTS = len(_LONGEST_GRAMS) << _VIEW_BITS
 _CHARACTER_CLASSES = np.arange(256, dtype=np.uint64)
+_CHARACTER_CLASSES[list(b"#$%&*+@^~")] = ord("#")
 _CHARACTER_CLASSES[ord("0") : ord("9") + 1] = ord("0")
 _CHARACTER_CLASSES[ord("A") : ord("Z") + 1] = ord("A")
 _CHARACTER_CLASSES[ord("a") : ord("z") + 1] = _CHARACTER_CLASSES[128:] = ord("a")
