@@ -21,7 +21,7 @@ from delaycast.llm.classes import Classes
 from delaycast.llm.corpus import id_and_text, with_whole_rows
 from delaycast.llm.shingle_profiles import ORDERS, shingle_profiles
 from delaycast.llm.shingles import SHINGLE_WORDS
-from delaycast.operators.joins import lookup
+from delaycast.operators.joins import lookup, salted_join
 from delaycast.plans.lineage import materialize, materialize_with
 
 _TILE_POSTINGS = 256
@@ -196,7 +196,7 @@ def _hub_pairs(postings: DataFrame, merit: Column) -> DataFrame:
     entry = F.struct(merit.alias("merit"), "node", "size", "reach", "label")
     tokens = postings.groupBy("token").agg(F.max(entry).alias("b"), F.count("*").alias("holders"))
     members = postings.select("token", F.struct("node", "size", "reach", "label").alias("a"))
-    return _candidates(members.join(tokens.where("holders > 1"), "token"))
+    return _candidates(salted_join(members, tokens.where("holders > 1"), ["token"], "inner"))
 
 
 def _undecided(postings: DataFrame) -> tuple[DataFrame, float]:
@@ -211,7 +211,8 @@ def _undecided(postings: DataFrame) -> tuple[DataFrame, float]:
         .agg(F.sum("count").alias("holders"), F.max(F.struct("count", "label")).alias("largest"))
         .where("holders > largest.count")
     )
-    kept = postings.select("token", "node", "size", "reach", "label").join(tokens, "token")
+    bare = postings.select("token", "node", "size", "reach", "label")
+    kept = salted_join(bare, tokens, ["token"], "inner")
     marked = kept.withColumn("outside", F.expr("label <> largest.label")).drop("largest")
     stored, figures = materialize_with(marked, work=F.expr("sum(if(outside, double(holders), 0))"))
     return stored, figures["work"] or 0
