@@ -1,7 +1,7 @@
 """The risk of serious delay: by departure delay, and over an aircraft's working life."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import AFTSurvivalRegression, IsotonicRegression
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +9,9 @@ from delaycast.flights import each_flight, with_both_delays
 from delaycast.functions.columns import all_present
 from delaycast.functions.learning import feature_vector
 from delaycast.functions.numbers import NOISE, is_finite, steady_mean
+from delaycast.models.isotonic import isotonic_fit
 from delaycast.operators.joins import lookup
-from delaycast.plans.lineage import materialize_counted, materialize_with
+from delaycast.plans.lineage import materialize_with
 
 
 def calibrate_risk(flights: DataFrame, late_minutes: float = 30) -> DataFrame:
@@ -18,21 +19,11 @@ def calibrate_risk(flights: DataFrame, late_minutes: float = 30) -> DataFrame:
 
     The fit runs on one weighted point per distinct delay, which gives the same curve.
     """
-    is_late = (F.col("arr_delay") >= late_minutes).cast("double")
-    rates, points = materialize_counted(
-        with_both_delays(flights)
-        .groupBy("dep_delay")
-        .agg(F.count("*").alias("flights"), F.avg(is_late).alias("observed_rate"))
+    late = F.count_if(F.col("arr_delay") >= late_minutes).alias("late")
+    counts = with_both_delays(flights).groupBy("dep_delay").agg(F.count("*").alias("flights"), late)
+    return isotonic_fit(counts, "dep_delay", "late", "flights").selectExpr(
+        "dep_delay", "flights", "late / flights AS observed_rate", "fitted AS fitted_rate"
     )
-    if not points:
-        return rates.withColumn("fitted_rate", F.col("observed_rate"))
-    learner = IsotonicRegression(
-        featuresCol="dep_delay",
-        labelCol="observed_rate",
-        weightCol="flights",
-        predictionCol="fitted_rate",
-    )
-    return learner.fit(rates).transform(rates)
 
 
 def legs_until_disruption(flights: DataFrame, minutes: float = 180) -> DataFrame:

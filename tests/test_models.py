@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from delaycast.flights import usable_flights
 from delaycast.models import linear, queries, risk
 from delaycast.models.factorization import Factorization
+from delaycast.models.isotonic import isotonic_fit
 from delaycast.service.queries import delay_model_holdout
 from delaycast.sources.published import load_model
 from delaycast.sources.tables import read_table, small_table
@@ -186,6 +187,21 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("totals", "expected"),
+    [
+        ([1, 2, 3, 6, 4, 7, 8, 9], [1, 2, 3, 5, 5, 7, 8, 9]),
+        ([0, 3, 4, 5, 6, 7, 8, 9, -26, 11], [0, *[2] * 8, 11]),
+        ([], []),
+    ],
+)
+def test_pools_reach_across_chunks(spark, totals, expected):
+    rows = [(x, total, 1) for x, total in enumerate(totals)]
+    points = small_table(spark, rows, "x int, total bigint, weight bigint")
+    curve = isotonic_fit(points, "x", "total", "weight", chunk_size=4).orderBy("x")
+    assert [row.fitted for row in curve.collect()] == expected
+
+
 def weibull_quantiles(x, times, observed, shares):
     """By Newton's method, in the parameters for which the log-likelihood is concave."""
     terms = np.column_stack([np.log(times), np.ones(len(x)), (x - x.mean()) / x.std()])
