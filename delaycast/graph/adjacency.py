@@ -35,10 +35,11 @@ class Adjacency:
 
     ``vertices`` has every ``id`` with its ``out_weight``. An algorithm adds numeric state columns
     to it and calls :meth:`exchange` once per iteration, which shuffles vertices and pre-aggregated
-    messages but never the edges.
+    messages but never the edges. ``edges`` lists them as plain ``id``, ``dst`` and ``weight``.
     """
 
     vertices: DataFrame
+    edges: DataFrame
     shards: DataFrame
     has_hubs: bool
 
@@ -96,4 +97,4 @@ def adjacency(edges: DataFrame, vertices: DataFrame | None = None) -> Iterator[A
     )
     # The vertices must be shuffled into as many partitions as the edges lie in.
     with cached(shards), session_settings(spark, {SHUFFLE_PARTITIONS_SETTING: partitions}):
-        yield Adjacency(vertices, shards, has_hubs=figures["hubs"] > 0)
+        yield Adjacency(vertices, edges, shards, has_hubs=figures["hubs"] > 0)

@@ -2,17 +2,23 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.graph.adjacency import adjacency, endpoints
-from delaycast.operators.joins import Lookup
-from delaycast.plans.lineage import materialize_counted, materialize_with
+from delaycast.operators.joins import Lookup, lookup
+from delaycast.operators.reshaping import union_all
+from delaycast.plans.lineage import materialize_counted, materialize_with, scratch_table
+from delaycast.reporting import report
 
 _HOPS_PER_CHECKPOINT = 5
 _SINGLE_EDGE_PASSES = 6
+_PASSES_PER_COMPACTION = 16
+_WIDE_FRONTIER_SHARE = 0.01
+# Adding one path's weights in another order gains less than this share, and is no progress.
+_ROUNDING = 1e-14
 
 
 def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
@@ -20,10 +26,12 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
 
     Only edges with a finite weight of at least 0 can be travelled. If the source is not in the
     graph, the smallest id stands in. This is Bellman and Ford's method, in which only the
-    vertices that just came closer send their distance on.
+    vertices that just came closer, the frontier, send their distance on. While it is wide all
+    vertices are swept; after that only the frontier is shuffled and written.
     """
     passable = edges.where((F.col("weight") >= 0) & (F.col("weight") < math.inf))
-    cheapest = passable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+    links = passable.where("src != dst").groupBy("src", "dst")
+    cheapest = links.agg(F.min("weight").alias("weight"))
     offer = F.expr("min(distance + weight)")
     relax = {
         "closer": F.expr("(offer < distance) IS TRUE"),
@@ -36,14 +44,77 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
         state = graph.vertices.withColumns(
             {"closer": is_start, "distance": F.when(is_start, 0.0).otherwise(math.inf)}
         )
-        moving = True
-        while moving:
+        is_wide = True
+        while is_wide:
             for _ in range(_HOPS_PER_CHECKPOINT):
                 state = graph.exchange(state, F.col("closer"), offer=offer)
                 state = state.withColumns(relax).drop("offer")
-            state, figures = materialize_with(state, moving=F.count_if("closer"))
-            moving = figures["moving"]
-    return state.select("id", "distance")
+            state, sizes = materialize_with(state, frontier=F.count_if("closer"), all=F.count("*"))
+            is_wide = sizes["frontier"] > _WIDE_FRONTIER_SHARE * sizes["all"]
+    distances = state.select("id", "distance")
+    if not sizes["frontier"]:
+        return distances
+    frontier = state.where("closer").select("id", "distance")
+    return _follow_frontier(graph.edges.withColumnRenamed("id", "src"), distances, frontier)
+
+
+def _follow_frontier(edges: DataFrame, known: DataFrame, newest: DataFrame) -> DataFrame:
+    """Finish the search. Improved distances are appended to ``known``, where the least counts."""
+
+    def least(distances: DataFrame) -> DataFrame:
+        return distances.groupBy("id").agg(F.min("distance").alias("distance"))
+
+    frontier = Lookup(newest, "id")
+    for passes in itertools.count(1):
+        reached = frontier.attach(edges, "inner", id="src")
+        offers = Lookup(least(reached.selectExpr("dst AS id", "distance + weight distance")), "id")
+        compared = offers.attach(known, "inner", distance="offer")
+        refused = compared.where(F.col("offer") >= F.col("distance") * (1 - _ROUNDING)).select("id")
+        frontier = Lookup(offers.table.join(refused, "id", "left_anti"), "id")
+        if not frontier.count:
+            report("shortest_paths", frontier_passes=passes)
+            return least(known)
+        known = known.union(frontier.table)
+        if passes % _PASSES_PER_COMPACTION == 0:
+            known = scratch_table(least(known))
+        if passes == _SINGLE_EDGE_PASSES:
+            edges = union_all([edges, *_chain_shortcuts(edges)])
+
+
+def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges that stand for 2, 4, 8 and more steps where there is only one way ahead.
+
+    Going back is no way ahead, so chains of mutual links count too. A run of steps is named by its
+    ``src`` and ``second`` vertex and knows the ``next`` one after its end. Two runs with the same
+    ``lowest`` vertex have gone round a ring and are not joined.
+    """
+    link = F.struct("dst", "weight")
+    exits = F.array_distinct(F.array(F.min(link), F.max(link))).alias("exits")
+    narrow = Lookup(edges.groupBy("src").agg(exits, F.count("*").alias("n")).where("n <= 2"), "src")
+    ahead = F.array_except("exits.dst", F.array("src"))
+    runs = narrow.attach(narrow.table.select("src", F.inline("exits")), src="dst").select(
+        "src",
+        F.col("dst").alias("second"),
+        "dst",
+        F.when(F.size(ahead) == 1, ahead[0]).alias("next"),
+        "weight",
+        F.col("dst").alias("lowest"),
+    )
+    level = Lookup(runs, "src", "second")
+    onward = {name: f"onward_{name}" for name in ("dst", "next", "weight", "lowest")}
+    while level.count:
+        joined = level.attach(level.table, "inner", src="dst", second="next", **onward)
+        doubled = joined.where("lowest != onward_lowest").selectExpr(
+            "src",
+            "second",
+            "onward_dst AS dst",
+            "onward_next AS next",
+            "weight + onward_weight AS weight",
+            "least(lowest, onward_lowest) AS lowest",
+        )
+        # A checkpoint alone would inherit the size estimate, which each self-join squares.
+        level = Lookup(scratch_table(doubled), "src", "second")
+        yield level.table.select("src", "dst", "weight")
 
 
 def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

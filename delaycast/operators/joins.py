@@ -14,11 +14,13 @@ class Lookup:
     """A table prepared for joining onto larger ones, any number of times.
 
     The table is computed once and measured. Within the broadcast limit it is copied to the
-    executors; beyond it, it takes part in a :func:`salted_join`.
+    executors; beyond it, it takes part in a :func:`salted_join`. ``count`` is its number of rows.
     """
 
     def __init__(self, table: DataFrame, *key: str, null_safe: bool = False):
-        self.table, figures = materialize_with(table, size=F.sum(row_bytes(table)))
+        size = F.sum(row_bytes(table))
+        self.table, figures = materialize_with(table, size=size, count=F.count("*"))
+        self.count = figures["count"]
         self.is_small = (figures["size"] or 0) <= broadcast_limit(table.sparkSession)
         self._key = key
         self._null_safe = null_safe
@@ -29,7 +31,7 @@ class Lookup:
         ``renamed`` maps columns of the table, keys included, to the names that they go by in
         this join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
-        table = self.table.withColumnsRenamed(renamed)
+        table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
         key = [renamed.get(name, name) for name in self._key]
         if self.is_small:
             return join_on(rows, F.broadcast(table), key, how, self._null_safe)

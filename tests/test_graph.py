@@ -1,5 +1,6 @@
 """Graph results that need more than SQL, and graphs of awkward shapes."""
 
+import heapq
 import itertools
 from random import Random
 
@@ -54,6 +55,31 @@ def test_paths_start_at_the_smallest_id_without_the_source(spark):
     assert dict(distances.collect()) == {2: 0, 3: 1, 4: 2, 5: np.inf}
 
 
+def dijkstra(edges, source):
+    leaving = grouped(edges, 0)
+    distances = {vertex: np.inf for edge in edges for vertex in edge[:2]}
+    queue = [(0.0, source)]
+    while queue:
+        distance, vertex = heapq.heappop(queue)
+        if distance < distances[vertex]:
+            distances[vertex] = distance
+            for _, dst, weight in leaving.get(vertex, []):
+                heapq.heappush(queue, (distance + weight, dst))
+    return distances
+
+
+def test_paths_along_chains_and_rings_take_few_passes(spark, reported):
+    random = Random(3)
+    chain = list(itertools.pairwise(range(2001)))
+    mutual = [(dst, src) for src, dst in chain[1000:]]
+    ring = list(itertools.pairwise([500, *range(3000, 3300), 3000]))
+    pairs = [*chain, *mutual, *ring, (700, 720), (9, 9), (-1, 0)]
+    edges = [(*pair, random.choice([0.0, random.random()])) for pair in pairs]
+    table = small_table(spark, edges, "src bigint, dst bigint, weight double")
+    assert dict(shortest_paths(table, 0).collect()) == pytest.approx(dijkstra(edges, 0), rel=1e-12)
+    assert reported("shortest_paths")[0]["frontier_passes"] < 40
+
+
 def test_planted_communities_are_found(spark):
     random = Random(2)
     inside = [(a, a // 40 * 40 + random.randrange(40)) for a in range(160) for _ in range(8)]
