@@ -34,6 +34,7 @@ SESSION_SCHEMA = """
 # the close events at its last instant: the first ends the session, and each further one is a
 # session of its own.
 _FRAGMENT_SCHEMA = "user_id bigint, first bigint, last bigint, events bigint, closes bigint"
+_VISIT_SCHEMA = "user_id bigint, first bigint, last bigint, views bigint"
 
 
 def gap_sessions(
@@ -41,24 +42,18 @@ def gap_sessions(
 ) -> StreamJob:
     """Group each user's views into sessions that end after ``gap_seconds`` without one.
 
-    By default a view counts however late it is and may merge two old sessions, so every batch
-    publishes all sessions anew. With a ``lateness`` such as ``"1 hour"``, each session is appended
+    By default a view counts however late it is and may merge two old sessions; a batch writes only
+    the sessions that it changes. With a ``lateness`` such as ``"1 hour"``, each session is appended
     once it is that old and is then forgotten.
     """
-    timed = views.withColumn("time", to_instant("viewed_at")).dropna(subset=["user_id", "time"])
-    if lateness:
-        timed = timed.withWatermark("time", lateness)
+    views = views.dropna(subset=["user_id", "viewed_at"])
+    if not lateness:
+        return _revisable_sessions(views, folder, gap_seconds * SECOND)
+    timed = views.withColumn("time", to_instant("viewed_at")).withWatermark("time", lateness)
     grouped = timed.groupBy("user_id", F.session_window("time", f"{gap_seconds} seconds")).count()
     span = _span(from_instant("session_window.start"), from_instant("session_window.end"))
-    sessions = grouped.select("user_id", *span, F.col("count").alias("views"))
-    snapshots = {} if lateness else {"fan_in": None}
-    table = AppendTable(views.sparkSession, f"{folder}/output", sessions.schema, **snapshots)
-    return StreamJob(
-        sessions,
-        table.append,
-        f"{folder}/checkpoint",
-        result=table.read if lateness else table.read_last_batch,
-        output_mode="append" if lateness else "complete",
+    return replace(
+        append_to(grouped.select("user_id", *span, F.col("count").alias("views")), folder),
         # Merging before the shuffle sends a busy user's sessions over the network, not the views.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True},
     )
@@ -176,6 +171,53 @@ def errors_before_close(
     return replace(job, result=with_waiting_views)
 
 
+def _revisable_sessions(views: DataFrame, folder: str, gap: int) -> StreamJob:
+    """Keep the sessions in ``<folder>/ledger``, where negative ``views`` withdraw an earlier entry.
+
+    The views in one slot of time as long as the gap always share a session. They are combined
+    before the shuffle, so even the busiest user has only one row per slot.
+    """
+    ledger = AppendTable(views.sparkSession, f"{folder}/ledger", _VISIT_SCHEMA)
+    first, last, at = F.col("first"), F.col("last"), to_micros("viewed_at")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with cached(_visits_by(batch, first - F.pmod(first, F.lit(gap)))) as arrived:
+            reach = [(F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")]
+            since, until = arrived.agg(*reach).first()
+            # As constants, the bounds let the scan skip the files of other times.
+            stored = ledger.read().where((last >= since) & (first <= until))
+            stored = stored.join(arrived.groupBy("user_id").agg(*reach), "user_id")
+            nearby = _balance(stored.where("last >= since AND first <= until"))
+            merged = _merge_visits(arrived.unionByName(nearby), gap)
+            withdrawn = nearby.withColumn("views", -F.col("views"))
+            ledger.append(_balance(merged.unionByName(withdrawn)), batch_id, condense=_balance)
+
+    def current() -> DataFrame:
+        span = _span(from_micros(first), from_micros(last + gap))
+        return _balance(ledger.read()).select("user_id", *span, "views")
+
+    visits = views.select("user_id", at.alias("first"), at.alias("last"), F.lit(1).alias("views"))
+    return StreamJob(visits, revise, f"{folder}/checkpoint", current)
+
+
+def _visits_by(visits: DataFrame, run: Column) -> DataFrame:
+    runs = visits.withColumn("run", run).groupBy("user_id", "run")
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    return runs.agg(*span, F.sum("views").alias("views")).drop("run")
+
+
+def _merge_visits(visits: DataFrame, gap: int) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    latest = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = visits.withColumn("starts", F.when(F.col("first") - latest <= gap, 0).otherwise(1))
+    return _visits_by(marked, F.sum("starts").over(in_order))
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    sums = entries.groupBy("user_id", "first", "last").agg(F.sum("views").alias("views"))
+    return sums.where("views != 0")
+
+
 def _merge_fragments(fragments: DataFrame, gap: int) -> DataFrame:
     """Merge by instant, then within each second, then the seconds' outer fragments per user.
 

@@ -96,9 +96,14 @@ class AppendTable:
     ):
         self._folders = _CommittedFolders(spark, path, schema, file_format, fan_in, lane)
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch unless it is there already."""
-        self._folders.add(batch, batch_id, merge=lambda rows: rows)
+    def append(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add a batch unless it is there already. Folders pass through ``condense`` when merged."""
+        self._folders.add(batch, batch_id, condense)
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -112,10 +117,6 @@ class AppendTable:
         """The rows of one committed batch; none for the id before the first."""
         return self._folders.read([self._folders.name(batch_id)] if batch_id >= 0 else [])
 
-    def read_last_batch(self) -> DataFrame:
-        """The rows of the newest batch, for streams that publish their whole result each time."""
-        return self.read_batch(max((_span(name)[2] for name in self._folders.names()), default=-1))
-
 
 class UpsertTable:
     """One current row per key: the one with the highest ``version``, whenever it arrived.

@@ -313,6 +313,18 @@ def test_gap_sessions_with_a_lateness_withhold_the_open_one(spark, tmp_path):
     assert sorted(row[3:] for row in ended.collect()) == [(10_000, 1), (20_000, 2)]
 
 
+def test_a_batch_writes_only_the_gap_sessions_that_it_changes(spark, tmp_path):
+    start = datetime(2024, 1, 1)
+    for seconds in (range(0, 1000, 20), [10, 985], [None], [15]):
+        times = [None if second is None else start + timedelta(seconds=second) for second in seconds]
+        deliver(tmp_path, "page_views", [{"user_id": 1, "viewed_at": time} for time in times])
+    views = stream_table(spark, tmp_path, "page_views", 1)
+    found = sessions.gap_sessions(views, f"{tmp_path}/job").drain().orderBy("session_start")
+    assert [row[3:] for row in found.collect()] == [(30_000, 4), *[(10_000, 1)] * 47, (15_000, 2)]
+    batches = sorted((tmp_path / "job/ledger").glob("batch-*"))
+    assert [spark.read.parquet(str(batch)).count() for batch in batches] == [50, 5, 0, 1]
+
+
 def test_untimely_views_are_set_aside(spark, odd_dir, tmp_path):
     expected = [
         row["view_id"]
