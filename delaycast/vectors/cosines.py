@@ -11,9 +11,10 @@ from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.operators.arrays import type_of
 from delaycast.operators.joins import Lookup
 from delaycast.operators.sampling import is_drawn
-from delaycast.plans.lineage import materialize_with
+from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.plans.sizing import shuffle_partitions
 
+_SHORT_ROW_ENTRIES = 32
 _COLUMNS_PER_STRIP = 512
 _ENTRIES_PER_BLOCK = 100_000
 _ROWS_PER_PRODUCT = 4096
@@ -23,13 +24,14 @@ class ColumnCosines:
     """A matrix given as ``row``, ``column``, ``value`` entries, with its columns' lengths.
 
     Both methods return the ``cosine`` of each pair of columns ``a < b`` for which it is not 0.
-    Rows are never expanded into pairs of their entries: blocks of rows are multiplied as dense
-    matrices, so a row that touches every column costs no more than any other.
+    A short row multiplies just its own few entries, and the products are summed before the
+    shuffle. Long rows are never expanded into pairs: blocks of them are multiplied as dense
+    matrices, so a row may touch every column.
     """
 
     def __init__(self, entries: DataFrame):
         self._entries, self._figures = materialize_with(
-            entries.where("value != 0"), entries=F.count("*"), largest=F.max(F.abs("value"))
+            entries.where("value != 0"), largest=F.max(F.abs("value"))
         )
         length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
         self._lengths = Lookup(self._entries.groupBy("column").agg(length), "column")
@@ -49,13 +51,28 @@ class ColumnCosines:
         budget = math.sqrt(oversampling) * (self._figures["largest"] or 0)
         chance = F.least(budget / F.col("length"), F.lit(1.0))
         drawn = self._lengths.attach(self._entries).where(is_drawn(chance, seed, "row", "column"))
-        return self._cosines(
-            drawn.select("row", "column", (F.col("value") / chance).alias("value"))
-        )
+        weighted = drawn.select("row", "column", (F.col("value") / chance).alias("value"))
+        return self._cosines(materialize(weighted))
 
     def _cosines(self, entries: DataFrame) -> DataFrame:
-        strips = max(math.ceil(self._columns / _COLUMNS_PER_STRIP), 1)
-        blocks = max(math.ceil(self._figures["entries"] / (strips * _ENTRIES_PER_BLOCK)), 1)
+        sizes = entries.groupBy("row").count()
+        long_rows = Lookup(sizes.where(F.col("count") > _SHORT_ROW_ENTRIES), "row")
+        terms = _sparse_products(long_rows.attach(entries, "left_anti"))
+        if long_rows.count:
+            (count,) = long_rows.table.agg(F.sum("count")).first()
+            terms = terms.union(self._dense_products(long_rows.attach(entries, "left_semi"), count))
+        products = (
+            terms.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .agg(F.sum("product").alias("product"))
+            .where("product != 0")
+        )
+        scaled = self._lengths.attach(products, column="a", length="length_a")
+        scaled = self._lengths.attach(scaled, column="b", length="length_b")
+        return scaled.selectExpr("a", "b", "product / (length_a * length_b) AS cosine")
+
+    def _dense_products(self, entries: DataFrame, count: int) -> DataFrame:
+        strips = math.ceil(self._columns / _COLUMNS_PER_STRIP)
+        blocks = math.ceil(count / (strips * _ENTRIES_PER_BLOCK))
         strip, other = F.col("strip"), F.col("other")
         tile = {
             "block": F.pmod(F.xxhash64("row"), F.lit(blocks)),
@@ -63,20 +80,24 @@ class ColumnCosines:
             "high": F.greatest(strip, other),
         }
         kind = type_of(entries, "column")
-        products = (
+        return (
             entries.withColumn("strip", F.pmod(F.xxhash64("column"), F.lit(strips)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
             .withColumns(tile)
             .repartition(shuffle_partitions(entries.sparkSession), *tile)
             .groupBy(*tile)
             .applyInArrow(_multiply_strips, f"x {kind}, y {kind}, product double")
-            .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.sum("product").alias("product"))
-            .where("product != 0")
         )
-        scaled = self._lengths.attach(products, column="a", length="length_a")
-        scaled = self._lengths.attach(scaled, column="b", length="length_b")
-        return scaled.selectExpr("a", "b", "product / (length_a * length_b) AS cosine")
+
+
+def _sparse_products(entries: DataFrame) -> DataFrame:
+    """The ``product`` of each two entries ``x`` and ``y`` of a row, for rows of bounded length."""
+    rows = entries.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
+    return (
+        rows.select("cells", F.posexplode("cells").alias("earlier", "cell"))
+        .select("cell", F.inline(F.slice("cells", 1, F.col("earlier"))))
+        .selectExpr("cell.column AS x", "column AS y", "double(cell.value) * value AS product")
+    )
 
 
 def _multiply_strips(tile: pa.Table) -> pa.Table:
@@ -87,7 +108,7 @@ def _multiply_strips(tile: pa.Table) -> pa.Table:
     products = np.zeros((width, width))
     for start in range(0, len(rows.dictionary), _ROWS_PER_PRODUCT):
         inside = (row >= start) & (row < start + _ROWS_PER_PRODUCT)
-        dense = np.zeros((_ROWS_PER_PRODUCT, width))
+        dense = np.zeros((min(_ROWS_PER_PRODUCT, len(rows.dictionary) - start), width))
         dense[row[inside] - start, column[inside]] = values[inside]
         products += np.triu(dense.T @ dense, 1)
     if tile["low"][0] != tile["high"][0]:

@@ -1,6 +1,5 @@
 """Vectors that lie close together."""
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,15 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.operators.arrays import as_matrix, type_of
-from delaycast.operators.matrices import times_matrix
+from delaycast.operators.arrays import as_matrix, as_vectors, type_of
 from delaycast.operators.ordering import number_rows, top_per_group
 from delaycast.operators.tiles import TILE, tile_buckets
-from delaycast.plans.lineage import materialize_counted
+from delaycast.plans.lineage import materialize, materialize_counted
 from delaycast.plans.sizing import shuffle_partitions
 
 _CODE_BITS = 62
-_GRID_AXES = 3
+_GRID_AXES = 8
+_CELL_RADII = 4
+# Coordinates are clipped to this many radii, which moves no two vectors apart and keeps the
+# rounding of their projections within the slack.
+_FARTHEST_RADII = 1e9
+_SLACK = 1.001
+_PAIRS_PER_STEP = 16_384
 
 
 def nearest_neighbours(
@@ -64,40 +68,58 @@ def pairs_within(
 ) -> DataFrame:
     """Exactly the pairs ``id < neighbour`` at a Euclidean ``distance`` of at most ``radius``.
 
-    Such a pair is no further apart along any axis, so it shares a cell of a grid of overlapping
-    cells over a few random axes. The smaller the radius is, the less is compared.
+    Ids are unique. A grid over random axes gives each vector a cell. It also visits the higher
+    cells within the radius, about four on average, so a close pair meets in the lowest cell that
+    is below neither's own, and only there is it listed. The smaller the radius is, the less is
+    compared; one that is as large as the vectors' spread along an axis rules out nothing.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
-    axes, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, min(width, _GRID_AXES))))
     key = type_of(vectors, "id")
 
     def compare(low: pa.Table, high: pa.Table) -> pa.Table:
+        low, high = low.sort_by("id"), high.sort_by("id")
         rows = columns = np.empty(0, int)
         if len(low) and len(high):
             squares = squared_distances(as_matrix(low["vector"]), as_matrix(high["vector"]))
-            rows, columns = np.nonzero(squares <= radius**2 + 1e-9 * squares.max())
+            is_close = squares <= radius**2 + 1e-9 * squares.max()
+            is_close &= (low["steps"].to_numpy()[:, None] & high["steps"].to_numpy()) == 0
+            is_mirrored = low["low_part"][0] == low["high_part"][0]
+            rows, columns = np.nonzero(np.triu(is_close, 1) if is_mirrored else is_close)
         return _measured_pairs(low, rows, high, columns)
 
-    cells = (
-        F.xxhash64(*(F.floor(F.col("position")[axis]) + step for axis, step in enumerate(steps)))
-        for steps in itertools.product((0, 1), repeat=axes.shape[1])
-    )
-    placed = vectors.withColumn("position", times_matrix("vector", axes / (radius * (1 + 1e-9))))
-    low, high = tile_buckets(
-        placed.select("id", "vector", F.explode(F.array(*cells)).alias("bucket"))
-    )
+    low, high = tile_buckets(_grid_visits(vectors, width, radius, seed))
     tiles = low.groupBy(*TILE).cogroup(high.groupBy(*TILE))
     close = tiles.applyInArrow(compare, f"id {key}, neighbour {key}, distance double")
-    return (
-        close.where(F.expr("id != neighbour") & (F.col("distance") <= radius))
-        .selectExpr(
-            "least(id, neighbour) AS id", "greatest(id, neighbour) AS neighbour", "distance"
-        )
-        .distinct()
+    return close.where(F.col("distance") <= radius).selectExpr(
+        "least(id, neighbour) AS id", "greatest(id, neighbour) AS neighbour", "distance"
     )
 
 
+def _grid_visits(vectors: DataFrame, width: int, radius: float, seed: int) -> DataFrame:
+    """Each vector in the ``bucket`` of each cell it visits; ``steps`` has a bit per wall passed."""
+    vectors = materialize(vectors.select("id", "vector"))
+    axes, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, min(width, _GRID_AXES))))
+    slots = vectors.select(F.posexplode("vector")).groupBy("pos")
+    medians = dict(slots.agg(F.percentile_approx("col", 0.5, 100)).collect())
+    centre = np.array([medians.get(slot, 0.0) for slot in range(width)])
+    steps = np.arange(1 << axes.shape[1])[:, None] >> np.arange(axes.shape[1]) & 1
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = (as_matrix(batch["vector"]) - centre) / radius
+            # The centre lies in the middle of a cell, so a tight cloud is not copied at all.
+            positions = offsets.clip(-_FARTHEST_RADII, _FARTHEST_RADII) @ axes / _CELL_RADII + 0.5
+            cells = np.floor(positions).astype(np.int64)
+            to_walls = (cells + 1 - positions) * _CELL_RADII
+            rows, taken = np.nonzero(to_walls**2 @ steps.T <= _SLACK)
+            visits = batch.take(rows).append_column("steps", pa.array(taken))
+            yield visits.append_column("cell", as_vectors(cells[rows] + steps[taken]))
+
+    schema = f"{vectors.schema.toDDL()}, steps bigint, cell array<bigint>"
+    return vectors.mapInArrow(visit, schema).withColumn("bucket", F.xxhash64("cell")).drop("cell")
+
+
 def _cut_into_runs(
     vectors: DataFrame, count: int, width: int, orders: int, runs: int, seed: int
 ) -> DataFrame:
@@ -132,10 +154,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _measured_pairs(
     left: pa.Table, rows: np.ndarray, right: pa.Table, columns: np.ndarray
 ) -> pa.Table:
-    distances = np.empty(0)
-    if len(rows):
-        gaps = as_matrix(left["vector"])[rows] - as_matrix(right["vector"])[columns]
-        distances = np.linalg.norm(gaps, axis=1)
+    distances = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_PER_STEP):
+        part = slice(start, start + _PAIRS_PER_STEP)
+        gaps = as_matrix(left["vector"])[rows[part]] - as_matrix(right["vector"])[columns[part]]
+        distances[part] = np.linalg.norm(gaps, axis=1)
     return pa.table(
         {"id": left["id"].take(rows), "neighbour": right["id"].take(columns), "distance": distances}
     )

@@ -120,6 +120,20 @@ def test_pairs_within_a_radius_are_exact(spark):
     ).tolist()
 
 
+@pytest.mark.parametrize("radius", [0.3, 2.5])
+def test_close_pairs_are_listed_once_across_cells_and_tiles(spark, radius):
+    draw = np.random.default_rng(7)
+    matrix = draw.normal(size=(750, 12)).repeat(2, axis=0) + draw.normal(size=(1500, 12)) * 0.06
+    matrix[:40], matrix[-2:] = matrix[0], 1e30
+    pairs = pairs_within(vectors_of(spark, matrix), 12, radius).select("id", "neighbour")
+    expected = np.argwhere(np.triu(distances_of(matrix) <= radius))
+    assert sorted(map(list, pairs.collect())) == expected.tolist()
+
+
+def test_no_vectors_give_no_close_pairs(spark):
+    assert pairs_within(vectors_of(spark, np.empty((0, 3))), 3, 1.0).isEmpty()
+
+
 @pytest.mark.parametrize("per", ["id", "entry"])
 def test_best_products_over_a_catalogue_in_parts(spark, as_if_large, monkeypatch, per):
     monkeypatch.setattr("delaycast.vectors.products._TILE_ROWS", 50)
@@ -146,8 +160,10 @@ def test_airport_cosines(spark, data_dir):
     assert np.mean([abs(exact - estimate) for *_, exact, estimate in pairs if exact >= 0.1]) <= 0.05
 
 
-def test_cosines_across_strips_of_columns(spark):
+@pytest.mark.parametrize("long_rows", [0, 2])
+def test_cosines_across_strips_of_columns(spark, long_rows):
     entries = {(row, name): 1.0 + row for name in range(700) for row in (name % 90, name % 77)}
+    entries |= {(-1 - row, name): 2.0 for row in range(long_rows) for name in range(row, 700, 5)}
     table = small_table(
         spark,
         [(*key, value) for key, value in entries.items()],
