@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.flights import PAIR, each_flight, route
+from delaycast.flights import PAIR, each_flight
 from delaycast.functions.columns import all_present
 from delaycast.functions.numbers import finite, is_finite
 from delaycast.functions.times import MINUTE, micros_between, month_start
@@ -41,29 +41,37 @@ def delay_propagation(flights: DataFrame) -> DataFrame:
 
 
 def day_itineraries(flights: DataFrame) -> DataFrame:
-    """Each aircraft's day as an ordered list of routes, with its breaks and its worst leg."""
+    """Each aircraft's day as an ordered list of routes, with its breaks and its worst leg.
+
+    Only the airports and sort key of each leg are gathered, which the list itself needs. The other
+    figures are aggregates that combine before the shuffle.
+    """
     needed = ["tail_num", "flight_date", "sched_dep", *PAIR]
     operated = flights.where("cancelled IS NOT TRUE").where(all_present(*needed))
     lateness = F.when(is_finite("arr_delay"), F.struct(-F.col("arr_delay"), "flight_id"))
-    leg = F.struct(
-        "sched_dep", "flight_id", *PAIR, route().alias("route"), lateness.alias("lateness")
-    )
+    leg = F.struct("sched_dep", "flight_id", *PAIR)
     days = (
         each_flight(operated, *needed, "arr_delay")
         .groupBy("tail_num", "flight_date")
-        .agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+        .agg(
+            F.sort_array(F.collect_list(leg)).alias("legs"),
+            F.sort_array(F.array_union(*map(F.collect_set, PAIR))).alias("airports"),
+            F.min(leg).origin.alias("first_origin"),
+            F.max(leg).dest.alias("last_dest"),
+            F.min(lateness).flight_id.alias("worst_flight_id"),
+        )
     )
     legs = F.col("legs")
     breaks = F.filter(legs, lambda leg, index: leg.origin != F.get(legs, index - 1).dest)
     return days.select(
         "tail_num",
         "flight_date",
-        legs.route.alias("routes"),
-        F.sort_array(F.array_union(legs.origin, legs.dest)).alias("airports"),
-        F.element_at(legs, 1).origin.alias("first_origin"),
-        F.element_at(legs, -1).dest.alias("last_dest"),
+        F.transform(legs, lambda leg: F.concat_ws("-", leg.origin, leg.dest)).alias("routes"),
+        "airports",
+        "first_origin",
+        "last_dest",
         F.size(breaks).alias("breaks"),
-        F.array_min(legs.lateness).flight_id.alias("worst_flight_id"),
+        "worst_flight_id",
     )
 
 
