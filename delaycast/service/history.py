@@ -92,9 +92,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     files that end in neither ``.csv`` nor ``.jsonl`` are passed over.
     """
     line, file_name = F.col("line"), F.col("file_name")
-    data = spread(lines.where((line != "") & ~line.startswith("FlightDate")))
-    texts = _csv_fields(data.where(file_name.endswith(".csv"))).unionByName(
-        _json_fields(data.where(file_name.endswith(".jsonl")))
+    is_csv, is_json = file_name.endswith(".csv"), file_name.endswith(".jsonl")
+    fields = F.when(is_csv, _csv_fields(line)).otherwise(_json_fields(F.col("object")))
+    texts = (
+        spread(lines.where((is_csv | is_json) & (line != "") & ~line.startswith("FlightDate")))
+        .withColumn("object", parse_object(F.when(is_json, line), list(DELIVERED_FIELDS)))
+        .withColumn("texts", evaluated_once(fields))
     )
 
     def text(name: str) -> Column:
@@ -122,22 +125,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _csv_fields(lines: DataFrame) -> DataFrame:
+def _csv_fields(line: Column) -> Column:
     schema = ", ".join(f"{name} string" for name in _COLUMNS)
-    fields = F.from_csv("line", schema, {"escape": '"'})
-    return lines.withColumn("texts", evaluated_once(F.when(F.col("line").rlike(_CSV_LINE), fields)))
+    return F.when(line.rlike(_CSV_LINE), F.from_csv(line, schema, {"escape": '"'}))
 
 
-def _json_fields(lines: DataFrame) -> DataFrame:
-    members = {name: F.col("object")[field] for field, name in DELIVERED_FIELDS.items()}
+def _json_fields(parsed: Column) -> Column:
+    members = {name: parsed[field] for field, name in DELIVERED_FIELDS.items()}
     rightly_quoted = all_of(
         json_type(member).isin("null", "number" if name in MEASURES else "string")
         | (member.cast("string") == "")
         for name, member in members.items()
     )
     fields = F.struct(*(member.cast("string").alias(name) for name, member in members.items()))
-    return (
-        lines.withColumn("object", parse_object("line", list(DELIVERED_FIELDS)))
-        .withColumn("texts", evaluated_once(F.when(F.isnotnull("object") & rightly_quoted, fields)))
-        .drop("object")
-    )
+    return F.when(parsed.isNotNull() & rightly_quoted, fields)
