@@ -16,6 +16,7 @@ from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
 from delaycast.operators.arrays import as_matrix, sum_arrays_by_id
 from delaycast.operators.joins import Lookup
 from delaycast.operators.matrices import summarize_tall
+from delaycast.plans.lineage import materialize
 from delaycast.sources.published import current_version, new_version
 from delaycast.vectors.transforms import dot
 
@@ -70,9 +71,10 @@ class Factorization:
         items = Lookup(
             ratings.selectExpr("item AS id").distinct().withColumn("vector", draws), "id"
         )
+        by_user, by_item = _laid_out(ratings, "user", "item"), _laid_out(ratings, "item", "user")
         for _ in range(self.iterations):
-            users = self._solve(ratings, "user", "item", items)
-            items = self._solve(ratings, "item", "user", users)
+            users = self._solve(by_user, "user", "item", items)
+            items = self._solve(by_item, "item", "user", users)
         return Factors(users, items)
 
     def _solve(self, ratings: DataFrame, side: str, other_side: str, fixed: Lookup) -> Lookup:
@@ -97,4 +99,12 @@ class Factorization:
 
         rated = fixed.attach(ratings, "inner", id=other_side)
         rated = rated.select(F.col(side).alias("id"), "rating", "vector")
-        return Lookup(sum_arrays_by_id(rated, equation_terms, solutions), "id")
+        # A broadcast join keeps the ratings in their order.
+        solved = sum_arrays_by_id(rated, equation_terms, solutions, is_sorted=fixed.is_small)
+        return Lookup(solved, "id")
+
+
+def _laid_out(ratings: DataFrame, *order: str) -> DataFrame:
+    """The ratings in even, sorted ranges: most ids give one partial sum, and a hot one is split."""
+    ranges = ratings.select(*order, "rating").repartitionByRange(*order)
+    return materialize(ranges.sortWithinPartitions(*order))

@@ -60,11 +60,13 @@ def sum_arrays_by_id(
     rows: DataFrame,
     measure: Callable[[pa.RecordBatch], np.ndarray],
     finish: Callable[[np.ndarray], np.ndarray],
+    is_sorted: bool = False,
 ) -> DataFrame:
     """Per ``id``, a ``vector`` computed from the sum of one array per row.
 
     ``measure`` turns a batch of rows, and ``finish`` a batch of sums, into as many matrix rows.
     Like a built-in sum it runs before and after the shuffle, and never holds more than a batch.
+    ``is_sorted`` spares the first sort where equal ids already lie together in each partition.
     """
     schema = f"id {type_of(rows, 'id')}, vector array<double>"
 
@@ -76,7 +78,8 @@ def sum_arrays_by_id(
         for ids, sums in _sum_runs((batch["id"], as_matrix(batch["vector"])) for batch in batches):
             yield pa.record_batch({"id": ids, "vector": as_vectors(finish(sums))})
 
-    partials = rows.sortWithinPartitions("id").mapInArrow(before_shuffle, schema)
+    in_runs = rows if is_sorted else rows.sortWithinPartitions("id")
+    partials = in_runs.mapInArrow(before_shuffle, schema)
     return partials.repartition("id").sortWithinPartitions("id").mapInArrow(after_shuffle, schema)
 
 
