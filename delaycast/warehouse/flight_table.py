@@ -1,5 +1,7 @@
 """The named flight table, partitioned by month, that corrections are merged into."""
 
+import hashlib
+import json
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,9 @@ class FlightTable:
     A merge writes the affected months into a new folder, records in one journal entry where each
     month now lies, and only then points the catalog there. A stop at any moment leaves the old
     table or the new one, even when flights move between months, and no file is ever overwritten.
+
+    Each state is a partitioned table of its own in the catalog. ``name`` is a view that moves to
+    the next one in a single step, so SQL readers never see a flight twice or miss one either.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str):
@@ -88,32 +93,26 @@ class FlightTable:
         self._register(months)
 
     def _register(self, months: dict[str, str]) -> None:
-        run, table = self._spark.sql, self._name
+        run, name = self._spark.sql, self._name
+        layout = json.dumps([self._folder, months], sort_keys=True)
+        table = f"{name}_{hashlib.sha256(layout.encode()).hexdigest()[:16]}"
+        is_named = self._spark.catalog.tableExists(name)
+        if is_named and dict(run(f"SHOW TBLPROPERTIES {name}").collect()).get("state") == table:
+            return
         run(
             f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['flights']}, applied {_applied_type()},"
             " change_kind string, month string) USING parquet PARTITIONED BY (month)"
             f" LOCATION {_literal(self._folder)}"
         )
-        state = ",".join(sorted(set(months.values())))
-        registered = dict(run(f"SHOW TBLPROPERTIES {table}").collect()).get("generations", "")
-        if registered == state:
-            return
-        listed = {
-            row[0].removeprefix("month=") for row in run(f"SHOW PARTITIONS {table}").collect()
-        }
-        for month in listed - months.keys():
-            run(f"ALTER TABLE {table} DROP PARTITION (month = '{month}')")
-        additions = []
-        for month, generation in months.items():
-            location = _literal(f"{self._folder}/{generation}/month={month}")
-            if month not in listed:
-                additions.append(f"PARTITION (month = '{month}') LOCATION {location}")
-            elif generation not in registered:
-                run(f"ALTER TABLE {table} PARTITION (month = '{month}') SET LOCATION {location}")
-        if additions:
-            run(f"ALTER TABLE {table} ADD {' '.join(additions)}")
-        run(f"ALTER TABLE {table} SET TBLPROPERTIES (generations = '{state}')")
-        self._spark.catalog.refreshTable(table)
+        partitions = [
+            f"PARTITION (month = '{month}') LOCATION "
+            + _literal(f"{self._folder}/{generation}/month={month}")
+            for month, generation in months.items()
+        ]
+        if partitions:
+            run(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        run(f"{'ALTER' if is_named else 'CREATE'} VIEW {name} AS SELECT * FROM {table}")
+        run(f"ALTER VIEW {name} SET TBLPROPERTIES (state = {_literal(table)})")
 
 
 def _month() -> Column:

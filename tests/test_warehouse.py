@@ -76,6 +76,24 @@ def test_a_moved_flight_survives_a_stop(spark, tmp_path, monkeypatch, stop_after
     assert stored[1][2] == february[0]
 
 
+def test_sql_readers_see_each_flight_once_throughout_a_merge(spark, tmp_path, monkeypatch):
+    name, run, seen = unique_name("flights"), spark.sql, set()
+    table = FlightTable(spark, name, str(tmp_path))
+    flights = [{"flight_id": month, "flight_date": date(2024, month, 9)} for month in (1, 2)]
+    table.create(frame(spark, "flights", flights))
+
+    def read_and_run(statement):
+        months = run(f"SELECT month(flight_date) FROM {name}").collect()
+        seen.add(tuple(sorted(month for (month,) in months)))
+        return run(statement)
+
+    move = {"update_id": 1, "flight_id": 1, "issued_at": datetime(2024, 5, 1)}
+    updates = frame(spark, "flight_updates", [move | {"flight_date": date(2024, 3, 9)}])
+    monkeypatch.setattr(spark, "sql", read_and_run)
+    table.merge(updates)
+    assert seen == {(1, 2), (2, 3)}
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, odd_dir, tmp_path, as_if_large, capsys):
     for _ in range(2):
         for source in ("flights", "flight_updates"):
