@@ -20,6 +20,7 @@ from delaycast.reports.punctuality import route_deviations
 from delaycast.reports.queries import approx_distinct_aircraft
 from delaycast.sources.tables import read_table, small_table
 from delaycast.stats import queries as stats
+from delaycast.stats.summaries import shape_by_group
 from tests.support import (
     about,
     assert_same_rows,
@@ -225,3 +226,13 @@ def test_callers_add_their_own_route_calculation(spark, odd_dir):
     own = {"worst": worst, "check": F.max("arr_delay")}
     deviations = rows_of(route_deviations(read_table(spark, odd_dir, "flights"), per_route=own))
     assert deviations and all(row["worst"] == row["check"] for row in deviations)
+
+
+def test_group_shapes_take_the_callers_aggregates(spark):
+    rows = small_table(spark, [("a", 1.0), ("a", 4.0), (None, 2.0)], "route string, delay double")
+    extra = {
+        "worst": F.max("delay"),
+        "squares": Aggregator(lambda part: [(part["delay"] ** 2).sum()], lambda sums: sums[0]),
+    }
+    shapes = shape_by_group(rows, ["route"], "delay", "delay", extra=extra)
+    assert set(shapes.select("route", *extra).collect()) == {("a", 4, 17), (None, 2, 4)}
