@@ -82,17 +82,28 @@ class JaccardJoin:
         Equal sets go by their smallest id. A family of near copies has many links, and the work
         grows with them; :meth:`groups` avoids that.
         """
-        postings, _ = _undecided(self._postings(Classes()))
-        links = self._verified(_all_pairs(postings))
-        for end in "ab":
-            named = self._nodes.selectExpr(f"node AS {end}", f"first AS {end}_first")
-            links = links.join(named, end)
-        return links.select(
+        return self._links("first").select(
             F.least("a_first", "b_first")["doc_id"].alias("first_id"),
             F.greatest("a_first", "b_first")["doc_id"].alias("second_id"),
             "similarity",
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per row, ``doc_id`` and ``n_links``: how many other rows it is linked with directly.
+
+        Copies are counted without being paired, and a row without words has no links. Every link
+        between different sets is verified, so this costs as much as :meth:`pairs`.
+        """
+        both_ways = F.expr("stack(2, a, b_copies, b, a_copies) AS (node, others)")
+        partners = self._links("copies").select(both_ways).groupBy("node").agg(
+            F.sum("others").alias("others")
+        )
+        per_set = self._nodes.join(partners, "node", "left").selectExpr(
+            "digest", "copies - 1 + coalesce(others, 0) AS n_links"
+        )
+        rows = lookup(self._profiles.select("doc_id", "digest"), per_set, "digest")
+        return rows.select("doc_id", "n_links").fillna({"n_links": 0})
+
     def keep_first(self) -> DataFrame:
         """One row of each component, unchanged: the one with the smallest id."""
         in_groups = self._members().where("members > 1")
@@ -114,6 +125,13 @@ class JaccardJoin:
 
         return with_whole_rows(self._docs, *self._columns, choose)
 
+    def _links(self, detail: str) -> DataFrame:
+        """Each linked pair of nodes once, with a column of the nodes at both ends."""
+        postings, _ = _undecided(self._postings(Classes()))
+        # Different tokens can propose the same two nodes in opposite order.
+        pairs = _all_pairs(postings).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return _with_both_ends(self._verified(pairs), self._nodes.select("node", detail))
+
     def _members(self) -> DataFrame:
         nodes = self._classes().label(self._nodes, "node", "label")
         nodes = materialize(nodes.select("digest", "label", "first", "copies"))

@@ -66,16 +66,20 @@ def test_groups_equal_brute_force(spark, rows, as_if_large):
     assert Counter(map(tuple, JaccardJoin(documents(spark, rows)).groups().collect())) == Counter(expected)
 
 
-def test_pairs_and_survivors_equal_brute_force(spark, rows, monkeypatch):
+def test_pairs_link_counts_and_survivors_equal_brute_force(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 7)
     monkeypatch.setattr(jaccard_join, "_PAIRS_PER_POSTING", 0)
     sets, links, components = brute_force(rows)
     docs = documents(spark, rows)
     join = JaccardJoin(docs)
     firsts = {sets.index(own) for own in sets}
-    assert {(a, b): value for a, b, value in join.pairs().collect()} == {
-        (rows[a][0], rows[b][0]): value for (a, b), value in links.items() if {a, b} <= firsts
-    }
+    assert Counter(map(tuple, join.pairs().collect())) == Counter(
+        (rows[a][0], rows[b][0], value) for (a, b), value in links.items() if {a, b} <= firsts
+    )
+    degrees = Counter(itertools.chain.from_iterable(links))
+    assert Counter(map(tuple, join.link_counts().collect())) == Counter(
+        (key, degrees[at]) for at, (key, _) in enumerate(rows)
+    )
     whole_rows = docs.collect()
     survivors = [whole_rows[at] for at in {min(members) for members in components}]
     assert Counter(join.keep_first().collect()) == Counter(survivors)
