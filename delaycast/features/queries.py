@@ -1,9 +1,11 @@
 """Feature preparation run on the flights of a data folder. Repeated rows count once."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.features.categorical import CategoricalSelection
+from delaycast.features.clipping import OutlierClipper
 from delaycast.features.design import polynomial_terms, with_indicators
 from delaycast.features.scaling import ColumnStatistics, quantile_bins
 from delaycast.features.selection import screen_features
@@ -15,6 +17,7 @@ from delaycast.operators.sampling import sample_strata, sample_strata_exactly
 from delaycast.plans.lineage import materialize
 from delaycast.plans.storage import new_folder
 from delaycast.service.features import FEATURES, feature_table
+from delaycast.sources.published import load_model, save_model
 from delaycast.sources.tables import read_table
 
 SAMPLE_FRACTIONS = {0: 0.3, 1: 0.1, 2: 0.6, 3: 0.3}
@@ -38,6 +41,15 @@ def flight_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_save(flights).scale(flights, "flight_id")
 
 
+def flight_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delay and distance of each flight, with extremes pulled in by a saved pipeline."""
+    flights = each_flight(read_table(spark, data_dir, "flights"), *_INPUTS)
+    clipper = OutlierClipper(inputCols=_INPUTS, outputCols=[f"{name}_clipped" for name in _INPUTS])
+    folder = new_folder(spark, "clipping")
+    save_model(spark, Pipeline(stages=[clipper]).fit(flights), folder)
+    return load_model(spark, PipelineModel, folder).transform(flights)
+
+
 def distance_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight as a short, medium or long haul, and whether it left late."""
     measured = read_table(spark, data_dir, "flights").where(is_finite("distance"))
