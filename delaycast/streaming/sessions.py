@@ -115,6 +115,7 @@ def errors_before_close(
     folder: str,
     within_seconds: int = 10,
     patience_seconds: int = 10,
+    salts: int = 4,
 ) -> StreamJob:
     """Pair each failed view with its user's close events of the next ``within_seconds``.
 
@@ -122,9 +123,12 @@ def errors_before_close(
     is appended, with nulls, when the watermark rules one out; its state is freed then. The job's
     result adds the views that are still waiting, read from the join's state.
 
-    The join key includes a slot of time, which spreads a busy user over the state stores and
-    keeps the list under any one key short.
+    The join key includes a slot of time, which spreads a busy user over the state stores. A burst
+    of views within one slot is dealt over ``salts`` keys, each of which gets a copy of the closes.
+    That number must stay the same when the job is resumed.
     """
+    if salts < 1:
+        raise ValueError("views need one salt at least")
     spark = views.sparkSession
     patience = f"{patience_seconds} seconds"
 
@@ -135,6 +139,7 @@ def errors_before_close(
         views.where("user_id IS NOT NULL AND status != 200")
         .where(is_timely("viewed_at", patience_seconds))
         .select("view_id", "user_id", "viewed_at", slot("viewed_at").alias("slot"))
+        .withColumn("salt", F.pmod(F.hash("view_id"), F.lit(salts)))
         .withColumn("failed", to_instant("viewed_at"))
         .withWatermark("failed", patience)
     )
@@ -147,10 +152,11 @@ def errors_before_close(
             to_instant("event_time").alias("closed"),
             F.explode(F.array(slot("event_time") - 1, slot("event_time"))).alias("view_slot"),
         )
+        .withColumn("view_salt", F.explode(F.lit(list(range(salts)))))
         .withWatermark("closed", patience)
     )
     matches = F.expr(
-        "user_id = closer AND slot = view_slot AND closed >= failed"
+        "user_id = closer AND slot = view_slot AND salt = view_salt AND closed >= failed"
         f" AND closed <= failed + INTERVAL {within_seconds:d} SECONDS"
     )
     closed_at = from_instant("closed").alias("closed_at")

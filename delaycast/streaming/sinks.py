@@ -39,6 +39,9 @@ class _CommittedFolders:
         markers = children(self.spark, f"{self.path}/_committed")
         return [name for name in markers if not name.startswith("_")]
 
+    def is_committed(self, name: str) -> bool:
+        return exists(self.spark, self._marker(name))
+
     def live(self) -> list[str]:
         """The folders that no merge has replaced."""
         live, covered = [], {}
@@ -69,13 +72,15 @@ class _CommittedFolders:
         return self.spark.read.schema(self.schema).format(self.file_format).load(paths)
 
     def _commit(self, name: str, rows: DataFrame) -> bool:
-        marker = f"{self.path}/_committed/{name}"
-        if exists(self.spark, marker):
+        if self.is_committed(name):
             return False
         rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{name}")
-        write_document(self.spark, marker, {})
+        write_document(self.spark, self._marker(name), {})
         return True
 
+    def _marker(self, name: str) -> str:
+        return f"{self.path}/_committed/{name}"
+
 
 def _span(name: str) -> tuple[str, int, int]:
     lane, first, last = _FOLDER_NAME.fullmatch(name).groups()
@@ -111,7 +116,7 @@ class AppendTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been committed."""
-        return self._folders.name(batch_id) in self._folders.names()
+        return self._folders.is_committed(self._folders.name(batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one committed batch; none for the id before the first."""

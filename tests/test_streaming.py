@@ -403,3 +403,18 @@ def test_appended_batches_are_merged_so_that_few_folders_are_read(spark, tmp_pat
         table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
     assert sorted(row.id for row in table.read().collect()) == list(range(9))
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert [table.has_batch(batch_id) for batch_id in (0, 8, 9)] == [True, True, False]
+
+
+def test_a_burst_of_failed_views_is_dealt_over_several_keys(spark, tmp_path):
+    now = datetime(2024, 1, 1)
+    own = {"user_id": 1, "received_at": now}
+    failure = own | {"status": 500, "viewed_at": now}
+    close = own | {"session_event_id": 7, "event_type": sessions.CLOSE_SESSION, "event_time": now}
+    deliver(tmp_path, "page_views", [failure | {"view_id": at} for at in range(400)])
+    deliver(tmp_path, "session_events", [close])
+    streams = (stream_table(spark, tmp_path, name) for name in ("page_views", "session_events"))
+    job = sessions.errors_before_close(*streams, f"{tmp_path}/job")
+    assert sorted(row[:2] for row in job.drain().collect()) == [(at, 7) for at in range(400)]
+    state = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint)
+    assert max(row["count"] for row in state.groupBy("key").count().collect()) < 140
