@@ -14,14 +14,14 @@ from delaycast.flights import (
     DERIVED_SQL,
     MEASURES,
     delay_class,
-    each_flight,
     has_features,
     is_usable,
 )
 from delaycast.functions.columns import any_of
 from delaycast.functions.learning import class_label, position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED
-from delaycast.plans.lineage import cached, materialize_counted, stable_layout
+from delaycast.plans.lineage import cached, materialize_with, stable_layout
+from delaycast.reporting import report
 from delaycast.service.features import CATEGORIES, FEATURES, route_and_calendar
 from delaycast.sources.published import load_model, save_model
 
@@ -59,9 +59,7 @@ class DelayModel:
     @classmethod
     def fit(cls, flights: DataFrame, seed: int = DEFAULT_SEED) -> "DelayModel":
         """Learn from the usable flights. The same flights and seed give the same model."""
-        usable, count = materialize_counted(
-            each_flight(flights.where(is_usable()), "flight_date", *CODES, *MEASURES)
-        )
+        usable, count = _training_flights(flights)
         if not count:
             raise ValueError("there is no usable flight to train on")
 
@@ -126,3 +124,19 @@ class DelayModel:
             position_of_largest("_chances").alias("prediction"),
             *(F.col("_chances")[bucket].alias(name) for bucket, name in enumerate(PROBABILITIES)),
         )
+
+
+def _training_flights(flights: DataFrame) -> tuple[DataFrame, int]:
+    """Each usable flight once, and their number. The same scan reports how many rows are unusable.
+
+    All unusable rows form one group, which is combined before the shuffle.
+    """
+    flight = F.when(is_usable(), F.struct("flight_id", "flight_date", *CODES, *MEASURES))
+    copies, figures = materialize_with(
+        flights.groupBy(flight.alias("flight")).count(),
+        reports=F.expr("coalesce(sum(count), 0)"),
+        unusable_reports=F.expr("coalesce(sum(if(flight IS NULL, count, 0)), 0)"),
+        flights=F.count("flight"),
+    )
+    report("train_model", **figures)
+    return copies.where("flight IS NOT NULL").select("flight.*"), figures["flights"]

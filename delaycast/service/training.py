@@ -15,10 +15,6 @@ from delaycast.sources.tables import small_table
 
 def train_model(flights: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> None:
     """Train on all usable flights and replace the saved model."""
-    counts = flights.agg(
-        F.count("*").alias("reports"), F.count_if(~is_usable()).alias("unusable_reports")
-    )
-    report("train_model", **counts.first().asDict())
     DelayModel.fit(flights, seed).save(flights.sparkSession, model_folder)
 
 

@@ -15,7 +15,7 @@ from delaycast.flights import CODES, usable_flights
 from delaycast.service import monitoring, queries, training
 from delaycast.service.features import FEATURES, write_feature_table
 from delaycast.service.history import History
-from delaycast.service.model import ANSWER, PROBABILITIES, DelayModel
+from delaycast.service.model import ANSWER, MIN_BINS, PROBABILITIES, DelayModel
 from delaycast.service.predictor import PredictionStore, predictor_job
 from delaycast.sources.tables import read_table, small_table, stream_table
 from tests.support import (
@@ -128,6 +128,18 @@ def test_retraining_replaces_the_model_and_routes_that_read_alike_differ(spark,
     ]
 
 
+def test_training_counts_its_reports_and_takes_any_number_of_routes(spark, reported):
+    numbers = {"dep_delay": 0.0, "arr_delay": 0.0, "distance": 1.0}
+    usual = {"flight_date": date(2024, 2, 29), "carrier": "XX", "origin": "A", **numbers}
+    usable = [usual | {"flight_id": at, "dest": str(at)} for at in range(MIN_BINS + 10)]
+    unusable = [usable[0] | {"flight_id": -1, "arr_delay": None}, {"flight_id": -2}]
+    model = DelayModel.fit(frame(spark, "flights", [*usable, usable[0], *unusable * 2]))
+    assert reported("train_model") == [
+        {"reports": len(usable) + 5, "unusable_reports": 4, "flights": len(usable)}
+    ]
+    assert model.score(frame(spark, "flights", usable)).where("status != 'scored'").isEmpty()
+
+
 def test_batch_scoring_statuses(spark, data_dir):
     status = status_under(usable_rows(data_dir))
     expected = {}
