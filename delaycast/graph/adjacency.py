@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from delaycast.functions.columns import named
 from delaycast.operators.joins import lookup
 from delaycast.operators.reshaping import union_all
-from delaycast.plans.execution import session_settings
 from delaycast.plans.lineage import cached, materialize, materialize_with
-from delaycast.plans.sizing import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
+from delaycast.plans.sizing import shuffle_partitions
 
 SHARD_EDGES_SETTING = "spark.delaycast.shardEdges"
 _DEFAULT_SHARD_EDGES = 20_000
@@ -42,6 +41,7 @@ class Adjacency:
     edges: DataFrame
     shards: DataFrame
     has_hubs: bool
+    partitions: int
 
     def exchange(
         self, state: DataFrame, sending: Column | None = None, **incoming: Column
@@ -51,11 +51,13 @@ class Adjacency:
         An aggregate sees the state of the edge's source and the edge's ``weight``, and must
         ignore rows whose weight is null. It is null if no ``sending`` vertex links to this one.
         """
+        senders, key = state, ["id"]
         if self.has_hubs:
-            senders = state.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
-            linked = senders.hint("shuffle_hash").join(self.shards, ["id", "_shard"])
-        else:
-            linked = state.hint("shuffle_hash").join(self.shards, "id")
+            every_shard = F.expr("explode(sequence(0L, _shards - 1))")
+            senders, key = state.withColumn("_shard", every_shard), ["id", "_shard"]
+        # Spark drops this shuffle where the last iteration left the vertices beside their edges.
+        beside_edges = senders.repartition(self.partitions, *key)
+        linked = beside_edges.hint("shuffle_hash").join(self.shards, key)
         # A weightless link to itself carries a vertex's own state through the aggregation, so
         # the state appears once in the plan and iterations can be chained.
         own_link = F.array(
@@ -95,6 +97,5 @@ def adjacency(edges: DataFrame, vertices: DataFrame | None = None) -> Iterator[A
         .groupBy("id", "_shard")
         .agg(F.collect_list(F.when(F.isnotnull("dst"), F.struct("dst", "weight"))).alias("_links"))
     )
-    # The vertices must be shuffled into as many partitions as the edges lie in.
-    with cached(shards), session_settings(spark, {SHUFFLE_PARTITIONS_SETTING: partitions}):
-        yield Adjacency(vertices, edges, shards, has_hubs=figures["hubs"] > 0)
+    with cached(shards):
+        yield Adjacency(vertices, edges, shards, figures["hubs"] > 0, partitions)

@@ -12,7 +12,7 @@ from delaycast.functions.columns import named
 from delaycast.plans.storage import scratch_folder, shared_root
 
 _SMALLEST_PARTITION_ROWS = 4_000
-_LARGEST_PARTITION_ROWS = 2_000_000
+_LARGEST_PARTITION_ROWS = 50_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def stable_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Partition and order ``count`` rows by their unique key alone.
 
     Seeded learners draw their random numbers per partition and row position. With this layout
-    they give the same model whatever the input files or the cluster look like.
+    they give the same model whatever the input files or the cluster look like. Large inputs get
+    a fixed number of rows per partition, so the tasks of a fit grow in step with its data.
     """
     partitions = max(math.sqrt(count / _SMALLEST_PARTITION_ROWS), count / _LARGEST_PARTITION_ROWS)
     return rows.repartition(max(1, math.ceil(partitions)), *key).sortWithinPartitions(*key)

@@ -1,5 +1,6 @@
 """Shared storage, published versions, settings and the shape of query plans."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from delaycast.graph.adjacency import adjacency
 from delaycast.plans import storage
 from delaycast.plans.execution import map_concurrently, session_settings
-from delaycast.plans.lineage import materialize
+from delaycast.plans.lineage import materialize, stable_layout
 from delaycast.reports import queries as reports
 from delaycast.sources.published import publish_table, read_published
 from delaycast.sources.tables import read_table
@@ -34,6 +35,17 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert Path(storage.new_folder(spark, "job")).parent == shared
 
 
+def test_lasting_output_can_have_a_root_of_its_own(spark, tmp_path):
+    with session_settings(spark, {storage.OUTPUT_SETTING: str(tmp_path)}):
+        assert Path(storage.new_folder(spark, "model")).parent == tmp_path
+        assert Path(storage.scratch_folder(spark)).parent != tmp_path
+
+
+def test_the_tasks_of_a_large_fit_grow_in_step_with_its_rows(spark):
+    layouts = (stable_layout(spark.range(1), count, "id") for count in (10**6, 10**7))
+    assert [rows.rdd.getNumPartitions() for rows in layouts] == [20, 200]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -89,3 +101,22 @@ def test_jobs_leave_nothing_cached(spark, odd_dir):
     with adjacency(read_table(spark, odd_dir, "followers")) as graph:
         assert graph.shards.storageLevel.useMemory
     assert not graph.shards.storageLevel.useMemory
+
+
+def test_a_graph_leaves_the_settings_of_the_session_alone(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    with adjacency(session.range(9).selectExpr("id AS src", "id + 1 AS dst", "1D AS weight")):
+        assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_a_further_graph_iteration_costs_one_shuffle(spark, plan_of):
+    chain = spark.range(9).selectExpr("id AS src", "id + 1 AS dst", "1D AS weight")
+    with adjacency(chain) as graph:
+        # Spark knows how cached rows are partitioned only once it has computed them.
+        graph.shards.count()
+        once = graph.exchange(graph.vertices, first=F.sum("weight"))
+        twice = graph.exchange(once, second=F.expr("sum(weight * first)"))
+        # The shuffle that laid the edges out is printed again wherever they are read.
+        shuffles = [set(re.findall(r"plan_id=(\d+)", plan_of(rows))) for rows in (once, twice)]
+        assert len(shuffles[1]) == len(shuffles[0]) + 1, plan_of(twice).split("\n\n")[0]
