@@ -135,7 +135,8 @@ def count_slots(
     """How often each slot below ``size`` is named by the blocks of all rows with a ``text``.
 
     Each task keeps one table of counts. The tables are cut into stripes, which a shuffle adds up,
-    so what is collected has the size of the model whatever the size of the corpus.
+    so what is collected has the size of the model whatever the size of the corpus. The counts are
+    exact, and come in the narrowest unsigned type that holds the largest.
     """
     # An odd number of stripes shares no factor with slots that are made of bit fields.
     stripes = min(shuffle_partitions(rows.sparkSession), size // _SMALLEST_STRIPE) | 1
@@ -145,9 +146,6 @@ def count_slots(
         places = np.flatnonzero(counts != 0)
         return {"stripe": stripe, "places": places.astype(np.int32), "counts": counts[places]}
 
-    def add_into(counts: np.ndarray, parts: pa.RecordBatch) -> None:
-        np.add.at(counts, *(parts[name].flatten().to_numpy() for name in ("places", "counts")))
-
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
@@ -158,14 +156,18 @@ def count_slots(
     def add_stripe(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size // stripes + 1, np.int64)
+        stripe = key[0].as_py()
+        counts = np.zeros(len(range(stripe, size, stripes)), np.int64)
         for batch in batches:
-            add_into(counts, batch)
-        yield pa.RecordBatch.from_pylist([packed(key[0].as_py(), counts)])
-
-    sums = rows.mapInArrow(count_task, schema).groupBy("stripe").applyInArrow(add_stripe, schema)
-    totals = np.zeros(size, np.int64)
-    for row in sums.toArrow().to_batches(max_chunksize=1):
-        if len(row):
-            add_into(totals[row["stripe"][0].as_py() :: stripes], row)
+            np.add.at(counts, *(batch[name].flatten().to_numpy() for name in ("places", "counts")))
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        total = {"stripe": stripe, "kind": narrow.dtype.str, "counts": narrow.tobytes()}
+        yield pa.RecordBatch.from_pylist([total])
+
+    parts = rows.mapInArrow(count_task, schema).groupBy("stripe")
+    sums = parts.applyInArrow(add_stripe, "stripe bigint, kind string, counts binary").toArrow()
+    kinds = sums["kind"].to_pylist()
+    totals = np.zeros(size, np.result_type(np.uint8, *set(kinds)))
+    for stripe, kind, counts in zip(sums["stripe"].to_pylist(), kinds, sums["counts"]):
+        totals[stripe::stripes] = np.frombuffer(counts.as_buffer(), kind)
     return totals

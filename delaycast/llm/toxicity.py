@@ -112,7 +112,7 @@ class ToxicityModel:
             return batch["label"].to_numpy()[owners] << _SLOT_BITS | slots
 
         counts = count_slots(examples, labelled_slots, 2 << _SLOT_BITS)
-        clean, toxic = counts.astype(np.min_scalar_type(counts.max())).reshape(2, -1)
+        clean, toxic = counts.reshape(2, -1)
         usual_share = float((toxic.sum() + 1) / (counts.sum() + 2))
 
         def unbiased_signals(batch: pa.RecordBatch) -> pa.Array:
