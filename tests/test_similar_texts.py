@@ -43,6 +43,13 @@ def close_pairs(rows, limit):
     return [pair for pair in distances if pair[2] < limit]
 
 
+def test_chance_meetings_are_not_compared(spark, proposed):
+    rows = texts_and_edits()
+    found = similarity.similar_texts(small_table(spark, rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == close_pairs(rows, 0.6)
+    assert 50 < len(found) <= proposed[0] < 2 * len(found)
+
+
 def test_a_search_does_not_compare_chance_meetings(spark, proposed, tmp_path):
     rows = texts_and_edits()
     stored, new = (small_table(spark, rows[side::2], SCHEMA) for side in (0, 1))
