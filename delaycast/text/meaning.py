@@ -4,7 +4,7 @@ Both learn from every text and keep what they know of each word in a table, so t
 be as large as the texts make it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.learning import position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED, unit_hash
-from delaycast.operators.arrays import as_matrix, as_vectors, sum_arrays_by_id, type_of
+from delaycast.operators.arrays import as_matrix, as_vectors, sum_arrays_by_id
 from delaycast.operators.joins import Lookup
 from delaycast.operators.matrices import summarize_tall
 from delaycast.operators.ordering import top_per_group
-from delaycast.plans.lineage import materialize, materialize_counted, materialize_with
+from delaycast.plans.lineage import cached, materialize, materialize_counted, materialize_with
 from delaycast.reporting import report
 from delaycast.sources.published import publish_table, read_published
+from delaycast.text.blocks import Block, WordBlocks
 from delaycast.text.counts import content_words
 from delaycast.vectors.neighbours import nearest_neighbours
 from delaycast.vectors.transforms import unit_length
@@ -29,6 +30,8 @@ from delaycast.vectors.transforms import unit_length
 _TOPIC_PRIOR = 0.1
 _WORD_PRIOR = 0.05
 _MIXTURE_STEPS = 25
+# So many words' chances stay in the processor's cache through all steps.
+_CHUNK_WORDS = 8_192
 
 
 def word_vectors(
@@ -85,23 +88,16 @@ class TopicModel:
         cls, texts: DataFrame, k: int = 10, passes: int = 12, seed: int = DEFAULT_SEED
     ) -> "TopicModel":
         """Learn by expectation-maximization. Every pass reads every word of every text."""
-        bags = materialize(_bags(content_words(texts)))
+        blocks = WordBlocks(content_words(texts))
         draws = F.array(*(unit_hash(seed, F.lit(topic), "word") for topic in range(k)))
-        model = cls._from_counts(bags.select("word").distinct().withColumn("counts", draws), k)
-
-        def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words = batch["entries"].flatten().field("word").dictionary_encode()
-                counts = [np.bincount(words.indices.to_numpy(), c) for c in _explain(batch)[1].T]
-                yield pa.record_batch(
-                    {"word": words.dictionary, "counts": as_vectors(np.column_stack(counts))}
-                )
-
+        words = blocks.vocabulary.select("word").distinct()
+        model = cls._from_counts(words.withColumn("counts", draws), k)
         sums = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(k))).alias("counts")
         schema = "word string, counts array<double>"
-        for _ in range(passes):
-            parts = model._entries(bags).mapInArrow(expected_counts, schema)
-            model = cls._from_counts(parts.groupBy("word").agg(sums), k)
+        with cached(blocks.rows):
+            for _ in range(passes):
+                parts = blocks.map(model.table, _expected_counts, schema)
+                model = cls._from_counts(parts.groupBy("word").agg(sums), k)
         return model
 
     @classmethod
@@ -125,27 +121,15 @@ class TopicModel:
 
         The weights and the perplexity are null for a text without a known term.
         """
-
-        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shares, _, surprise = _explain(batch)
-                found = {"weights": as_vectors(shares), "surprise": surprise}
-                yield pa.record_batch({"id": batch["id"], "known": batch["known"], **found})
-
-        sentences = materialize(content_words(texts))
-        schema = f"id {type_of(texts, 'id')}, known bigint, weights array<double>, surprise double"
-        inferred = self._entries(_bags(sentences)).mapInArrow(infer, schema)
-        lengths = sentences.select("id", F.size("words").alias("length"))
-        return (
-            lengths.join(inferred, "id", "left")
-            .fillna({"known": 0})
-            .selectExpr(
-                "id",
-                "weights",
-                "known AS known_terms",
-                "length - known AS unknown_terms",
-                "try_divide(surprise, known) AS log_perplexity",
-            )
+        blocks = WordBlocks(content_words(texts))
+        schema = f"""
+            id {blocks.id_type}, length int, known bigint, weights array<double>, surprise double"""
+        return blocks.map(self.table, _inferred, schema).selectExpr(
+            "id",
+            "if(known > 0, weights, NULL) AS weights",
+            "known AS known_terms",
+            "length - known AS unknown_terms",
+            "try_divide(surprise, known) AS log_perplexity",
         )
 
     @classmethod
@@ -157,11 +141,6 @@ class TopicModel:
         chances = (count / (total or 1) for count, total in zip(smoothed, totals.values()))
         return cls(counts.select("word", F.array(*chances).alias("chances")))
 
-    def _entries(self, bags: DataFrame) -> DataFrame:
-        known = Lookup(self.table, "word").attach(bags, "inner")
-        entries = F.collect_list(F.struct("word", "weight", "chances")).alias("entries")
-        return known.groupBy("id").agg(entries, F.sum("weight").alias("known"))
-
 
 def topics(texts: DataFrame, k: int = 10, top_terms: int = 10) -> tuple[DataFrame, DataFrame]:
     """The top terms of each topic, and each text's ``weights`` per topic and main ``topic``.
@@ -213,15 +192,57 @@ def _combined(weighted: DataFrame, vectors: Lookup, finish: Callable) -> DataFra
     return sum_arrays_by_id(rows, terms, lambda sums: finish(sums[:, :-1], sums[:, -1:]))
 
 
-def _explain(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's topic shares, each entry's counts per topic, and each text's surprise."""
-    entries, sizes = texts["entries"].flatten(), texts["entries"].value_lengths().to_numpy()
-    chances, counts = as_matrix(entries.field("chances")), entries.field("weight").to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    joint = chances
-    for _ in range(_MIXTURE_STEPS):
-        assigned = joint * (counts / joint.sum(axis=1))[:, None]
-        shares = np.add.reduceat(assigned, starts) + _TOPIC_PRIOR
-        shares /= shares.sum(axis=1, keepdims=True)
-        joint = chances * np.repeat(shares, sizes, axis=0)
-    return shares, assigned, -np.add.reduceat(counts * np.log(joint.sum(axis=1)), starts)
+def _expected_counts(block: Block) -> dict:
+    """How many of each word's occurrences in the block each topic accounts for."""
+    if not len(block.known):
+        return {"word": [], "counts": []}
+    chances = as_matrix(block.known["chances"])
+    texts, words, counts = bags = block.bags()
+    shares, fits = _explain(chances, *bags, len(block.ids), _MIXTURE_STEPS - 1)
+    weights = counts / fits
+    claims = [np.bincount(words, weights * share[texts]) for share in shares.T]
+    return {"word": block.known["word"], "counts": as_vectors(chances * np.column_stack(claims))}
+
+
+def _inferred(block: Block) -> dict:
+    """Each text's topic shares, its number of known words and their summed surprise."""
+    chances = as_matrix(block.known["chances"]) if len(block.known) else np.empty((0, 1))
+    texts, _, counts = bags = block.bags()
+    shares, fits = _explain(chances, *bags, len(block.ids), _MIXTURE_STEPS)
+    return {
+        "id": block.ids,
+        "length": block.lengths,
+        "known": np.bincount(block.texts, minlength=len(block.ids)),
+        "weights": as_vectors(shares),
+        "surprise": -np.bincount(texts, counts * np.log(fits), len(block.ids)),
+    }
+
+
+def _explain(
+    chances: np.ndarray,
+    texts: np.ndarray,
+    words: np.ndarray,
+    counts: np.ndarray,
+    size: int,
+    steps: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The topic shares of ``size`` texts, and each of their words' chance under those shares.
+
+    Texts with equally many distinct words are stacked, which makes a step two matrix products.
+    """
+    lengths = np.bincount(texts, minlength=size)
+    starts = np.cumsum(lengths) - lengths
+    shares, fits = np.zeros((size, chances.shape[1])), np.empty(len(words))
+    for length in np.unique(lengths[lengths > 0]):
+        alike, height = np.flatnonzero(lengths == length), max(_CHUNK_WORDS // length, 1)
+        for chunk in np.split(alike, range(height, len(alike), height)):
+            entries = starts[chunk, None] + np.arange(length)
+            stacked, weights = chances[words[entries]], counts[entries].astype(float)[:, :, None]
+            mixture = np.ones((len(chunk), chances.shape[1], 1))
+            total = weights.sum(axis=1, keepdims=True) + _TOPIC_PRIOR * chances.shape[1]
+            for _ in range(steps):
+                mixture *= stacked.mT @ (weights / (stacked @ mixture))
+                mixture += _TOPIC_PRIOR
+                mixture /= total
+            shares[chunk], fits[entries] = mixture[:, :, 0], (stacked @ mixture)[:, :, 0]
+    return shares, fits
