@@ -1,11 +1,11 @@
 """Counts of words, phrases and hashed features."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.columns import evaluated_once
+from delaycast.functions.columns import evaluated_once, named
 from delaycast.functions.text import ngrams, terms, tokens
 
 # English words too common to say anything about a text.
@@ -58,15 +58,46 @@ def hashed_features(
     """Each text's terms and category values with the ``slot`` that they hash to.
 
     No vocabulary is needed: a slot depends on kind and feature alone. ``slot_total`` adds up the
-    features of one text that collide.
+    features of one text that collide. Each text is counted within its own row, so a task holds
+    the features of one text at a time.
     """
+
+    def cells(kind: str, features: Column) -> Column:
+        def cell(feature: Column) -> Column:
+            slot = F.pmod(F.xxhash64(F.lit(kind), feature), F.lit(slots)).cast("int")
+            return F.struct(*named({"slot": slot, "kind": F.lit(kind), "feature": feature}))
+
+        return F.transform(F.coalesce(features, F.array()), cell)
+
     lists = {"term": terms("text"), **{name: F.array_compact(F.array(name)) for name in categories}}
-    by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+    by_slot = F.sort_array(F.concat(*(cells(*listed) for listed in lists.items())))
     return (
-        texts.select("id", F.explode(by_kind).alias("kind", "features"))
-        .select("id", "kind", F.explode("features").alias("feature"))
-        .groupBy("id", "kind", "feature")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("slot", F.pmod(F.xxhash64("kind", "feature"), F.lit(slots)).cast("int"))
-        .withColumn("slot_total", F.expr("sum(occurrences) OVER (PARTITION BY id, slot)"))
+        texts.select("id", evaluated_once(by_slot).alias("cells"))
+        .where(F.size("cells") > 0)
+        .select("id", F.explode(_runs("cells", lambda cell: cell.slot)).alias("colliding"))
+        .withColumn("slot_total", F.size("colliding").cast("bigint"))
+        .withColumn("equal", F.explode(_runs("colliding", lambda cell: cell)))
+        .selectExpr(
+            "id",
+            "equal[0].kind AS kind",
+            "equal[0].feature AS feature",
+            "bigint(size(equal)) AS occurrences",
+            "equal[0].slot AS slot",
+            "slot_total",
+        )
+    )
+
+
+def _runs(name: str, key: Callable[[Column], Column]) -> Column:
+    """A sorted, non-empty array column cut into its runs of elements with equal keys."""
+    items, size = F.col(name), F.size(name)
+    changes = F.filter(
+        F.sequence(F.lit(1), size - 1), lambda at: key(items[at]) != key(items[at - 1])
     )
+
+    def cut(places: Column) -> Column:
+        starts, ends = F.concat(F.lit([0]), places), F.concat(places, F.array(size))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(items, start + 1, end - start))
+
+    is_one_run = key(items[0]) == key(items[size - 1])
+    return F.when(is_one_run, F.array(items)).otherwise(F.transform(F.array(changes), cut)[0])
