@@ -52,3 +52,14 @@ def test_a_pass_sends_each_word_once_to_each_block(spark, monkeypatch):
             expected[word] = expected[word] + counts
     totals = sum(expected.values())
     assert all(np.allclose(found[word], expected[word] / totals, 1e-9, 0) for word in start)
+
+
+def test_new_texts_are_explained_without_gathering_their_chances(spark):
+    model = meaning.TopicModel.fit(small_table(spark, made_up_texts(), SCHEMA), k=3, passes=1)
+    new = [(0, "w1 w2 w1 novel"), (1, "novel"), (2, ""), (3, None)]
+    mixtures = model.mixtures(small_table(spark, new, SCHEMA).repartitionByRange(4, "id"))
+    assert "collect_list" not in mixtures._jdf.queryExecution().optimizedPlan().toString()
+    first, *others = sorted(mixtures.collect())
+    assert np.allclose(first.weights, explained(new[0][1], chances_of(model))[0], 1e-9, 0)
+    assert (first.known_terms, first.unknown_terms) == (3, 1)
+    assert [row[1:] for row in others] == [(None, 0, unknown, None) for unknown in (1, 0, None)]
