@@ -4,7 +4,6 @@ Both learn from every text and keep what they know of each word in a table, so t
 be as large as the texts make it.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,29 +50,37 @@ def word_vectors(
     Returns each ``word`` of at least ``min_count`` occurrences with its ``vector`` and
     ``nearest_words`` by cosine, and each text's ``id`` with the mean ``vector`` of those words.
     """
-    sentences = materialize(content_words(texts))
-    bags = _bags(sentences)
-    totals = bags.groupBy("word").agg(F.sum("weight").alias("weight"))
-    vocabulary = materialize(totals.where(F.col("weight") >= min_count).selectExpr("word AS id"))
+    blocks = WordBlocks(content_words(texts))
+    totals = blocks.vocabulary.groupBy("word").agg(F.sum("occurrences").alias("total"))
+    frequent = totals.where(F.col("total") >= min_count)
+    vocabulary = materialize(frequent.select("word", F.monotonically_increasing_id().alias("id")))
     affinities, count = materialize_counted(
-        _affinities(sentences, Lookup(vocabulary, "id"), window)
+        _affinities(blocks, vocabulary, window)
+        .repartitionByRange("id", "partner")
+        .sortWithinPartitions("id")
     )
     slots = F.sequence(F.lit(1), F.lit(width))
-    draws = F.transform(slots, lambda slot: unit_hash(seed, slot, "id") - 0.5)
-    vectors = Lookup(vocabulary.withColumn("vector", draws).where(F.lit(count > 0)), "id")
+    draws = F.transform(slots, lambda slot: unit_hash(seed, slot, "word") - 0.5)
+    vectors = Lookup(vocabulary.select("id", draws.alias("vector")).where(F.lit(count > 0)), "id")
     for _ in range(passes if count else 0):
         strengths, axes = np.linalg.eigh(summarize_tall(vectors.table, "vector", width).gram)
         basis = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
-        vectors = Lookup(_combined(affinities, vectors, lambda sums, _, b=basis: sums @ b), "id")
+        vectors = Lookup(_projected(affinities, vectors, basis), "id")
 
     vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), width)).alias("vector")
-    words = materialize(vectors.attach(vocabulary).select(F.col("id").alias("word"), vector))
+    words = materialize(vectors.attach(vocabulary).select("word", vector))
     directions = words.select(F.col("word").alias("id"), unit_length("vector").alias("vector"))
     ranked = F.sort_array(F.collect_list(F.struct("place", "neighbour")))
     lists = nearest_neighbours(directions, width, nearest).groupBy(F.col("id").alias("word"))
     lists = lists.agg(ranked.neighbour.alias("nearest_words"))
-    means = _combined(bags, Lookup(words.toDF("id", "vector"), "id"), np.divide)
-    every_text = sentences.select("id").join(means, "id", "left").select("id", vector)
+
+    def means(block: Block) -> dict:
+        size, columns = len(block.ids), block.matrix("vector", width).T.copy()
+        sums = [np.bincount(block.texts, column[block.words], size) for column in columns]
+        known = np.bincount(block.texts, minlength=size).clip(1)
+        return {"id": block.ids, "vector": as_vectors(np.column_stack(sums) / known[:, None])}
+
+    every_text = blocks.map(words, means, f"id {blocks.id_type}, vector array<double>")
     return words.join(lists, "word", "left"), every_text
 
 
@@ -162,34 +169,44 @@ def assign_topics(texts: DataFrame, model_folder: str, output: str) -> DataFrame
     return mixtures
 
 
-def _bags(sentences: DataFrame) -> DataFrame:
-    words = sentences.select("id", F.explode("words").alias("word"))
-    return words.groupBy("id", "word").agg(F.count("*").alias("weight"))
+def _affinities(blocks: WordBlocks, vocabulary: DataFrame, window: int) -> DataFrame:
+    """The positive pointwise mutual information, as ``weight``, of each ``id`` and ``partner``.
 
+    Each block counts its own pairs, in one direction only, before they are shuffled.
+    """
 
-def _affinities(sentences: DataFrame, vocabulary: Lookup, window: int) -> DataFrame:
-    """The positive pointwise mutual information, as ``weight``, of each ``id`` and ``word``."""
-    following = f"transform(words, (id, at) -> struct(id, slice(words, at + 2, {window}) AS next))"
-    met = sentences.selectExpr(f"inline({following}) AS (id, next)")
-    met = met.selectExpr("id", "explode(next) AS word")
-    met = vocabulary.attach(vocabulary.attach(met, "left_semi"), "left_semi", id="word")
-    both_ways = met.selectExpr("stack(2, id, word, word, id) AS (id, word)")
-    pairs, figures = materialize_with(both_ways.groupBy("id", "word").count(), all=F.sum("count"))
+    def meetings(block: Block) -> dict:
+        ids, found = block.known["id"].to_numpy(), [np.empty(0, np.int64)]
+        for gap in range(1, window + 1):
+            together = block.texts[gap:] == block.texts[:-gap]
+            together &= block.places[gap:] - block.places[:-gap] <= window
+            first, second = block.words[:-gap][together], block.words[gap:][together]
+            found.append(np.minimum(first, second) * len(ids) + np.maximum(first, second))
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        ends = ids[np.stack(np.divmod(pairs, len(ids)))]
+        return {"low": ends.min(axis=0), "high": ends.max(axis=0), "count": counts}
+
+    met = blocks.map(vocabulary, meetings, "low bigint, high bigint, count bigint")
+    met = met.groupBy("low", "high").agg(F.sum("count").alias("count"))
+    both_ways = met.selectExpr("*", "explode(array_distinct(array(low, high))) AS id").selectExpr(
+        "id", "if(id = low, high, low) AS partner", "if(low = high, 2, 1) * count AS count"
+    )
+    pairs, figures = materialize_with(both_ways, all=F.sum("count"))
     margins = Lookup(pairs.groupBy("id").agg(F.sum("count").cast("double").alias("own")), "id")
-    pairs = margins.attach(margins.attach(pairs), id="word", own="other")
+    pairs = margins.attach(margins.attach(pairs), id="partner", own="other")
     information = F.log(F.col("count") / (F.col("own") * F.col("other")) * (figures["all"] or 1))
-    return pairs.select("id", "word", information.alias("weight")).where("weight > 0")
+    return pairs.select("id", "partner", information.alias("weight")).where("weight > 0")
 
 
-def _combined(weighted: DataFrame, vectors: Lookup, finish: Callable) -> DataFrame:
-    """Per ``id``, ``finish`` of the weighted sum of its words' vectors and of the total weight."""
+def _projected(affinities: DataFrame, vectors: Lookup, basis: np.ndarray) -> DataFrame:
+    """Per ``id``, the weighted sum of its partners' vectors, in the given basis."""
 
     def terms(batch: pa.RecordBatch) -> np.ndarray:
-        weights = batch["weight"].to_numpy()[:, None]
-        return np.hstack([weights * as_matrix(batch["vector"]), weights])
+        return batch["weight"].to_numpy()[:, None] * as_matrix(batch["vector"])
 
-    rows = vectors.attach(weighted, "inner", id="word").drop("word")
-    return sum_arrays_by_id(rows, terms, lambda sums: finish(sums[:, :-1], sums[:, -1:]))
+    rows = vectors.attach(affinities, "inner", id="partner").drop("partner")
+    # A broadcast join keeps the affinities in their order.
+    return sum_arrays_by_id(rows, terms, lambda sums: sums @ basis, is_sorted=vectors.is_small)
 
 
 def _expected_counts(block: Block) -> dict:
