@@ -25,12 +25,12 @@ from delaycast.flights import DELAY_CLASSES, NUMERIC_FEATURES, is_usable, usable
 from delaycast.functions.learning import class_label, feature_vector, position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED
 from delaycast.models.examples import Examples
+from delaycast.models.machines import Machine
 from delaycast.operators.sampling import is_drawn
 from delaycast.plans.execution import map_concurrently
 from delaycast.plans.lineage import materialize, materialize_with
 from delaycast.reporting import report
 from delaycast.sources.tables import small_table
-from delaycast.vectors.transforms import dot
 
 # What each classifier predicts.
 _TARGETS = {
@@ -147,21 +147,29 @@ def _regressors(seed: int) -> dict[str, Estimator]:
     }
 
 
-def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Model]:
+def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Model | Machine]:
     training = rows.where("NOT held_out")
-    models = map_concurrently(rows.sparkSession, lambda each: each.fit(training), learners.values())
-    return dict(zip(learners, models))
 
+    def fit(learner: Estimator) -> Model | Machine:
+        if isinstance(learner, (FMClassifier, FMRegressor)):
+            return Machine.fit(learner, training)
+        return learner.fit(training)
 
-def _predict_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    return dict(zip(learners, map_concurrently(rows.sparkSession, fit, learners.values())))
+
+
+def _predict_all(rows: DataFrame, models: Mapping[str, Model | Machine]) -> DataFrame:
     for name, model in models.items():
-        rows = model.setPredictionCol(name).transform(rows).select(*rows.columns, name)
+        if isinstance(model, Machine):
+            rows = rows.withColumn(name, model.prediction())
+        else:
+            rows = model.setPredictionCol(name).transform(rows).select(*rows.columns, name)
     return rows
 
 
 def _margin(model: Model) -> Column:
-    weights = F.lit(model.coefficients.toArray())
-    return dot(vector_to_array(F.col("features")), weights) + model.intercept
+    values, weights = vector_to_array(F.col("features")), model.coefficients.toArray().tolist()
+    return sum(values[slot] * weight for slot, weight in enumerate(weights)) + model.intercept
 
 
 def _held_out_mean(value: Column) -> Column:
