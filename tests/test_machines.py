@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import FMClassifier
+from pyspark.ml.regression import FMRegressor
 from pyspark.sql import functions as F
 
 from delaycast.functions.learning import class_label, feature_vector
@@ -30,3 +31,11 @@ def assert_same_machine(machine, model, examples):
 def test_a_classifier_takes_the_steps_of_sparks_own(examples):
     learner = FMClassifier(labelCol="late", factorSize=4, stepSize=0.1, maxIter=12, seed=7)
     assert_same_machine(Machine.fit(learner, examples), learner.fit(examples), examples)
+
+
+def test_a_regressor_takes_all_steps_from_one_pass(spark, examples):
+    learner = FMRegressor(factorSize=4, stepSize=0.1, maxIter=40, seed=7)
+    read = spark.sparkContext.accumulator(0)
+    counted = examples.where(F.udf(lambda _: read.add(1) or True, "boolean")("label"))
+    assert_same_machine(Machine.fit(learner, counted), learner.fit(examples), examples)
+    assert read.value == 500
