@@ -101,7 +101,7 @@ class Factorization:
         rated = rated.select(F.col(side).alias("id"), "rating", "vector")
         # A broadcast join keeps the ratings in their order.
         solved = sum_arrays_by_id(rated, equation_terms, solutions, is_sorted=fixed.is_small)
-        return Lookup(solved, "id")
+        return Lookup(solved, "id", versions=self.iterations)
 
 
 def _laid_out(ratings: DataFrame, *order: str) -> DataFrame:
