@@ -23,6 +23,12 @@ def range_sizes(monkeypatch):
     return sizes
 
 
+def test_ranges_stay_short_however_many_rows_there_are(spark, range_sizes):
+    scanned = ordering.scan_in_order(spark.range(3000), [], ["id"], before=ordering.rows_before())
+    assert sorted(map(tuple, scanned.collect())) == [(n, n) for n in range(3000)]
+    assert max(range_sizes) == scanned.rdd.glom().map(len).max() <= 200
+
+
 def test_a_long_timeline_is_matched_in_short_ranges(spark, range_sizes):
     probes = spark.range(1000).selectExpr("id AS probe", "0 AS key", "10 * id + 3 AS time")
     events = spark.range(1000).selectExpr("id AS event", "0 AS key", "10 * id AS time")
