@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from delaycast.plans.lineage import materialize
 from delaycast.sources.tables import small_table
 from delaycast.text import similarity
 
@@ -57,3 +58,12 @@ def test_a_search_does_not_compare_chance_meetings(spark, proposed, tmp_path):
     expected = [(a, b, distance) for a, b, distance in close_pairs(rows, 0.6) if (a + b) % 2]
     assert sorted((*sorted(row[:2]), row.distance) for row in found) == expected
     assert 50 < len(found) <= proposed[0] < 2 * len(found)
+
+
+def test_copies_are_set_aside_without_moving_their_sets(spark):
+    rows = [(3, "a b c"), (2, "A b c"), (2, "A b c"), (None, "a b c"), (None, "d e"), (7, "f g")]
+    shingled = materialize(similarity._shingle(small_table(spark, rows, SCHEMA)))
+    wordings = similarity._wordings(shingled)
+    assert "hashpartitioning" not in wordings._jdf.queryExecution().executedPlan().toString()
+    found = [(row.id, len(row.shingles)) for row in wordings.orderBy("id").collect()]
+    assert found == [(None, 1), (2, 2), (7, 1)]
