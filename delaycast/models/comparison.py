@@ -43,6 +43,8 @@ _TARGETS = {
     "factorization": "late",
 }
 _LOGISTIC = {"maxIter": 30, "tol": 1e-4, "regParam": 1e-4}
+# Each learner caches a copy of the rows. Beyond so many per core, they take turns.
+_SHARED_CORE_ROWS = 2_000_000
 
 
 def compare_classifiers(
@@ -74,7 +76,7 @@ def compare_classifiers(
     )
     # PySpark's own one-versus-rest model scores row by row in Python, so it is put together here.
     rivals = {name: LogisticRegression(labelCol=name, **_LOGISTIC) for name in memberships}
-    models = _fit_all(rows, _classifiers(len(inputs), seed) | rivals)
+    models = _fit_all(rows, examples.count, _classifiers(len(inputs), seed) | rivals)
     margins = F.array(*(_margin(models.pop(name)) for name in memberships))
     scored = _predict_all(rows, models).withColumn("one_vs_rest", position_of_largest(margins))
 
@@ -112,7 +114,7 @@ def compare_regressors(
             feature_vector([examples.standardized(name) for name in NUMERIC_FEATURES]),
         )
     )
-    models = _fit_all(rows, _regressors(seed))
+    models = _fit_all(rows, examples.count, _regressors(seed))
     minutes = [(F.col(name) * unit).alias(name) for name in models]
     squares = {name: (F.col(name) - F.col("arr_delay")) ** 2 for name in models}
     predictions, errors = materialize_with(
@@ -147,7 +149,9 @@ def _regressors(seed: int) -> dict[str, Estimator]:
     }
 
 
-def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Model | Machine]:
+def _fit_all(
+    rows: DataFrame, count: int, learners: Mapping[str, Estimator]
+) -> dict[str, Model | Machine]:
     training = rows.where("NOT held_out")
 
     def fit(learner: Estimator) -> Model | Machine:
@@ -155,6 +159,8 @@ def _fit_all(rows: DataFrame, learners: Mapping[str, Estimator]) -> dict[str, Mo
             return Machine.fit(learner, training)
         return learner.fit(training)
 
+    if count > _SHARED_CORE_ROWS * rows.sparkSession.sparkContext.defaultParallelism:
+        return {name: fit(learner) for name, learner in learners.items()}
     return dict(zip(learners, map_concurrently(rows.sparkSession, fit, learners.values())))
 
 
