@@ -20,6 +20,7 @@ from delaycast.flights import (
 from delaycast.functions.columns import any_of
 from delaycast.functions.learning import class_label, position_of_largest
 from delaycast.functions.numbers import DEFAULT_SEED
+from delaycast.operators.ordering import in_short_partitions
 from delaycast.plans.lineage import cached, materialize_with, stable_layout
 from delaycast.reporting import report
 from delaycast.service.features import CATEGORIES, FEATURES, route_and_calendar
@@ -129,14 +130,16 @@ class DelayModel:
 def _training_flights(flights: DataFrame) -> tuple[DataFrame, int]:
     """Each usable flight once, and their number. The same scan reports how many rows are unusable.
 
-    All unusable rows form one group, which is combined before the shuffle.
+    Most reports are distinct, so they are dealt out first: more reports get more tasks.
     """
-    flight = F.when(is_usable(), F.struct("flight_id", "flight_date", *CODES, *MEASURES))
+    flight = F.when(is_usable(), F.struct("flight_date", *CODES, *MEASURES))
+    reports = flights.select("flight_id", flight.alias("flight"))
+    dealt = in_short_partitions(reports, flights.count(), "flight_id")
     copies, figures = materialize_with(
-        flights.groupBy(flight.alias("flight")).count(),
+        dealt.groupBy("flight_id", "flight").count(),
         reports=F.expr("coalesce(sum(count), 0)"),
         unusable_reports=F.expr("coalesce(sum(if(flight IS NULL, count, 0)), 0)"),
         flights=F.count("flight"),
     )
     report("train_model", **figures)
-    return copies.where("flight IS NOT NULL").select("flight.*"), figures["flights"]
+    return copies.where("flight IS NOT NULL").select("flight_id", "flight.*"), figures["flights"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from delaycast.operators import ordering
 from delaycast.operators.temporal import match_as_of
 from delaycast.plans.lineage import materialize
+from delaycast.sources.tables import small_table
 
 
 @pytest.fixture
@@ -35,3 +36,29 @@ def test_a_long_timeline_is_matched_in_short_ranges(spark, range_sizes):
     found = match_as_of(probes, events, ["key"], "time", "probe", "event")
     assert found.where(F.col("probe") == F.col("nearest")).count() == 1000
     assert max(range_sizes) <= 200
+
+
+def test_simultaneous_events_are_sorted_in_short_partitions(spark, range_sizes, monkeypatch):
+    dealt = []
+
+    def measuring(*arguments):
+        rows = ordering.in_short_partitions(*arguments)
+        dealt.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr("delaycast.operators.temporal.in_short_partitions", measuring)
+    probes = small_table(spark, [(0, at, at) for at in (4, 5, 6)], "key int, time int, probe int")
+    events = spark.range(1000).selectExpr("nullif(id div 2, 0) AS event", "0 AS key", "5 AS time")
+    found = match_as_of(probes, events, ["key"], "time", "probe", "event").collect()
+    assert sorted(map(tuple, found)) == [(4, None, 1, 1), (5, 1, 1, 1), (6, 1, None, 1)]
+    assert sum(dealt) == 1000 and max(dealt) <= 200
+
+
+def test_only_the_outer_groups_of_a_range_are_summarized(spark, range_sizes, monkeypatch):
+    summarized = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: summarized.add(1) or 1, "int")
+    monkeypatch.setattr(ordering.Scan, "summary", lambda _, position: F.sum(counted(position)))
+    rows = spark.range(1000).selectExpr("id", "nullif(id div 5, 0) AS key")
+    scanned = ordering.scan_in_order(rows, ["key"], ["id"], before=ordering.rows_before()).collect()
+    assert sorted((row.id, row.before) for row in scanned) == [(n, n % 5) for n in range(1000)]
+    assert summarized.value <= 2 * 5 * len(range_sizes)
