@@ -1,6 +1,7 @@
 """Working on many texts at once inside a task, as flat NumPy arrays of bounded size."""
 
 import itertools
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -119,6 +120,12 @@ def slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)]))
 
 
+def table_parts(size: int) -> Iterator[slice]:
+    """Consecutive slots of a table, few enough for their temporary arrays to fit a block."""
+    step = BLOCK_BYTES // 8
+    return (slice(start, start + step) for start in range(0, size, step))
+
+
 def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column with one value per text, computed block by block. Null counts as empty."""
 
@@ -136,7 +143,8 @@ def count_slots(
 
     Each task keeps one table of counts. The tables are cut into stripes, which a shuffle adds up,
     so what is collected has the size of the model whatever the size of the corpus. The counts are
-    exact, and come in the narrowest unsigned type that holds the largest.
+    exact, and come in the narrowest unsigned type that holds the largest. The stripes arrive
+    compressed and are unpacked one at a time, so the table is held only once.
     """
     # An odd number of stripes shares no factor with slots that are made of bit fields.
     stripes = min(shuffle_partitions(rows.sparkSession), size // _SMALLEST_STRIPE) | 1
@@ -161,7 +169,7 @@ def count_slots(
         for batch in batches:
             np.add.at(counts, *(batch[name].flatten().to_numpy() for name in ("places", "counts")))
         narrow = counts.astype(np.min_scalar_type(counts.max()))
-        total = {"stripe": stripe, "kind": narrow.dtype.str, "counts": narrow.tobytes()}
+        total = {"stripe": stripe, "kind": narrow.dtype.str, "counts": zlib.compress(narrow, 1)}
         yield pa.RecordBatch.from_pylist([total])
 
     parts = rows.mapInArrow(count_task, schema).groupBy("stripe")
@@ -169,5 +177,5 @@ def count_slots(
     kinds = sums["kind"].to_pylist()
     totals = np.zeros(size, np.result_type(np.uint8, *set(kinds)))
     for stripe, kind, counts in zip(sums["stripe"].to_pylist(), kinds, sums["counts"]):
-        totals[stripe::stripes] = np.frombuffer(counts.as_buffer(), kind)
+        totals[stripe::stripes] = np.frombuffer(zlib.decompress(counts.as_buffer()), kind)
     return totals

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.joins import Lookup
 from delaycast.plans.lineage import materialize_counted
+from delaycast.plans.memory import release_memory
 
 _LINKS_PER_TASK = 250_000
 
@@ -45,6 +46,7 @@ class Classes:
                 self._roots = Lookup(earlier.unionByName(roots.table), "member")
             relabelled = _follow(_follow(links, "a", roots, "a"), "b", roots, "b")
             links, left = materialize_counted(relabelled.where("a <> b"))
+        release_memory(links.sparkSession)
         return total
 
 

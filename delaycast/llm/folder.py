@@ -6,6 +6,7 @@ from delaycast.llm.deobfuscation import Restorer
 from delaycast.llm.quality import QualityModel
 from delaycast.llm.toxicity import ToxicityModel
 from delaycast.llm.training import is_held_out, labelled_texts
+from delaycast.plans.memory import release_memory
 from delaycast.plans.sizing import spread
 from delaycast.sources.tables import table_path
 
@@ -17,13 +18,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier learned from the labels that are not held out."""
-    return QualityModel.fit(_examples(spark, data_dir, "quality"))
+    release_memory(spark)
+    model = QualityModel.fit(_examples(spark, data_dir, "quality"))
+    release_memory(spark)
+    return model
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model: spelling from all documents, the rest from labels not held out."""
     restorer = Restorer.fit(spread(read_corpus_table(spark, data_dir, "documents")))
-    return ToxicityModel.fit(restorer, _examples(spark, data_dir, "toxic"))
+    model = ToxicityModel.fit(restorer, _examples(spark, data_dir, "toxic"))
+    release_memory(spark)
+    return model
 
 
 def _examples(spark: SparkSession, data_dir: str, label: str) -> DataFrame:

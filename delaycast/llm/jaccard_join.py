@@ -23,6 +23,7 @@ from delaycast.llm.shingle_profiles import ORDERS, shingle_profiles
 from delaycast.llm.shingles import SHINGLE_WORDS
 from delaycast.operators.joins import lookup, salted_join
 from delaycast.plans.lineage import materialize, materialize_with
+from delaycast.plans.memory import release_memory
 
 _TILE_POSTINGS = 256
 # Hubs are tried again while listing the undecided pairs would cost more than this per posting.
@@ -153,6 +154,7 @@ class JaccardJoin:
             classes.merge(self._class_links(_hub_pairs(postings, merit), classes))
             earlier_work = work
             postings, work = _undecided(classes.label(postings, "node", "label"))
+            release_memory(postings.sparkSession)
             if work <= _PAIRS_PER_POSTING * self._posting_count or work > earlier_work / 2:
                 break
         if work:

@@ -26,6 +26,7 @@ from delaycast.llm.blocks import (
     map_texts,
     mix,
     span_hashes,
+    table_parts,
 )
 from delaycast.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, fit_logistic, sample_features, sigmoid
 
@@ -81,12 +82,13 @@ class QualityModel:
         if not (bad and good):
             return cls(np.zeros(_SLOTS, np.float32), float(np.log((good + 1) / (bad + 1))))
         ratios = log_count_ratios(count_slots(examples, labelled_slots, 2 * _SLOTS).reshape(2, -1))
-        slots = np.split(lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:-1])
+        slots = [row.values.to_numpy() for row in lists]
         values = [ratios[row] * _indicators(np.zeros_like(row), row) for row in slots]
         weights, bias = dual_coordinate_descent(slots, values, 2 * labels - 1, _SLOTS, cost)
         margins = np.array([[weights[row] @ value + bias] for row, value in zip(slots, values)])
         slope, shift = fit_logistic(margins, labels, row_weights, penalty=1e-3)
-        return cls((slope * weights * ratios).astype(np.float32), float(slope * bias + shift))
+        weights *= slope
+        return cls(np.multiply(weights, ratios, out=ratios), float(slope * bias + shift))
 
     def score(self, text: ColumnOrName) -> Column:
         """The chance that a whole text is good. Null and blank texts get the bias alone."""
@@ -131,12 +133,13 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     Shares are taken within each view. One smoothing count is split in the classes' proportions,
     so an n-gram that was never seen is neutral however unequal the classes are.
     """
-    ratios = []
-    for view in np.split(counts, len(_LONGEST_GRAMS), axis=1):
+    ratios = np.empty(counts.shape[1], np.float32).reshape(len(_LONGEST_GRAMS), -1)
+    for view, found in zip(np.split(counts, len(ratios), axis=1), ratios):
         totals = view.sum(axis=1, keepdims=True) + 1
-        bad, good = np.log1p(view * (totals.sum() / totals), dtype=np.float32)
-        ratios.append(good - bad)
-    return np.concatenate(ratios)
+        for part in table_parts(len(found)):
+            bad, good = np.log1p(view[:, part] * (totals.sum() / totals), dtype=np.float32)
+            found[part] = good - bad
+    return ratios.ravel()
 
 
 def dual_coordinate_descent(

@@ -24,12 +24,13 @@ from delaycast.llm.blocks import (
     map_texts,
     mix,
     span_hashes,
+    table_parts,
 )
 from delaycast.llm.corpus import settle
 from delaycast.llm.deobfuscation import Restorer
 from delaycast.llm.shingles import shingle_sets
 from delaycast.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, fit_logistic, sample_features, sigmoid
-from delaycast.operators.arrays import as_matrix, as_vectors
+from delaycast.operators.arrays import as_vectors
 
 REJECT_FROM = 0.5
 
@@ -114,18 +115,24 @@ class ToxicityModel:
         counts = count_slots(examples, labelled_slots, 2 << _SLOT_BITS)
         clean, toxic = counts.reshape(2, -1)
         usual_share = float((toxic.sum() + 1) / (counts.sum() + 2))
+        # Inside a function the counts would be copied in memory; a broadcast streams them out.
+        shared = examples.sparkSession.sparkContext.broadcast((clean, toxic))
 
         def unbiased_signals(batch: pa.RecordBatch) -> pa.Array:
             words = Words.of(batch["text"], restorer)
             own = batch["label"].to_numpy()[words.owners]
-            others = clean[words.slots] - (1 - own), toxic[words.slots] - own
+            in_clean, in_toxic = (table[words.slots] for table in shared.value)
+            others = in_clean - (1 - own), in_toxic - own
             return as_vectors(words.signals(word_weights(*others, usual_share)))
 
         signals, labels, row_weights = sample_features(
             examples, unbiased_signals, "array<double>", max_rows, max_bytes
         )
-        weights, seen = np.zeros(len(toxic), np.uint8), np.flatnonzero(toxic)
-        weights[seen] = word_weights(clean[seen], toxic[seen], usual_share)
+        shared.destroy()
+        weights = np.zeros(len(toxic), np.uint8)
+        for part in table_parts(len(toxic)):
+            seen = part.start + np.flatnonzero(toxic[part])
+            weights[seen] = word_weights(clean[seen], toxic[seen], usual_share)
         return cls(restorer, weights, _rising_fit(signals, labels, row_weights))
 
     def score(self, text: ColumnOrName) -> Column:
@@ -164,14 +171,14 @@ def _lowest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array([int(hashes[:1].sum()) >> 1 for hashes in shingle_sets(texts)], pa.int64())
 
 
-def _rising_fit(signals: pa.ListArray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _rising_fit(signals: list[pa.Scalar], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A logistic fit without negative slopes: more toxic words never lower a score."""
     coefficients = np.zeros(_SIGNALS + 1)
     clean, toxic = np.bincount(labels, minlength=2)
     coefficients[-1] = np.log((toxic + 1) / (clean + 2))
-    used = list(range(_SIGNALS))
+    used, matrix = list(range(_SIGNALS)), np.array([row.as_py() for row in signals])
     while clean and toxic and used:
-        fitted = fit_logistic(as_matrix(signals)[:, used], labels, weights, _PENALTY)
+        fitted = fit_logistic(matrix[:, used], labels, weights, _PENALTY)
         if fitted[:-1].min() >= 0:
             coefficients[[*used, -1]] = fitted
             break

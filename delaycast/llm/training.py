@@ -55,12 +55,13 @@ def sample_features(
     features_type: str,
     max_rows: int,
     max_bytes: int,
-) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+) -> tuple[list[pa.Scalar], np.ndarray, np.ndarray]:
     """The features, labels and weights of a sample of distinct labelled texts.
 
     Each class gets at most half of ``max_rows`` and of ``max_bytes`` of text. Texts are drawn by
     their hash, so the sample does not depend on ids or layout. The weights average 1 and restore
-    the proportions of the classes. Features are computed on the executors.
+    the proportions of the classes. Features are computed on the executors, and are returned as
+    views of the batches that they arrived in.
     """
     drawn = examples.where(F.octet_length("text") <= max_bytes // 2).withColumn(
         "draw", unit_hash(0, "text", "label")
@@ -85,11 +86,12 @@ def sample_features(
 
     chosen = drawn.where(is_chosen).dropDuplicates(["draw"])
     schema = f"draw double, label bigint, features {features_type}"
-    sample = chosen.mapInArrow(describe, schema).toArrow().sort_by("draw")
-    labels = sample["label"].to_numpy()
+    sample = chosen.mapInArrow(describe, schema).toArrow()
+    order, features = np.argsort(sample["draw"].to_numpy()), list(sample["features"])
+    labels = sample["label"].to_numpy()[order]
     weights = np.array(list(totals.values()))[labels] / np.bincount(labels)[labels]
     weights = weights * len(labels) / max(weights.sum(), 1)
-    return sample["features"].combine_chunks(), labels, weights
+    return [features[row] for row in order], labels, weights
 
 
 def fit_logistic(
