@@ -13,6 +13,13 @@ from delaycast.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
 def parse_object(text: ColumnOrName, members: Sequence[str] = ()) -> Column:
@@ -37,15 +44,10 @@ def parse_object(text: ColumnOrName, members: Sequence[str] = ()) -> Column:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or, also if absent, ``null``."""
-    shape = F.schema_of_variant(value)
-    return (
-        F.when(shape == "STRING", "string")
-        .when(value.isNull() | F.is_variant_null(value), "null")
-        .when(shape == "BOOLEAN", "boolean")
-        .when(shape.startswith("ARRAY"), "array")
-        .when(shape.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    # A chain of conditions would work out the shape anew for each of them.
+    shape = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    types = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
+    return F.coalesce(F.try_element_at(types, shape), F.lit("number"))
 
 
 def json_string(value: Column) -> Column:

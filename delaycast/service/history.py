@@ -93,10 +93,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line, file_name = F.col("line"), F.col("file_name")
     is_csv, is_json = file_name.endswith(".csv"), file_name.endswith(".jsonl")
-    fields = F.when(is_csv, _csv_fields(line)).otherwise(_json_fields(F.col("object")))
+    members = {name: F.col("object")[field] for field, name in DELIVERED_FIELDS.items()}
+    json_fields = F.struct(*(member.cast("string").alias(name) for name, member in members.items()))
+    fields = F.when(is_csv, _csv_fields(line)).when(F.col("is_record"), json_fields)
+    is_record = F.isnotnull("object") & _rightly_quoted(members)
+    # Checking and reading in one step would generate a method too long for Java to compile.
     texts = (
         spread(lines.where((is_csv | is_json) & (line != "") & ~line.startswith("FlightDate")))
         .withColumn("object", parse_object(F.when(is_json, line), list(DELIVERED_FIELDS)))
+        .withColumn("is_record", evaluated_once(is_record))
         .withColumn("texts", evaluated_once(fields))
     )
 
@@ -130,12 +135,10 @@ def _csv_fields(line: Column) -> Column:
     return F.when(line.rlike(_CSV_LINE), F.from_csv(line, schema, {"escape": '"'}))
 
 
-def _json_fields(parsed: Column) -> Column:
-    members = {name: parsed[field] for field, name in DELIVERED_FIELDS.items()}
-    rightly_quoted = all_of(
-        json_type(member).isin("null", "number" if name in MEASURES else "string")
-        | (member.cast("string") == "")
+def _rightly_quoted(members: dict[str, Column]) -> Column:
+    return all_of(
+        json_type(member).isin("null", "number") | (member.cast("string") == "")
+        if name in MEASURES
+        else json_type(member).isin("null", "string")
         for name, member in members.items()
     )
-    fields = F.struct(*(member.cast("string").alias(name) for name, member in members.items()))
-    return F.when(parsed.isNotNull() & rightly_quoted, fields)
