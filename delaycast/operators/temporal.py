request_nearest_flight: shuffle ordinary routes once

Symptom: request_nearest_flight wrote over five times its input as shuffle.
Evidence: On 46 MB of input every flight crossed four shuffles, of 37, 44, 82 and 84 MB. All routes took the scan meant for timelines too long for one task, with each flight in it twice.
Fix: The as-of join first counts rows per key, then shuffles and sorts ordinary timelines once. Only long ones take the scan across tasks, now with each flight once. The count reads the flights one more time. prediction_outcomes shares the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 423 s, shuffle 2.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 2791 -> 1730 s, shuffle 13.27 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 730 -> 478 s, shuffle 2.49 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -36,29 +36,23 @@ def match_as_of(
     among simultaneous events, and null if no event lies within ``tolerance``. If both are equally
     far, ``nearest`` is the previous event, or with ``ties_by_id`` the one with the smaller id.
 
-    Probes and events are merged into one timeline per key. Each event stands in it twice, just
-    before and just after the probes of its own instant, so that one order serves both directions.
+    Probes and events are merged into one timeline per key, which one task sorts. Only timelines
+    that are too long for that pay for the further shuffles of a scan across tasks.
     """
-    mark = F.struct(F.col(at).alias("time"), F.col(event_id).alias("id"))
-    seen_as_previous = F.col("_side") == (-1 if allow_exact else 1)
-    event_count = events.count()
-    marks = (
-        in_short_partitions(events.where(all_present(*by, at)), event_count, event_id)
-        .groupBy(*by, at)
-        .agg(F.min(event_id).alias(event_id))
-        .withColumn("_side", F.explode(F.lit([-1, 1])))
-    )
-    timeline = probes.select(*by, at, probe_id, F.lit(0).alias("_side")).unionByName(
-        marks.select(*by, at, "_side", mark.alias("_mark")), allowMissingColumns=True
-    )
-    scanned = scan_in_order(
-        timeline,
-        by,
-        [at, "_side", probe_id],
-        row_estimate=probes.count() + 2 * event_count,
-        behind=last_before(F.when(seen_as_previous, F.col("_mark"))),
-        ahead=first_after(F.when(~seen_as_previous, F.col("_mark"))),
+    timeline = probes.select(*by, at, probe_id, F.lit(True).alias("_is_probe")).unionByName(
+        events.where(all_present(*by, at)).select(
+            *by, at, F.col(event_id).alias("_event"), F.lit(False).alias("_is_probe")
+        ),
+        allowMissingColumns=True,
     )
+    count = probes.count() + events.count()
+    is_long, long_count = find_crowds(timeline, count, *by)
+    short, long = timeline.where(~is_long), timeline.where(is_long)
+    neighbours = _sort_timelines(short, count - long_count, by, at, probe_id, allow_exact)
+    neighbours = neighbours.union(_scan_timelines(long, long_count, by, at, probe_id, allow_exact))
+    # An event at the probe's own instant is the next one as well.
+    ahead = F.when(F.col("behind.time") == F.col(at), F.col("behind")).otherwise(F.col("ahead"))
+    neighbours = neighbours.withColumn("ahead", ahead)
 
     def gap(side: str) -> Column:
         return F.abs(F.col(f"{side}.time") - F.col(at))
@@ -70,7 +64,7 @@ def match_as_of(
     next_is_closer = F.isnull("behind") | (gap("ahead") < gap("behind"))
     if ties_by_id:
         next_is_closer |= (gap("ahead") == gap("behind")) & F.expr("ahead.id < behind.id")
-    return scanned.where("_side = 0").select(
+    return neighbours.select(
         probe_id,
         match("behind").alias("previous"),
         match("ahead").alias("next"),
@@ -171,5 +165,56 @@ def split_crowded(
     return calm, crowded, in_reach.select(events.columns)
 
 
+def _sort_timelines(
+    rows: DataFrame, count: int, by: Sequence[str], at: str, probe_id: str, allow_exact: bool
+) -> DataFrame:
+    """Each probe with the event ``behind`` it and the one strictly ``ahead``, key by key."""
+    timeline = Window.partitionBy(*by)
+    events_first = timeline.orderBy(at, "_is_probe", F.asc_nulls_last("_event"))
+    # Probes that may not match their own instant take a second sort, and so twice the tasks.
+    orders = [events_first] + ([] if allow_exact else [timeline.orderBy(at, F.desc("_is_probe"))])
+    opens_instant = ~F.lag(at).over(events_first).eqNullSafe(F.col(at))
+    return (
+        in_short_partitions(rows, len(orders) * count, *by)
+        .withColumn("_mark", F.when(opens_instant & ~F.col("_is_probe"), _mark(at)))
+        .withColumn("ahead", F.expr("lead(_mark) IGNORE NULLS").over(orders[0]))
+        .withColumn("behind", F.expr("lag(_mark) IGNORE NULLS").over(orders[-1]))
+        .where("_is_probe")
+        .select(probe_id, at, "behind", "ahead")
+    )
+
+
+def _scan_timelines(
+    rows: DataFrame, count: int, by: Sequence[str], at: str, probe_id: str, allow_exact: bool
+) -> DataFrame:
+    """What :func:`_sort_timelines` gives, for timelines of any length.
+
+    An event stands just before the probes of its own instant. If those may not match it, it also
+    stands just after them, so that one order serves both directions.
+    """
+    sides = [-1] if allow_exact else [-1, 1]
+    events = rows.where(~F.col("_is_probe")).select(*by, at, "_event")
+    marks = (
+        in_short_partitions(events, count, "_event")
+        .groupBy(*by, at)
+        .agg(F.min("_event").alias("_event"))
+        .withColumn("_side", F.explode(F.lit(sides)))
+    )
+    probes = rows.where("_is_probe").select(*by, at, probe_id, F.lit(0).alias("_side"))
+    scanned = scan_in_order(
+        probes.unionByName(marks, allowMissingColumns=True),
+        by,
+        [at, "_side", probe_id],
+        row_estimate=len(sides) * count,
+        behind=last_before(F.when(F.col("_side") == sides[-1], _mark(at))),
+        ahead=first_after(F.when(F.col("_side") == sides[0], _mark(at))),
+    )
+    return scanned.where("_side = 0").select(probe_id, at, "behind", "ahead")
+
+
+def _mark(at: str) -> Column:
+    return F.struct(F.col(at).alias("time"), F.col("_event").alias("id"))
+
+
 def _cell(time: Column, width: int) -> Column:
     return whole_quotient(time, F.lit(_RANGES_PER_CELL * (width + 1)))
