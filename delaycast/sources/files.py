image_folder_load: cut the setup cost of small images

Symptom: image_folder_load took about 4 ms of JVM CPU for each image of 64 pixels.
Evidence: 51,283 files ran as 12,821 tasks, and a profile put over nine tenths of Spark's image reader in building an encoder and generating its code anew for each file.
Fix: Folders whose files average under 16 KiB are decoded at once, up to 1,024 files to a task and without code generation, and then checkpointed. The decoder is still Spark's, and larger images are read as before.
Effect: at 1 GB of input CPU 779 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2374 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 330 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,6 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.plans.execution import session_settings
+from delaycast.plans.lineage import materialize
 from delaycast.plans.sizing import shuffle_partitions
 from delaycast.plans.storage import qualified
 from delaycast.sources.tables import small_table
@@ -28,6 +30,17 @@ SPLIT_BYTES = 16 * 2**20
 _LISTING = "uri string, file_name string, size bigint, modified double, base bigint"
 _INVENTORY = "file_name string, size_bytes bigint, line_count bigint, sha256 string"
 
+_SMALL_IMAGE_BYTES = 16 * 2**10
+_SMALL_IMAGE_SETTINGS = {
+    # By default every file counts as 4 MB, which leaves a task only a handful of them.
+    "spark.sql.files.openCostInBytes": "4k",
+    # At most 1,024 files to a task, and a large image among them gets one of its own.
+    "spark.sql.files.maxPartitionBytes": "4m",
+    # Spark's image reader would optimize and generate code anew for the one row of each file.
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.subexpressionElimination.enabled": "false",
+}
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path of a location as Spark writes it."""
@@ -128,9 +141,14 @@ def read_images(spark: SparkSession, root: str, drop_undecodable: bool = False)
 
     Pixels are grey, or blue, green, red and any alpha. A file that is no image has -1 for the
     numbers. This uses Spark's decoder, and so its rule for names that start with ``_`` or ``.``.
+
+    Setting up for a small image costs far more than decoding it. Files that average under 16 KiB
+    are therefore decoded at once, under settings that spare most of that, and checkpointed.
+    Larger ones are decoded only when they are used, and their pixels are not stored.
     """
     options = {"recursiveFileLookup": True, "dropInvalid": drop_undecodable}
-    return spark.read.load(root, format="image", **options).selectExpr(
+    files = spark.read.load(root, format="image", **options)
+    images = files.selectExpr(
         "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
         "image.height",
         "image.width",
@@ -138,6 +156,16 @@ def read_images(spark: SparkSession, root: str, drop_undecodable: bool = False)
         "image.mode AS image_mode",
         "image.data AS pixels",
     )
+    if not _are_small(files):
+        return images
+    with session_settings(spark, _SMALL_IMAGE_SETTINGS):
+        return materialize(images)
+
+
+def _are_small(files: DataFrame) -> bool:
+    """Judged from the listing that Spark already holds, without fetching it or listing again."""
+    total_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return total_bytes < _SMALL_IMAGE_BYTES * len(files._jdf.inputFiles())
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
